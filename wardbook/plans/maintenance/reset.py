@@ -1,0 +1,57 @@
+"""Clearing both forms of the records before a reload."""
+
+from __future__ import annotations
+
+from functools import partial
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from wardbook.model import COLLECTIONS, RECORD_TABLES, TABLES
+from wardbook.operators.frames import count_grid
+from wardbook.session import side_by_side
+from wardbook.sources.datasets import Datasets, Source, Target
+from wardbook.sources.store import Store, open_target
+
+
+def clear_tables(store: Store) -> None:
+    """Empty the five tables of patients' records, children first. The dictionary stays."""
+    for table in reversed(RECORD_TABLES):
+        store.create(table.name, table.schema)
+
+
+def drop_collections(store: Store) -> None:
+    """Drop each of the two document collections if it is there."""
+    for name in COLLECTIONS:
+        store.drop(name)
+
+
+def reset_stores(spark: SparkSession, source: Source, target: Target = None) -> DataFrame:
+    """Empty five tables, keep the code dictionary and drop both collections.
+
+    Unless the target is the source itself, it first receives a working copy of all eight. Returns
+    the state of each before and after, as read from the target.
+    """
+    data = Datasets(spark, source)
+    names = [*TABLES, *COLLECTIONS]
+    with open_target(spark, target) as store:
+        side_by_side(spark, [partial(data.copy_to, store, name) for name in names if name in data])
+    before = Store(spark, store.root)
+    with store:
+        clear_tables(store)
+        drop_collections(store)
+    after = Store(spark, store.root)
+
+    nothing = spark.range(0)
+    counts = count_grid(
+        "object_name",
+        rows_before={name: before.get(name, nothing) for name in names},
+        rows_after={name: after.get(name, nothing) for name in names},
+    )
+    exists = F.col("object_name").isin(*after)
+    return counts.select(
+        "object_name",
+        "rows_before",
+        exists.alias("exists_after"),
+        F.when(exists, F.col("rows_after")).alias("rows_after"),
+    )
