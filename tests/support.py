@@ -93,3 +93,10 @@ def texts_of(store: Store, name: str) -> list[str]:
 def plan_of(frame: DataFrame) -> str:
     """Return the physical plan as text."""
     return frame._jdf.queryExecution().executedPlan().toString()
+
+
+def scanned_rows(frame: DataFrame) -> int:
+    """Run a query over one dataset, and return how many rows its scan did not skip."""
+    frame.collect()
+    scan = frame._jdf.queryExecution().executedPlan().collectLeaves().head()
+    return scan.metrics().apply("numOutputRows").value()

@@ -31,15 +31,16 @@ def test_patient_records_fill_four_tables(spark, records, tmp_path):
 
 
 def test_refused_records_keep_their_text_and_say_why(spark, tmp_path):
+    misshapen = "is not a JSON object of the right shape"
     # Made-up records, each spoiled in one way.
     reasons = {
         '{"subject_id": 1, "admissions": [{"hadm_id": 5}]}': None,
         '{"subject_id": 2, "admissions": [{"hadm_id": 5}]}': "hadm_id was sent before",
         '{"subject_id": 3, "admissions": [{}]}': "hadm_id is missing",
-        '{"subject_id": 4, "admissions": "none"}': "admissions is not a list",
-        '{"subject_id": 5, "admissions": [7]}': "admission is not a JSON object",
+        '{"subject_id": 4, "admissions": "none"}': f"patient {misshapen}",
+        '{"subject_id": 5, "admissions": [null]}': f"admission {misshapen}",
         '{"subject_id": 6, "gender": "female"}': "gender does not fit its column",
-        '{"subject_id": 7': "patient is not a JSON object",
+        '{"subject_id": 7': f"patient {misshapen}",
     }
     sent = [{"record_no": number, "json_text": text} for number, text in enumerate(reasons)]
     source = write_records(tmp_path, patient_json=sent).path

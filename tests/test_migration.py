@@ -1,11 +1,10 @@
 import json
 from datetime import datetime
 
-import pyarrow.parquet as pq
 import pytest
 
 from tests import by_hand
-from tests.support import assert_same_rows, files_of, pick, rows_of, texts_of
+from tests.support import assert_same_rows, pick, rows_of, scanned_rows, texts_of
 from wardbook import Store
 from wardbook.errors import CountMismatch
 from wardbook.model import NOTE, PATIENT, TABLES
@@ -57,9 +56,18 @@ def test_migrating_notes_again_stores_none_twice(spark, awkward, tmp_path):
     notes = [pick(note, NOTE.columns) for note in awkward["noteevents"]]
     assert_same_rows(Datasets(spark, tmp_path)["note_docs"], notes)
 
-    files = files_of(Store(spark, tmp_path), "note_docs")
-    keys = [(row["subject_id"], row["hadm_id"]) for f in files for row in pq.read_table(f).to_pylist()]
-    assert keys == sorted(keys)
+
+def test_lookups_read_little_of_a_collection(spark, large_sample, tmp_path):
+    reshaping.migrate_patient_documents(spark, large_sample.path, tmp_path)
+    reshaping.migrate_note_documents(spark, large_sample.path, tmp_path)
+    store = Store(spark, tmp_path)
+    for name, lookup in (
+        ("patient_docs", "subject_id = 15000"),
+        ("patient_docs", "gender = 'U'"),
+        ("note_docs", "subject_id = 15000"),
+        ("note_docs", "hadm_id = 104697"),
+    ):
+        assert 0 < scanned_rows(store[name].where(lookup)) < store[name].count() / 2, lookup
 
 
 def test_bulk_load_leaves_no_orphans_and_loses_no_row(spark, awkward, tmp_path):

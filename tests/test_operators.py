@@ -12,7 +12,18 @@ from tests.support import assert_same_rows, rows_of
 from wardbook.operators.components import connected_components
 from wardbook.operators.intervals import MAX_LISTED, IntervalLookup
 from wardbook.operators.medians import exact_medians
-from wardbook.operators.running import Slices, fold_preceding, highest, lowest, number_rows, total
+from wardbook.operators.running import fold_preceding, highest, lowest, number_rows, total
+
+
+@pytest.fixture(autouse=True)
+def many_slices(settings):
+    """Keep Spark from merging the few test rows into one partition."""
+    settings(
+        {
+            "spark.sql.shuffle.partitions": "13",
+            "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        }
+    )
 
 
 @pytest.fixture(scope="module")
@@ -41,11 +52,8 @@ def test_folds_equal_a_plain_window(skewed):
     )
     assert_same_rows(folded, rows_of(expected))
 
-
-def test_no_slice_holds_much_of_a_hot_key(skewed):
-    slices = Slices(skewed, ["key"], ["time", "id"])
-    largest = skewed.groupBy(slices.number()).count().agg(F.max("count")).first()[0]
-    assert largest < 30_000 / 3 / 2
+    tasks = folded.select("key", "sum", F.spark_partition_id().alias("task")).collect()
+    assert len({row.task for row in tasks if row.key == "hot"}) >= 4
 
 
 @pytest.mark.parametrize("count", [0, 1, 9, 5_000])

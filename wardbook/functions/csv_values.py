@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 from wardbook.functions.nested import evaluate_once
 from wardbook.model import BIGINT, DATE, DAYS, INT, TEXT, TIME, Field, Table
 
+FAULT_SEPARATOR = " breaks rule "
+
 # The quantifiers are possessive so that a long note is matched without backtracking or recursion.
 _NEXT_FIELD = r'\G("(?:[^"]++|"")*+"|[^,"\r\n]*+),'
 
@@ -42,25 +44,37 @@ def split_cells(record: Column) -> Column:
     )
 
 
-def decode_cells(cells_column: str, table: Table) -> Column:
-    """Return `struct(row, faults)` for a list of cells, bound by position to a table's columns.
+def typed_row(cells: str, table: Table) -> Column:
+    """Bind a column of cells by position to a table's columns; null unless there is one for each.
 
-    `faults` lists a `struct(rule, column_name)` for every broken rule: `shape` for the record as
-    a whole, else `not_null`, `type` or `length`. A cell that breaks a rule is null in `row`.
+    A cell that does not fit its column reads as null.
     """
-    cells = {field: f"{cells_column}[{index}]" for index, field in enumerate(table.fields)}
-    values = ", ".join(f"{_value(cell, field)} AS {field.name}" for field, cell in cells.items())
-    row = f"CASE WHEN array_size({cells_column}) = {len(cells)} THEN struct({values}) END"
-    verdicts = ", ".join(
-        f"struct({_broken_rule(cell, field)} AS rule, '{field.name}' AS column_name)"
-        for field, cell in cells.items()
+    values = ", ".join(
+        f"{_value(f'{cells}[{index}]', field)} AS {field.name}"
+        for index, field in enumerate(table.fields)
+    )
+    return F.expr(f"CASE WHEN array_size({cells}) = {len(table.fields)} THEN struct({values}) END")
+
+
+def broken_rules(cells: str, row: str, table: Table) -> Column:
+    """List the rules that a record breaks, given its cells and its `typed_row`.
+
+    An entry is a column name, `FAULT_SEPARATOR`, and `not_null`, `type` or `length`. A record
+    without one sound cell for each column breaks only the rule `shape`, of the column `*`.
+    """
+
+    def fault(column: str, rule: str) -> str:
+        return f"'{column}{FAULT_SEPARATOR}{rule}'"
+
+    def verdict(index: int, field: Field) -> str:
+        empty = fault(field.name, "not_null") if field.required else "''"
+        unfit = fault(field.name, "length" if field.type == TEXT else "type")
+        return f"if({row}.{field.name} IS NULL, if({cells}[{index}] IS NULL, {empty}, {unfit}), '')"
+
+    verdicts = ", ".join(verdict(index, field) for index, field in enumerate(table.fields))
+    return F.expr(
+        f"if({row} IS NULL, array({fault('*', 'shape')}), array_remove(array({verdicts}), ''))"
     )
-    faults = f"""if(
-        typed IS NULL,
-        array(struct('shape' AS rule, '*' AS column_name)),
-        filter(array({verdicts}), verdict -> verdict.rule IS NOT NULL)
-    )"""
-    return F.expr(f"transform(array({row}), typed -> struct(typed AS row, {faults} AS faults))[0]")
 
 
 def _value(cell: str, field: Field) -> str:
@@ -70,9 +84,3 @@ def _value(cell: str, field: Field) -> str:
     if field.max_length is not None:
         return f"CASE WHEN length({cell}) <= {field.max_length} THEN {cell} END"
     return cell
-
-
-def _broken_rule(cell: str, field: Field) -> str:
-    unfit = "length" if field.type == TEXT else "type"
-    empty = "'not_null'" if field.required else "NULL"
-    return f"CASE WHEN typed.{field.name} IS NULL THEN if({cell} IS NULL, {empty}, '{unfit}') END"

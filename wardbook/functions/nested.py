@@ -41,10 +41,10 @@ def convert_leaves(
     value: Column, data_type: DataType, conversions: Mapping[DataType, Conversion]
 ) -> Column:
     """Convert the values of the given types at any depth. Null lists and structs stay null."""
-    if isinstance(data_type, ArrayType) and _holds(data_type, conversions):
+    if isinstance(data_type, ArrayType) and holds_any(data_type, conversions):
         element_type = data_type.elementType
         return F.transform(value, lambda item: convert_leaves(item, element_type, conversions))
-    if isinstance(data_type, StructType) and _holds(data_type, conversions):
+    if isinstance(data_type, StructType) and holds_any(data_type, conversions):
         fields = [
             convert_leaves(value[field.name], field.dataType, conversions).alias(field.name)
             for field in data_type
@@ -53,11 +53,12 @@ def convert_leaves(
     return conversions[data_type](value) if data_type in conversions else value
 
 
-def _holds(data_type: DataType, wanted: Iterable[DataType]) -> bool:
+def holds_any(data_type: DataType, wanted: Iterable[DataType]) -> bool:
+    """Tell whether a type is, or has anywhere inside it, one of the wanted types."""
     if isinstance(data_type, ArrayType):
-        return _holds(data_type.elementType, wanted)
+        return holds_any(data_type.elementType, wanted)
     if isinstance(data_type, StructType):
-        return any(_holds(field.dataType, wanted) for field in data_type)
+        return any(holds_any(field.dataType, wanted) for field in data_type)
     return data_type in wanted
 
 

@@ -78,13 +78,15 @@ class Table:
 class Level:
     """One level of a document, named after the table that holds the same records.
 
-    `expected_keys` must be present in a delivered object, if only with a null value.
+    `expected_keys` should be present in a delivered object, if only with a null value.
+    `optional_keys` are what the short form of a record adds; they may hold anything.
     """
 
     name: str
     label: str
     fields: tuple[Field, ...]
     expected_keys: tuple[str, ...] = ()
+    optional_keys: tuple[str, ...] = ()
     children: tuple[Level, ...] = ()
 
     @property
@@ -97,6 +99,12 @@ class Level:
         """The names of the plain fields, without the lists of children."""
         return [field.name for field in self.fields]
 
+    @property
+    def paths(self) -> list[str]:
+        """The dotted paths of the plain fields at this level and at all those below it."""
+        below = [f"{child.name}.{path}" for child in self.children for path in child.paths]
+        return self.columns + below
+
 
 ROW_ID = Field("row_id", BIGINT, required=True)
 SUBJECT_ID = Field("subject_id", BIGINT, required=True)
@@ -149,6 +157,7 @@ ADMISSION = Level(
         Field("has_chartevents_data", INT, default=0),
     ),
     expected_keys=("hadm_id", "admittime", "dischtime", "diagnosis", "icustays", "diagnoses_icd"),
+    optional_keys=("notes",),
     children=(ICU_STAY, DIAGNOSIS),
 )
 PATIENT = Level(
@@ -164,6 +173,7 @@ PATIENT = Level(
         Field("expire_flag", INT, default=0),
     ),
     expected_keys=("subject_id", "gender", "dob", "admissions"),
+    optional_keys=("_mode",),
     children=(ADMISSION,),
 )
 NOTE = Level(

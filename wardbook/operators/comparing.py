@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardbook.functions.text import digest
+from wardbook.operators.figures import grand_total
 
 # Columns of unbounded length, which are compared by their SHA-256 digest instead of being shuffled.
 _LONG_TEXT = ("text",)
@@ -35,5 +36,5 @@ def compare_rows(tables: DataFrame, documents: DataFrame, by: Sequence[str] = ()
         "only_documents": in_documents - partnered,
     }
     return paired.groupBy(*[F.col("row")[name].alias(name) for name in by]).agg(
-        *[F.zeroifnull(F.sum(count)).alias(name) for name, count in counts.items()]
+        *[grand_total(count).alias(name) for name, count in counts.items()]
     )

@@ -13,7 +13,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardbook.model import TEXT, ForeignKey, Table
-from wardbook.operators.frames import stack
+from wardbook.operators.figures import grand_total
+from wardbook.operators.frames import stack, stack_tables
 
 
 def key_values(rows: DataFrame, columns: Sequence[str], identity: Sequence[str]) -> DataFrame:
@@ -65,7 +66,7 @@ def count_orphans(
             F.lit(table.name).alias("child_table"),
             F.lit(key.column).alias("child_column"),
             F.lit(key.parent).alias("parent_table"),
-            F.zeroifnull(F.sum("count")).alias("orphans"),
+            grand_total("count").alias("orphans"),
         )
 
     return stack(count(table, key) for table in tables for key in table.foreign_keys)
@@ -86,22 +87,10 @@ def count_violations(rows: DataFrame, table: Table) -> DataFrame:
         if field.type not in (TEXT, rows.schema[field.name].dataType):
             broken["type", field.name] = value.isNotNull() & value.try_cast(field.type).isNull()
 
-    def report(counts: dict) -> DataFrame:
-        return rows.agg(
-            F.array(
-                *[
-                    F.struct(
-                        F.lit(rule).alias("rule"),
-                        F.lit(column).alias("column_name"),
-                        count.alias("violations"),
-                    )
-                    for (rule, column), count in counts.items()
-                ]
-            ).alias("counts")
-        ).select(F.lit(table.name).alias("table_name"), F.inline("counts"))
-
-    reports = [report({rule: F.count_if(condition) for rule, condition in broken.items()})]
+    counts = [F.struct(*map(F.lit, rule), F.count_if(breaks)) for rule, breaks in broken.items()]
+    verdicts = rows.agg(F.inline(F.array(*counts)))
     for column in table.unique_columns:
         key = F.col(column).try_cast(table.schema[column].dataType)
-        reports.append(report({("unique", column): F.count(key) - F.count_distinct(key)}))
-    return stack(reports)
+        repeats = F.count(key) - F.count_distinct(key)
+        verdicts = verdicts.union(rows.agg(F.lit("unique"), F.lit(column), repeats))
+    return stack_tables({table.name: verdicts.toDF("rule", "column_name", "violations")})

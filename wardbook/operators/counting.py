@@ -8,7 +8,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardbook.functions.nested import length, total_length
-from wardbook.operators.frames import WEIGHT
 
 # One narrow field of each embedded list, which is all that has to be read to count its elements.
 COUNTED_PATHS = ("admissions.icustays.icustay_id", "admissions.diagnoses_icd.seq_num")
@@ -42,14 +41,3 @@ def totals_per_patient(
         *[F.sum(value).alias(name) for name, value in totals.items()]
     )
     return patients.join(sums, "subject_id", "left").fillna(0, list(totals))
-
-
-def document_entities(patients: DataFrame, notes: DataFrame) -> dict[str, DataFrame]:
-    """Return what `count_grid` needs to count the documents' counterpart of each record table."""
-    nested = ("admissions", "icustays", "diagnoses_icd")
-    sizes = patients.select(*embedded_counts(*nested))
-    return {
-        "patients": patients,
-        **{name: sizes.select(F.col(name).alias(WEIGHT)) for name in nested},
-        "noteevents": notes,
-    }

@@ -1,6 +1,6 @@
 """From delivered JSON and CSV text to typed rows, each with the `reason` it is unfit, if it is.
 
-Every decoder ends in `inline`. Spark pushes no filter below a generator's output, so a later
+The JSON decoders end in `inline`. Spark pushes no filter below a generator's output, so a later
 filter on `reason` cannot copy the decoder into its condition and parse each record twice.
 """
 
@@ -11,12 +11,13 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wardbook.functions.csv_values import decode_cells, split_cells
+from wardbook.functions.csv_values import broken_rules, split_cells, typed_row
 from wardbook.functions.json_values import (
     decode_document,
-    list_at,
-    parse_strictly,
-    string_at,
+    if_string,
+    leaves_type,
+    read_texts,
+    read_variants,
     unwrap_envelope,
 )
 from wardbook.model import NOTE, PATIENT, Table
@@ -39,11 +40,6 @@ def spread(raw: DataFrame, *unique_key: str) -> DataFrame:
     return raw.repartition(cores, *unique_key) if few_files else raw
 
 
-def parse_patient_records(records: DataFrame) -> DataFrame:
-    """Add the variant `sent` to each record; it is null unless the text is one JSON value."""
-    return spread(records, "record_no").withColumn("sent", parse_strictly(F.col("json_text")))
-
-
 def decode_patient_records(
     records: DataFrame, *, defaults: bool, times_as_sent: bool = False
 ) -> DataFrame:
@@ -52,29 +48,34 @@ def decode_patient_records(
     `document_in_full` also has what the short form of a record adds: `_mode`, and `notes` in each
     admission. Those are taken where they fit and never count against a record.
     """
-    decoded = decode_document("sent", PATIENT, defaults=defaults, times_as_sent=times_as_sent)
+    text = F.col("json_text")
+    decoded = decode_document(
+        "sent", "texts", PATIENT, defaults=defaults, times_as_sent=times_as_sent
+    )
     return (
-        parse_patient_records(records)
+        spread(records, "record_no")
+        .withColumns({"sent": read_variants(text, PATIENT), "texts": read_texts(text, PATIENT)})
         .select("record_no", "json_text", "sent", F.inline(F.array(decoded)))
         .select(
             "record_no",
             "document",
             _with_short_form_fields(F.col("document"), F.col("sent")).alias("document_in_full"),
             "reason",
-            F.when(F.col("reason").isNotNull(), F.col("json_text")).alias("json_text"),
+            F.when(F.col("reason").isNotNull(), text).alias("json_text"),
         )
     )
 
 
 def _with_short_form_fields(document: Column, sent: Column) -> Column:
     def note(item: Column) -> Column:
-        return F.struct(*[string_at(item, key).alias(key) for key in ("category", "text")])
+        return F.struct(*[if_string(item[key]).alias(key) for key in ("category", "text")])
 
-    def with_notes(admission: Column, sent_admission: Column) -> Column:
-        return admission.withField("notes", F.transform(list_at(sent_admission, "notes"), note))
+    def with_notes(admission: Column, sent_notes: Column) -> Column:
+        notes = sent_notes.try_cast("array<struct<category: variant, text: variant>>")
+        return admission.withField("notes", F.transform(notes, note))
 
-    admissions = F.zip_with(document["admissions"], list_at(sent, "admissions"), with_notes)
-    return document.withField("admissions", admissions).withField("_mode", string_at(sent, "_mode"))
+    admissions = F.zip_with(document["admissions"], sent["admissions"]["notes"], with_notes)
+    return document.withField("admissions", admissions).withField("_mode", if_string(sent["_mode"]))
 
 
 def unwrap_files(files: DataFrame) -> DataFrame:
@@ -98,10 +99,12 @@ def unwrap_files(files: DataFrame) -> DataFrame:
 def decode_note_files(files: DataFrame, *, times_as_sent: bool = False) -> DataFrame:
     """Return each note's `file_no`, `position`, typed columns, `reason` and refused `json_text`."""
     sent = F.col("sent")
-    decoded = decode_document("sent", NOTE, defaults=True, times_as_sent=times_as_sent)
+    members = {f"{leaf}s": sent.try_cast(leaves_type(NOTE, leaf)) for leaf in ("variant", "string")}
+    decoded = decode_document("variants", "strings", NOTE, defaults=True, times_as_sent=times_as_sent)
     refused_text = F.when(F.col("reason").isNotNull(), F.coalesce("json_text", F.to_json(sent)))
     return (
         unwrap_files(files)
+        .withColumns(members)
         .select("*", F.inline(F.array(decoded)))
         .select(
             "file_no",
@@ -119,24 +122,15 @@ def decode_csv_records(records: DataFrame, tables: Sequence[Table]) -> DataFrame
     A record's typed row is in the struct column named after its table. `faults` lists every rule
     that it breaks, and `reason` says the same in words.
     """
-    names = [table.name for table in tables]
     target = F.col("target_table")
-    bodies = records.where((F.col("record_no") != 1) & target.isin(names))
-    decoded = [
-        F.when(target == table.name, decode_cells("cells", table)).alias(table.name)
-        for table in tables
-    ]
-    in_words = F.transform(
-        "faults", lambda fault: F.concat_ws(" breaks rule ", fault["column_name"], fault["rule"])
-    )
+    is_for = {table: target == table.name for table in tables}
+    bodies = records.where((F.col("record_no") != 1) & target.isin([table.name for table in tables]))
+    faults = [F.when(is_for[table], broken_rules("cells", table.name, table)) for table in tables]
     return (
         spread(bodies, "delivery_no", "record_no")
         .withColumn("cells", split_cells(F.col("csv_text")))
-        .select(*records.columns, F.inline(F.array(F.struct(*decoded))))
-        .select(
-            *records.columns,
-            *[F.col(name)["row"].alias(name) for name in names],
-            F.coalesce(*[F.col(name)["faults"] for name in names]).alias("faults"),
-        )
-        .withColumn("reason", F.when(F.size("faults") > 0, F.array_join(in_words, "; ")))
+        .withColumns({table.name: F.when(is_for[table], typed_row("cells", table)) for table in tables})
+        .withColumn("faults", F.coalesce(*faults))
+        .withColumn("reason", F.when(F.size("faults") > 0, F.array_join("faults", "; ")))
+        .drop("cells")
     )

@@ -2,69 +2,98 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Callable, Sequence
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardbook.functions.nested import concatenated
-from wardbook.model import PATIENT, Table
-from wardbook.operators.codes import TITLES
-from wardbook.operators.running import Slices, number_rows
-
+from wardbook.model import ADMISSIONS, PATIENT_TABLES, PATIENTS, Table
+from wardbook.operators.counting import COUNTED_PATHS, embedded_counts
+from wardbook.operators.figures import figures, grand_total
+from wardbook.operators.running import fold_preceding, total
+from wardbook.session import materialize
 
-def table_lists(document: Column) -> list[Column]:
-    """Regroup a patient document into `subject_id` and one flat list of rows for each table.
-
-    Stays and diagnoses take their admission's `hadm_id`, and diagnoses lose their titles. Once
-    these columns are written, filling a table reads only its own.
-    """
-    admissions = document["admissions"]
-
-    def below_admissions(name: str) -> Column:
-        def with_key(admission: Column) -> Column:
-            key = admission["hadm_id"]
-            return F.transform(admission[name], lambda child: child.withField("hadm_id", key))
-
-        return concatenated(F.transform(admissions, with_key))
-
-    patient = [document[name].alias(name) for name in PATIENT.columns if name != "subject_id"]
-    lists = {
-        "patients": F.array(F.struct(*patient)),
-        "admissions": F.transform(
-            admissions, lambda admission: admission.dropFields("icustays", "diagnoses_icd")
-        ),
-        "icustays": below_admissions("icustays"),
-        "diagnoses_icd": F.transform(
-            below_admissions("diagnoses_icd"), lambda diagnosis: diagnosis.dropFields(*TITLES)
-        ),
-    }
-    return [document["subject_id"].alias("subject_id")] + [
-        rows.alias(name) for name, rows in lists.items()
-    ]
-
-
-def listed_rows(records: DataFrame, order: str, table: Table) -> DataFrame:
-    """Return one of the `table_lists` as rows, with the record's `order` and their `position`."""
-    keys = list(dict.fromkeys([order, "subject_id"]))
-    listed = records.select(*keys, F.posexplode(table.name).alias("position", "row"))
-    return listed.select(*keys, "position", "row.*")
+_TABLE_NAMES = [table.name for table in PATIENT_TABLES]
 
 
 class Flattener:
-    """Turns records that hold `table_lists` into numbered table rows.
+    """Lists the rows that patient documents hold for each table.
 
-    Row ids follow the unique column `order` of the records, then the positions in their lists.
+    `read` returns the documents cut down to some dotted paths, so that each table reads only its
+    own fields. `order` names a unique column of the documents.
     """
 
-    def __init__(self, records: DataFrame, order: str):
-        self._records = records
+    def __init__(self, read: Callable[..., DataFrame], order: str):
+        self._read = read
+        self._keys = list(dict.fromkeys([order, "subject_id"]))
+        self.order = order
+
+    def sizes(self) -> DataFrame:
+        """Return each document's order column and its number of rows for each table."""
+        counts = [F.lit(1).alias(PATIENTS.name), *embedded_counts(*_TABLE_NAMES[1:])]
+        return self._read(self.order, *COUNTED_PATHS).select(self.order, *counts)
+
+    def totals(self, name: str) -> DataFrame:
+        """Return each table's number of rows in all the documents, as the figure `name`."""
+        return figures(self.sizes(), {table: {name: grand_total(table)} for table in _TABLE_NAMES})
+
+    def rows(self, table: Table, columns: Sequence[str] | None = None) -> DataFrame:
+        """Return a table's rows without `row_id`, or some `columns` of them.
+
+        Children take the ids of the patient and admission around them. Each row comes with its
+        document's order column and its `position` among that document's rows for the table.
+        """
+        own = [name for name in columns or table.columns if name not in ("row_id", "subject_id")]
+        if table is PATIENTS:
+            documents = self._read(*self._keys, *own)
+            return documents.select(*self._keys, F.lit(0).alias("position"), *own)
+        if table is ADMISSIONS:
+            documents = self._read(*self._keys, *[f"admissions.{name}" for name in own])
+            listed = documents.select(*self._keys, F.posexplode("admissions").alias("position", "row"))
+            return listed.select(*self._keys, "position", "row.*")
+
+        lists = f"admissions.{table.name}"
+        paths = [f"{lists}.{name}" for name in own if name != "hadm_id"]
+        admission_ids = F.zip_with(
+            "admissions.hadm_id", lists, lambda key, items: F.array_repeat(key, F.array_size(items))
+        )
+        pairs = F.arrays_zip(
+            concatenated(admission_ids).alias("hadm_id"), concatenated(lists).alias("child")
+        )
+        return (
+            self._read(*self._keys, "admissions.hadm_id", *paths)
+            .select(*self._keys, F.posexplode(pairs).alias("position", "row"))
+            .select(*self._keys, "position", "row.hadm_id", "row.child.*")
+        )
+
+
+class RowNumbering:
+    """Gap-free row ids for all four tables from one running sum over the documents' sizes.
+
+    Row ids follow the documents' order, then `position`. Documents not in `sizes` get no rows.
+    """
+
+    def __init__(self, sizes: DataFrame, order: str):
+        folds = {f"{name}_before": total(F.col(name)) for name in _TABLE_NAMES}
+        offsets = fold_preceding(sizes, [], [order], **folds).select(order, *folds)
+        self._offsets = materialize(offsets, "row-offsets")
         self._order = order
-        self._slices = Slices(records, [], [order])
 
-    def rows(self, table: Table) -> DataFrame:
-        """Return a table's `listed_rows`."""
-        return listed_rows(self._records, self._order, table)
+    def apply(self, table: Table, rows: DataFrame, after: int = 0) -> DataFrame:
+        """Return a flattener's rows as the table's columns, numbered from `after + 1`."""
+        row_id = F.col(f"{table.name}_before") + F.col("position") + (after + 1)
+        numbered = rows.join(self._offsets, self._order).withColumn("row_id", row_id)
+        return numbered.select(*table.columns)
+
+
+def close_gaps(rows: DataFrame, order: str) -> DataFrame:
+    """Count `position` anew within each document after some of its rows were taken out."""
+    in_document = Window.partitionBy(order).orderBy("position")
+    return rows.withColumn("position", F.row_number().over(in_document) - 1)
+
 
-    def numbered(self, table: Table, rows: DataFrame, after: int = 0) -> DataFrame:
-        """Give `rows`, or what a caller has left of them, row ids from `after + 1` without gaps."""
-        order = [self._order, "position"]
-        return number_rows(rows, order, after=after, slices=self._slices).select(*table.columns)
+def shrink_sizes(sizes: DataFrame, order: str, table: Table, taken_out: DataFrame) -> DataFrame:
+    """Subtract the rows that were taken out of a table from their documents' sizes."""
+    fewer = sizes.join(taken_out.groupBy(order).count(), order, "left")
+    return fewer.withColumn(table.name, F.col(table.name) - F.zeroifnull("count")).drop("count")

@@ -1,4 +1,4 @@
-"""Stacking, counting and making empty DataFrames."""
+"""Making, stacking and converting DataFrames of any schema."""
 
 from __future__ import annotations
 
@@ -7,10 +7,9 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DataType, StructType
 
-# A row with this column stands for that many rows when it is counted.
-WEIGHT = "_weight"
+from wardbook.functions.nested import Conversion, convert_leaves, holds_any
 
 
 def empty_frame(spark: SparkSession, schema: StructType) -> DataFrame:
@@ -29,19 +28,12 @@ def stack_tables(tables: Mapping[str, DataFrame]) -> DataFrame:
     return stack(rows.select(F.lit(name).alias("table_name"), "*") for name, rows in tables.items())
 
 
-def count_grid(label: str, **columns: Mapping[str, DataFrame]) -> DataFrame:
-    """Count many frames in one job: a row for each name, a column for each mapping of frames."""
-    frames = [(column, *named) for column, mapping in columns.items() for named in mapping.items()]
-    weighted = [
-        rows.select(F.lit(name), F.lit(column), WEIGHT if WEIGHT in rows.columns else F.lit(1))
-        for column, name, rows in frames
-    ]
-    # A name must have its row even if all its frames are empty.
-    names = F.explode(F.lit([name for _, name, _ in frames])).alias(label)
-    one_row = weighted[0].sparkSession.range(1, numPartitions=1)
-    seeds = one_row.select(names, F.lit("").alias("column"), F.lit(0).alias(WEIGHT))
-    counts = [
-        F.sum(F.when(F.col("column") == column, F.col(WEIGHT)).otherwise(0)).alias(column)
-        for column in columns
-    ]
-    return reduce(lambda rows, more: rows.union(more), weighted, seeds).groupBy(label).agg(*counts)
+def convert_values(rows: DataFrame, conversions: Mapping[DataType, Conversion]) -> DataFrame:
+    """Convert the values of the given types in all columns, at any depth."""
+    return rows.withColumns(
+        {
+            field.name: convert_leaves(F.col(field.name), field.dataType, conversions)
+            for field in rows.schema
+            if holds_any(field.dataType, conversions)
+        }
+    )

@@ -10,9 +10,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, StructField, StructType
 
-from wardbook.functions.nested import convert_leaves
 from wardbook.functions.times import iso_text
 from wardbook.model import DATE, DAYS, PATIENT, TEXT, TIME, Level
+from wardbook.operators.frames import convert_values
 
 _TO_PORTABLE = {
     TIME: iso_text,
@@ -21,14 +21,19 @@ _TO_PORTABLE = {
 }
 
 
+def portable_values(rows: DataFrame) -> DataFrame:
+    """Convert the times, dates and lengths of stay in any rows, at any depth."""
+    return convert_values(rows, _TO_PORTABLE)
+
+
+def with_id(patients: DataFrame) -> DataFrame:
+    """Give patient documents the key by which a document database knows them."""
+    return patients.select(F.col("subject_id").alias("_id"), "*")
+
+
 def to_portable(documents: DataFrame, level: Level) -> DataFrame:
     """Convert documents from the model's types to the portable form."""
-    columns = [
-        convert_leaves(F.col(field.name), field.dataType, _TO_PORTABLE).alias(field.name)
-        for field in documents.schema
-    ]
-    identity = [F.col("subject_id").alias("_id")] if level is PATIENT else []
-    return documents.select(*identity, *columns)
+    return with_id(portable_values(documents)) if level is PATIENT else portable_values(documents)
 
 
 def from_portable(documents: DataFrame, level: Level) -> DataFrame:

@@ -1,32 +1,23 @@
 """Running aggregates and gap-free numbering that no group, however large, can bottleneck.
 
-A window hands each group to one task. Here the sort order is cut into slices of about equal size,
-and a group that spans several slices is worked on by as many tasks:
+A window hands each group to one task. Here a large group is worked on by many:
 
-1. A sample of bounded size gives the cut points. They affect the balance, never the result.
+1. Range partitioning cuts the sort order into slices of about equal size. The rows are written
+   with their slice's number, so that later passes, and tasks that are run again, all agree on it.
 2. A window runs within each group and slice.
-3. Only a group that a cut point falls into goes on in the next slice. Its totals so far, one row
-   per slice, are joined on and combined with the window's values.
-
-The cut points enter the plan as constants, so a task that is run again gets the same rows.
+3. Only the first and the last group of a slice can reach into other slices. Their totals over
+   earlier slices, two rows per slice at most, are joined on and combined with the window's values.
 """
 
 from __future__ import annotations
 
-import json
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
-
-ROWS_PER_SLICE = 250_000
-SLICES_PER_CORE = 16
-MAX_SLICES = 16_384
-SAMPLES_PER_SLICE = 8
 
-_EXACT_TIMES = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
+from wardbook.session import materialize
 
 
 @dataclass(frozen=True)
@@ -53,113 +44,60 @@ def highest(value: Column) -> Fold:
     return Fold(value, F.max, F.greatest)
 
 
-class Slices:
-    """Cut points that divide rows, sorted by `keys` and then `order`, into runs of similar size."""
-
-    def __init__(self, rows: DataFrame, keys: Sequence[str], order: Sequence[str]):
-        self.keys = list(keys)
-        self.group = F.struct(*keys) if keys else F.lit(0)
-        self._position = F.struct(self.group.alias("group"), *order)
-
-        positions = rows.select(self._position.alias("position"))
-        row_count = max(positions.count(), 1)
-        cores = rows.sparkSession.sparkContext.defaultParallelism
-        wanted = min(max(row_count // ROWS_PER_SLICE, cores * SLICES_PER_CORE), MAX_SLICES)
-        sample = positions.sample(min(wanted * SAMPLES_PER_SLICE / row_count, 1.0), seed=0)
-        in_order = F.to_json(F.sort_array(F.collect_set("position")), _EXACT_TIMES)
-        cuts = json.loads(sample.agg(in_order).first()[0])[SAMPLES_PER_SLICE::SAMPLES_PER_SLICE]
-
-        self.cut_count = len(cuts)
-        cuts_type = ArrayType(positions.schema["position"].dataType)
-        self._cuts = F.sort_array(F.from_json(F.lit(json.dumps(cuts)), cuts_type, _EXACT_TIMES))
-
-    def number(self) -> Column:
-        """The current row's slice: how many cut points lie at or before it, by binary search."""
-
-        def advance(passed: Column, step: Column) -> Column:
-            reached = F.get(self._cuts, passed + step - 1) <= self._position
-            return F.when(reached, passed + step).otherwise(passed)
-
-        powers = reversed(range(max(self.cut_count.bit_length(), 1)))
-        return F.aggregate(F.lit([1 << power for power in powers]), F.lit(0), advance)
-
-    def group_at_end(self, number: Column) -> Column:
-        """The group that the cut point at the end of a slice falls into."""
-        return F.get(self._cuts, number)["group"]
-
-
 def fold_preceding(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], **folds: Fold
 ) -> DataFrame:
-    """Add a column for each fold, taken over the earlier rows of the same group.
+    """Add a column for each fold, taken over the earlier rows with the same `keys`.
 
-    Rows are taken in ascending `order`, nulls first. `rows` is read more than once, so it should
-    be cheap to compute or already written.
+    Rows are taken in ascending `order`, nulls first. Rows that tie stay in one slice, so the order
+    should end in a unique column.
     """
-    return _fold(rows, Slices(rows, keys, order), order, folds)
+    ranged = rows.repartitionByRange(*keys, *order).withColumn("_slice", F.spark_partition_id())
+    sliced = materialize(ranged, "slices")
+    group = F.struct(*keys) if keys else F.lit(0)
+
+    in_slice = _earlier_rows(["_slice", *keys], order)
+    folded = sliced.repartitionById(max(len(sliced.inputFiles()), 1), "_slice").withColumns(
+        {name: fold.aggregate(fold.value).over(in_slice) for name, fold in folds.items()}
+    )
+    carried = _carried_into_slices(sliced.withColumn("_group", group), folds)
+    combined = {
+        name: fold.combine(F.col("_carried")[name], F.col(name)) for name, fold in folds.items()
+    }
+    return (
+        folded.withColumn("_group", group)
+        .join(F.broadcast(carried), ["_slice", "_group"], "left")
+        .withColumns(combined)
+        .drop("_slice", "_group", "_carried")
+    )
 
 
 def number_rows(
-    rows: DataFrame,
-    order: Sequence[str],
-    name: str = "row_id",
-    after: int = 0,
-    slices: Slices | None = None,
+    rows: DataFrame, order: Sequence[str], name: str = "row_id", after: int = 0
 ) -> DataFrame:
-    """Number all rows without gaps from `after + 1`, in an `order` that has no ties.
+    """Number all rows without gaps from `after + 1`, by unique and non-null columns.
 
-    Frames that are numbered by the same leading columns can share `slices` made on those.
+    Only those columns are sorted. The numbers are then joined to the rows, however wide.
     """
-    slices = slices or Slices(rows, [], order)
-    earlier = _fold(rows, slices, order, {name: total(F.lit(1))})
-    return earlier.withColumn(name, F.col(name) + (after + 1))
+    earlier = fold_preceding(rows.select(*order), [], order, **{name: total(F.lit(1))})
+    return rows.join(earlier.withColumn(name, F.col(name) + (after + 1)), list(order))
 
 
-def _fold(
-    rows: DataFrame, slices: Slices, order: Sequence[str], folds: dict[str, Fold]
-) -> DataFrame:
-    sliced = rows.withColumn("_slice", slices.number())
-    before = (
-        Window.partitionBy("_slice", *slices.keys)
-        .orderBy(*order)
-        .rowsBetween(Window.unboundedPreceding, -1)
-    )
-    within_slice = sliced.withColumns(
-        {name: fold.aggregate(fold.value).over(before) for name, fold in folds.items()}
-    )
-    # One row per slice, and thus about MAX_SLICES rows at most.
-    carried = F.broadcast(_carried_into_slices(sliced, slices, folds))
-    continues = F.col("_carried_group") == slices.group
-    combined = {
-        name: fold.combine(F.when(continues, F.col("_carried")[name]), F.col(name))
-        for name, fold in folds.items()
-    }
-    return (
-        within_slice.join(carried, "_slice", "left")
-        .withColumns(combined)
-        .drop("_slice", "_carried_group", "_carried")
-    )
+def _earlier_rows(keys: Sequence[str], order: Sequence[str]) -> WindowSpec:
+    return Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
 
 
-def _carried_into_slices(sliced: DataFrame, slices: Slices, folds: dict[str, Fold]) -> DataFrame:
-    """For each slice, the group that it opens with and that group's folds over earlier slices."""
-    open_group = slices.group_at_end(F.col("_slice"))
-    values = sliced.select(
-        "_slice",
-        *[F.when(slices.group == open_group, fold.value).alias(name) for name, fold in folds.items()],
-    )
-    # A slice without rows must still pass on what it was handed.
-    every_slice = sliced.sparkSession.range(slices.cut_count, numPartitions=1).select(
-        F.col("id").cast("int").alias("_slice")
+def _carried_into_slices(sliced: DataFrame, folds: dict[str, Fold]) -> DataFrame:
+    """For the groups at both ends of each slice, their folds over all earlier slices."""
+    ends = sliced.groupBy("_slice").agg(
+        F.explode(F.array_distinct(F.array(F.min("_group"), F.max("_group")))).alias("_group")
     )
     per_slice = (
-        values.unionByName(every_slice, allowMissingColumns=True)
-        .groupBy("_slice")
-        .agg(*[fold.aggregate(name).alias(name) for name, fold in folds.items()])
-        .withColumn("_carried_group", open_group)
-    )
-    so_far = Window.partitionBy("_carried_group").orderBy("_slice")
-    totals = [fold.aggregate(name).over(so_far).alias(name) for name, fold in folds.items()]
-    return per_slice.withColumn("_carried", F.struct(*totals)).select(
-        (F.col("_slice") + 1).alias("_slice"), "_carried_group", "_carried"
+        F.broadcast(ends)
+        .join(sliced, ["_slice", "_group"])
+        .groupBy("_slice", "_group")
+        .agg(*[fold.aggregate(fold.value).alias(name) for name, fold in folds.items()])
     )
+    before = _earlier_rows(["_group"], ["_slice"])
+    totals = [fold.aggregate(name).over(before).alias(name) for name, fold in folds.items()]
+    return per_slice.select("_slice", "_group", F.struct(*totals).alias("_carried"))

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from wardbook.functions.times import MICROS_PER_DAY, micros_between
 from wardbook.operators.codes import with_titles
+from wardbook.operators.figures import grand_total
 from wardbook.operators.medians import exact_medians
 from wardbook.session import materialize
 from wardbook.sources.datasets import Datasets, Source
@@ -46,8 +47,8 @@ def primary_diagnosis_outcomes(spark: SparkSession, source: Source) -> DataFrame
     totals = admissions.groupBy("icd9_code").agg(
         F.count("*").alias("admission_count"),
         F.count_if(F.col("hospital_expire_flag") == 1).alias("deaths"),
-        F.zeroifnull(F.sum("icu_stays")).alias("icu_stays"),
-        F.zeroifnull(F.sum("icu_days")).cast("decimal(20,4)").alias("icu_days"),
+        grand_total("icu_stays").alias("icu_stays"),
+        grand_total("icu_days").cast("decimal(20,4)").alias("icu_days"),
     )
     medians = exact_medians(admissions.where(F.col("stay_micros") >= 0), "icd9_code", "stay_micros")
     return with_titles(totals.join(medians, "icd9_code", "left"), data["d_icd_diagnoses"]).select(

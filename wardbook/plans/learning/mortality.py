@@ -6,53 +6,54 @@ import logging
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
-from pyspark.ml.feature import HashingTF, VectorAssembler
+from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardbook.functions.nested import or_empty
 from wardbook.functions.times import days_between
+from wardbook.operators.figures import grand_total
+from wardbook.operators.frames import stack
 from wardbook.plans.learning.holdout import is_held_out
 from wardbook.session import materialize
 from wardbook.sources.datasets import Datasets, Source
 
 log = logging.getLogger(__name__)
 
-# Categories are hashed into this many slots, which bounds the model and each admission's list.
-FEATURE_SLOTS = 1 << 15
-
 # The birth dates of the oldest patients are moved back by centuries to protect them.
 MAX_AGE = 90
-_TYPICAL_AGE = 60
+_AGE_IF_UNKNOWN = 60
+
+# A fact's death rate is drawn towards the overall one as if by this many average admissions.
+_PRIOR_ADMISSIONS = 100
 
-# The penalty on the coefficients, in admissions' worth of evidence; it fades as the data grows.
-_PRIOR_STRENGTH = 5.0
+_TRAITS = ("gender", "admission_type", "insurance")
+_FINDINGS = {"icd9_code": "diagnoses_icd", "first_careunit": "icustays"}
+_CASE = ("hadm_id", "held_out", "died", "age")
 
 
 def predict_hospital_death(spark: SparkSession, source: Source) -> DataFrame:
     """Learn the risk of death from the training patients and score the held-out admissions.
 
-    The model is a logistic regression on age, gender, admission type, insurance, diagnosis codes
-    and first care units. Its quality on the held-out admissions is logged.
+    Counting gives each gender, admission type, insurance, diagnosis code and first care unit its
+    log odds of death. A logistic regression then weighs their sums and the age, so the iterative
+    part sees a handful of numbers per admission however many codes there are. The quality on the
+    held-out admissions is logged.
     """
-    cases = _with_features(materialize(_case_mix(Datasets(spark, source)), "case-mix"))
-    training, held_out = cases.where(~F.col("held_out")), cases.where("held_out")
-    admissions, death_rate = training.agg(F.count("*"), F.avg("died")).first()
+    data = Datasets(spark, source)
+    cases = _cases(data)
+    death_rate = cases.where(~F.col("held_out")).agg(F.avg("died")).first()[0]
     if death_rate is None or death_rate in (0, 1):
         # With one outcome or none there is nothing to tell apart.
-        scored = held_out.withColumn("risk", F.lit(0.5 if death_rate is None else death_rate))
+        scored = cases.withColumn("risk", F.lit(0.5 if death_rate is None else death_rate))
     else:
-        regression = LogisticRegression(
-            labelCol="died",
-            regParam=_PRIOR_STRENGTH / admissions,
-            standardization=False,
-            maxIter=50,
-            tol=1e-4,
-        )
-        predictions = regression.fit(training).transform(held_out)
+        evidence = materialize(_evidence(_facts(data, cases), death_rate), "evidence")
+        inputs = ["age", *evidence.drop(*_CASE).columns]
+        vectors = VectorAssembler(inputCols=inputs, outputCol="features").transform(evidence)
+        regression = LogisticRegression(labelCol="died", regParam=1e-4, tol=1e-4)
+        predictions = regression.fit(vectors.where(~F.col("held_out"))).transform(vectors)
         scored = predictions.withColumn("risk", vector_to_array("probability")[1])
-    risks = materialize(scored.select("hadm_id", "died", "risk"), "risks")
+    risks = materialize(scored.where("held_out").select("hadm_id", "died", "risk"), "risks")
     log.info("held-out admissions: %s", risk_quality(risks))
     return risks
 
@@ -69,37 +70,50 @@ def risk_quality(risks: DataFrame) -> dict[str, float | None]:
     return {**quality.asDict(), "auc": evaluator.evaluate(risks) if has_both_outcomes else None}
 
 
-def _case_mix(data: Datasets) -> DataFrame:
-    """One row for each admission with a known outcome, holding only what a model may see."""
-    codes = data["diagnoses_icd"].select("hadm_id", _slot("icd9_code"))
-    units = data["icustays"].select("hadm_id", _slot("first_careunit"))
-    findings = codes.union(units).groupBy("hadm_id").agg(F.collect_set("slot").alias("findings"))
-
-    age = days_between(F.col("dob"), F.col("admittime")) / 365.25
-    known_age = F.when(age >= 0, F.least(age, F.lit(MAX_AGE)))
-    traits = F.array(*map(_slot, ("gender", "admission_type", "insurance")))
-    return (
-        data["admissions"]
-        .where(F.col("hospital_expire_flag").isin(0, 1))
-        .join(data["patients"].select("subject_id", "gender", "dob"), "subject_id", "left")
-        .join(findings, "hadm_id", "left")
-        .select(
-            "hadm_id",
-            is_held_out().alias("held_out"),
-            F.col("hospital_expire_flag").alias("died"),
-            F.zeroifnull((known_age - _TYPICAL_AGE) / 20).alias("scaled_age"),
-            F.concat(traits, or_empty("findings")).alias("slots"),
-        )
-    )
+def _cases(data: Datasets) -> DataFrame:
+    """The admissions whose outcome is known."""
+    known = data["admissions"].where(F.col("hospital_expire_flag").isin(0, 1))
+    return known.withColumns({"held_out": is_held_out(), "died": F.col("hospital_expire_flag")})
+
+
+def _facts(data: Datasets, cases: DataFrame) -> DataFrame:
+    """One row for each case and distinct `fact` about it, of the `kind` named by its column."""
 
+    def fact(kind: str) -> Column:
+        return F.struct(F.lit(kind).alias("kind"), F.xxhash64(F.lit(kind), kind).alias("fact"))
+
+    years = days_between(F.col("dob"), F.col("admittime")) / 365.25
+    age = F.when(years >= 0, F.least(years, F.lit(MAX_AGE))).otherwise(_AGE_IF_UNKNOWN)
+    patients = data["patients"].select("subject_id", "gender", "dob")
+    cases = cases.join(patients, "subject_id", "left").withColumn("age", age)
+    traits = cases.select(*_CASE, F.inline(F.array(*map(fact, _TRAITS))))
+    findings = stack(
+        data[table].select("hadm_id", F.inline(F.array(fact(kind))))
+        for kind, table in _FINDINGS.items()
+    )
+    found = findings.distinct().join(cases.select(*_CASE), "hadm_id")
+    return materialize(traits.unionByName(found), "facts")
 
-def _slot(column: str) -> Column:
-    return F.pmod(F.xxhash64(F.lit(column), column), F.lit(FEATURE_SLOTS)).alias("slot")
 
+def _evidence(facts: DataFrame, death_rate: float) -> DataFrame:
+    """For each case, the summed log odds of its facts of each kind, and the numbers of findings.
 
-def _with_features(cases: DataFrame) -> DataFrame:
-    indicators = HashingTF(
-        inputCol="slots", outputCol="indicators", numFeatures=FEATURE_SLOTS, binary=True
+    A training case is left out of its own facts' counts. Otherwise a rare code would give its
+    outcome away, and the regression would trust codes more than new admissions bear out.
+    """
+    counts = (
+        facts.where(~F.col("held_out"))
+        .groupBy("fact")
+        .agg(F.sum("died").alias("deaths"), F.sum(1 - F.col("died")).alias("survivals"))
     )
-    assembler = VectorAssembler(inputCols=["scaled_age", "indicators"], outputCol="features")
-    return assembler.transform(indicators.transform(cases))
+
+    def others(count: str, own: Column, overall_rate: float) -> Column:
+        observed = F.zeroifnull(count) - F.when(F.col("held_out"), 0).otherwise(own)
+        return F.log1p(observed / (_PRIOR_ADMISSIONS * overall_rate))
+
+    died, kind = F.col("died"), F.col("kind")
+    log_odds = others("deaths", died, death_rate) - others("survivals", 1 - died, 1 - death_rate)
+    sums = [grand_total(F.when(kind == name, log_odds)).alias(name) for name in (*_TRAITS, *_FINDINGS)]
+    numbers = [F.count_if(kind == name).alias(f"{name}_count") for name in _FINDINGS]
+    weighed = facts.join(materialize(counts, "fact-counts"), "fact", "left")
+    return weighed.groupBy(*_CASE).agg(*sums, *numbers)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from wardbook.model import TABLES, Table
 from wardbook.operators.constraints import broken_foreign_keys, merge_reasons
-from wardbook.operators.frames import count_grid
+from wardbook.operators.figures import combine_figures, row_counts
 from wardbook.plans.loading.csv_loads import create_tables
 from wardbook.plans.loading.order import parents_first
 from wardbook.session import materialize
@@ -29,7 +29,9 @@ def bulk_load_tables(spark: SparkSession, source: Source, target: Target = None)
             spark, lambda table: _load(store, offered[table.name], table), TABLES.values()
         )
     loaded = {name: store[name] for name in TABLES}
-    counts = count_grid("table_name", offered_rows=offered, loaded_rows=loaded)
+    counts = combine_figures(
+        [row_counts(offered, "offered_rows"), row_counts(loaded, "loaded_rows")], "table_name"
+    )
     return counts.withColumn("refused_rows", F.col("offered_rows") - F.col("loaded_rows"))
 
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,11 +12,12 @@ from wardbook.functions.json_text import to_json_text
 from wardbook.model import ADMISSIONS, ICU_STAYS, NOTE, NOTES, PATIENTS, Table
 from wardbook.operators.constraints import key_values, merge_reasons, repeated_keys
 from wardbook.operators.decoding import accepted, decode_note_files, decode_patient_records, refused
-from wardbook.operators.flattening import Flattener, table_lists
+from wardbook.operators.flattening import Flattener
 from wardbook.operators.frames import stack
 from wardbook.operators.running import number_rows
 from wardbook.session import materialize
-from wardbook.sources.store import Store
+from wardbook.sources.datasets import Datasets
+from wardbook.sources.store import Store, open_target
 
 REFUSED_RECORDS = "refused_patient_json"
 REFUSED_RECORD_COLUMNS = ("record_no", "reason", "json_text")
@@ -27,15 +29,16 @@ _PLACE_IN_RECORD = ["record_no", "position"]
 _PLACE_IN_FILE = ["file_no", "position"]
 
 
-class PatientDelivery:
-    """The records of `patient_json`, on their way into the relational tables."""
+class PatientDelivery(Flattener):
+    """The well-formed records of `patient_json` as table rows, in the order of sending."""
 
     def __init__(self, records: DataFrame, *, defaults: bool, times_as_sent: bool = False):
-        self._records = records
         decoded = decode_patient_records(records, defaults=defaults, times_as_sent=times_as_sent)
-        lists = decoded.select(*REFUSED_RECORD_COLUMNS, *table_lists(F.col("document")))
-        self._staged = materialize(lists, "patient-records")
-        self.well_formed = accepted(self._staged)
+        staging = open_target(records.sparkSession, None)
+        staging.replace("records", decoded.select(*REFUSED_RECORD_COLUMNS, "document.*"))
+        self._records = records
+        self._staged = partial(Datasets(staging.spark, staging).fields, "records")
+        super().__init__(lambda *paths: accepted(self._staged("reason", *paths)), "record_no")
 
     def repeating_keys(self) -> DataFrame:
         """Find the records that repeat an id of their own or of any earlier well-formed record."""
@@ -55,24 +58,22 @@ class PatientDelivery:
         )
 
     def set_aside(self, store: Store, *findings: DataFrame) -> DataFrame:
-        """Store the malformed records and those in `findings` with reasons; return the others."""
-        malformed = refused(self._staged).select(*REFUSED_RECORD_COLUMNS)
+        """Store the malformed records and those in `findings`; return the `sizes` of the others."""
+        malformed = refused(self._staged(*REFUSED_RECORD_COLUMNS))
         if not findings:
             store.replace(REFUSED_RECORDS, malformed)
-            return self.well_formed
+            return self.sizes()
         found = merge_reasons(findings, ["record_no"]).join(self._records, "record_no")
         store.replace(REFUSED_RECORDS, malformed.unionByName(found))
-        refused_numbers = store[REFUSED_RECORDS].select("record_no")
-        return self.well_formed.join(refused_numbers, "record_no", "left_anti")
-
-    def flatten(self, store: Store, *findings: DataFrame) -> Flattener:
-        """Set records aside like `set_aside`, and offer the others as table rows in sent order."""
-        return Flattener(self.set_aside(store, *findings), "record_no")
+        return without_refused_records(self.sizes(), store)
 
     def _ids(self, table: Table) -> DataFrame:
-        key = table.natural_key
-        ids = F.array(key) if table is PATIENTS else F.col(table.name)[key]
-        return self.well_formed.select("record_no", F.posexplode(ids).alias("position", key))
+        return self.rows(table, [table.natural_key])
+
+
+def without_refused_records(rows: DataFrame, store: Store) -> DataFrame:
+    """Leave out the rows of the records that were set aside in a store."""
+    return rows.join(store[REFUSED_RECORDS].select("record_no"), "record_no", "left_anti")
 
 
 class NoteDelivery:

@@ -7,12 +7,15 @@ from pyspark.sql import functions as F
 
 from wardbook.model import DIAGNOSES, NOTES, PATIENT_TABLES, Table
 from wardbook.operators.codes import mark_known, repair_codes
+from wardbook.operators.flattening import RowNumbering, close_gaps, shrink_sizes
 from wardbook.operators.frames import stack_tables
-from wardbook.plans.loading.deliveries import NoteDelivery, PatientDelivery
+from wardbook.plans.loading.deliveries import NoteDelivery, PatientDelivery, without_refused_records
 from wardbook.plans.loading.order import parents_first
 from wardbook.sources.datasets import Datasets, Source, Target
 from wardbook.sources.store import Store, open_target
 
+_REFUSED_DIAGNOSES = "refused_diagnoses_icd"
+
 
 def load_patient_json(spark: SparkSession, source: Source, target: Target = None) -> DataFrame:
     """Load nested patient JSON into four fresh tables, repairing codes and numbering rows.
@@ -34,25 +37,28 @@ def load_patient_json(spark: SparkSession, source: Source, target: Target = None
 def fill_patient_tables(store: Store, data: Datasets) -> PatientDelivery:
     """Replace the four patient tables of a store with the acceptable part of `patient_json`."""
     delivery = PatientDelivery(data["patient_json"], defaults=True)
-    flattener = delivery.flatten(store, delivery.repeating_keys())
+    sizes = delivery.set_aside(store, delivery.repeating_keys())
+    rows = {table: delivery.rows(table) for table in PATIENT_TABLES}
+    rows[DIAGNOSES] = _with_known_codes(store, data, rows[DIAGNOSES])
+    sizes = shrink_sizes(sizes, "record_no", DIAGNOSES, store[_REFUSED_DIAGNOSES])
+    numbering = RowNumbering(sizes, "record_no")
 
     def fill(table: Table) -> None:
-        rows = flattener.rows(table)
-        if table is DIAGNOSES:
-            rows = _refuse_unknown_codes(store, data, repair_codes(rows, data["icd9_code_mapping"]))
-        store.replace(table.name, flattener.numbered(table, rows))
+        store.replace(table.name, numbering.apply(table, rows[table]))
 
     parents_first(store.spark, fill, PATIENT_TABLES)
     return delivery
 
 
-def _refuse_unknown_codes(store: Store, data: Datasets, diagnoses: DataFrame) -> DataFrame:
-    marked = mark_known(diagnoses, data["d_icd_diagnoses"], "icd9_code", "known")
+def _with_known_codes(store: Store, data: Datasets, diagnoses: DataFrame) -> DataFrame:
+    """Repair the codes, and set aside the diagnoses whose code the dictionary still lacks."""
+    repaired = repair_codes(diagnoses, data["icd9_code_mapping"])
+    marked = mark_known(repaired, data["d_icd_diagnoses"], "icd9_code", "known")
     acceptable = F.col("known") | F.col("icd9_code").isNull()
     reason = F.lit("icd9_code is not in d_icd_diagnoses").alias("reason")
-    unknown = marked.where(~acceptable).select(*diagnoses.columns, reason)
-    store.replace("refused_diagnoses_icd", unknown)
-    return marked.where(acceptable)
+    unknown = without_refused_records(marked.where(~acceptable), store)
+    store.replace(_REFUSED_DIAGNOSES, unknown.select(*diagnoses.columns, reason))
+    return close_gaps(marked.where(acceptable), "record_no")
 
 
 def load_note_json(spark: SparkSession, source: Source, target: Target = None) -> DataFrame:

@@ -6,7 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wardbook.operators.frames import count_grid
+from wardbook.operators.figures import row_counts
 from wardbook.sources import delivered_files
 from wardbook.sources.files import Location
 from wardbook.sources.store import Store
@@ -45,7 +45,8 @@ def receive_files(
     with Store(spark, target) as store:
         for name, rows in received.items():
             store.replace(name, rows)
-    return count_grid("dataset", row_count={name: store[name] for name in received})
+    counts = row_counts({name: store[name] for name in received}, "row_count")
+    return counts.withColumnRenamed("label", "dataset")
 
 
 def _first_existing(spark: SparkSession, candidates: Sequence[str]) -> str:

@@ -9,9 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 from wardbook.functions.sql_text import insert_statement
 from wardbook.model import DIAGNOSES, NOTES, PATIENT_TABLES, TABLES
 from wardbook.operators.codes import repair_codes
+from wardbook.operators.flattening import RowNumbering
 from wardbook.operators.frames import empty_frame, stack_tables
 from wardbook.plans.loading.deliveries import NoteDelivery, PatientDelivery
-from wardbook.session import materialize
 from wardbook.sources.datasets import Datasets, Source, Target
 from wardbook.sources.exports import STATEMENTS_PER_SCRIPT, write_scripts
 from wardbook.sources.store import open_target
@@ -35,12 +35,13 @@ def convert_patient_json_to_sql(
     records = data.first_present(candidates)
     if records is None:
         raise FileNotFoundError(f"the source has none of {', '.join(candidates)}")
+    delivery = PatientDelivery(records, defaults=True, times_as_sent=True)
+    rows = {table: delivery.rows(table) for table in PATIENT_TABLES}
+    rows[DIAGNOSES] = repair_codes(rows[DIAGNOSES], data["icd9_code_mapping"])
     with open_target(spark, target) as store:
-        flattener = PatientDelivery(records, defaults=True, times_as_sent=True).flatten(store)
-        rows = {table: flattener.rows(table) for table in PATIENT_TABLES}
-        rows[DIAGNOSES] = repair_codes(rows[DIAGNOSES], data["icd9_code_mapping"])
-        tables = {table.name: flattener.numbered(table, rows[table]) for table in PATIENT_TABLES}
-        statements = materialize(_statements(tables), "statements")
+        numbering = RowNumbering(delivery.set_aside(store), "record_no")
+        tables = {table.name: numbering.apply(table, rows[table]) for table in PATIENT_TABLES}
+        statements = _statements(tables)
         write_scripts(store, "patient_scripts", statements, script_size)
     return statements
 
@@ -64,7 +65,7 @@ def convert_note_json_to_sql(
             store.drop("note_scripts")
         else:
             notes = NoteDelivery(files, times_as_sent=True).numbered(store)
-            statements = materialize(_statements({NOTES.name: notes}), "statements")
+            statements = _statements({NOTES.name: notes})
             write_scripts(store, "note_scripts", statements, script_size)
     return statements.drop("table_name")
 

@@ -13,7 +13,7 @@ from wardbook.operators.frames import stack
 from wardbook.operators.nesting import nest_patients
 from wardbook.session import materialize
 from wardbook.sources.datasets import Datasets, Source, Target
-from wardbook.sources.layout import NOTE_KEYS, write_note_collection
+from wardbook.sources.layout import NOTE_KEYS, write_note_collection, write_patient_collection
 from wardbook.sources.store import open_target
 
 
@@ -44,7 +44,7 @@ def refresh_document_titles(
     refreshed = documents.withColumn("admissions", F.transform("admissions", mend_admission))
     with open_target(spark, target) as store:
         whole = refreshed.drop("titles", "changed")
-        store.replace("patient_docs", data.as_stored("patient_docs", whole))
+        write_patient_collection(store, data.as_stored("patient_docs", whole))
     return refreshed.select(
         "subject_id",
         F.zeroifnull("changed").alias("changed"),
@@ -77,6 +77,7 @@ def sync_patient_documents(spark: SparkSession, source: Source, target: Target =
     """
     data = Datasets(spark, source)
     stored = data["patient_docs"]
+    comparable = data.fields("patient_docs", *PATIENT.paths)
 
     def whole(documents: DataFrame, name: str) -> DataFrame:
         return documents.select("subject_id", F.struct(*PATIENT.schema.names).alias(name))
@@ -85,11 +86,14 @@ def sync_patient_documents(spark: SparkSession, source: Source, target: Target =
     action = (
         F.when(found.isNull(), "insert")
         .when(wanted.isNull(), "delete")
+        .when(wanted == found, "keep")
         .when(order_free(wanted, PATIENT.schema) == order_free(found, PATIENT.schema), "keep")
         .otherwise("replace")
     )
     differs = F.col("action") != "keep"
-    pairs = whole(nest_patients(data), "wanted").join(whole(stored, "found"), "subject_id", "full")
+    pairs = whole(nest_patients(data), "wanted").join(
+        whole(comparable, "found"), "subject_id", "full"
+    )
     decisions = materialize(
         pairs.withColumn("action", action).select(
             "subject_id", "action", F.when(differs, wanted).alias("wanted")
@@ -99,7 +103,7 @@ def sync_patient_documents(spark: SparkSession, source: Source, target: Target =
     kept = stored.join(decisions.where(differs).select("subject_id"), "subject_id", "left_anti")
     rebuilt = decisions.where(wanted.isNotNull()).select("wanted.*")
     with open_target(spark, target) as store:
-        store.replace("patient_docs", data.as_stored("patient_docs", stack([kept, rebuilt])))
+        write_patient_collection(store, data.as_stored("patient_docs", stack([kept, rebuilt])))
     return decisions.select("subject_id", "action")
 
 
@@ -113,9 +117,10 @@ def cluster_note_documents(
     data = Datasets(spark, source)
     # Documents have no key and may be identical. Their place in the input files tells them apart,
     # and is the same whenever a task is run again.
-    notes = data["note_docs"].withColumn("row_id", F.monotonically_increasing_id())
+    notes = data["note_docs"].withColumn("place", F.monotonically_increasing_id())
+    runs = notes.repartitionByRange(max_files, *NOTE_KEYS, "place").drop("place")
     with open_target(spark, target) as store:
-        write_note_collection(store, data.as_stored("note_docs", notes), max_files)
+        write_note_collection(store, data.as_stored("note_docs", runs))
 
     keys = F.struct(*NOTE_KEYS)
     files = (

@@ -20,7 +20,9 @@ from wardbook.operators.constraints import (
 )
 from wardbook.operators.counting import COUNTED_PATHS, embedded_counts
 from wardbook.operators.decoding import accepted, decode_patient_records, refused
-from wardbook.operators.frames import count_grid, empty_frame, stack, stack_tables
+from wardbook.operators.figures import combine_figures, row_counts
+from wardbook.operators.flattening import RowNumbering
+from wardbook.operators.frames import empty_frame, stack, stack_tables
 from wardbook.plans.loading.deliveries import REFUSED_RECORDS, PatientDelivery
 from wardbook.plans.loading.order import parents_first
 from wardbook.session import materialize
@@ -42,12 +44,12 @@ def insert_patients_into_tables(
     findings = delivery.repeating_keys(), delivery.colliding_with(data)
     inserted = {}
     with open_target(spark, target) as store:
-        flattener = delivery.flatten(store, *findings)
+        numbering = RowNumbering(delivery.set_aside(store, *findings), "record_no")
 
         def extend(table: Table) -> None:
             last_stored = highest_row_id(data[table.name])
             data.copy_to(store, table.name)
-            store.append(table.name, flattener.numbered(table, flattener.rows(table), last_stored))
+            store.append(table.name, numbering.apply(table, delivery.rows(table), last_stored))
             inserted[table] = store[table.name].where(F.col("row_id") > last_stored)
 
         parents_first(spark, extend, PATIENT_TABLES)
@@ -123,7 +125,8 @@ def insert_rows(
 
         parents_first(spark, extend, tables)
     resulting = {name: store[name] for name in typed}
-    return count_grid("table_name", inserted_rows=typed, total_rows=resulting)
+    counts = [row_counts(typed, "inserted_rows"), row_counts(resulting, "total_rows")]
+    return combine_figures(counts, "table_name")
 
 
 def _with_all_columns(rows: DataFrame, table: Table) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardbook.model import COLLECTIONS, RECORD_TABLES, TABLES
-from wardbook.operators.frames import count_grid
+from wardbook.operators.figures import combine_figures, row_counts
 from wardbook.session import side_by_side
 from wardbook.sources.datasets import Datasets, Source, Target
 from wardbook.sources.store import Store, open_target
@@ -42,16 +42,10 @@ def reset_stores(spark: SparkSession, source: Source, target: Target = None) ->
         drop_collections(store)
     after = Store(spark, store.root)
 
-    nothing = spark.range(0)
-    counts = count_grid(
-        "object_name",
-        rows_before={name: before.get(name, nothing) for name in names},
-        rows_after={name: after.get(name, nothing) for name in names},
-    )
-    exists = F.col("object_name").isin(*after)
-    return counts.select(
-        "object_name",
-        "rows_before",
-        exists.alias("exists_after"),
-        F.when(exists, F.col("rows_after")).alias("rows_after"),
-    )
+    counts = [
+        row_counts({name: before.get(name, spark.range(0)) for name in names}, "rows_before"),
+        row_counts({name: after[name] for name in names if name in after}, "rows_after"),
+    ]
+    exists = F.col("rows_after").isNotNull().alias("exists_after")
+    states = combine_figures(counts, "object_name")
+    return states.select("object_name", "rows_before", exists, "rows_after")

@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 
 from wardbook.model import ADMISSIONS, NOTES
 from wardbook.operators.changes import latest_per_key, update_where, upsert
-from wardbook.operators.flattening import listed_rows
 from wardbook.plans.loading.deliveries import PatientDelivery
 from wardbook.sources.datasets import Datasets, Source, Target
 from wardbook.sources.store import open_target
@@ -64,8 +63,8 @@ def upsert_admissions(spark: SparkSession, source: Source, target: Target = None
     data = Datasets(spark, source)
     delivery = PatientDelivery(data["patient_json"], defaults=True)
     with open_target(spark, target) as store:
-        sent = listed_rows(delivery.set_aside(store), "record_no", ADMISSIONS)
-        latest = latest_per_key(sent, "hadm_id", ["record_no", "position"])
+        delivery.set_aside(store)
+        latest = latest_per_key(delivery.rows(ADMISSIONS), "hadm_id", ["record_no", "position"])
         merged = upsert(data[ADMISSIONS.name], latest, ADMISSIONS)
         store.replace(ADMISSIONS.name, merged.drop("action"))
     return merged

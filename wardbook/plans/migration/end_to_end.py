@@ -6,14 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardbook.errors import CountMismatch
-from wardbook.functions.nested import length
-from wardbook.model import DICTIONARY, NOTES, PATIENT_TABLES, RECORD_TABLES
+from wardbook.model import DICTIONARY, NOTES
 from wardbook.operators.constraints import broken_foreign_keys
-from wardbook.operators.counting import COUNTED_PATHS, document_entities
-from wardbook.operators.frames import WEIGHT, count_grid
+from wardbook.operators.figures import combine_figures, row_counts
 from wardbook.plans.loading.deliveries import NoteDelivery, PatientDelivery
 from wardbook.plans.loading.json_loads import fill_patient_tables
 from wardbook.plans.migration.reshaping import fill_note_collection, fill_patient_collection
+from wardbook.plans.quality.reconciliation import count_both_forms
 from wardbook.session import side_by_side
 from wardbook.sources.datasets import Datasets, Source, Target
 from wardbook.sources.store import Store, open_target
@@ -57,16 +56,5 @@ def migrate_end_to_end(
 
 
 def _counts(store: Store, patients: PatientDelivery, notes: NoteDelivery) -> DataFrame:
-    offered = {
-        table.name: patients.well_formed.select(length(table.name).alias(WEIGHT))
-        for table in PATIENT_TABLES
-    }
-    written = Datasets(store.spark, store)
-    return count_grid(
-        "entity",
-        offered={**offered, NOTES.name: notes.well_formed},
-        table_rows={table.name: written[table.name] for table in RECORD_TABLES},
-        document_rows=document_entities(
-            written.fields("patient_docs", *COUNTED_PATHS), written["note_docs"]
-        ),
-    )
+    offered = [patients.totals("offered"), row_counts({NOTES.name: notes.well_formed}, "offered")]
+    return combine_figures([*offered, *count_both_forms(Datasets(store.spark, store))], "entity")

@@ -2,18 +2,20 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardbook.functions.json_text import to_json_text
-from wardbook.functions.nested import convert_leaves
 from wardbook.functions.times import shortest_iso_text
-from wardbook.model import DATE, NOTE, PATIENT, TIME
+from wardbook.model import DATE, DICTIONARY, NOTE, PATIENT, PATIENT_TABLES, TIME
+from wardbook.operators.frames import convert_values
 from wardbook.operators.nesting import nest_patients
 from wardbook.sources.datasets import Datasets, Source, Target
 from wardbook.sources.exports import read_json_objects, write_json
 from wardbook.sources.store import open_target
 
+_AS_TEXT = {TIME: shortest_iso_text, DATE: lambda date: date.cast("string")}
+
 
 def export_patient_json(
     spark: SparkSession, source: Source, target: Target = None, array_size: int | None = None
@@ -24,11 +26,13 @@ def export_patient_json(
     that the dictionary lacks, and keeps `los` exact. The files are JSON Lines, or with
     `array_size` each one JSON array of about that many patients.
     """
-    documents = nest_patients(Datasets(spark, source), childless_null=True, known_codes_only=True)
-    exported = documents.select("subject_id", _with_text_times(documents).alias("document"))
+    data = Datasets(spark, source)
+    names = [table.name for table in (*PATIENT_TABLES, DICTIONARY)]
+    tables = {name: convert_values(data[name], _AS_TEXT) for name in names}
+    documents = nest_patients(tables, childless_null=True, known_codes_only=True)
     with open_target(spark, target) as store:
-        write_json(store, "patient_export", exported, F.col("document"), "subject_id", array_size)
-    parsed = F.from_json("document", exported.schema["document"].dataType)
+        write_json(store, "patient_export", documents, documents.columns, "subject_id", array_size)
+    parsed = F.from_json("document", documents.schema)
     return (
         read_json_objects(store, "patient_export")
         .select(F.inline(F.array(parsed)))
@@ -44,15 +48,9 @@ def export_note_json(
     Null fields are kept. Keys come shortest first and then by alphabet, as a database's binary
     JSON type orders them, so the files can be compared with an export from such a database.
     """
-    notes = Datasets(spark, source)["noteevents"]
+    notes = convert_values(Datasets(spark, source)["noteevents"], _AS_TEXT)
     keys = sorted(NOTE.columns, key=lambda name: (len(name), name))
     with open_target(spark, target) as store:
-        document = _with_text_times(notes.select(*keys))
-        write_json(store, "note_export", notes, document, "row_id", array_size)
+        write_json(store, "note_export", notes, keys, "row_id", array_size)
     ids = F.from_json("document", notes.select("subject_id", "hadm_id").schema)
     return read_json_objects(store, "note_export").select(F.inline(F.array(ids)), "document")
-
-
-def _with_text_times(rows: DataFrame) -> Column:
-    as_text = {TIME: shortest_iso_text, DATE: lambda date: date.cast("string")}
-    return convert_leaves(F.struct(*rows.columns), rows.schema, as_text)

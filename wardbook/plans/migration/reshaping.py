@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,13 +11,12 @@ from pyspark.sql.types import DoubleType
 
 from wardbook.functions.json_text import to_json_text
 from wardbook.functions.nested import convert_leaves
-from wardbook.model import DAYS, NOTE, PATIENT, PATIENT_TABLES, Table
-from wardbook.operators.flattening import Flattener, table_lists
+from wardbook.model import DAYS, DICTIONARY, NOTE, PATIENT, PATIENT_TABLES, Table
+from wardbook.operators.flattening import Flattener, RowNumbering
 from wardbook.operators.frames import stack_tables
 from wardbook.operators.nesting import nest_patients
-from wardbook.operators.portable import to_portable
+from wardbook.operators.portable import portable_values, with_id
 from wardbook.plans.loading.order import parents_first
-from wardbook.session import materialize
 from wardbook.sources.datasets import Datasets, Source, Target
 from wardbook.sources.layout import write_note_collection, write_patient_collection
 from wardbook.sources.store import Store, open_target
@@ -57,14 +57,19 @@ def migrate_note_documents(
 
 def fill_patient_collection(store: Store, tables: Mapping[str, DataFrame], portable: bool) -> None:
     """Replace the patient collection of a store with the nested form of `tables`."""
-    documents = nest_patients(tables)
-    write_patient_collection(store, to_portable(documents, PATIENT) if portable else documents)
+    if portable:
+        # Flat rows are converted by compiled code, which values inside lists would not be.
+        names = [table.name for table in (*PATIENT_TABLES, DICTIONARY)]
+        documents = with_id(nest_patients({name: portable_values(tables[name]) for name in names}))
+    else:
+        documents = nest_patients(tables)
+    write_patient_collection(store, documents)
 
 
 def fill_note_collection(store: Store, tables: Mapping[str, DataFrame], portable: bool) -> None:
     """Replace the note collection of a store with the notes of `tables`."""
-    notes = tables["noteevents"]
-    write_note_collection(store, to_portable(notes, NOTE) if portable else notes)
+    notes = tables["noteevents"].select(*NOTE.columns)
+    write_note_collection(store, portable_values(notes) if portable else notes)
 
 
 def flatten_patient_documents(
@@ -75,13 +80,12 @@ def flatten_patient_documents(
     Children take the ids of the patient and admission around them, and every element gives a row.
     Row ids run from 1 by `subject_id`, then by list position. Returns the written rows' keys.
     """
-    documents = Datasets(spark, source)["patient_docs"]
-    lists = documents.select(*table_lists(F.struct(*PATIENT.schema.names)))
-    flattener = Flattener(materialize(lists, "table-lists"), "subject_id")
+    flattener = Flattener(partial(Datasets(spark, source).fields, "patient_docs"), "subject_id")
+    numbering = RowNumbering(flattener.sizes(), "subject_id")
     with open_target(spark, target) as store:
 
         def fill(table: Table) -> None:
-            store.replace(table.name, flattener.numbered(table, flattener.rows(table)))
+            store.replace(table.name, numbering.apply(table, flattener.rows(table)))
 
         parents_first(spark, fill, PATIENT_TABLES)
     return stack_tables({table.name: store[table.name] for table in PATIENT_TABLES}).select(

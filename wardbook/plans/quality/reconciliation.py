@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from collections import defaultdict
+from functools import partial
+from itertools import chain
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,52 +15,47 @@ from wardbook.operators.comparing import compare_rows
 from wardbook.operators.counting import (
     COUNTED_PATHS,
     children_per_admission,
-    document_entities,
     embedded_counts,
     totals_per_patient,
 )
-from wardbook.operators.frames import WEIGHT, count_grid
+from wardbook.operators.figures import combine_figures, figures, grand_total, row_counts
+from wardbook.operators.flattening import Flattener
 from wardbook.operators.sampling import sample_by_key
 from wardbook.sources.datasets import Datasets, Source
 
 _TABLE_COUNTS = ("table_admissions", "table_icustays", "table_diagnoses")
 _DOCUMENT_COUNTS = ("document_admissions", "document_icustays", "document_diagnoses")
 
-
-@dataclass(frozen=True)
-class NullCheck:
-    """A table column, and the document field that should be null exactly as often."""
-
-    table: str
-    column: str
-    collection: str
-    path: str
-
-
-NULL_CHECKS = (
-    NullCheck("patients", "dod", "patient_docs", "dod"),
-    NullCheck("patients", "dod_hosp", "patient_docs", "dod_hosp"),
-    NullCheck("admissions", "deathtime", "patient_docs", "admissions.deathtime"),
-    NullCheck("icustays", "outtime", "patient_docs", "admissions.icustays.outtime"),
-    # Only a diagnosis without a code should have been left without a title.
-    NullCheck("diagnoses_icd", "icd9_code", "patient_docs", "admissions.diagnoses_icd.long_title"),
-    NullCheck("noteevents", "chartdate", "note_docs", "chartdate"),
-)
+# For each collection: table columns, and the document fields that should be null exactly as often.
+NULL_PARTNERS = {
+    "patient_docs": {
+        "patients.dod": "dod",
+        "patients.dod_hosp": "dod_hosp",
+        "admissions.deathtime": "admissions.deathtime",
+        "icustays.outtime": "admissions.icustays.outtime",
+        # Only a diagnosis without a code should have been left without a title.
+        "diagnoses_icd.icd9_code": "admissions.diagnoses_icd.long_title",
+    },
+    "note_docs": {"noteevents.chartdate": "chartdate"},
+}
 
 
 def reconcile_counts(spark: SparkSession, source: Source) -> DataFrame:
     """Check that both forms hold as many patients, admissions, ICU stays, diagnoses and notes."""
-    data = Datasets(spark, source)
-    counts = count_grid(
-        "entity",
-        table_rows={table.name: data[table.name] for table in RECORD_TABLES},
-        document_rows=document_entities(
-            data.fields("patient_docs", *COUNTED_PATHS), data["note_docs"]
-        ),
-    )
+    counts = combine_figures(count_both_forms(Datasets(spark, source)), "entity")
     return counts.withColumn("ok", F.col("table_rows") == F.col("document_rows"))
 
 
+def count_both_forms(data: Datasets) -> list[DataFrame]:
+    """Return the figures `table_rows` and `document_rows` of the five kinds of record."""
+    patients = Flattener(partial(data.fields, "patient_docs"), "subject_id")
+    return [
+        row_counts({table.name: data[table.name] for table in RECORD_TABLES}, "table_rows"),
+        patients.totals("document_rows"),
+        row_counts({"noteevents": data["note_docs"]}, "document_rows"),
+    ]
+
+
 def reconcile_nesting(
     spark: SparkSession, source: Source, sample_size: int | None = None, seed: int = 1
 ) -> DataFrame:
@@ -90,21 +87,25 @@ def reconcile_nulls(spark: SparkSession, source: Source) -> DataFrame:
     with a null there, or with no element at that level.
     """
     data = Datasets(spark, source)
-    table_nulls, element_nulls, document_nulls = {}, {}, {}
-    for check in NULL_CHECKS:
-        label = f"{check.table}.{check.column}"
-        values = _values_at(check.path)
-        documents = data.fields(check.collection, check.path).select(
-            length(F.filter(values, F.isnull)).alias(WEIGHT), length(values).alias("elements")
-        )
-        table_nulls[label] = data[check.table].where(F.col(check.column).isNull())
-        element_nulls[label] = documents
-        lacking = (F.col(WEIGHT) > 0) | (F.col("elements") == 0)
-        document_nulls[label] = documents.select(lacking.cast("int").alias(WEIGHT))
-    counts = count_grid(
-        "label", table_nulls=table_nulls, element_nulls=element_nulls, document_nulls=document_nulls
-    )
-    return counts.withColumn("ok", F.col("table_nulls") == F.col("element_nulls"))
+    in_tables = defaultdict(dict)
+    for label in chain(*NULL_PARTNERS.values()):
+        table, column = label.split(".")
+        in_tables[table][label] = {"table_nulls": F.count_if(F.isnull(column))}
+    parts = [figures(data[table], counts) for table, counts in in_tables.items()]
+    for collection, partners in NULL_PARTNERS.items():
+        counts = {label: _document_null_counts(path) for label, path in partners.items()}
+        parts.append(figures(data.fields(collection, *partners.values()), counts))
+    nulls = combine_figures(parts, "label")
+    return nulls.withColumn("ok", F.col("table_nulls") == F.col("element_nulls"))
+
+
+def _document_null_counts(path: str) -> dict[str, Column]:
+    values = _values_at(path)
+    nulls = length(F.filter(values, F.isnull))
+    return {
+        "element_nulls": grand_total(nulls),
+        "document_nulls": F.count_if((nulls > 0) | (length(values) == 0)),
+    }
 
 
 def _values_at(path: str) -> Column:

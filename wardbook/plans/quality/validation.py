@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from wardbook.errors import CountMismatch
 from wardbook.functions.nested import length
 from wardbook.operators.counting import COUNTED_PATHS
+from wardbook.operators.figures import figures, grand_total
 from wardbook.operators.frames import stack
 from wardbook.plans.quality.reconciliation import (
     reconcile_counts,
@@ -39,7 +40,7 @@ def validate_migration(spark: SparkSession, source: Source, target: Target = Non
     orphans = check_foreign_keys(spark, data).where(key.isin(*_INTEGRITY_KEYS))
     checks = [
         _checks("counts", reconcile_counts(spark, data), "entity", "table_rows", "document_rows"),
-        _checks("fields", _null_lists(data), "list", F.lit(0), "null_lists"),
+        _checks("fields", _null_lists(data), "label", F.lit(0), "null_lists"),
         _checks("nesting", _misnested(spark, data), F.lit("patients"), F.lit(0), "misnested"),
         _checks("nulls", reconcile_nulls(spark, data), "label", "table_nulls", "element_nulls"),
         _checks("integrity", orphans, key, F.lit(0), "orphans"),
@@ -71,12 +72,13 @@ def _checks(
 
 def _null_lists(data: Datasets) -> DataFrame:
     """In a typed collection, a null list is all that shows of a missing key."""
-    counts = [F.count_if(F.col("admissions").isNull()).alias("admissions")] + [
-        F.zeroifnull(F.sum(length(F.filter(f"admissions.{name}", F.isnull)))).alias(name)
-        for name in ("icustays", "diagnoses_icd")
-    ]
-    totals = data.fields("patient_docs", *COUNTED_PATHS).agg(*counts)
-    return totals.unpivot([], totals.columns, "list", "null_lists")
+    counts = {
+        "admissions": F.count_if(F.isnull("admissions")),
+        "icustays": grand_total(length(F.filter("admissions.icustays", F.isnull))),
+        "diagnoses_icd": grand_total(length(F.filter("admissions.diagnoses_icd", F.isnull))),
+    }
+    documents = data.fields("patient_docs", *COUNTED_PATHS)
+    return figures(documents, {name: {"null_lists": count} for name, count in counts.items()})
 
 
 def _misnested(spark: SparkSession, data: Datasets) -> DataFrame:

@@ -26,6 +26,8 @@ SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Spark keeps 100 compiled classes by default, fewer than a single load generates.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording a Python call site for every column takes longer than many of the queries run.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

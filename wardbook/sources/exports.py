@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardbook.functions.json_text import to_json_text
@@ -11,6 +13,9 @@ from wardbook.sources.store import Store
 
 STATEMENTS_PER_SCRIPT = 100_000
 
+# Enough digits for any number of scripts, so that their names sort in the order of their rows.
+_RUN_DIGITS = 20
+
 # The lines that make a script one transaction whose foreign keys are checked at its end.
 SCRIPT_OPENING = "BEGIN TRANSACTION;\nSET CONSTRAINTS ALL DEFERRED;\n\n"
 SCRIPT_CLOSING = "\n\nCOMMIT;"
@@ -20,15 +25,15 @@ def write_json(
     store: Store,
     name: str,
     rows: DataFrame,
-    document: Column,
+    columns: Sequence[str],
     unique_key: str,
     array_size: int | None = None,
 ) -> None:
-    """Write the struct `document` of each row as a JSON object on a line of its own.
+    """Write some `columns` of each row as a JSON object on a line of its own.
 
     The files are JSON Lines, or with `array_size` each one JSON array of about that many objects.
     """
-    lines = rows.select(F.col(unique_key).alias("position"), to_json_text(document).alias("line"))
+    lines = rows.select(unique_key, to_json_text(F.struct(*columns))).toDF("position", "line")
     if array_size is None:
         store.replace_text(name, lines.select("line"))
         return
@@ -54,7 +59,7 @@ def write_scripts(
     table_rank = F.array_position(F.lit(list(TABLES)), F.col("table_name"))
     run = F.expr(f"(row_id - 1) div {script_size:d}")
     lines = statements.select(
-        F.format_string("%d-%s-%09d", table_rank, "table_name", run).alias("file"),
+        F.concat_ws("-", table_rank, "table_name", F.lpad(run, _RUN_DIGITS, "0")).alias("file"),
         F.col("row_id").alias("position"),
         F.col("statement").alias("line"),
     )

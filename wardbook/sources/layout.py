@@ -1,45 +1,37 @@
 """Writing document collections in a layout that stands in for indexes.
 
-Files hold consecutive runs of the lookup keys, so Parquet's minimum and maximum statistics let a
-lookup skip nearly all of them.
+Each gender has files of its own, and each file is sorted by the ids and has Bloom filters on them.
+A lookup skips the row groups that lack its value and most pages of those that have it. This takes
+no shuffle; `cluster_note_documents` spends one to bring each patient's notes into one place.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from wardbook.sources.store import Store
 
 NOTE_KEYS = ("subject_id", "hadm_id")
 
-# With its few values, gender costs a lookup by patient one file for each value.
-_PATIENT_KEYS = ("gender", "subject_id")
-
-# Admission ids are scattered over the order of patients, so a Bloom filter serves their lookups.
-_NOTE_OPTIONS = {
-    "parquet.bloom.filter.enabled#hadm_id": "true",
-    "parquet.bloom.filter.adaptive.enabled": "true",
-    "maxRecordsPerFile": "0",
-}
-
 
 def write_patient_collection(store: Store, documents: DataFrame) -> None:
     """Replace `patient_docs`, laid out for lookups by `subject_id` and by `gender`."""
-    store.replace("patient_docs", _in_runs(documents, _PATIENT_KEYS))
-
+    # As a folder name, the gender itself would lose the difference between empty and null.
+    by_gender = documents.withColumn("gender_code", F.hex("gender"))
+    in_order = by_gender.sortWithinPartitions("gender_code", "subject_id")
+    store.replace("patient_docs", in_order, _lookup_options("subject_id"), ["gender_code"])
 
-def write_note_collection(store: Store, notes: DataFrame, files: int | None = None) -> None:
-    """Replace `note_docs`, laid out for lookups by `subject_id` and by `hadm_id`.
 
-    The unique `row_id` of `notes` is not stored. It lets the notes of one admission, however many
-    and however alike, be divided between files. Without `files`, Spark sizes them by bytes.
-    """
-    runs = _in_runs(notes, [*NOTE_KEYS, "row_id"], files)
-    store.replace("note_docs", runs.drop("row_id"), _NOTE_OPTIONS)
+def write_note_collection(store: Store, notes: DataFrame) -> None:
+    """Replace `note_docs`, laid out for lookups by `subject_id` and by `hadm_id`."""
+    store.replace("note_docs", notes.sortWithinPartitions(*NOTE_KEYS), _lookup_options(*NOTE_KEYS))
 
 
-def _in_runs(rows: DataFrame, order: Sequence[str], runs: int | None = None) -> DataFrame:
-    ranged = rows.repartitionByRange(runs, *order) if runs else rows.repartitionByRange(*order)
-    return ranged.sortWithinPartitions(*order)
+def _lookup_options(*ids: str) -> dict[str, str]:
+    return {
+        **{f"parquet.bloom.filter.enabled#{name}": "true" for name in ids},
+        "parquet.bloom.filter.adaptive.enabled": "true",
+        "parquet.page.row.count.limit": "2000",
+        "maxRecordsPerFile": "0",
+    }

@@ -24,7 +24,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from wardbook.model import SCHEMAS
-from wardbook.operators.frames import count_grid, empty_frame
+from wardbook.operators.figures import row_counts
+from wardbook.operators.frames import empty_frame
 from wardbook.session import scratch_folder
 from wardbook.sources.files import Location
 
@@ -85,9 +86,10 @@ class Store(Mapping[str, DataFrame]):
         folders = self.folders(name)
         if not folders:
             return empty_frame(self.spark, schema)
-        if self._entry(name)["format"] == "text":
-            return self.spark.read.text(folders, lineSep="\n", recursiveFileLookup=True)
-        return self.spark.read.schema(schema).parquet(*folders)
+        entry = self._entry(name)
+        # Only in a dataset that was written elsewhere can a subfolder's name stand for a column.
+        reader = self.spark.read.option("recursiveFileLookup", entry["schema"] is not None)
+        return reader.load(folders, entry["format"], schema)
 
     def create(self, name: str, schema: StructType) -> None:
         """Make `name` an empty dataset with the given schema, whatever it was before."""
@@ -97,18 +99,33 @@ class Store(Mapping[str, DataFrame]):
         """Remove `name` from the store if it is there."""
         self._datasets.pop(name, None)
 
-    def replace(self, name: str, rows: DataFrame, options: Mapping[str, str] | None = None) -> None:
-        """Make `rows` the whole content of a dataset. `options` go to the Parquet writer."""
+    def replace(
+        self,
+        name: str,
+        rows: DataFrame,
+        options: Mapping[str, str] | None = None,
+        subfolders: Sequence[str] = (),
+    ) -> None:
+        """Make `rows` the whole content of a dataset.
+
+        `options` go to the Parquet writer. The columns in `subfolders` only decide which rows may
+        share a file, and are not part of the dataset.
+        """
         folder = self._new_folder(name)
-        rows.write.options(**(options or {})).parquet(f"{self.root}/{folder}")
-        self._record(name, rows.schema, [folder])
+        writer = rows.write.options(**(options or {})).partitionBy(*subfolders)
+        writer.parquet(f"{self.root}/{folder}")
+        self._record(name, rows.drop(*subfolders).schema, [folder])
+
+    def append(self, name: str, rows: DataFrame) -> DataFrame:
+        """Add `rows` to a dataset and return them as written.
 
-    def append(self, name: str, rows: DataFrame) -> None:
-        """Add `rows` to a dataset. They may bring new fields, which older rows read as null."""
+        They may bring new fields, which older rows read as null.
+        """
         folder = self._new_folder(name)
         rows.write.parquet(f"{self.root}/{folder}")
         earlier = self._entry(name)["folders"] if name in self else []
         self._record(name, rows.schema, [*earlier, folder])
+        return self.spark.read.schema(rows.schema).parquet(f"{self.root}/{folder}")
 
     def replace_sifted(self, name: str, rows: DataFrame) -> None:
         """In one pass, write the rows without a `reason` as `name`, the rest as `refused_<name>`."""
@@ -140,8 +157,8 @@ class Store(Mapping[str, DataFrame]):
 
     def log_row_counts(self, names: Sequence[str]) -> None:
         """Count the written rows of the named datasets and report them to the log."""
-        counts = count_grid("name", rows={name: self[name] for name in names})
-        for name, rows in counts.take(len(names)):
+        counts = row_counts({name: self[name] for name in names}, "rows")
+        for name, rows in counts.collect():
             log.info("%s/%s holds %d rows", self.root, name, rows)
 
     def _load(self) -> None:

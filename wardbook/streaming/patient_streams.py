@@ -17,6 +17,7 @@ from wardbook.operators.decoding import accepted, decode_patient_records, refuse
 from wardbook.operators.frames import stack
 from wardbook.plans.loading.deliveries import REFUSED_RECORD_COLUMNS, REFUSED_RECORDS
 from wardbook.sources.datasets import Datasets, Source, Target
+from wardbook.sources.layout import write_patient_collection
 from wardbook.sources.store import Store, open_target
 from wardbook.streaming.feeds import BATCHES, into_store, replay, run_to_end
 
@@ -31,15 +32,12 @@ def patient_upsert_writer(
     For each patient, the well-formed record with the highest `record_no` becomes the whole
     document, as it was sent. Malformed records are appended to `refused_patient_json`.
     """
-    decoded = decode_patient_records(records, defaults=False).drop("document")
+    decoded = decode_patient_records(records, defaults=False)
+    decoded = decoded.select("document_in_full.*", *REFUSED_RECORD_COLUMNS)
 
     def append(batch: DataFrame, current: Store) -> None:
-        batch.persist()
-        try:
-            current.append(UPDATES, accepted(batch).select("document_in_full.*", "record_no"))
-            current.append(REFUSED_RECORDS, refused(batch).select(*REFUSED_RECORD_COLUMNS))
-        finally:
-            batch.unpersist()
+        updates = current.append(UPDATES, batch)
+        current.append(REFUSED_RECORDS, refused(updates).select(*REFUSED_RECORD_COLUMNS))
         if len(current.folders(UPDATES)) >= merge_every:
             merge_updates(current)
 
@@ -57,20 +55,19 @@ def current_documents(store: Store) -> DataFrame:
         documents = documents.withColumn("record_no", F.lit(None).cast("long"))
     if UPDATES not in store:
         return documents
-    versions = documents.select("subject_id", F.col("record_no").alias("stored_no"))
-    latest = latest_per_key(store[UPDATES], "subject_id", ["record_no"])
-    newer = (
-        latest.join(versions, "subject_id", "left")
-        .where(F.col("stored_no").isNull() | (F.col("record_no") > F.col("stored_no")))
-        .drop("stored_no")
-    )
-    return stack([documents.join(newer, "subject_id", "left_anti"), newer])
+    updates = accepted(store[UPDATES]).drop("reason", "json_text")
+    highest = updates.groupBy("subject_id").agg(F.max("record_no").alias("sent_no"))
+    is_outdated = F.coalesce(F.col("sent_no") > F.col("record_no"), F.col("sent_no").isNotNull())
+    standing = documents.join(highest, "subject_id", "left").where(~is_outdated).drop("sent_no")
+    latest = latest_per_key(updates, "subject_id", ["record_no"])
+    versioned = standing.where(F.col("record_no").isNotNull())
+    return stack([standing, latest.join(versioned, "subject_id", "left_anti")])
 
 
 def merge_updates(store: Store) -> None:
     """Fold the pending updates into `patient_docs`."""
     merged = Datasets(store.spark, store).as_stored("patient_docs", current_documents(store))
-    store.replace("patient_docs", merged)
+    write_patient_collection(store, merged)
     store.drop(UPDATES)
 
 
