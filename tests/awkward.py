@@ -73,7 +73,7 @@ _VALUES_BY_TYPE = {
 
 # Each of these is tried in place of a good value in a JSON field of every type.
 _ODD_JSON_VALUES = (
-    *("true", "1.0", "1e2", '"7"', "[]", "{}", "-0", "2147483648", "9223372036854775808"),
+    *("true", "1.0", "1e2", '"7"', '""', "[]", "{}", "-0", "2147483648", "9223372036854775808"),
     *("0.00005", "-0.00005", "999999.99994", "999999.99995", "12345678901", '"' + "é" * 51 + '"'),
     *('"2024-02-30"', '"2024-02-29"', '"0000-01-01T00:00:00"', '"2024-01-01 10:00:00"'),
     *('"2024-01-01T24:00:00"', '"2024-01-01T10:00:60"', '"2024-01-01T10:00:00Z"'),
@@ -187,9 +187,9 @@ def _sent(draw: random.Random, level: Level, ids: dict[str, range]) -> dict:
         members["notes"] = draw.choice([[{"category": "ECG", "text": "x"}, 5, None], [], "none"])
     if level is PATIENT:
         members["_mode"] = draw.choice(["simple", "complex", 3, None])
-    present = [(name, value) for name, value in members.items() if draw.random() < 0.85]
-    present += [(field.name, draw.choice(ids[field.name])) for field in level.fields if field.required]
-    return dict(draw.sample(list(dict(present).items()), len(dict(present))))
+    sent = {name: value for name, value in members.items() if draw.random() < 0.85}
+    sent |= {field.name: draw.choice(ids[field.name]) for field in level.fields if field.required}
+    return dict(draw.sample(list(sent.items()), len(sent)))
 
 
 def _as_json(draw: random.Random, value) -> str:
@@ -218,9 +218,11 @@ def _patient_texts(draw: random.Random) -> list[str | None]:
         '{"subject_id": ID, "admissions": [{"hadm_id": ID, "insurance": VALUE}]}',
         '{"subject_id": ID, "admissions": [{"hadm_id": ID, "diagnoses_icd": [VALUE]}]}',
         '{"subject_id":ID,"admissions":[{"hadm_id":ID,"diagnoses_icd":[{"icd9_code":VALUE}]}]}',
-        '{"subject_id":ID,"admissions":[{"hadm_id":ID,"icustays":[{"icustay_id":ID,"los":VALUE}]}]}',
+        '{"subject_id": ID, "admissions": [{"hadm_id": ID,'
+        ' "icustays": [{"icustay_id": ID, "los": VALUE}]}]}',
     )
-    filled = [text.replace("VALUE", odd) for text in templates for odd in (*_ODD_JSON_VALUES, "null")]
+    odd_values = (*_ODD_JSON_VALUES, "null")
+    filled = [text.replace("VALUE", odd) for text in templates for odd in odd_values]
     return [
         *texts,
         *texts[:3],
@@ -261,7 +263,8 @@ def _note_file_texts(draw: random.Random) -> list[str | None]:
         f'{{"jsonb_agg": {note}, "n": {note}}}',
         f'{{"jsonb_agg": null, "n": {note}}}',
         '[{"jsonb_agg": null}]',
-        f'[{{"jsonb_agg": [{note}]}}, {note}]',
+        f'[{{"jsonb_agg": {{"n": {{"jsonb_agg": [{note}]}}, "jsonb_agg": [{note}]}}}}]',
+        *[f'[{{"jsonb_agg": [{note}]}}, {second}]' for second in (note, "3", "null", "[]")],
     ]
 
 
@@ -284,8 +287,8 @@ def _csv_records(draw: random.Random) -> list[dict]:
         return [_csv_field(row[column]) for column in table.columns]
 
     files = {
-        (delivery, name): [record(name, key, key) for key in range(10 * delivery, 10 * delivery + 6)]
-        for delivery in range(1, 6)
+        (delivery, name): [record(name, key, key) for key in range(first_key, first_key + 6)]
+        for delivery, first_key in enumerate(range(10, 60, 10), 1)
         for name in TABLES
     }
     files[2, "noteevents"].append(record("noteevents", 29, 10)[:-1] + ['"' + 'a""' * 40_000 + '"'])
@@ -299,7 +302,7 @@ def _csv_records(draw: random.Random) -> list[dict]:
         for fields, (place, odd) in zip(files[7, name], spoiled):
             fields[place] = odd
     return [
-        {"delivery_no": delivery, "target_table": name, "record_no": n, "csv_text": ",".join(fields)}
+        dict(delivery_no=delivery, target_table=name, record_no=n, csv_text=",".join(fields))
         for (delivery, name), records in files.items()
         for n, fields in enumerate([['a "damaged header'], *records], 1)
     ]

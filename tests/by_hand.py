@@ -64,7 +64,8 @@ def _json_value(value, field: Field, times_as_sent: bool):
         return None
     if field.name == "icd9_code" and type(value) is int:
         value = str(value)
-    _require(type(value) in {INT: [int], BIGINT: [int], DAYS: [int, Decimal]}.get(field.type, [str]))
+    number_types = {INT: [int], BIGINT: [int], DAYS: [int, Decimal]}
+    _require(type(value) in number_types.get(field.type, [str]))
     if field.type not in (DATE, TIME):
         return _within_limits(value, field)
     clock = r"T([01]\d|2[0-3]):\d\d:\d\d(\.\d{1,6})?" if field.type == TIME else ""
@@ -101,8 +102,8 @@ def patient_documents(records, **options) -> dict[int, dict]:
         sent = parse_json(record["json_text"])
         if document := decode(sent, PATIENT, **options):
             document["_mode"] = _text_at(sent, "_mode")
-            for admission, source in zip(document["admissions"] or [], sent.get("admissions") or []):
-                notes = source.get("notes") if isinstance(source.get("notes"), list) else None
+            for admission, raw in zip(document["admissions"] or [], sent.get("admissions") or []):
+                notes = raw["notes"] if isinstance(raw.get("notes"), list) else None
                 admission["notes"] = notes and [
                     {key: _text_at(note, key) for key in ("category", "text")} for note in notes
                 ]
@@ -112,7 +113,8 @@ def patient_documents(records, **options) -> dict[int, dict]:
 
 def widened(document: dict) -> dict:
     """Return a stored document as it reads once the collection has the short form's fields."""
-    admissions = document["admissions"] and [row | {"notes": None} for row in document["admissions"]]
+    stored = document["admissions"]
+    admissions = stored and [admission | {"notes": None} for admission in stored]
     return document | {"admissions": admissions, "_mode": None}
 
 
@@ -144,7 +146,8 @@ def numbered(rows: Iterable[dict], after: int = 0) -> list[dict]:
 
 def children(document: dict, name: str) -> list[dict]:
     """Return the elements of one list of all the admissions in a document."""
-    return [item for admission in document["admissions"] or [] for item in admission.get(name) or []]
+    admissions = document["admissions"] or []
+    return [item for admission in admissions for item in admission.get(name) or []]
 
 
 def sizes(document: dict) -> dict:
@@ -261,8 +264,9 @@ def json_text(value, time_text: Callable[[datetime], str] = full_time) -> str:
 
 
 def with_json_admissions(document: dict, time_text: Callable[[datetime], str] = full_time) -> dict:
-    admissions = document["admissions"]
-    return document | {"admissions": None if admissions is None else json_text(admissions, time_text)}
+    if document["admissions"] is None:
+        return document
+    return document | {"admissions": json_text(document["admissions"], time_text)}
 
 
 def insert_statement(table_name: str, row: dict) -> str:

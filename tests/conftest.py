@@ -49,7 +49,7 @@ def sample() -> Records:
 
 @pytest.fixture(scope="session")
 def large_sample() -> Records:
-    """Enough patients to judge models and estimates."""
+    """Enough patients to measure models and estimates."""
     return Records(Path(os.environ["TEST_DATA_DIR"]) / "sf0.1")
 
 

@@ -9,7 +9,6 @@ import pytest
 
 from tests import by_hand
 from tests.support import assert_same_rows, rows_of
-from wardbook import Store
 from wardbook.plans.analytics.diagnoses import approx_patients_per_code
 from wardbook.plans.analytics.icu import approx_icu_los_quantiles
 from wardbook.plans.loading.trials import generate_patient_documents

@@ -55,7 +55,7 @@ def test_most_held_out_notes_get_their_category(spark, sample):
 
 def test_a_prediction_depends_on_the_text_alone(spark, awkward):
     def predictions(source) -> dict:
-        return {row.row_id: row.predicted for row in classify_note_category(spark, source).collect()}
+        return dict(classify_note_category(spark, source).select("row_id", "predicted").collect())
 
     notes = awkward["noteevents"]
     asked = [note for note in notes if note["subject_id"] % 5 == 0 or note["category"] is None]
@@ -104,7 +104,8 @@ def test_cohorts_are_tighter_than_the_whole(spark, large_sample):
         vector[[places[code] for code in codes[patient["subject_id"]]]] = 1
 
     numbers, cohort = np.unique([row["group_no"] for row in patients], return_inverse=True)
-    means = np.array([vectors[cohort == n].mean(0) for n in range(len(numbers))] + [vectors.mean(0)])
+    cohort_means = [vectors[cohort == n].mean(0) for n in range(len(numbers))]
+    means = np.array([*cohort_means, vectors.mean(0)])
     distances = vectors.sum(1)[:, None] - 2 * vectors @ means.T + (means**2).sum(1)
     to_own = distances[np.arange(len(patients)), cohort]
     assert to_own.sum() <= 0.96 * distances[:, -1].sum()

@@ -11,15 +11,16 @@ from tests.support import assert_same_rows, files_of, pick, rows_of, write_recor
 from wardbook import Store
 from wardbook.errors import ConstraintViolation
 from wardbook.model import ADMISSIONS, NOTE, PATIENTS, TABLES
-from wardbook.plans.maintenance import document_upkeep, inserts, reset, updates
+from wardbook.plans.maintenance import document_upkeep, inserts, stores, updates
 from wardbook.plans.migration.reshaping import migrate_patient_documents
 
 
 def test_new_patients_continue_the_row_ids(spark, records, tmp_path):
     documents = by_hand.patient_documents(records, defaults=False).values()
+    taken = by_hand.with_new_ids(documents, by_hand.ids(records))
     new_rows = {
         name: by_hand.numbered(rows, max((row["row_id"] for row in records[name]), default=0))
-        for name, rows in by_hand.flatten(by_hand.with_new_ids(documents, by_hand.ids(records))).items()
+        for name, rows in by_hand.flatten(taken).items()
     }
     result = inserts.insert_patients_into_tables(spark, records.path, tmp_path)
     expected = [row | {"table_name": name} for name, rows in new_rows.items() for row in rows]
@@ -47,7 +48,8 @@ def test_new_documents_bring_new_fields(spark, records, tmp_path):
         | by_hand.sizes(document)
         for subject_id, document in collection.items()
     ]
-    assert_same_rows(inserts.insert_patients_into_documents(spark, records.path, tmp_path), expected)
+    result = inserts.insert_patients_into_documents(spark, records.path, tmp_path)
+    assert_same_rows(result, expected)
     assert_same_rows(Store(spark, tmp_path)["patient_docs"], collection.values())
 
 
@@ -67,10 +69,7 @@ def test_rows_with_some_columns_are_inserted_with_their_parents(spark, awkward,
         "admissions": spark.sql("SELECT 9001 AS row_id, 77 AS subject_id, 78 AS hadm_id"),
     }
     counts = inserts.insert_rows(spark, awkward.path, new_rows, tmp_path)
-    assert_same_rows(
-        counts,
-        [dict(table_name=name, inserted_rows=1, total_rows=len(awkward[name]) + 1) for name in new_rows],
-    )
+    assert set(counts.collect()) == {(name, 1, len(awkward[name]) + 1) for name in new_rows}
     added = {"row_id": 9001, "subject_id": 77, "hadm_id": 78, "dob": datetime(1980, 1, 15)}
     for table in (PATIENTS, ADMISSIONS):
         expected = [*awkward[table.name], pick(added, table.columns)]
@@ -80,7 +79,7 @@ def test_rows_with_some_columns_are_inserted_with_their_parents(spark, awkward,
 def test_rows_that_break_rules_are_all_refused(spark, awkward, tmp_path):
     new_rows = {
         "patients": spark.sql("SELECT 10001 AS subject_id, 'female' AS gender, 'soon' AS dob"),
-        "admissions": spark.sql("SELECT 9001 AS row_id, 5 AS subject_id, id AS hadm_id FROM range(2)"),
+        "admissions": spark.sql("SELECT 9001 row_id, 5 subject_id, id hadm_id FROM range(2)"),
     }
     with pytest.raises(ConstraintViolation) as error:
         inserts.insert_rows(spark, awkward.path, new_rows, tmp_path)
@@ -98,7 +97,8 @@ def test_rows_that_break_rules_are_all_refused(spark, awkward, tmp_path):
 def test_update_sees_the_old_values_and_reports_its_rows(spark, awkward, tmp_path, caplog):
     swap = {"first_careunit": F.col("last_careunit"), "last_careunit": F.col("first_careunit")}
     with caplog.at_level(logging.INFO, "wardbook"):
-        updates.update_table(spark, awkward.path, "icustays", "first_careunit = 'SICU'", swap, tmp_path)
+        condition = "first_careunit = 'SICU'"
+        updates.update_table(spark, awkward.path, "icustays", condition, swap, tmp_path)
     stays = awkward["icustays"]
     matching = [stay for stay in stays if stay["first_careunit"] == "SICU"]
     for stay in matching:
@@ -173,14 +173,16 @@ def test_a_second_sync_keeps_everything(spark, awkward, tmp_path):
 
 def _check_clustering(spark, records, target) -> list[dict]:
     report = rows_of(document_upkeep.cluster_note_documents(spark, records.path, target))
-    files = [pq.read_table(path).to_pylist() for path in files_of(Store(spark, target), "note_docs")]
+    paths = files_of(Store(spark, target), "note_docs")
+    files = [pq.read_table(path).to_pylist() for path in paths]
     notes = [note for rows in files for note in rows]
     assert_same_rows(notes, records["note_docs"])
     keys = ("subject_id", "hadm_id")
     assert notes == sorted(notes, key=lambda note: [(note[k] is not None, note[k]) for k in keys])
     assert report == [
         {"file_no": number, "row_count": len(rows)}
-        | {f"{end}_{key}": rows[at][key] for end, at in (("first", 0), ("last", -1)) for key in keys}
+        | {f"first_{key}": rows[0][key] for key in keys}
+        | {f"last_{key}": rows[-1][key] for key in keys}
         for number, rows in enumerate(filter(None, files), 1)
     ]
     assert len(report) <= 16
@@ -199,8 +201,8 @@ def test_identical_notes_are_spread_over_files(spark, tmp_path):
 
 def test_reset_in_place_keeps_schemas_and_can_be_repeated(spark, awkward, tmp_path):
     path = awkward.copy(tmp_path)
-    reset.reset_stores(spark, path, path)
-    again = rows_of(reset.reset_stores(spark, path, path))
+    stores.reset_stores(spark, path, path)
+    again = rows_of(stores.reset_stores(spark, path, path))
     assert all(row["rows_before"] == (row["rows_after"] or 0) for row in again)
 
     store = Store(spark, path)

@@ -87,7 +87,8 @@ def test_patient_export(spark, records, tmp_path):
         [_as_text(document, by_hand.shortest_time) for document in documents],
     )
     lines = "".join(texts_of(Store(spark, tmp_path), "patient_export")).split("\n")[:-1]
-    assert sorted(lines) == sorted(by_hand.json_text(row, by_hand.shortest_time) for row in documents)
+    objects = [by_hand.json_text(document, by_hand.shortest_time) for document in documents]
+    assert sorted(lines) == sorted(objects)
 
 
 def test_note_export(spark, records):

@@ -42,7 +42,8 @@ def test_folds_equal_a_plain_window(skewed):
     folded = fold_preceding(
         skewed, ["key"], ["time", "id"], sum=total(value), min=lowest(value), max=highest(value)
     )
-    before = Window.partitionBy("key").orderBy("time", "id").rowsBetween(Window.unboundedPreceding, -1)
+    in_group = Window.partitionBy("key").orderBy("time", "id")
+    before = in_group.rowsBetween(Window.unboundedPreceding, -1)
     expected = skewed.withColumns(
         {
             "sum": F.zeroifnull(F.sum(value).over(before)),
@@ -95,7 +96,7 @@ def test_points_find_the_best_covering_interval_however_crowded(spark):
         scale = draw.choice([1, 1, 10**3, 10**9, 10**13])
         return datetime(1970, 1, 1) + timedelta(microseconds=draw.randint(-40, 40) * scale)
 
-    keys = [key for key, count in enumerate([1, MAX_LISTED, MAX_LISTED + 1, 600]) for _ in range(count)]
+    keys = [0] + [1] * MAX_LISTED + [2] * (MAX_LISTED + 1) + [3] * 600
     intervals = []
     for rank, key in zip(draw.sample(range(len(keys)), len(keys)), keys):
         start = time()
@@ -108,7 +109,8 @@ def test_points_find_the_best_covering_interval_however_crowded(spark):
         return max(ranks, default=None)
 
     spans = spark.createDataFrame(
-        [*intervals, (3, None, None, 10**6)], "key int, start timestamp_ntz, end timestamp_ntz, rank int"
+        [*intervals, (3, None, None, 10**6)],
+        "key int, start timestamp_ntz, end timestamp_ntz, rank int",
     )
     moments = spark.createDataFrame([*points, (-1, 3, None)], "id int, key int, time timestamp_ntz")
     assert_same_rows(

@@ -54,7 +54,8 @@ def test_a_faithful_migration_passes_every_check(spark, tmp_path):
     assert [(row["failures"], row["passed"]) for row in sections] == [(0, True)] * 5
     report = _report(Store(spark, store), "validation_report")
     assert len(report) == 20
-    assert dict(section="counts", check="patients", expected="2", found="2", passed="true") in report
+    patient_count = dict(section="counts", check="patients", expected="2", found="2", passed="true")
+    assert patient_count in report
     assert reconcile_notes(spark, store).isEmpty()
 
 

@@ -4,6 +4,7 @@ import pytest
 
 from tests.support import assert_same_rows
 from wardbook import Store
+from wardbook.plans.maintenance.stores import list_store
 from wardbook.session import materialize, shared_folder
 
 
@@ -55,6 +56,18 @@ def test_appended_rows_may_bring_new_fields(spark, tmp_path):
     assert_same_rows(store["a"], [{"id": 0, "extra": None}, {"id": 1, "extra": "new"}])
 
 
+def test_the_listing_tells_current_folders_from_superseded_ones(spark, tmp_path):
+    spark.range(1).write.parquet(str(tmp_path / "a.parquet"))
+    (tmp_path / "unrelated" / "files").mkdir(parents=True)
+    written = [str(tmp_path / "a.parquet")]
+    for _ in range(2):
+        with Store(spark, tmp_path) as store:
+            store.replace("a", spark.range(1))
+        written += store.folders("a")
+    listing = set(list_store(spark, store.root).collect())
+    assert listing == {("a", folder, folder == written[-1]) for folder in written}
+
+
 def test_a_missing_dataset_is_named(spark, tmp_path):
     with pytest.raises(KeyError, match="no dataset named patients"):
         Store(spark, tmp_path / "nowhere")["patients"]

@@ -28,7 +28,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
         if output:
             result.write.parquet(output)
         else:
-            result.show(shown_rows, truncate=80)
+            result.show(shown_rows, truncate=120)
         if job is validate_migration:
             require_equal_counts(result)
     except RecordsError as error:
@@ -42,7 +42,8 @@ def _parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(required=True, metavar="JOB")
     for name, job in all_jobs().items():
         description = inspect.getdoc(job)
-        command = commands.add_parser(name, help=description.split("\n")[0], description=description)
+        summary = description.splitlines()[0]
+        command = commands.add_parser(name, help=summary, description=description)
         command.set_defaults(job=job)
         _add_parameters(command, job)
         command.add_argument("--output", help="write the whole result to this new Parquet folder")

@@ -13,6 +13,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from wardbook.functions.nested import evaluate_once
+from wardbook.functions.times import DATE_PATTERN
 from wardbook.model import BIGINT, DATE, DAYS, INT, TEXT, TIME, Field, Table
 
 FAULT_SEPARATOR = " breaks rule "
@@ -20,13 +21,12 @@ FAULT_SEPARATOR = " breaks rule "
 # The quantifiers are possessive so that a long note is matched without backtracking or recursion.
 _NEXT_FIELD = r'\G("(?:[^"]++|"")*+"|[^,"\r\n]*+),'
 
-_DATE_PATTERN = r"(?!0000)\d{4}-\d\d-\d\d"
 _PATTERNS = {
     INT: r"[+-]?\d+",
     BIGINT: r"[+-]?\d+",
     DAYS: r"[+-]?(\d+\.?\d*|\.\d+)",
-    DATE: _DATE_PATTERN,
-    TIME: _DATE_PATTERN + r" \d\d?:\d\d(:\d\d)?",
+    DATE: DATE_PATTERN,
+    TIME: DATE_PATTERN + r" \d\d?:\d\d(:\d\d)?",
 }
 
 

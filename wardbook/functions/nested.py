@@ -89,7 +89,8 @@ def order_free(value: Column, data_type: DataType) -> Column:
         items = F.transform(value, lambda item: order_free(item, data_type.elementType))
         return F.sort_array(or_empty(items))
     if isinstance(data_type, StructType):
-        return F.struct(
-            *[order_free(value[field.name], field.dataType).alias(field.name) for field in data_type]
-        )
+        fields = [
+            order_free(value[field.name], field.dataType).alias(field.name) for field in data_type
+        ]
+        return F.struct(*fields)
     return value

@@ -14,6 +14,9 @@ MICROS_PER_SECOND = 1_000_000
 MICROS_PER_HOUR = 3_600 * MICROS_PER_SECOND
 MICROS_PER_DAY = SECONDS_PER_DAY * MICROS_PER_SECOND
 
+# How a delivered date is written. Spark knows a year zero, but no calendar does.
+DATE_PATTERN = r"(?!0000)\d{4}-\d\d-\d\d"
+
 _FULL_TIME_LENGTH = len("YYYY-MM-DDTHH:MM:SS.ffffff")
 
 

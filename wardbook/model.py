@@ -227,8 +227,9 @@ NOTES = Table("noteevents", (ROW_ID, *NOTE.fields), foreign_keys=(_OF_PATIENT, _
 GENERATIONS = ((PATIENTS, DICTIONARY), (ADMISSIONS,), (ICU_STAYS, DIAGNOSES, NOTES))
 TABLES = {table.name: table for generation in GENERATIONS for table in generation}
 
-# The tables that a patient document spans, and all tables that hold patients' records.
-PATIENT_TABLES = (PATIENTS, ADMISSIONS, ICU_STAYS, DIAGNOSES)
+# The records with ids of their own, those that a patient document spans, and all of them.
+KEYED_TABLES = (PATIENTS, ADMISSIONS, ICU_STAYS)
+PATIENT_TABLES = (*KEYED_TABLES, DIAGNOSES)
 RECORD_TABLES = (*PATIENT_TABLES, NOTES)
 
 COLLECTIONS = {"patient_docs": PATIENT, "note_docs": NOTE}

@@ -10,8 +10,10 @@ from pyspark.sql import functions as F
 from wardbook.functions.text import digest
 from wardbook.operators.figures import grand_total
 
-# Columns of unbounded length, which are compared by their SHA-256 digest instead of being shuffled.
-_LONG_TEXT = ("text",)
+
+def comparable(name: str) -> Column:
+    """Return a column to group or join by. A note's text goes as its SHA-256 digest, not whole."""
+    return digest(name).alias(name) if name == "text" else F.col(name)
 
 
 def compare_rows(tables: DataFrame, documents: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -21,7 +23,7 @@ def compare_rows(tables: DataFrame, documents: DataFrame, by: Sequence[str] = ()
     counts. Equal rows are counted before the one shuffle of each side.
     """
     shared = [name for name in tables.columns if name in documents.columns]
-    row = F.struct(*[digest(name).alias(name) if name in _LONG_TEXT else name for name in shared])
+    row = F.struct(*map(comparable, shared))
 
     def tally(rows: DataFrame, name: str) -> DataFrame:
         return rows.groupBy(row.alias("row")).agg(F.count("*").alias(name))

@@ -12,8 +12,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardbook.functions.csv_values import broken_rules, split_cells, typed_row
+from wardbook.functions.json_decoder import DocumentDecoder
 from wardbook.functions.json_values import (
-    decode_document,
     if_string,
     leaves_type,
     read_texts,
@@ -49,9 +49,7 @@ def decode_patient_records(
     admission. Those are taken where they fit and never count against a record.
     """
     text = F.col("json_text")
-    decoded = decode_document(
-        "sent", "texts", PATIENT, defaults=defaults, times_as_sent=times_as_sent
-    )
+    decoded = DocumentDecoder(defaults, times_as_sent).decode("sent", "texts", PATIENT)
     return (
         spread(records, "record_no")
         .withColumns({"sent": read_variants(text, PATIENT), "texts": read_texts(text, PATIENT)})
@@ -99,13 +97,13 @@ def unwrap_files(files: DataFrame) -> DataFrame:
 def decode_note_files(files: DataFrame, *, times_as_sent: bool = False) -> DataFrame:
     """Return each note's `file_no`, `position`, typed columns, `reason` and refused `json_text`."""
     sent = F.col("sent")
-    members = {f"{leaf}s": sent.try_cast(leaves_type(NOTE, leaf)) for leaf in ("variant", "string")}
-    decoded = decode_document("variants", "strings", NOTE, defaults=True, times_as_sent=times_as_sent)
+    decoder = DocumentDecoder(defaults=True, times_as_sent=times_as_sent)
     refused_text = F.when(F.col("reason").isNotNull(), F.coalesce("json_text", F.to_json(sent)))
     return (
         unwrap_files(files)
-        .withColumns(members)
-        .select("*", F.inline(F.array(decoded)))
+        .withColumn("variants", sent.try_cast(leaves_type(NOTE, "variant")))
+        .withColumn("texts", sent.try_cast(leaves_type(NOTE, "string")))
+        .select("*", F.inline(F.array(decoder.decode("variants", "texts", NOTE))))
         .select(
             "file_no",
             F.when(sent.isNotNull(), F.col("position")).alias("position"),
@@ -123,13 +121,15 @@ def decode_csv_records(records: DataFrame, tables: Sequence[Table]) -> DataFrame
     that it breaks, and `reason` says the same in words.
     """
     target = F.col("target_table")
-    is_for = {table: target == table.name for table in tables}
-    bodies = records.where((F.col("record_no") != 1) & target.isin([table.name for table in tables]))
-    faults = [F.when(is_for[table], broken_rules("cells", table.name, table)) for table in tables]
+    rows = {table.name: F.when(target == table.name, typed_row("cells", table)) for table in tables}
+    faults = [
+        F.when(target == table.name, broken_rules("cells", table.name, table)) for table in tables
+    ]
+    bodies = records.where((F.col("record_no") != 1) & target.isin(*rows))
     return (
         spread(bodies, "delivery_no", "record_no")
         .withColumn("cells", split_cells(F.col("csv_text")))
-        .withColumns({table.name: F.when(is_for[table], typed_row("cells", table)) for table in tables})
+        .withColumns(rows)
         .withColumn("faults", F.coalesce(*faults))
         .withColumn("reason", F.when(F.size("faults") > 0, F.array_join("faults", "; ")))
         .drop("cells")

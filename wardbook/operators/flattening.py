@@ -27,12 +27,12 @@ class Flattener:
     def __init__(self, read: Callable[..., DataFrame], order: str):
         self._read = read
         self._keys = list(dict.fromkeys([order, "subject_id"]))
-        self.order = order
+        self._order = order
 
     def sizes(self) -> DataFrame:
         """Return each document's order column and its number of rows for each table."""
         counts = [F.lit(1).alias(PATIENTS.name), *embedded_counts(*_TABLE_NAMES[1:])]
-        return self._read(self.order, *COUNTED_PATHS).select(self.order, *counts)
+        return self._read(self._order, *COUNTED_PATHS).select(self._order, *counts)
 
     def totals(self, name: str) -> DataFrame:
         """Return each table's number of rows in all the documents, as the figure `name`."""
@@ -49,9 +49,8 @@ class Flattener:
             documents = self._read(*self._keys, *own)
             return documents.select(*self._keys, F.lit(0).alias("position"), *own)
         if table is ADMISSIONS:
-            documents = self._read(*self._keys, *[f"admissions.{name}" for name in own])
-            listed = documents.select(*self._keys, F.posexplode("admissions").alias("position", "row"))
-            return listed.select(*self._keys, "position", "row.*")
+            paths = [f"admissions.{name}" for name in own]
+            return self._unwind(paths, F.col("admissions"), "row.*")
 
         lists = f"admissions.{table.name}"
         paths = [f"{lists}.{name}" for name in own if name != "hadm_id"]
@@ -61,10 +60,13 @@ class Flattener:
         pairs = F.arrays_zip(
             concatenated(admission_ids).alias("hadm_id"), concatenated(lists).alias("child")
         )
+        return self._unwind(["admissions.hadm_id", *paths], pairs, "row.hadm_id", "row.child.*")
+
+    def _unwind(self, paths: Sequence[str], rows: Column, *columns: str) -> DataFrame:
         return (
-            self._read(*self._keys, "admissions.hadm_id", *paths)
-            .select(*self._keys, F.posexplode(pairs).alias("position", "row"))
-            .select(*self._keys, "position", "row.hadm_id", "row.child.*")
+            self._read(*self._keys, *paths)
+            .select(*self._keys, F.posexplode(rows).alias("position", "row"))
+            .select(*self._keys, "position", *columns)
         )
 
 

@@ -45,7 +45,9 @@ def nest_patients(
     themselves; notes, of which one patient can have any number, are not embedded.
     """
     how = "inner" if known_codes_only else "left"
-    diagnoses = with_titles(tables["diagnoses_icd"], tables["d_icd_diagnoses"], how)
+    # Bringing an admission's diagnoses together first keeps their long titles out of that shuffle.
+    diagnoses = tables["diagnoses_icd"].repartition("hadm_id")
+    diagnoses = with_titles(diagnoses, tables["d_icd_diagnoses"], how)
     admissions = tables["admissions"]
     for children, level, order in (
         (tables["icustays"], ICU_STAY, ["icustay_id"]),

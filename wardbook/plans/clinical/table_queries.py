@@ -91,7 +91,8 @@ def stays_within_unit(spark: SparkSession, source: Source, unit: str = "MICU") -
 def admission_notes(spark: SparkSession, source: Source, hadm_id: int = 104697) -> DataFrame:
     """Look up all notes of one admission; none if the admission itself is unknown."""
     data = Datasets(spark, source)
-    return having_any(notes_of_admission(data["noteevents"], hadm_id), data["admissions"], "hadm_id")
+    admission = data["admissions"].where(F.col("hadm_id") == hadm_id)
+    return notes_of_admission(data["noteevents"], hadm_id).where(admission.exists())
 
 
 def notes_in_category(

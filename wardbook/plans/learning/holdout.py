@@ -1,4 +1,4 @@
-"""The split between the patients that a model learns from and those it is judged on."""
+"""The split between the patients that a model learns from and those it is scored on."""
 
 from __future__ import annotations
 

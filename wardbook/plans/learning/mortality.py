@@ -113,7 +113,9 @@ def _evidence(facts: DataFrame, death_rate: float) -> DataFrame:
 
     died, kind = F.col("died"), F.col("kind")
     log_odds = others("deaths", died, death_rate) - others("survivals", 1 - died, 1 - death_rate)
-    sums = [grand_total(F.when(kind == name, log_odds)).alias(name) for name in (*_TRAITS, *_FINDINGS)]
+    sums = [
+        grand_total(F.when(kind == name, log_odds)).alias(name) for name in (*_TRAITS, *_FINDINGS)
+    ]
     numbers = [F.count_if(kind == name).alias(f"{name}_count") for name in _FINDINGS]
     weighed = facts.join(materialize(counts, "fact-counts"), "fact", "left")
     return weighed.groupBy(*_CASE).agg(*sums, *numbers)

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardbook.functions.json_text import to_json_text
-from wardbook.model import ADMISSIONS, ICU_STAYS, NOTE, NOTES, PATIENTS, Table
+from wardbook.model import KEYED_TABLES, NOTE, NOTES, Table
 from wardbook.operators.constraints import key_values, merge_reasons, repeated_keys
 from wardbook.operators.decoding import accepted, decode_note_files, decode_patient_records, refused
 from wardbook.operators.flattening import Flattener
@@ -24,7 +24,6 @@ REFUSED_RECORD_COLUMNS = ("record_no", "reason", "json_text")
 REFUSED_NOTES = "refused_note_json"
 REFUSED_NOTE_COLUMNS = ("file_no", "position", "reason", "json_text")
 
-_KEYED_TABLES = (PATIENTS, ADMISSIONS, ICU_STAYS)
 _PLACE_IN_RECORD = ["record_no", "position"]
 _PLACE_IN_FILE = ["file_no", "position"]
 
@@ -44,7 +43,7 @@ class PatientDelivery(Flattener):
         """Find the records that repeat an id of their own or of any earlier well-formed record."""
         keys = stack(
             key_values(self._ids(table), [table.natural_key], _PLACE_IN_RECORD)
-            for table in _KEYED_TABLES
+            for table in KEYED_TABLES
         )
         return repeated_keys(keys, _PLACE_IN_RECORD)
 
@@ -54,7 +53,7 @@ class PatientDelivery(Flattener):
             self._ids(table)
             .join(tables[table.name], table.natural_key, "left_semi")
             .withColumn("reason", F.lit(f"{table.natural_key} is already in {table.name}"))
-            for table in _KEYED_TABLES
+            for table in KEYED_TABLES
         )
 
     def set_aside(self, store: Store, *findings: DataFrame) -> DataFrame:

@@ -21,7 +21,7 @@ def receive_files(
     csv: Sequence[str] = (),
     code_mapping: Sequence[str] = (),
 ) -> DataFrame:
-    """Store delivered files, unjudged, as the raw datasets; return the number of rows in each.
+    """Store delivered files, unchecked, as the raw datasets; return the number of rows in each.
 
     Every kind of input is optional. It is given as candidate files or folders, of which the first
     that exists is read, so a corrected delivery can be listed before the one it replaces.

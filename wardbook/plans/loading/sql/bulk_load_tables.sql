@@ -17,7 +17,7 @@ WITH admitted AS (
 )
 SELECT table_name, count(loads) AS offered_rows,
        count(*) FILTER (loads) AS loaded_rows, count(*) FILTER (NOT loads) AS refused_rows
-FROM unnest(['patients', 'd_icd_diagnoses', 'admissions', 'icustays', 'diagnoses_icd', 'noteevents'])
-     AS listed(table_name)
+FROM unnest(['patients', 'd_icd_diagnoses', 'admissions',
+             'icustays', 'diagnoses_icd', 'noteevents']) AS listed(table_name)
 LEFT JOIN offered USING (table_name)
 GROUP BY ALL

@@ -117,7 +117,7 @@ def cluster_note_documents(
     data = Datasets(spark, source)
     # Documents have no key and may be identical. Their place in the input files tells them apart,
     # and is the same whenever a task is run again.
-    notes = data["note_docs"].withColumn("place", F.monotonically_increasing_id())
+    notes = data.from_files("note_docs").withColumn("place", F.monotonically_increasing_id())
     runs = notes.repartitionByRange(max_files, *NOTE_KEYS, "place").drop("place")
     with open_target(spark, target) as store:
         write_note_collection(store, data.as_stored("note_docs", runs))

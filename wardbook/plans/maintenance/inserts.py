@@ -22,7 +22,7 @@ from wardbook.operators.counting import COUNTED_PATHS, embedded_counts
 from wardbook.operators.decoding import accepted, decode_patient_records, refused
 from wardbook.operators.figures import combine_figures, row_counts
 from wardbook.operators.flattening import RowNumbering
-from wardbook.operators.frames import empty_frame, stack, stack_tables
+from wardbook.operators.frames import stack, stack_tables
 from wardbook.plans.loading.deliveries import REFUSED_RECORDS, PatientDelivery
 from wardbook.plans.loading.order import parents_first
 from wardbook.session import materialize
@@ -82,9 +82,9 @@ def insert_patients_into_documents(
         reasons = merge_reasons(findings, ["record_no"])
         store.replace(REFUSED_RECORDS, reasons.join(data["patient_json"], "record_no"))
         added = offered.join(store[REFUSED_RECORDS].select("record_no"), "record_no", "left_anti")
-        widened = stack([empty_frame(spark, stored.schema), added.drop("record_no", "reason")])
+        new_documents = data.as_stored("patient_docs", added.drop("record_no", "reason"))
         data.copy_to(store, "patient_docs")
-        store.append("patient_docs", data.as_stored("patient_docs", widened))
+        store.append("patient_docs", new_documents)
 
     documents = Datasets(spark, store).fields(
         "patient_docs",
@@ -147,7 +147,7 @@ def _check_insert(
     typed: Mapping[str, DataFrame],
     tables: list[Table],
 ) -> None:
-    """Judge only the new rows: faults that the tables already have do not block an insert."""
+    """Check only the new rows: faults that the tables already have do not block an insert."""
     reports = [count_violations(offered[table.name], table) for table in tables]
     for table in tables:
         for column in table.unique_columns:

@@ -1,4 +1,4 @@
-"""Clearing both forms of the records before a reload."""
+"""Looking after a whole store: clearing it before a reload, and seeing what it holds."""
 
 from __future__ import annotations
 
@@ -49,3 +49,12 @@ def reset_stores(spark: SparkSession, source: Source, target: Target = None) ->
     exists = F.col("rows_after").isNotNull().alias("exists_after")
     states = combine_figures(counts, "object_name")
     return states.select("object_name", "rows_before", exists, "rows_after")
+
+
+def list_store(spark: SparkSession, store: str) -> DataFrame:
+    """List the folders of a store's datasets, and whether each is current or superseded.
+
+    A superseded folder still holds patients' data. It can be removed once no job is running.
+    """
+    folders = Store(spark, store).inventory()
+    return spark.createDataFrame(folders, "dataset string, folder string, current boolean")

@@ -17,6 +17,7 @@ WITH embedded AS (
     FROM embedded
 )
 SELECT table_name,
-       row_number() OVER (PARTITION BY table_name ORDER BY subject_id, place, inner_place) AS row_id,
+       row_number() OVER (PARTITION BY table_name
+                          ORDER BY subject_id, place, inner_place) AS row_id,
        subject_id, hadm_id, icustay_id, seq_num, icd9_code
 FROM flat

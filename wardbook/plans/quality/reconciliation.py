@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardbook.functions.nested import concatenated, length
-from wardbook.model import RECORD_TABLES
+from wardbook.model import KEYED_TABLES, RECORD_TABLES, Table
 from wardbook.operators.comparing import compare_rows
 from wardbook.operators.counting import (
     COUNTED_PATHS,
@@ -20,6 +20,7 @@ from wardbook.operators.counting import (
 )
 from wardbook.operators.figures import combine_figures, figures, grand_total, row_counts
 from wardbook.operators.flattening import Flattener
+from wardbook.operators.frames import stack
 from wardbook.operators.sampling import sample_by_key
 from wardbook.sources.datasets import Datasets, Source
 
@@ -117,6 +118,31 @@ def _values_at(path: str) -> Column:
     return values
 
 
+def reconcile_values(spark: SparkSession, source: Source) -> DataFrame:
+    """Count for each column how often the documents hold another value than the tables.
+
+    Patients, admissions and ICU stays that are on both sides are paired by their ids. Equal counts
+    show that nothing was lost; this shows which fields were edited on one side only.
+    """
+    data = Datasets(spark, source)
+    documents = Flattener(partial(data.fields, "patient_docs"), "subject_id")
+
+    def differences(table: Table) -> DataFrame:
+        key = table.natural_key
+        pairs = data[table.name].alias("row").join(documents.rows(table).alias("element"), key)
+        counts = {
+            f"{table.name}.{name}": {
+                "compared": F.count("*"),
+                "differing": F.count_if(~F.equal_null(f"row.{name}", f"element.{name}")),
+            }
+            for name in table.columns
+            if name not in table.unique_columns
+        }
+        return figures(pairs, counts)
+
+    return stack(map(differences, KEYED_TABLES)).withColumn("ok", F.col("differing") == 0)
+
+
 def reconcile_notes(spark: SparkSession, source: Source) -> DataFrame:
     """Compare all notes value by value, and list the patient and admission pairs that differ.
 

@@ -6,7 +6,7 @@ WITH embedded AS (
     SELECT subject_id, given.* FROM embedded, unnest(diagnoses_icd) AS d(given)
 ), in_tables AS (
     SELECT subject_id,
-           (SELECT count(*) FROM admissions a WHERE a.subject_id = p.subject_id) AS table_admissions,
+           (SELECT count(*) FROM admissions WHERE subject_id = p.subject_id) AS table_admissions,
            (SELECT count(*) FROM admissions a JOIN icustays USING (hadm_id)
             WHERE a.subject_id = p.subject_id) AS table_icustays,
            (SELECT count(*) FROM admissions a JOIN diagnoses_icd USING (hadm_id)

@@ -1,13 +1,15 @@
-"""Checking stored tables against the rules that a relational database would have enforced."""
+"""Checking stored tables: by the rules a database would enforce, and by some it would not."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardbook.model import TABLES
+from wardbook.model import DIAGNOSES, NOTES, TABLES, Table
+from wardbook.operators.comparing import comparable
 from wardbook.operators.constraints import count_orphans, count_violations
-from wardbook.operators.frames import stack
+from wardbook.operators.figures import figures
+from wardbook.operators.frames import stack, stack_tables
 from wardbook.sources.datasets import Datasets, Source
 
 
@@ -22,3 +24,66 @@ def check_table_constraints(spark: SparkSession, source: Source) -> DataFrame:
     data = Datasets(spark, source)
     counts = stack(count_violations(data[name], table) for name, table in TABLES.items())
     return counts.withColumn("ok", F.col("violations") == 0)
+
+
+def check_time_rules(spark: SparkSession, source: Source) -> DataFrame:
+    """Count the rows whose times cannot all be true, which skew every report on lengths of stay.
+
+    `checked` counts the rows that have the times, and the parent row, needed to tell.
+    """
+    data = Datasets(spark, source)
+    life = data["patients"].select("subject_id", "dob", "dod")
+    in_hospital = data["admissions"].select("hadm_id", "admittime", "dischtime")
+
+    def before(earlier: str, later: str) -> Column:
+        return F.col(earlier) < F.col(later)
+
+    def verdicts(rows: DataFrame, **broken: Column) -> DataFrame:
+        counts = {
+            rule: {"checked": F.count(is_broken), "violations": F.count_if(is_broken)}
+            for rule, is_broken in broken.items()
+        }
+        return figures(rows, counts).withColumnRenamed("label", "rule")
+
+    return stack_tables(
+        {
+            "patients": verdicts(life, died_before_birth=before("dod", "dob")),
+            "admissions": verdicts(
+                data["admissions"].join(life, "subject_id", "left"),
+                ends_before_start=before("dischtime", "admittime"),
+                emergency_ends_before_start=before("edouttime", "edregtime"),
+                starts_before_birth=before("admittime", "dob"),
+                # A date of death usually has no time of day.
+                starts_after_death=F.col("dod").cast("date") < F.col("admittime").cast("date"),
+            ),
+            "icustays": verdicts(
+                data["icustays"].join(in_hospital, "hadm_id", "left"),
+                ends_before_start=before("outtime", "intime"),
+                starts_before_admission=before("intime", "admittime"),
+                ends_after_discharge=before("dischtime", "outtime"),
+            ),
+            "noteevents": verdicts(
+                data["noteevents"], filed_before_charted=before("storetime", "charttime")
+            ),
+        }
+    )
+
+
+def records_entered_twice(spark: SparkSession, source: Source) -> DataFrame:
+    """Find diagnoses and notes that are stored more than once, under different row ids.
+
+    These two tables have no key but `row_id`, so nothing stops a row from being entered again, and
+    every count then includes the copies. Returns one row for each group of equal rows.
+    """
+    data = Datasets(spark, source)
+
+    def copies(table: Table) -> DataFrame:
+        return (
+            data[table.name]
+            .groupBy(*[comparable(name) for name in table.columns if name != "row_id"])
+            .agg(F.min("row_id").alias("first_row_id"), F.count("*").alias("row_count"))
+            .where(F.col("row_count") > 1)
+            .select("subject_id", "hadm_id", "first_row_id", "row_count")
+        )
+
+    return stack_tables({table.name: copies(table) for table in (DIAGNOSES, NOTES)})

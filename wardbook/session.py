@@ -43,14 +43,13 @@ def build_session(
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """Return the path of a new folder that all executors share and that outlives any of them."""
-    return f"{_scratch_root(spark.sparkContext.applicationId)}/{label}-{uuid.uuid4().hex}"
+    return f"{_own_folder_in(shared_folder(spark))}/{label}-{uuid.uuid4().hex}"
 
 
 @cache
-def _scratch_root(application_id: str) -> str:
-    """Make the application's own folder below `spark.checkpoint.dir`, to be removed on exit."""
-    spark = SparkSession.active()
-    root = Location(spark, f"{shared_folder(spark)}/wardbook-{application_id}-{uuid.uuid4().hex}")
+def _own_folder_in(shared: str) -> str:
+    """Make this application's own folder inside the shared one, to be removed on exit."""
+    root = Location(SparkSession.active(), f"{shared}/wardbook-{uuid.uuid4().hex}")
     root.make_temporary_folder()
     return root.path
 

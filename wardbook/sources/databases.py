@@ -19,7 +19,9 @@ def read_database(
 ) -> dict[str, DataFrame]:
     """Return the six tables as a source for any job, each read in ranges of `row_id`."""
     properties = {"preferTimestampNTZ": "true", "fetchsize": "10000", **properties}
-    return {name: _read(spark, url, table, properties, connections) for name, table in TABLES.items()}
+    return {
+        name: _read(spark, url, table, properties, connections) for name, table in TABLES.items()
+    }
 
 
 def _read(

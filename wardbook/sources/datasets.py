@@ -11,6 +11,7 @@ from pyspark.sql.types import StructType
 from wardbook.functions.nested import prune_type
 from wardbook.model import COLLECTIONS
 from wardbook.operators.portable import from_portable, is_portable, to_portable
+from wardbook.session import materialize
 from wardbook.sources.store import Store
 
 Source = str | os.PathLike | Mapping[str, DataFrame]
@@ -49,6 +50,10 @@ class Datasets(Mapping[str, DataFrame]):
             return self._in_model_types(name, self._frames[name].to(schema))
         return self._in_model_types(name, self._store.read(name, schema))
 
+    def from_files(self, name: str) -> DataFrame:
+        """Return a dataset as a scan of files, whose tasks get their rows in a repeatable order."""
+        return materialize(self[name], name) if self._store is None else self[name]
+
     def first_present(self, candidates: Sequence[str]) -> DataFrame | None:
         """Return the first of several datasets that exists, if any does."""
         return next((self[name] for name in candidates if name in self), None)

@@ -11,7 +11,7 @@ from wardbook.functions.json_text import to_json_text
 from wardbook.model import TABLES
 from wardbook.sources.store import Store
 
-STATEMENTS_PER_SCRIPT = 100_000
+STATEMENTS_PER_SCRIPT = 20_000
 
 # Enough digits for any number of scripts, so that their names sort in the order of their rows.
 _RUN_DIGITS = 20

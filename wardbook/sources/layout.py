@@ -14,6 +14,10 @@ from wardbook.sources.store import Store
 
 NOTE_KEYS = ("subject_id", "hadm_id")
 
+# The most documents that a lookup reads for one hit by a Bloom filter, or by the sort order.
+ROW_GROUP_SIZE = 10_000
+PAGE_SIZE = 2_000
+
 
 def write_patient_collection(store: Store, documents: DataFrame) -> None:
     """Replace `patient_docs`, laid out for lookups by `subject_id` and by `gender`."""
@@ -31,7 +35,8 @@ def write_note_collection(store: Store, notes: DataFrame) -> None:
 def _lookup_options(*ids: str) -> dict[str, str]:
     return {
         **{f"parquet.bloom.filter.enabled#{name}": "true" for name in ids},
-        "parquet.bloom.filter.adaptive.enabled": "true",
-        "parquet.page.row.count.limit": "2000",
+        **{f"parquet.bloom.filter.expected.ndv#{name}": str(ROW_GROUP_SIZE) for name in ids},
+        "parquet.block.row.count.limit": str(ROW_GROUP_SIZE),
+        "parquet.page.row.count.limit": str(PAGE_SIZE),
         "maxRecordsPerFile": "0",
     }

@@ -25,7 +25,7 @@ from pyspark.sql.types import StructType
 
 from wardbook.model import SCHEMAS
 from wardbook.operators.figures import row_counts
-from wardbook.operators.frames import empty_frame
+from wardbook.operators.frames import empty_frame, stack
 from wardbook.session import scratch_folder
 from wardbook.sources.files import Location
 
@@ -74,6 +74,18 @@ class Store(Mapping[str, DataFrame]):
         """Return the paths that hold the current files of a dataset."""
         return [f"{self.root}/{folder}" for folder in self._entry(name)["folders"]]
 
+    def inventory(self) -> list[tuple[str, str, bool]]:
+        """Return every folder ever written as its dataset, its path and whether it is current."""
+        current = {(name, folder) for name in self for folder in self._entry(name)["folders"]}
+        found = set(current)
+        for entry in Location(self.spark, self.root).names("[!_.]*"):
+            if entry.endswith(".parquet"):
+                found.add((entry.removesuffix(".parquet"), entry))
+            else:
+                written = Location(self.spark, f"{self.root}/{entry}").names("[0-9a-f]" * 32)
+                found.update((entry, f"{entry}/{name}") for name in written)
+        return [(name, f"{self.root}/{at}", (name, at) in current) for name, at in sorted(found)]
+
     def schema(self, name: str) -> StructType:
         """Return the schema that a dataset was written with."""
         recorded = self._entry(name)["schema"]
@@ -119,8 +131,10 @@ class Store(Mapping[str, DataFrame]):
     def append(self, name: str, rows: DataFrame) -> DataFrame:
         """Add `rows` to a dataset and return them as written.
 
-        They may bring new fields, which older rows read as null.
+        They may lack fields or bring new ones, at any depth; either side reads those as null.
         """
+        if name in self and rows.schema.simpleString() != self.schema(name).simpleString():
+            rows = stack([empty_frame(rows.sparkSession, self.schema(name)), rows])
         folder = self._new_folder(name)
         rows.write.parquet(f"{self.root}/{folder}")
         earlier = self._entry(name)["folders"] if name in self else []
@@ -128,7 +142,7 @@ class Store(Mapping[str, DataFrame]):
         return self.spark.read.schema(rows.schema).parquet(f"{self.root}/{folder}")
 
     def replace_sifted(self, name: str, rows: DataFrame) -> None:
-        """In one pass, write the rows without a `reason` as `name`, the rest as `refused_<name>`."""
+        """In one pass, write rows without a `reason` as `name`, the rest as `refused_<name>`."""
         folder = self._new_folder(name)
         sifted = rows.withColumn("refused", F.col("reason").isNotNull())
         sifted.write.partitionBy("refused").parquet(f"{self.root}/{folder}")
@@ -144,6 +158,7 @@ class Store(Mapping[str, DataFrame]):
         folder = self._new_folder(name)
         writer = lines.write.option("maxRecordsPerFile", 0).partitionBy(*subfolders)
         writer.text(f"{self.root}/{folder}")
+        log.info("wrote %s/%s", self.root, folder)
         self._record(name, _TEXT_SCHEMA, [folder], "text")
 
     def replace_report(self, name: str, report: DataFrame) -> DataFrame:
@@ -152,6 +167,7 @@ class Store(Mapping[str, DataFrame]):
         report.repartition(1).sortWithinPartitions(*report.columns).write.csv(
             f"{self.root}/{folder}", header=True
         )
+        log.info("wrote %s/%s", self.root, folder)
         self._record(name, _TEXT_SCHEMA, [folder], "text")
         return self.spark.read.csv(f"{self.root}/{folder}", schema=report.schema, header=True)
 

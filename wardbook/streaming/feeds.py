@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 import math
 from collections.abc import Callable
 
@@ -11,15 +12,21 @@ from pyspark.sql.streaming import DataStreamWriter
 from wardbook.sources.files import Location
 from wardbook.sources.store import Store
 
+log = logging.getLogger(__name__)
+
 BATCHES = 3
 _MIN_FILES_PER_BATCH = 4
 
+# However large the dataset, a batch stays small enough to be lost and run again at little cost.
+_MAX_FILES_PER_BATCH = 1_000
+
 
 def replay(store: Store, job: str, rows: DataFrame, batches: int = BATCHES) -> DataFrame:
-    """Return `rows` as a stream that delivers them in about `batches` batches.
+    """Return `rows` as a stream that delivers them in about `batches` batches, or more if large.
 
     A file is the least that a batch can hold, so the rows are first laid out as enough files in
-    the store. That happens once: a job that is started again resumes the feed it was reading.
+    the store. That happens once. A job that is started again resumes the same feed, and also
+    takes up any Parquet files that have been put into its folder since.
     """
     name = f"{job}_feed"
     if name not in store:
@@ -27,9 +34,11 @@ def replay(store: Store, job: str, rows: DataFrame, batches: int = BATCHES) -> D
         with store:
             store.replace(name, rows, {"maxRecordsPerFile": str(rows_per_file)})
     (folder,) = store.folders(name)
-    files_per_batch = math.ceil(len(Location(store.spark, folder).names("part-*")) / batches)
+    log.info("%s is fed from %s", job, folder)
+    files = max(len(Location(store.spark, folder).names("part-*")), 1)
+    files_per_batch = min(math.ceil(files / batches), _MAX_FILES_PER_BATCH)
     reader = store.spark.readStream.schema(store.schema(name))
-    return reader.option("maxFilesPerTrigger", max(files_per_batch, 1)).parquet(folder)
+    return reader.option("maxFilesPerTrigger", files_per_batch).parquet(folder)
 
 
 def into_store(
