@@ -91,7 +91,7 @@ _ODD_CSV_FIELDS = (
 )
 
 
-def awkward_datasets(seed: int = 7) -> dict[str, list[dict]]:
+def awkward_datasets(seed: int) -> dict[str, list[dict]]:
     draw = random.Random(seed)
     tables = _tables(draw)
     return {

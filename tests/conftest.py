@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 import os
+from contextlib import ExitStack
 from pathlib import Path
 
 import pytest
 
 from tests.awkward import awkward_datasets
 from tests.support import Records, write_records
-from wardbook import build_session
+from wardbook.session import build_session, overridden
 
 
 @pytest.fixture(scope="session")
@@ -32,7 +33,8 @@ def spark(tmp_path_factory):
 @pytest.fixture(scope="session")
 def awkward(tmp_path_factory) -> Records:
     """Few records, with every oddity that a job has to handle."""
-    return write_records(tmp_path_factory.mktemp("awkward"), **awkward_datasets())
+    seed = int(os.environ.get("TEST_SEED", "7"))
+    return write_records(tmp_path_factory.mktemp("awkward"), **awkward_datasets(seed))
 
 
 @pytest.fixture(scope="session")
@@ -61,13 +63,5 @@ def records(request) -> Records:
 @pytest.fixture
 def settings(spark):
     """Change session settings until the end of a test."""
-    earlier = {}
-
-    def change(values: dict[str, str]) -> None:
-        for key, value in values.items():
-            earlier.setdefault(key, spark.conf.get(key))
-            spark.conf.set(key, value)
-
-    yield change
-    for key, value in earlier.items():
-        spark.conf.set(key, value)
+    with ExitStack() as changes:
+        yield lambda values: changes.enter_context(overridden(spark, values))

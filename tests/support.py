@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import csv
 import shutil
 from collections import Counter
 from collections.abc import Iterable
@@ -90,6 +91,12 @@ def texts_of(store: Store, name: str) -> list[str]:
     return [path.read_bytes().decode() for path in files_of(store, name)]
 
 
+def report_of(store: Store, name: str) -> list[dict]:
+    """Return the lines of a CSV report."""
+    (text,) = texts_of(store, name)
+    return list(csv.DictReader(text.splitlines()))
+
+
 def plan_of(frame: DataFrame) -> str:
     """Return the physical plan as text."""
     return frame._jdf.queryExecution().executedPlan().toString()

@@ -30,6 +30,11 @@ def test_validation_exits_with_failure_only_when_counts_differ(spark, awkward, e
     assert "equally many" in capsys.readouterr().err
 
 
+def test_a_missing_input_is_reported_in_one_line(spark, tmp_path, capsys):
+    assert main(["patient_roster", "--source", str(tmp_path)]) == 1
+    assert capsys.readouterr().err.endswith(f": {tmp_path} holds no dataset named patients\n")
+
+
 def test_help_lists_every_job(capsys):
     with pytest.raises(SystemExit):
         main(["--help"])

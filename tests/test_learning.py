@@ -3,11 +3,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests import by_hand
-from tests.support import pick, rows_of, write_records
+from tests.support import pick, report_of, rows_of, write_records
 from wardbook import Store
 from wardbook.plans.learning.cohorts import group_patients_by_diagnoses
 from wardbook.plans.learning.holdout import is_held_out
-from wardbook.plans.learning.mortality import predict_hospital_death, risk_quality
+from wardbook.plans.learning.mortality import predict_hospital_death
 from wardbook.plans.learning.note_categories import classify_note_category
 
 
@@ -17,14 +17,15 @@ def _with_held_out(spark, records, table: str, column: str, value) -> dict:
     return frames | {table: frames[table].withColumn(column, changed)}
 
 
-def test_risk_ranks_deaths_and_matches_their_rate(spark, large_sample):
-    risks = predict_hospital_death(spark, large_sample.path)
+def test_risk_ranks_deaths_and_matches_their_rate(spark, large_sample, tmp_path):
+    risks = predict_hospital_death(spark, large_sample.path, tmp_path)
     died, risk = (risks.toArrow()[name].to_numpy() for name in ("died", "risk"))
     differences = risk[died == 1][:, None] - risk[died == 0]
     auc = (np.sign(differences).mean() + 1) / 2
     assert auc >= 0.75
     assert abs(risk.mean() - died.mean()) <= 0.03
-    assert risk_quality(risks)["auc"] == pytest.approx(auc, abs=0.002)
+    (quality,) = report_of(Store(spark, tmp_path), "death_risk_quality")
+    assert float(quality["auc"]) == pytest.approx(auc, abs=0.002)
 
 
 def test_every_held_out_admission_is_scored_without_its_label(spark, awkward):
@@ -48,9 +49,13 @@ def test_risk_without_any_training_admission_is_even(spark, tmp_path):
     assert rows_of(risks) == [{"hadm_id": 1, "died": 1, "risk": 0.5}]
 
 
-def test_most_held_out_notes_get_their_category(spark, sample):
-    notes = [row for row in rows_of(classify_note_category(spark, sample.path)) if row["category"]]
-    assert sum(row["predicted"] == row["category"] for row in notes) >= 0.75 * len(notes)
+def test_most_held_out_notes_get_their_category(spark, sample, tmp_path):
+    predictions = rows_of(classify_note_category(spark, sample.path, tmp_path))
+    notes = [row for row in predictions if row["category"] is not None]
+    accuracy = sum(row["predicted"] == row["category"] for row in notes) / len(notes)
+    assert accuracy >= 0.75
+    (quality,) = report_of(Store(spark, tmp_path), "note_category_quality")
+    assert float(quality["accuracy"]) == pytest.approx(accuracy)
 
 
 def test_a_prediction_depends_on_the_text_alone(spark, awkward):

@@ -107,6 +107,14 @@ def test_update_sees_the_old_values_and_reports_its_rows(spark, awkward, tmp_pat
     assert f"updated {len(matching)} rows of icustays" in caplog.text
 
 
+def test_update_refuses_keys_and_overlong_text(spark, awkward, tmp_path):
+    with pytest.raises(ValueError, match="not keys"):
+        updates.update_table(spark, awkward.path, "icustays", "true", {"hadm_id": 1}, tmp_path)
+    with pytest.raises(ConstraintViolation, match="too long for gender"):
+        updates.update_table(spark, awkward.path, "patients", "true", {"gender": "male"}, tmp_path)
+    assert list(Store(spark, tmp_path)) == []
+
+
 def test_latest_version_of_an_admission_wins(spark, records, tmp_path):
     sent = by_hand.flatten(by_hand.patient_documents(records).values())["admissions"]
     merged = {row["hadm_id"]: row | {"action": "keep"} for row in records["admissions"]}

@@ -1,7 +1,6 @@
-import csv
 from collections import Counter
 
-from tests.support import assert_same_rows, frozen, pick, rows_of, texts_of, write_records
+from tests.support import assert_same_rows, frozen, pick, report_of, rows_of, write_records
 from wardbook import Store
 from wardbook.plans.migration.reshaping import migrate_note_documents, migrate_patient_documents
 from wardbook.plans.quality.query_forms import TWINS, compare_query_forms
@@ -10,11 +9,6 @@ from wardbook.plans.quality.table_checks import check_table_constraints
 from wardbook.plans.quality.validation import validate_migration
 
 
-def _report(store: Store, name: str) -> list[dict]:
-    (text,) = texts_of(store, name)
-    return list(csv.DictReader(text.splitlines()))
-
-
 def test_both_forms_of_each_question_are_compared_as_multisets(spark, awkward, tmp_path):
     expected = []
     for query, twin in TWINS:
@@ -36,7 +30,7 @@ def test_both_forms_of_each_question_are_compared_as_multisets(spark, awkward, t
     assert len(expected) == 20
     assert_same_rows(compare_query_forms(spark, awkward.path, tmp_path), expected)
     as_text = [{name: str(value).lower() for name, value in row.items()} for row in expected]
-    assert_same_rows(_report(Store(spark, tmp_path), "query_comparison"), as_text)
+    assert_same_rows(report_of(Store(spark, tmp_path), "query_comparison"), as_text)
 
 
 def test_a_faithful_migration_passes_every_check(spark, tmp_path):
@@ -52,7 +46,7 @@ def test_a_faithful_migration_passes_every_check(spark, tmp_path):
 
     sections = rows_of(validate_migration(spark, store, store))
     assert [(row["failures"], row["passed"]) for row in sections] == [(0, True)] * 5
-    report = _report(Store(spark, store), "validation_report")
+    report = report_of(Store(spark, store), "validation_report")
     assert len(report) == 20
     patient_count = dict(section="counts", check="patients", expected="2", found="2", passed="true")
     assert patient_count in report

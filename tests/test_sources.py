@@ -10,6 +10,7 @@ from pyspark.sql import DataFrameReader, DataFrameWriter
 from tests import by_hand
 from tests.support import assert_same_rows, pick, rows_of
 from wardbook import Store
+from wardbook.errors import MissingInput
 from wardbook.model import NOTE, NOTES, PATIENTS, SCHEMAS, TABLES
 from wardbook.plans.loading.json_loads import load_note_json
 from wardbook.plans.loading.receiving import receive_files
@@ -60,7 +61,7 @@ def test_files_of_every_kind_become_the_raw_datasets(spark, tmp_path):
 
 
 def test_receiving_needs_a_candidate_that_exists(spark, tmp_path):
-    with pytest.raises(FileNotFoundError):
+    with pytest.raises(MissingInput):
         receive_files(spark, str(tmp_path), csv=[str(tmp_path / "nowhere")])
 
 

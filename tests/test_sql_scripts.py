@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tests import by_hand
 from tests.support import assert_same_rows, rows_of, texts_of
 from wardbook import Store
+from wardbook.errors import MissingInput
 from wardbook.functions.sql_text import insert_statement
 from wardbook.model import TABLES
 from wardbook.plans.loading import sql_scripts
@@ -69,7 +70,7 @@ def test_a_corrected_delivery_wins_and_its_scripts_replace_the_old(spark, awkwar
 def test_notes_are_optional_but_patients_are_not(spark, tmp_path):
     assert rows_of(sql_scripts.convert_note_json_to_sql(spark, {}, tmp_path)) == []
     assert "note_scripts" not in Store(spark, tmp_path)
-    with pytest.raises(FileNotFoundError):
+    with pytest.raises(MissingInput):
         sql_scripts.convert_patient_json_to_sql(spark, {}, tmp_path)
 
 

@@ -1,8 +1,14 @@
-"""The errors with which a job refuses to change its target."""
+"""The errors with which a job stops, leaving its target as it was."""
 
 
 class RecordsError(Exception):
-    """The records are not in a state that the job may publish."""
+    """The records are not in a state that the job can work with or may publish."""
+
+
+class MissingInput(RecordsError, KeyError):
+    """A dataset or a delivered file that the job needs is not there."""
+
+    __str__ = Exception.__str__
 
 
 class CountMismatch(RecordsError):
@@ -10,4 +16,4 @@ class CountMismatch(RecordsError):
 
 
 class ConstraintViolation(RecordsError):
-    """New rows would break a key or a limit of their table."""
+    """New or changed rows would break a key or a limit of their table."""

@@ -79,7 +79,7 @@ class IntervalLookup:
         levels = F.expr("filter(sequence(0, 62), level -> getbit(levels, level) = 1)")
         visits = _placed_in_cells(points.withColumn("level", F.explode(levels)))
         # A half has a null identity, which sorts it before the points at its own position.
-        events = materialize(stack([visits.drop("levels", "at"), self._halves]), "interval-sweep")
+        events = stack([visits.drop("levels", "at"), self._halves])
         swept = fold_preceding(
             events, [self._key, *_CELL], ["position", identity], best=highest(F.col("choice"))
         )

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardbook.operators.running import fold_preceding, total
-from wardbook.session import materialize
 
 
 def exact_medians(rows: DataFrame, key: str, value: str) -> DataFrame:
@@ -22,7 +21,6 @@ def exact_medians(rows: DataFrame, key: str, value: str) -> DataFrame:
         .groupingSets([[key], [key, value]], key, value)
         .agg(F.when(F.grouping(value) == 1, -count).otherwise(2 * count).alias("step"))
     )
-    steps = materialize(steps, "median-steps")
     balanced = fold_preceding(steps, [key], [value], balance=total(F.col("step")))
     middle = balanced.where((F.col("balance") <= 0) & (F.col("balance") + F.col("step") >= 0))
     return middle.groupBy(key).agg(F.avg(value).alias("median"))

@@ -54,22 +54,20 @@ def fold_preceding(
     """
     ranged = rows.repartitionByRange(*keys, *order).withColumn("_slice", F.spark_partition_id())
     sliced = materialize(ranged, "slices")
-    group = F.struct(*keys) if keys else F.lit(0)
+    slices = max(len(sliced.inputFiles()), 1)
 
     in_slice = _earlier_rows(["_slice", *keys], order)
-    folded = sliced.repartitionById(max(len(sliced.inputFiles()), 1), "_slice").withColumns(
+    folded = sliced.repartitionById(slices, "_slice").withColumns(
         {name: fold.aggregate(fold.value).over(in_slice) for name, fold in folds.items()}
     )
-    carried = _carried_into_slices(sliced.withColumn("_group", group), folds)
-    combined = {
-        name: fold.combine(F.col("_carried")[name], F.col(name)) for name, fold in folds.items()
-    }
-    return (
-        folded.withColumn("_group", group)
-        .join(F.broadcast(carried), ["_slice", "_group"], "left")
-        .withColumns(combined)
-        .drop("_slice", "_group", "_carried")
-    )
+    earlier = dict.fromkeys(folds, F.lit(None))
+    if slices > 1:
+        group = F.struct(*keys) if keys else F.lit(0)
+        carried = F.broadcast(_carried_into_slices(sliced.withColumn("_group", group), folds))
+        folded = folded.withColumn("_group", group).join(carried, ["_slice", "_group"], "left")
+        earlier = {name: F.col("_carried")[name] for name in folds}
+    totals = [fold.combine(earlier[name], F.col(name)).alias(name) for name, fold in folds.items()]
+    return folded.select(*rows.columns, *totals)
 
 
 def number_rows(

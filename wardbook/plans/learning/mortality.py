@@ -16,7 +16,8 @@ from wardbook.operators.figures import grand_total
 from wardbook.operators.frames import stack
 from wardbook.plans.learning.holdout import is_held_out
 from wardbook.session import materialize
-from wardbook.sources.datasets import Datasets, Source
+from wardbook.sources.datasets import Datasets, Source, Target
+from wardbook.sources.store import open_target
 
 log = logging.getLogger(__name__)
 
@@ -32,13 +33,13 @@ _FINDINGS = {"icd9_code": "diagnoses_icd", "first_careunit": "icustays"}
 _CASE = ("hadm_id", "held_out", "died", "age")
 
 
-def predict_hospital_death(spark: SparkSession, source: Source) -> DataFrame:
+def predict_hospital_death(spark: SparkSession, source: Source, target: Target = None) -> DataFrame:
     """Learn the risk of death from the training patients and score the held-out admissions.
 
     Counting gives each gender, admission type, insurance, diagnosis code and first care unit its
     log odds of death. A logistic regression then weighs their sums and the age, so the iterative
-    part sees a handful of numbers per admission however many codes there are. The quality on the
-    held-out admissions is logged.
+    part sees a handful of numbers per admission however many codes there are. Writes the result as
+    `death_risks`, and how good it is as `death_risk_quality`.
     """
     data = Datasets(spark, source)
     cases = _cases(data)
@@ -52,22 +53,25 @@ def predict_hospital_death(spark: SparkSession, source: Source) -> DataFrame:
         vectors = VectorAssembler(inputCols=inputs, outputCol="features").transform(evidence)
         regression = LogisticRegression(labelCol="died", regParam=1e-4, tol=1e-4)
         predictions = regression.fit(vectors.where(~F.col("held_out"))).transform(vectors)
-        scored = predictions.withColumn("risk", vector_to_array("probability")[1])
-    risks = materialize(scored.where("held_out").select("hadm_id", "died", "risk"), "risks")
-    log.info("held-out admissions: %s", risk_quality(risks))
-    return risks
+        # The last digits depend on the order in which tasks happen to finish.
+        scored = predictions.withColumn("risk", F.round(vector_to_array("probability")[1], 6))
 
+    with open_target(spark, target) as store:
+        store.replace("death_risks", scored.where("held_out").select("hadm_id", "died", "risk"))
+        quality = store.replace_report("death_risk_quality", _quality(store["death_risks"]))
+    log.info("held-out admissions: %s", quality.first().asDict())
+    return store["death_risks"]
 
-def risk_quality(risks: DataFrame) -> dict[str, float | None]:
-    """Return how well `risk` ranks (area under the ROC curve) and its mean beside the true one."""
-    quality = risks.agg(
+
+def _quality(risks: DataFrame) -> DataFrame:
+    """How well `risk` ranks (the area under the ROC curve), and its mean beside the true one."""
+    area = BinaryClassificationEvaluator(rawPredictionCol="risk", labelCol="died").evaluate(risks)
+    return risks.agg(
         F.count("*").alias("admissions"),
         F.avg("died").alias("death_rate"),
         F.avg("risk").alias("mean_risk"),
-    ).first()
-    evaluator = BinaryClassificationEvaluator(rawPredictionCol="risk", labelCol="died")
-    has_both_outcomes = 0 < (quality["death_rate"] or 0) < 1
-    return {**quality.asDict(), "auc": evaluator.evaluate(risks) if has_both_outcomes else None}
+        F.when(F.min("died") < F.max("died"), area).alias("auc"),
+    )
 
 
 def _cases(data: Datasets) -> DataFrame:

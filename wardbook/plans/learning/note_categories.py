@@ -4,48 +4,57 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.ml import Pipeline
 from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import HashingTF, IndexToString, StringIndexer
+from pyspark.ml.feature import HashingTF, IndexToString, StringIndexerModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardbook.plans.learning.holdout import is_held_out
-from wardbook.session import materialize
-from wardbook.sources.datasets import Datasets, Source
+from wardbook.sources.datasets import Datasets, Source, Target
+from wardbook.sources.store import open_target
 
 log = logging.getLogger(__name__)
 
 # Words are hashed into this many slots, so the model does not grow with the vocabulary.
 WORD_SLOTS = 1 << 16
 
+# A hospital has a few dozen categories and no end of misspellings of them. The model knows those
+# that at least this share of its notes have, so it does not grow with the misspellings either.
+MIN_CATEGORY_SHARE = 0.001
 
-def classify_note_category(spark: SparkSession, source: Source) -> DataFrame:
+
+def classify_note_category(spark: SparkSession, source: Source, target: Target = None) -> DataFrame:
     """Predict the category of the held-out notes and of those that have none.
 
     The model is naive Bayes on the set of words in a note's whole text, which is learned in one
-    pass. A prediction that differs from the stored category points to a misfiled note. The
-    accuracy on the held-out notes is logged.
+    pass. A prediction that differs from the stored category points to a misfiled note. Writes the
+    result as `note_categories`, and the accuracy on the held-out notes as `note_category_quality`.
     """
     words = F.regexp_extract_all(F.lower(F.coalesce("text", F.lit(""))), F.lit(r"\p{L}+"), 0)
     hashing = HashingTF(inputCol="words", outputCol="features", numFeatures=WORD_SLOTS, binary=True)
     notes = hashing.transform(Datasets(spark, source)["noteevents"].withColumn("words", words))
     is_asked = is_held_out() | F.col("category").isNull()
-    training, asked = notes.where(~is_asked), notes.where(is_asked)
-
-    if training.isEmpty():
-        predicted = asked.withColumn("predicted", F.lit(None).cast("string"))
-    else:
-        stages = [StringIndexer(inputCol="category", outputCol="label"), NaiveBayes(smoothing=0.1)]
-        indexer, classifier = Pipeline(stages=stages).fit(training).stages
-        naming = IndexToString(inputCol="prediction", outputCol="predicted", labels=indexer.labels)
-        predicted = naming.transform(classifier.transform(asked))
-    predictions = materialize(predicted.select("row_id", "category", "predicted"), "categories")
-    log.info("accuracy on the held-out notes: %s", category_accuracy(predictions))
-    return predictions
-
-
-def category_accuracy(predictions: DataFrame) -> float | None:
-    """Return the share of right predictions among the notes that have a category."""
-    is_right = F.col("predicted") == F.col("category")
-    return predictions.agg(F.avg(is_right.cast("int"))).first()[0]
+    predicted = _predict(notes.where(~is_asked), notes.where(is_asked))
+
+    with open_target(spark, target) as store:
+        store.replace("note_categories", predicted.select("row_id", "category", "predicted"))
+        quality = store.replace_report("note_category_quality", _quality(store["note_categories"]))
+    log.info("held-out notes: %s", quality.first().asDict())
+    return store["note_categories"]
+
+
+def _predict(training: DataFrame, asked: DataFrame) -> DataFrame:
+    counts = training.groupBy("category").count()
+    common = counts.where(F.col("count") >= MIN_CATEGORY_SHARE * training.count())
+    labels = common.agg(F.sort_array(F.collect_list("category"))).first()[0]
+    if not labels:
+        return asked.withColumn("predicted", counts.agg(F.max_by("category", "count")).scalar())
+    indexer = StringIndexerModel.from_labels(labels, "category", "label", handleInvalid="skip")
+    classifier = NaiveBayes(smoothing=0.1).fit(indexer.transform(training))
+    naming = IndexToString(inputCol="prediction", outputCol="predicted", labels=labels)
+    return naming.transform(classifier.transform(asked))
+
+
+def _quality(predictions: DataFrame) -> DataFrame:
+    is_right = (F.col("predicted") == F.col("category")).cast("int")
+    return predictions.agg(F.count("category").alias("notes"), F.avg(is_right).alias("accuracy"))

@@ -15,9 +15,9 @@ from wardbook.operators.decoding import accepted, decode_note_files, decode_pati
 from wardbook.operators.flattening import Flattener
 from wardbook.operators.frames import stack
 from wardbook.operators.running import number_rows
-from wardbook.session import materialize
+from wardbook.session import materialize, scratch_folder
 from wardbook.sources.datasets import Datasets
-from wardbook.sources.store import Store, open_target
+from wardbook.sources.store import Store
 
 REFUSED_RECORDS = "refused_patient_json"
 REFUSED_RECORD_COLUMNS = ("record_no", "reason", "json_text")
@@ -33,10 +33,11 @@ class PatientDelivery(Flattener):
 
     def __init__(self, records: DataFrame, *, defaults: bool, times_as_sent: bool = False):
         decoded = decode_patient_records(records, defaults=defaults, times_as_sent=times_as_sent)
-        staging = open_target(records.sparkSession, None)
+        spark = records.sparkSession
+        staging = Store(spark, scratch_folder(spark, "patient-records"))
         staging.replace("records", decoded.select(*REFUSED_RECORD_COLUMNS, "document.*"))
         self._records = records
-        self._staged = partial(Datasets(staging.spark, staging).fields, "records")
+        self._staged = partial(Datasets(spark, staging).fields, "records")
         super().__init__(lambda *paths: accepted(self._staged("reason", *paths)), "record_no")
 
     def repeating_keys(self) -> DataFrame:

@@ -6,6 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from wardbook.errors import MissingInput
 from wardbook.operators.figures import row_counts
 from wardbook.sources import delivered_files
 from wardbook.sources.files import Location
@@ -53,4 +54,4 @@ def _first_existing(spark: SparkSession, candidates: Sequence[str]) -> str:
     for path in candidates:
         if Location(spark, path).exists():
             return path
-    raise FileNotFoundError(f"none of {', '.join(candidates)} exists")
+    raise MissingInput(f"none of {', '.join(candidates)} exists")

@@ -6,6 +6,7 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from wardbook.errors import MissingInput
 from wardbook.functions.sql_text import insert_statement
 from wardbook.model import DIAGNOSES, NOTES, PATIENT_TABLES, TABLES
 from wardbook.operators.codes import repair_codes
@@ -34,7 +35,7 @@ def convert_patient_json_to_sql(
     data = Datasets(spark, source)
     records = data.first_present(candidates)
     if records is None:
-        raise FileNotFoundError(f"the source has none of {', '.join(candidates)}")
+        raise MissingInput(f"the source has none of {', '.join(candidates)}")
     delivery = PatientDelivery(records, defaults=True, times_as_sent=True)
     rows = {table: delivery.rows(table) for table in PATIENT_TABLES}
     rows[DIAGNOSES] = repair_codes(rows[DIAGNOSES], data["icd9_code_mapping"])

@@ -4,11 +4,13 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Mapping
+from itertools import compress
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardbook.model import ADMISSIONS, NOTES
+from wardbook.errors import ConstraintViolation
+from wardbook.model import ADMISSIONS, NOTES, TABLES
 from wardbook.operators.changes import latest_per_key, update_where, upsert
 from wardbook.plans.loading.deliveries import PatientDelivery
 from wardbook.sources.datasets import Datasets, Source, Target
@@ -34,13 +36,27 @@ def update_table(
 ) -> DataFrame:
     """Apply `UPDATE table SET assignments WHERE condition` and log how many rows that changed.
 
+    Keys cannot be assigned, and text that is too long for its column raises `ConstraintViolation`.
     Returns the whole table as it then stands, with a flag `updated`.
     """
+    definition = TABLES[table]
+    keys = {*definition.unique_columns, *(key.column for key in definition.foreign_keys)}
+    if not assignments.keys() <= set(definition.columns) - keys:
+        raise ValueError(f"only the columns of {table} that are not keys can be assigned")
     condition = F.expr(condition) if isinstance(condition, str) else condition
     rows = update_where(Datasets(spark, source)[table], condition, assignments)
+
+    too_long = {
+        field.name: F.count_if(F.length(field.name) > field.max_length)
+        for field in definition.fields
+        if field.name in assignments and field.max_length is not None
+    }
+    updated, *violations = rows.where("updated").agg(F.count("*"), *too_long.values()).first()
+    if any(violations):
+        raise ConstraintViolation(f"too long for {', '.join(compress(too_long, violations))}")
     with open_target(spark, target) as store:
         store.replace(table, rows.drop("updated"))
-    log.info("updated %d rows of %s", rows.where("updated").count(), table)
+    log.info("updated %d rows of %s", updated, table)
     return rows
 
 

@@ -45,7 +45,7 @@ def write_json(
 def read_json_objects(store: Store, name: str) -> DataFrame:
     """Return the text of every object that `write_json` wrote, in either layout, as `document`."""
     lines = store[name].where(F.col("value").startswith("{"))
-    return lines.select(F.rtrim("value", F.lit(",")).alias("document"))
+    return lines.select(F.btrim("value", F.lit(",")).alias("document"))
 
 
 def write_scripts(

@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from wardbook.errors import MissingInput
 from wardbook.model import SCHEMAS
 from wardbook.operators.figures import row_counts
 from wardbook.operators.frames import empty_frame, stack
@@ -193,7 +194,7 @@ class Store(Mapping[str, DataFrame]):
 
     def _entry(self, name: str) -> dict:
         if name not in self._datasets:
-            raise KeyError(f"{self.root} holds no dataset named {name}")
+            raise MissingInput(f"{self.root} holds no dataset named {name}")
         return self._datasets[name]
 
     def _record(

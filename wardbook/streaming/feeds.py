@@ -4,11 +4,12 @@ from __future__ import annotations
 
 import logging
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
+from wardbook.session import overridden
 from wardbook.sources.files import Location
 from wardbook.sources.store import Store
 
@@ -21,6 +22,20 @@ _MIN_FILES_PER_BATCH = 4
 _MAX_FILES_PER_BATCH = 1_000
 
 
+def state_settings(partitions: int, *, on_disk: bool = False) -> dict[str, str]:
+    """Return the settings for a stream's state, which Spark fixes at the stream's first start.
+
+    Every partition costs each batch some files, so the number that suits batch jobs is too high.
+    """
+    in_rocksdb = {
+        "spark.sql.streaming.stateStore.providerClass": (
+            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+        ),
+        "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    }
+    return {"spark.sql.shuffle.partitions": str(partitions), **(in_rocksdb if on_disk else {})}
+
+
 def replay(store: Store, job: str, rows: DataFrame, batches: int = BATCHES) -> DataFrame:
     """Return `rows` as a stream that delivers them in about `batches` batches, or more if large.
 
@@ -64,7 +79,14 @@ def into_store(
     return stream.writeStream.option("checkpointLocation", progress).foreachBatch(apply_once)
 
 
-def run_to_end(writer: DataStreamWriter, store: Store) -> Store:
-    """Process everything that has arrived so far, and return the store as it then stands."""
-    writer.trigger(availableNow=True).start().awaitTermination()
+def run_to_end(
+    writer: DataStreamWriter, store: Store, settings: Mapping[str, str] | None = None
+) -> Store:
+    """Process everything that has arrived so far, and return the store as it then stands.
+
+    `settings` hold for this stream only, which takes a copy of the session's as it starts.
+    """
+    with overridden(store.spark, settings or {}):
+        query = writer.trigger(availableNow=True).start()
+    query.awaitTermination()
     return Store(store.spark, store.root)

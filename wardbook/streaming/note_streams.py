@@ -19,14 +19,16 @@ from wardbook.operators.intervals import IntervalLookup
 from wardbook.plans.loading.deliveries import REFUSED_NOTE_COLUMNS, REFUSED_NOTES
 from wardbook.sources.datasets import Datasets, Source, Target
 from wardbook.sources.store import Store, open_target
-from wardbook.streaming.feeds import BATCHES, into_store, replay, run_to_end
+from wardbook.streaming.feeds import BATCHES, into_store, replay, run_to_end, state_settings
+
+_DAILY_STATE_PARTITIONS = 4
 
 
 def note_document_writer(files: DataFrame, store: Store) -> DataStreamWriter:
     """Append each distinct note in a stream of JSON files to `note_docs`, once.
 
-    The stream's state holds a 32-byte digest of every note, not its text, and a batch looks up
-    only its own. Unreadable files and unfit notes are appended to `refused_note_json`.
+    The state holds a 32-byte digest of every note that this stream has seen, not its text, and a
+    batch looks up only its own. Unreadable files and unfit notes go to `refused_note_json`.
     """
     place_if_refused = F.when(F.col("reason").isNotNull(), F.struct("file_no", "position"))
     content = to_json_text(F.struct(*NOTE.columns, place_if_refused.alias("place")))
@@ -45,12 +47,21 @@ def note_document_writer(files: DataFrame, store: Store) -> DataStreamWriter:
 
 
 def stream_note_documents(
-    spark: SparkSession, source: Source, target: Target = None, batches: int = BATCHES
+    spark: SparkSession,
+    source: Source,
+    target: Target = None,
+    batches: int = BATCHES,
+    state_partitions: int | None = None,
 ) -> DataFrame:
-    """Stream `note_json_files` into the note collection, storing each note once; return it."""
+    """Stream `note_json_files` into the note collection, storing each note once; return it.
+
+    The state is kept on disk, by default in one partition for each core of the cluster.
+    """
     store = open_target(spark, target)
     files = replay(store, "note_documents", Datasets(spark, source)["note_json_files"], batches)
-    return Datasets(spark, run_to_end(note_document_writer(files, store), store))["note_docs"]
+    state = state_settings(state_partitions or spark.sparkContext.defaultParallelism, on_disk=True)
+    store = run_to_end(note_document_writer(files, store), store, state)
+    return Datasets(spark, store)["note_docs"]
 
 
 def daily_note_count_writer(
@@ -88,7 +99,7 @@ def stream_daily_note_counts(
     )
     feed = replay(store, "daily_note_counts", notes, batches)
     writer = daily_note_count_writer(feed, store, late_after_hours)
-    return run_to_end(writer, store)["daily_note_counts"]
+    return run_to_end(writer, store, state_settings(_DAILY_STATE_PARTITIONS))["daily_note_counts"]
 
 
 def icu_stay_note_writer(notes: DataFrame, store: Store, icustays: DataFrame) -> DataStreamWriter:
