@@ -308,7 +308,7 @@ def _csv_value(cell: str, field: Field):
         _require(re.fullmatch(r"\d{4}-\d\d-\d\d \d{1,2}(:\d\d){1,2}", cell))
         return datetime(*map(int, re.findall(r"\d+", cell)))
     if field.type != TEXT:
-        _require(re.fullmatch(r"-?\d+(\.\d+)?", cell))
+        _require(re.fullmatch(r"[+-]?\d*\.?\d*", cell) and re.search(r"\d", cell))
     return _within_limits(int(cell) if field.type in (INT, BIGINT) else cell, field)
 
 

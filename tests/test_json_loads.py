@@ -4,6 +4,7 @@ from tests import by_hand
 from tests.support import assert_same_rows, pick, rows_of, write_records
 from wardbook import Store
 from wardbook.model import ADMISSION, DIAGNOSIS, ICU_STAY, NOTE, PATIENT, TABLES
+from wardbook.operators import decoding
 from wardbook.plans.loading.json_loads import load_note_json, load_patient_json
 from wardbook.plans.quality import delivery_checks
 
@@ -27,7 +28,7 @@ def test_patient_records_fill_four_tables(spark, records, tmp_path):
     refused_records = len(records["patient_json"]) - len(taken["patients"])
     refused_diagnoses = len(taken["diagnoses_icd"]) - len(expected["diagnoses_icd"])
     assert store["refused_patient_json"].count() == refused_records
-    assert store["refused_diagnoses_icd"].count() == refused_diagnoses
+    assert store["refused_json_diagnoses"].count() == refused_diagnoses
 
 
 def test_refused_records_keep_their_text_and_say_why(spark, tmp_path):
@@ -63,6 +64,11 @@ def test_note_files_fill_the_notes_table(spark, records, tmp_path):
     assert sum(map(len, refused.values())) == len(by_hand.sent_notes(records)) - len(notes)
 
 
+def test_notes_keep_their_order_when_large_files_are_shared_out(spark, awkward, monkeypatch):
+    monkeypatch.setattr(decoding, "LARGE_FILE_BYTES", 2_000)
+    assert_same_rows(load_note_json(spark, awkward.path), by_hand.numbered(by_hand.notes(awkward)))
+
+
 def test_absent_keys_are_told_from_null_ones(spark, records):
     def objects(items) -> list[dict]:
         return [item for item in items if isinstance(item, dict)] if isinstance(items, list) else []

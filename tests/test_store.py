@@ -65,7 +65,24 @@ def test_the_listing_tells_current_folders_from_superseded_ones(spark, tmp_path)
             store.replace("a", spark.range(1))
         written += store.folders("a")
     listing = set(list_store(spark, store.root).collect())
-    assert listing == {("a", folder, folder == written[-1]) for folder in written}
+    assert listing == {(folder, folder == written[-1]) for folder in written}
+
+
+def test_a_folder_is_current_while_any_dataset_uses_a_part_of_it(spark, tmp_path):
+    with Store(spark, tmp_path) as store:
+        store.replace_sifted("a", spark.range(2).selectExpr("id", "if(id = 0, 'no', NULL) reason"))
+    for name in ("a", "refused_a"):
+        assert list(store.inventory().values()) == [True]
+        store.drop(name)
+    assert list(store.inventory().values()) == [False]
+
+
+def test_tables_put_in_later_are_seen_and_dropped_ones_stay_dropped(spark, tmp_path):
+    spark.range(1).write.parquet(str(tmp_path / "a.parquet"))
+    with Store(spark, tmp_path) as store:
+        store.drop("a")
+    spark.range(2).write.parquet(str(tmp_path / "b.parquet"))
+    assert _counts(spark, tmp_path) == {"b": 2}
 
 
 def test_a_missing_dataset_is_named(spark, tmp_path):

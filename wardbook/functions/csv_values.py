@@ -5,6 +5,7 @@ sender what is wrong with a record. Here a record is cut into cells and each cel
 
 Only a field in double quotes may hold commas, line breaks and doubled quotes. An unquoted empty
 field is null and `""` is the empty string. Nothing is trimmed, and a backslash is plain text.
+Numbers are plain decimals: they may have a sign and may begin or end with the point, as in SQL.
 """
 
 from __future__ import annotations

@@ -22,6 +22,9 @@ from wardbook.functions.json_values import (
 )
 from wardbook.model import NOTE, PATIENT, Table
 
+# One task has to cut a file into records, but those of a larger file are then shared out.
+LARGE_FILE_BYTES = 16 * 2**20
+
 
 def accepted(rows: DataFrame) -> DataFrame:
     """Return the rows that have no `reason` against them."""
@@ -81,17 +84,18 @@ def unwrap_files(files: DataFrame) -> DataFrame:
 
     An unreadable file gives one row, in which `sent` is null and `json_text` is the whole file.
     """
-    records = F.col("records")
-    return (
-        spread(files, "file_no")
-        .withColumn("records", unwrap_envelope(F.col("json_text")))
-        .withColumn("json_text", F.when(records.isNull(), F.col("json_text")))
-        .select(
-            "file_no",
-            "json_text",
-            F.posexplode(F.coalesce(records, F.array(F.lit(None)))).alias("position", "sent"),
-        )
-    )
+    text, records = F.col("json_text"), F.col("records")
+    unwrapped = unwrap_envelope(text)
+    unreadable_text = F.when(records.isNull(), text)
+    each = F.posexplode(F.coalesce(records, F.array(F.lit(None)))).alias("position", "sent")
+
+    def unwrap(some_files: DataFrame) -> DataFrame:
+        listed = some_files.withColumn("records", unwrapped)
+        return listed.withColumn("json_text", unreadable_text).select("file_no", "json_text", each)
+
+    is_large = F.zeroifnull(F.octet_length(text)) > LARGE_FILE_BYTES
+    from_large = unwrap(files.where(is_large)).repartition("file_no", "position")
+    return unwrap(spread(files.where(~is_large), "file_no")).union(from_large)
 
 
 def decode_note_files(files: DataFrame, *, times_as_sent: bool = False) -> DataFrame:

@@ -9,11 +9,6 @@ IDENTITY = ("subject_id", "gender", "dob")
 CARE_UNITS = ("first_careunit", "last_careunit")
 
 
-def having_any(rows: DataFrame, others: DataFrame, key: str) -> DataFrame:
-    """Keep the rows whose `key` occurs in `others`, however often."""
-    return rows.join(others.select(key).distinct(), key, "left_semi")
-
-
 def only_patient(rows: DataFrame, subject_id: int | None) -> DataFrame:
     """Keep one patient's rows, or all if no patient is named."""
     return rows if subject_id is None else rows.where(F.col("subject_id") == subject_id)

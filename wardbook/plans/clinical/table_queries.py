@@ -20,7 +20,6 @@ from wardbook.plans.clinical.shared import (
     IDENTITY,
     as_roster,
     count_notes_per_admission,
-    having_any,
     is_valid_discharge_summary,
     notes_of_admission,
     only_patient,
@@ -57,7 +56,7 @@ def discharged_to(spark: SparkSession, source: Source, location: str = "HOME") -
     """Find the patients who were ever discharged to a given place."""
     data = Datasets(spark, source)
     discharges = data["admissions"].where(F.col("discharge_location") == location)
-    return as_roster(having_any(data["patients"], discharges, "subject_id"))
+    return as_roster(_having_any(data["patients"], discharges, "subject_id"))
 
 
 def insured_by(spark: SparkSession, source: Source, insurance: str = "Private") -> DataFrame:
@@ -137,8 +136,8 @@ def icu_admissions_with_code(spark: SparkSession, source: Source, code: str = "4
     """Find the admissions that have both an ICU stay and a given diagnosis code."""
     data = Datasets(spark, source)
     coded = data["diagnoses_icd"].where(F.col("icd9_code") == code)
-    with_code = having_any(data["admissions"], coded, "hadm_id")
-    return having_any(with_code, data["icustays"], "hadm_id").select(*ADMISSIONS.columns)
+    with_code = _having_any(data["admissions"], coded, "hadm_id")
+    return _having_any(with_code, data["icustays"], "hadm_id").select(*ADMISSIONS.columns)
 
 
 def patients_without_icu(spark: SparkSession, source: Source) -> DataFrame:
@@ -167,7 +166,7 @@ def patients_with_keyword(
     data = Datasets(spark, source)
     mentions = (F.col("category") == category) & contains_usual_spelling(F.col("text"), word)
     noted = _admissions_with(data, mentions)
-    return having_any(data["patients"], noted, "subject_id").select(*PATIENTS.columns)
+    return _having_any(data["patients"], noted, "subject_id").select(*PATIENTS.columns)
 
 
 def valid_discharge_summaries(spark: SparkSession, source: Source) -> DataFrame:
@@ -212,5 +211,9 @@ def patient_summary(
 
 def _admissions_with(data: Datasets, note_condition: Column) -> DataFrame:
     """The admissions with a matching note. The patient is the admission's, not the note's own."""
-    noted = having_any(data["admissions"], data["noteevents"].where(note_condition), "hadm_id")
+    noted = _having_any(data["admissions"], data["noteevents"].where(note_condition), "hadm_id")
     return noted.select("subject_id", "hadm_id")
+
+
+def _having_any(rows: DataFrame, others: DataFrame, key: str) -> DataFrame:
+    return rows.join(others.select(key).distinct(), key, "left_semi")

@@ -13,7 +13,7 @@ from wardbook.operators.constraints import (
     repeated_keys,
 )
 from wardbook.operators.decoding import accepted, decode_csv_records, refused
-from wardbook.operators.frames import stack
+from wardbook.operators.frames import stack_tables
 from wardbook.plans.loading.order import parents_first
 from wardbook.session import materialize
 from wardbook.sources.datasets import Datasets, Source, Target
@@ -34,8 +34,8 @@ def load_csv_tables(spark: SparkSession, source: Source, target: Target = None)
 
     A record is bad if it does not fit its table, repeats a key of an earlier well-formed record,
     or points to a parent row that was not loaded. One bad record refuses its file, which in turn
-    can refuse files of child tables. `refused_<table>` lists the bad records with their reasons.
-    Returns one row for each file.
+    can refuse files of child tables. `refused_csv_<table>` lists the bad records with their
+    reasons. Returns one row for each file.
     """
     records = Datasets(spark, source)["csv_records"]
     decoded = decode_csv_records(records, list(TABLES.values())).drop("csv_text", "faults")
@@ -56,8 +56,8 @@ def _load_files(store: Store, decoded: DataFrame, table: Table) -> None:
         repeated_keys(key_values(well_formed, table.unique_columns, _RECORD), _RECORD),
         *broken_foreign_keys(well_formed, table, store),
     ]
-    store.replace(f"refused_{table.name}", merge_reasons(findings, _RECORD))
-    refused_files = store[f"refused_{table.name}"].select("delivery_no").distinct()
+    store.replace(f"refused_csv_{table.name}", merge_reasons(findings, _RECORD))
+    refused_files = store[f"refused_csv_{table.name}"].select("delivery_no").distinct()
     store.append(
         table.name, rows.join(refused_files, "delivery_no", "left_anti").select(*table.columns)
     )
@@ -65,8 +65,8 @@ def _load_files(store: Store, decoded: DataFrame, table: Table) -> None:
 
 def _file_report(records: DataFrame, store: Store) -> DataFrame:
     files = records.groupBy(*_FILE).agg(F.count_if(F.col("record_no") != 1).alias("records"))
-    bad = stack(store[f"refused_{name}"].withColumn("target_table", F.lit(name)) for name in TABLES)
-    faults = bad.groupBy(*_FILE).agg(
+    bad = stack_tables({name: store[f"refused_csv_{name}"] for name in TABLES})
+    faults = bad.groupBy("delivery_no", F.col("table_name").alias("target_table")).agg(
         F.count("*").alias("bad_records"), F.min("record_no").alias("first_bad_record")
     )
     loaded_rows = F.when(F.col("bad_records") == 0, F.col("records")).otherwise(0)

@@ -14,7 +14,7 @@ from wardbook.plans.loading.order import parents_first
 from wardbook.sources.datasets import Datasets, Source, Target
 from wardbook.sources.store import Store, open_target
 
-_REFUSED_DIAGNOSES = "refused_diagnoses_icd"
+_REFUSED_DIAGNOSES = "refused_json_diagnoses"
 
 
 def load_patient_json(spark: SparkSession, source: Source, target: Target = None) -> DataFrame:

@@ -57,4 +57,4 @@ def list_store(spark: SparkSession, store: str) -> DataFrame:
     A superseded folder still holds patients' data. It can be removed once no job is running.
     """
     folders = Store(spark, store).inventory()
-    return spark.createDataFrame(folders, "dataset string, folder string, current boolean")
+    return spark.createDataFrame(list(folders.items()), "folder string, current boolean")

@@ -22,6 +22,8 @@ SETTINGS = {
     "spark.ui.showConsoleProgress": "false",
     # Split a hot join key even where that costs the next operator a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Ids compress so well that a megabyte of them, Spark's floor, is too much work for one task.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
     # Spark keeps 100 compiled classes by default, fewer than a single load generates.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording a Python call site for every column takes longer than many of the queries run.

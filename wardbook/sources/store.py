@@ -6,8 +6,8 @@ Spark writes every dataset into a new folder. One small file then says which fol
     root/patients/<id>/part-*.parquet
 
 A job that stops before that last step leaves the store as it was, and a job may replace the very
-dataset it reads. Nothing is overwritten or deleted. Any folder of `<name>.parquet` entries is a
-store too, in its first state.
+dataset it reads. Nothing is overwritten or deleted. Entries named `<name>.parquet`, which others
+have put into the root, are datasets too, so any folder of Parquet tables is a store.
 """
 
 from __future__ import annotations
@@ -67,25 +67,27 @@ class Store(Mapping[str, DataFrame]):
         if error_type is not None:
             self._load()
             return
-        state = json.dumps({"datasets": self._datasets, "last_batches": self.last_batches})
-        self._state_file(self._version + 1).publish_text(state)
+        state = {
+            "datasets": self._datasets,
+            "taken_in": self._taken_in,
+            "last_batches": self.last_batches,
+        }
+        self._state_file(self._version + 1).publish_text(json.dumps(state))
         self._version += 1
 
     def folders(self, name: str) -> list[str]:
         """Return the paths that hold the current files of a dataset."""
         return [f"{self.root}/{folder}" for folder in self._entry(name)["folders"]]
 
-    def inventory(self) -> list[tuple[str, str, bool]]:
-        """Return every folder ever written as its dataset, its path and whether it is current."""
-        current = {(name, folder) for name in self for folder in self._entry(name)["folders"]}
-        found = set(current)
-        for entry in Location(self.spark, self.root).names("[!_.]*"):
-            if entry.endswith(".parquet"):
-                found.add((entry.removesuffix(".parquet"), entry))
-            else:
-                written = Location(self.spark, f"{self.root}/{entry}").names("[0-9a-f]" * 32)
-                found.update((entry, f"{entry}/{name}") for name in written)
-        return [(name, f"{self.root}/{at}", (name, at) in current) for name, at in sorted(found)]
+    def inventory(self) -> dict[str, bool]:
+        """Tell for every folder that was ever written whether it holds any current files."""
+        found = self._plain_entries()
+        for entry in set(Location(self.spark, self.root).names("[!_.]*")) - set(found):
+            written = Location(self.spark, f"{self.root}/{entry}").names("[0-9a-f]" * 32)
+            found += [f"{entry}/{folder}" for folder in written]
+        in_use = [folder for entry in self._datasets.values() for folder in entry["folders"]]
+        current = {"/".join(folder.split("/")[:2]) for folder in in_use}
+        return {f"{self.root}/{folder}": folder in current for folder in sorted(found)}
 
     def schema(self, name: str) -> StructType:
         """Return the schema that a dataset was written with."""
@@ -181,13 +183,18 @@ class Store(Mapping[str, DataFrame]):
     def _load(self) -> None:
         versions = Location(self.spark, f"{self.root}/_current").names("*.json")
         self._version = int(versions[-1].removesuffix(".json")) if versions else 0
-        if versions:
-            state = json.loads(self._state_file(self._version).read_text())
-            self._datasets, self.last_batches = state["datasets"], state["last_batches"]
-            return
-        self._datasets, self.last_batches = {}, {}
-        for entry in Location(self.spark, self.root).names("*.parquet"):
-            self._record(entry.removesuffix(".parquet"), None, [entry])
+        state = json.loads(self._state_file(self._version).read_text()) if versions else {}
+        self._datasets = state.get("datasets", {})
+        self.last_batches = state.get("last_batches", {})
+        # An entry is taken in only once, so that it does not come back after being dropped.
+        self._taken_in = self._plain_entries()
+        for entry in self._taken_in:
+            name = entry.removesuffix(".parquet")
+            if name not in self and entry not in state.get("taken_in", ()):
+                self._record(name, None, [entry])
+
+    def _plain_entries(self) -> list[str]:
+        return Location(self.spark, self.root).names("*.parquet")
 
     def _state_file(self, version: int) -> Location:
         return Location(self.spark, f"{self.root}/_current/{version:010d}.json")
