@@ -54,20 +54,23 @@ def fold_preceding(
     """
     ranged = rows.repartitionByRange(*keys, *order).withColumn("_slice", F.spark_partition_id())
     sliced = materialize(ranged, "slices")
-    slices = max(len(sliced.inputFiles()), 1)
+    slices = len(sliced.inputFiles())
 
-    in_slice = _earlier_rows(["_slice", *keys], order)
-    folded = sliced.repartitionById(slices, "_slice").withColumns(
-        {name: fold.aggregate(fold.value).over(in_slice) for name, fold in folds.items()}
-    )
-    earlier = dict.fromkeys(folds, F.lit(None))
+    carried = dict.fromkeys(folds, F.lit(None))
     if slices > 1:
-        group = F.struct(*keys) if keys else F.lit(0)
-        carried = F.broadcast(_carried_into_slices(sliced.withColumn("_group", group), folds))
-        folded = folded.withColumn("_group", group).join(carried, ["_slice", "_group"], "left")
-        earlier = {name: F.col("_carried")[name] for name in folds}
-    totals = [fold.combine(earlier[name], F.col(name)).alias(name) for name, fold in folds.items()]
-    return folded.select(*rows.columns, *totals)
+        grouped = sliced.withColumn("_group", F.struct(*keys) if keys else F.lit(0))
+        totals = F.broadcast(_carried_into_slices(grouped, folds))
+        # Hashing would put several slices into some tasks and none into others.
+        in_tasks = grouped.repartitionById(slices, "_slice")
+        sliced = in_tasks.join(totals, ["_slice", "_group"], "left")
+        carried = {name: F.col("_carried")[name] for name in folds}
+
+    in_slice = _earlier_rows(["_slice", *keys], order)
+    results = [
+        fold.combine(carried[name], fold.aggregate(fold.value).over(in_slice)).alias(name)
+        for name, fold in folds.items()
+    ]
+    return sliced.select(*rows.columns, *results)
 
 
 def number_rows(

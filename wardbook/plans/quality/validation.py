@@ -39,11 +39,11 @@ def validate_migration(spark: SparkSession, source: Source, target: Target = Non
     key = F.concat_ws(".", "child_table", "child_column")
     orphans = check_foreign_keys(spark, data).where(key.isin(*_INTEGRITY_KEYS))
     checks = [
-        _checks("counts", reconcile_counts(spark, data), "entity", "table_rows", "document_rows"),
-        _checks("fields", _null_lists(data), "label", F.lit(0), "null_lists"),
-        _checks("nesting", _misnested(spark, data), F.lit("patients"), F.lit(0), "misnested"),
-        _checks("nulls", reconcile_nulls(spark, data), "label", "table_nulls", "element_nulls"),
-        _checks("integrity", orphans, key, F.lit(0), "orphans"),
+        _section("counts", reconcile_counts(spark, data), "entity", "table_rows", "document_rows"),
+        _section("fields", _null_lists(data), "label", F.lit(0), "null_lists"),
+        _section("nesting", _misnested(spark, data), F.lit("patients"), F.lit(0), "misnested"),
+        _section("nulls", reconcile_nulls(spark, data), "label", "table_nulls", "element_nulls"),
+        _section("integrity", orphans, key, F.lit(0), "orphans"),
     ]
     with open_target(spark, target) as store:
         report = store.replace_report("validation_report", stack(checks))
@@ -62,7 +62,7 @@ def require_equal_counts(sections: DataFrame) -> None:
         raise CountMismatch("the tables and the documents do not hold equally many records")
 
 
-def _checks(
+def _section(
     section: str, figures: DataFrame, check: Column | str, expected: Column | str, found: str
 ) -> DataFrame:
     rows = figures.select(F.lit(section), check, expected, found)
