@@ -37,12 +37,12 @@ class Location:
         finally:
             stream.close()
 
-    def publish_text(self, text: str) -> None:
+    def publish(self, content: bytes) -> None:
         """Create this file so that readers see all of it or nothing. It must not exist yet."""
         draft = self._path.suffix(f".{uuid.uuid4().hex}.draft")
         stream = self._system.create(draft, False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
         if self.exists() or not self._system.rename(draft, self._path):

@@ -72,7 +72,7 @@ class Store(Mapping[str, DataFrame]):
             "taken_in": self._taken_in,
             "last_batches": self.last_batches,
         }
-        self._state_file(self._version + 1).publish_text(json.dumps(state))
+        self._state_file(self._version + 1).publish(json.dumps(state).encode())
         self._version += 1
 
     def folders(self, name: str) -> list[str]:
