@@ -135,11 +135,10 @@ def _seats(
 def _earliest_similar(lines: DataFrame, seats: DataFrame, max_edits: int) -> DataFrame:
     """For each distinct line and tile, the earliest of the tile's earlier lines that is similar."""
     seated = (
-        lines.join(seats, "holder", "left_semi")
-        .groupBy("holder", "line")
-        .agg(F.min(F.struct("doc_id", "line_no")).alias("first"))
+        lines.groupBy("holder")
+        .agg(F.min(F.struct("doc_id", "line_no", "line")).alias("first"))
         .join(seats, "holder")
-        .select("tile", "first.*", "line", _digest("line").alias("digest"))
+        .select("tile", "first.*", _digest("first.line").alias("digest"))
         .repartition("tile")
         .sortWithinPartitions("tile", "doc_id", "line_no")
     )
