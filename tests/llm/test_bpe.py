@@ -11,7 +11,11 @@ from tests.support import assert_same_rows, plan_of, rows_of
 from wardbook.llm import bpe
 from wardbook.llm.queries import RANK_FILE, read_vocabulary, token_digests
 
+PUBLISHED_PATTERN = (
+    r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+)
 TEXTS = [
+    (" " + "qz" * 63 + " " + "qz" * 64 + " ÿþ\x00\x01") * 50,
     "Hello world, it's we'll I'M 'tis they've  spaced   out \n\n\t x\u00a0\u2003y\u0085z\x1c\x1d ",
     "naïve café Straße ǅ 3.14159 ½ ٣٤ 2024年 日本語のテキスト 한국어 привет e\u0301 \U0001f468\u200d\U0001f469",
     "<|endoftext|> aaa aaaa aaaaa ababab ...... ------- \ufeff\ufffd",
@@ -24,7 +28,9 @@ TEXTS = [
 
 def library_encoding(vocabulary: bpe.Vocabulary) -> tiktoken.Encoding:
     ranks = {piece: rank for rank, piece in enumerate(vocabulary.pieces)}
-    return tiktoken.Encoding("test", pat_str=vocabulary.pattern, mergeable_ranks=ranks, special_tokens={})
+    return tiktoken.Encoding(
+        "test", pat_str=PUBLISHED_PATTERN, mergeable_ranks=ranks, special_tokens={}
+    )
 
 
 @pytest.mark.parametrize(

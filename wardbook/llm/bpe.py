@@ -1,19 +1,22 @@
 """Byte-level BPE encoding and decoding, in nothing but Spark's higher-order functions.
 
 Merging is a fold over the bytes of a word, with the ranks in a literal map. It runs once for each
-distinct word that is frequent enough for a table of bounded size, and in place for the rare rest,
-so that the documents themselves are never shuffled.
+distinct word that is frequent enough for tables of bounded size, and in place for the rare rest, so
+that the documents themselves are never shuffled. The most frequent words are stored with their ids.
+Of the many others only the cuts between their tokens are, which takes a quarter of the space.
 
-Spark searches a map from end to end. The maps here are therefore arrays of tiny maps, of which a
+Spark searches a map from end to end. The maps here are therefore arrays of tiny buckets, of which a
 key's hash picks one.
 """
 
 from __future__ import annotations
 
 import base64
+import json
 import struct
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import partial
 from pathlib import Path
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -21,13 +24,16 @@ from pyspark.sql import functions as F
 
 from wardbook.llm.columns import let, settle, spare_name, whole_text
 
-# How GPT-2 and its relatives cut a text into the words that are encoded separately.
-SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+# How GPT-2 and its relatives cut a text into the words that are encoded separately. The usual case
+# stands first, which changes no match.
+SPLIT_PATTERN = r" ?\p{L}+|'(?:s|t|re|ve|m|ll|d)| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 # Beyond this many bytes, merging one pair at a time would take too long.
 LONG_WORD_BYTES = 2_000
 
-_KEYS_PER_BUCKET = 3
 _NO_RANK = 2**31 - 1
+# A word's cuts are stored as ASCII characters, after the word between two bytes that UTF-8 lacks.
+_MAX_STORED_BYTES = 127
+_BEFORE_WORD, _AFTER_WORD = b"\xff", b"\xfe"
 
 # Gives the rank of the bytes of a word from one offset up to another, or null.
 Ranks = Callable[[Column, Column], Column]
@@ -62,16 +68,17 @@ def encode(
     # Java's \s is only ASCII without the flag.
     words = F.regexp_extract_all(whole_text(), F.lit(f"(?U){vocabulary.pattern}"), 0)
     ranks = _rank_map(documents.sparkSession, vocabulary)
-    frequent = _frequent_words(documents.select(F.explode(words).alias("key")), max_table_bytes)
-    encoded = _with_tables(frequent, "value", [ranks], lambda known: _merge(F.col("key"), known))
-    table = _as_hashed_map(settle(encoded, "word-tokens"))
+    occurrences = documents.select(F.explode(words).alias("key"))
 
-    def token_ids(rank_map: Column, word_map: Column) -> Column:
-        return F.flatten(
-            F.transform(words, lambda w: F.coalesce(_look_up(word_map, w), _merge(w, rank_map)))
-        )
+    def token_ids(rank_map: Column, stored_ids: Column, stored_cuts: Column) -> Column:
+        def of_word(word: Column) -> Column:
+            cuts = F.coalesce(_look_up_cuts(stored_cuts, word), _cuts(word, rank_map))
+            return F.coalesce(_look_up(stored_ids, word), _ids(word, cuts, rank_map))
+
+        return F.flatten(F.transform(words, of_word))
 
-    return _with_tables(documents, "token_ids", [ranks, table], token_ids)
+    tables = [ranks, *_word_tables(occurrences, ranks, max_table_bytes)]
+    return _with_tables(documents, "token_ids", tables, token_ids)
 
 
 def decode(rows: DataFrame, vocabulary: Vocabulary) -> DataFrame:
@@ -79,54 +86,100 @@ def decode(rows: DataFrame, vocabulary: Vocabulary) -> DataFrame:
 
     A null or unknown id gives the replacement character U+FFFD, and a null list gives null.
     """
-    return _with_concatenation(rows, "decoded", vocabulary.pieces)
+    return rows.withColumn("decoded", _concatenation(vocabulary.pieces))
 
 
 def pack_ids(rows: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """Add `packed_ids`: the `token_ids` as the little-endian 32-bit integers that trainers read."""
     numbers = [struct.pack("<I", rank) for rank in range(len(vocabulary.pieces))]
-    return _with_concatenation(rows, "packed_ids", numbers)
+    return rows.withColumn("packed_ids", _concatenation(numbers))
 
 
-def _with_concatenation(rows: DataFrame, name: str, pieces: Sequence[bytes]) -> DataFrame:
+def _concatenation(pieces: Sequence[bytes]) -> Column:
+    by_id = _literal_pieces(pieces)
+    found = F.transform("token_ids", lambda token: F.get(by_id, token))
     # Only strings can be joined in linear time. The casts leave the bytes as they are.
-    table = _literal_pieces(rows.sparkSession, pieces).select(F.col("pieces").cast("array<string>"))
+    return F.array_join(found.cast("array<string>"), "", "\N{REPLACEMENT CHARACTER}").cast("binary")
 
-    def concatenation(by_id: Column) -> Column:
-        found = F.transform("token_ids", lambda token: F.get(by_id, token))
-        return F.array_join(found, "", "\N{REPLACEMENT CHARACTER}").cast("binary")
 
-    return _with_tables(rows, name, [table], concatenation)
+def _literal_pieces(pieces: Sequence[bytes]) -> Column:
+    """One text that the optimizer folds into an array, where `lit` would make a call per piece."""
+    listed = json.dumps([base64.b64encode(piece).decode() for piece in pieces])
+    return F.from_json(F.lit(listed), "array<binary>")
 
 
-def _literal_pieces(spark: SparkSession, pieces: Sequence[bytes]) -> DataFrame:
-    in_hex = F.split(F.lit(",".join(piece.hex() for piece in pieces)), ",")
-    listed = F.transform(in_hex, lambda piece: F.unhex(piece)).alias("pieces")
-    # Written out, so that no later plan has to print it.
-    return settle(spark.range(1, numPartitions=1).select(listed), "pieces")
+def _rank_map(spark: SparkSession, vocabulary: Vocabulary) -> DataFrame:
+    ranked = F.posexplode(_literal_pieces(vocabulary.pieces)).alias("value", "key")
+    tokens = spark.range(1, numPartitions=1).select(ranked).where(F.length("key") > 0)
+    # Most pairs are no token, and an empty bucket says so soonest.
+    return settle(_in_buckets(tokens, _as_map(), 2 * len(vocabulary.pieces)), "ranks")
+
+
+def _word_tables(occurrences: DataFrame, ranks: DataFrame, max_bytes: int) -> list[DataFrame]:
+    """Merge the frequent distinct words (`key`); return the tables of their ids and their cuts."""
+    word, length = F.col("key"), F.octet_length("key")
+    counts = occurrences.where(length <= _MAX_STORED_BYTES).groupBy("key").count()
+    repeated = settle(counts.where(F.col("count") > 1), "word-counts")
+    chosen = repeated.where(_fitting(repeated, 2 * length + 4, max_bytes * 3 // 4))
+    merged = settle(_with_tables(chosen, "cuts", [ranks], partial(_cuts, word)), "word-cuts")
+
+    # Four bytes for each id, and Spark's own layout.
+    is_common = _fitting(merged, length + 4 * F.size("cuts") + 64, max_bytes // 4)
+    common, others = merged.where(is_common), merged.where(~is_common)
+    with_ids = _with_tables(common, "value", [ranks], partial(_ids, word, F.col("cuts")))
+    entry = F.concat(_marked(word), F.array_join(F.transform("cuts", lambda at: F.char(at)), ""))
+    return [
+        _in_buckets(settle(with_ids, "word-ids"), _as_map(), common.count() // 2 + 1),
+        _in_buckets(others, F.array_join(F.collect_list(entry), ""), others.count() // 6 + 1),
+    ]
+
+
+def _fitting(words: DataFrame, entry_bytes: Column, max_bytes: int) -> Column:
+    """The condition on `count` that lets in as many frequent words as fit into `max_bytes`."""
+    # A corpus of n words has fewer than sqrt(2n) different counts.
+    sizes = words.groupBy("count").agg(F.sum(entry_bytes)).collect()
+    for count, size in sorted(sizes, reverse=True):
+        max_bytes -= size
+        if max_bytes < 0:
+            return F.col("count") > count
+    return F.lit(True)
 
 
-def _rank_map(spark: SparkSession, vocabulary: Vocabulary) -> DataFrame:
-    tokens = _literal_pieces(spark, vocabulary.pieces).select(
-        F.posexplode("pieces").alias("value", "key")
-    )
-    return settle(_as_hashed_map(tokens.where(F.length("key") > 0)), "ranks")
-
-
-def _as_hashed_map(entries: DataFrame) -> DataFrame:
-    """Gather a bounded table of `key` and `value` into one array of small maps, some null."""
-    count = entries.count() // _KEYS_PER_BUCKET + 1
-    filled = entries.groupBy(F.pmod(F.hash("key"), count).cast("long").alias("id")).agg(
-        F.map_from_entries(F.collect_list(F.struct("key", "value"))).alias("bucket")
-    )
+def _as_map() -> Column:
+    return F.map_from_entries(F.collect_list(F.struct("key", "value")))
+
+
+def _in_buckets(entries: DataFrame, bucket: Column, count: int) -> DataFrame:
+    """Aggregate a bounded table by the hash of `key` into one array of buckets, null if empty."""
+    number = F.pmod(F.hash("key"), count).cast("long").alias("id")
+    filled = entries.groupBy(number).agg(bucket.alias("bucket"))
     buckets = entries.sparkSession.range(count).join(filled, "id", "left")
     numbered = F.collect_list(F.struct(F.col("id").cast("int").alias("id"), "bucket"))
     in_order = F.array_sort(numbered, lambda one, other: one["id"] - other["id"])
     return buckets.agg(in_order["bucket"].alias("buckets"))
 
 
+def _bucket(buckets: Column, key: Column) -> Column:
+    return buckets[F.pmod(F.hash(key), F.size(buckets))]
+
+
 def _look_up(buckets: Column, key: Column) -> Column:
-    return buckets[F.pmod(F.hash(key), F.size(buckets))][key]
+    return _bucket(buckets, key)[key]
+
+
+def _marked(word: Column) -> Column:
+    before, after = (F.lit(mark).cast("string") for mark in (_BEFORE_WORD, _AFTER_WORD))
+    return F.concat(before, word, after)
+
+
+def _look_up_cuts(buckets: Column, word: Column) -> Column:
+    bucket, next_entry = _bucket(buckets, word), F.lit(_BEFORE_WORD).cast("string")
+
+    def cuts(rest: Column) -> Column:
+        listed = F.split(F.call_function("substring_index", rest, next_entry, F.lit(1)), "")
+        return F.when(~rest.startswith(next_entry), F.transform(listed, lambda at: F.ascii(at)))
+
+    return let(F.call_function("substring_index", bucket, _marked(word), F.lit(-1)), cuts)
 
 
 def _with_tables(
@@ -148,36 +201,36 @@ def _with_tables(
     return supplied.withColumn(name, bound()).drop(*names)
 
 
-def _frequent_words(words: DataFrame, max_bytes: int) -> DataFrame:
-    """The distinct words (`key`) from the lowest count on at which their table still fits."""
-    counts = settle(words.groupBy("key").count().where(F.col("count") > 1), "word-counts")
-    # A word has at most one token of four bytes for each of its own; the rest is Spark's layout.
-    entry_bytes = 5 * F.octet_length("key") + 64
-    per_count = counts.groupBy("count").agg(F.sum(entry_bytes).alias("bytes"))
-    too_rare = 0
-    # A corpus of n words has fewer than sqrt(2n) different counts.
-    for count, size in sorted(per_count.collect(), reverse=True):
-        max_bytes -= size
-        if max_bytes < 0:
-            too_rare = count
-            break
-    return counts.where(F.col("count") > too_rare).select("key")
+def _ranks_in(word: Column, rank_map: Column, use: Callable[[Column, Ranks], Column]) -> Column:
+    """Give `use` the size of a word in bytes, and the ranks of its runs of bytes."""
+
+    def with_bytes(data: Column) -> Column:
+        def rank(start: Column, end: Column) -> Column:
+            return let(data.substr(start + 1, end - start), partial(_look_up, rank_map))
 
+        return use(F.length(data), rank)
 
-def _merge(word: Column, rank_map: Column) -> Column:
-    """The token ids of one word."""
+    return let(word.cast("binary"), with_bytes)
 
-    def tokens(data: Column, size: Column) -> Column:
-        def rank(start: Column, end: Column) -> Column:
-            return let(data.substr(start + 1, end - start), lambda piece: _look_up(rank_map, piece))
 
-        whole = _look_up(rank_map, data)
-        cuts = F.when(size <= LONG_WORD_BYTES, _merge_singly(size, rank))
-        return F.when(whole.isNotNull(), F.array(whole)).otherwise(
-            let(cuts.otherwise(_merge_by_rank(size, rank)), lambda at: _ranks_between(at, 1, rank))
+def _cuts(word: Column, rank_map: Column) -> Column:
+    """The byte offsets at which a word's tokens start and end."""
+
+    def merged(size: Column, rank: Ranks) -> Column:
+        return (
+            F.when(rank(F.lit(0), size).isNotNull(), F.array(F.lit(0), size))
+            .when(size <= LONG_WORD_BYTES, _merge_singly(size, rank))
+            .otherwise(_merge_by_rank(size, rank))
         )
 
-    return let(word.cast("binary"), lambda data: let(F.length(data), lambda n: tokens(data, n)))
+    return _ranks_in(word, rank_map, merged)
+
+
+def _ids(word: Column, cuts: Column, rank_map: Column) -> Column:
+    def between(_: Column, rank: Ranks) -> Column:
+        return let(cuts, lambda known: _ranks_between(known, 1, rank))
+
+    return _ranks_in(word, rank_map, between)
 
 
 def _ranks_between(cuts: Column, parts: int, rank: Ranks) -> Column:
@@ -203,15 +256,12 @@ def _merge_singly(size: Column, rank: Ranks) -> Column:
     def merge_at(parts: Column, at: Column) -> Column:
         before, own, _, after, beyond = (offset(F.get(parts, at + step)) for step in range(-2, 3))
         changed = F.array(part(before, after), part(own, beyond))
-        return F.concat(F.slice(parts, 1, at - 2), changed, F.slice(parts, at + 2, size))
+        pieces = F.array(F.slice(parts, 1, at - 2), changed, F.slice(parts, at + 2, size))
+        return F.when(parts[at - 1] < _NO_RANK << 32, F.flatten(pieces)).otherwise(parts)
 
     def step(parts: Column, _: Column) -> Column:
-        def merged(least: Column) -> Column:
-            at = F.array_position(parts, least).cast("int")
-            is_over = least >= _NO_RANK << 32
-            return F.when(is_over, parts).otherwise(let(at, lambda found: merge_at(parts, found)))
-
-        return let(F.array_min(parts), merged)
+        least = F.array_position(parts, F.array_min(parts)).cast("int")
+        return let(least, partial(merge_at, parts))
 
     unmerged = F.lit(_NO_RANK << 32)
     pairs = F.transform(F.sequence(F.lit(0), size - 2), lambda start: part(start, start + 2))
