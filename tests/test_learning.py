@@ -72,6 +72,18 @@ def test_a_prediction_depends_on_the_text_alone(spark, awkward):
     assert predictions(_with_held_out(spark, awkward, "noteevents", "category", "New")) == predicted
 
 
+def test_a_rare_category_with_its_own_words_is_predicted(spark, tmp_path):
+    common = [(1, "A", f"calm night in bed {'abcde'[n % 5]}") for n in range(5_000)]
+    rare = [(2, "Rare", "quill zephyr fjord sphinx")] * 4
+    asked = [(5, "Rare", "quill zephyr fjord sphinx"), (5, "A", "calm night unheard of")]
+    notes = [
+        {"row_id": number, "subject_id": subject_id, "category": category, "text": text}
+        for number, (subject_id, category, text) in enumerate(common + rare + asked)
+    ]
+    result = classify_note_category(spark, write_records(tmp_path, noteevents=notes).path)
+    assert sorted(result.drop("row_id").collect()) == [("A", "A"), ("Rare", "Rare")]
+
+
 @pytest.mark.parametrize("training_category", [None, "ECG"])
 def test_notes_with_one_training_label_or_none(spark, tmp_path, training_category):
     notes = [

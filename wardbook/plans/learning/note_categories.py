@@ -4,55 +4,74 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import HashingTF, IndexToString, StringIndexerModel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wardbook.plans.learning.holdout import is_held_out
+from wardbook.session import materialize
 from wardbook.sources.datasets import Datasets, Source, Target
 from wardbook.sources.store import open_target
 
 log = logging.getLogger(__name__)
 
-# Words are hashed into this many slots, so the model does not grow with the vocabulary.
-WORD_SLOTS = 1 << 16
-
-# A hospital has a few dozen categories and no end of misspellings of them. The model knows those
-# that at least this share of its notes have, so it does not grow with the misspellings either.
-MIN_CATEGORY_SHARE = 0.001
+SMOOTHING = 0.1
 
 
 def classify_note_category(spark: SparkSession, source: Source, target: Target = None) -> DataFrame:
     """Predict the category of the held-out notes and of those that have none.
 
-    The model is naive Bayes on the set of words in a note's whole text, which is learned in one
-    pass. A prediction that differs from the stored category points to a misfiled note. Writes the
-    result as `note_categories`, and the accuracy on the held-out notes as `note_category_quality`.
+    The model is naive Bayes on the set of words in a note's whole text. It knows every category of
+    the training notes, however rare, and is a table of counts that notes are joined to. A
+    prediction that differs from the stored category points to a misfiled note. Writes the result
+    as `note_categories`, and the accuracy on the held-out notes as `note_category_quality`.
     """
     words = F.regexp_extract_all(F.lower(F.coalesce("text", F.lit(""))), F.lit(r"\p{L}+"), 0)
-    hashing = HashingTF(inputCol="words", outputCol="features", numFeatures=WORD_SLOTS, binary=True)
-    notes = hashing.transform(Datasets(spark, source)["noteevents"].withColumn("words", words))
+    notes = Datasets(spark, source)["noteevents"].withColumn("words", F.array_distinct(words))
     is_asked = is_held_out() | F.col("category").isNull()
     predicted = _predict(notes.where(~is_asked), notes.where(is_asked))
 
     with open_target(spark, target) as store:
-        store.replace("note_categories", predicted.select("row_id", "category", "predicted"))
+        store.replace("note_categories", predicted)
         quality = store.replace_report("note_category_quality", _quality(store["note_categories"]))
     log.info("held-out notes: %s", quality.first().asDict())
     return store["note_categories"]
 
 
 def _predict(training: DataFrame, asked: DataFrame) -> DataFrame:
-    counts = training.groupBy("category").count()
-    common = counts.where(F.col("count") >= MIN_CATEGORY_SHARE * training.count())
-    labels = common.agg(F.sort_array(F.collect_list("category"))).first()[0]
-    if not labels:
-        return asked.withColumn("predicted", counts.agg(F.max_by("category", "count")).scalar())
-    indexer = StringIndexerModel.from_labels(labels, "category", "label", handleInvalid="skip")
-    classifier = NaiveBayes(smoothing=0.1).fit(indexer.transform(training))
-    naming = IndexToString(inputCol="prediction", outputCol="predicted", labels=labels)
-    return naming.transform(classifier.transform(asked))
+    """Pick the likeliest category that shares a word with a note; the commonest if none does."""
+    word = F.explode("words").alias("word")
+    counts = training.select("category", word).groupBy("word", "category").count()
+    # Marking one of a word's rows lets a note count its known words from the same join.
+    is_first = F.col("category") == F.min("category").over(Window.partitionBy("word"))
+    counts = materialize(counts.withColumn("is_first", is_first), "word-counts")
+    vocabulary = counts.where("is_first").count()
+    sizes = training.groupBy("category").agg(F.count("*").alias("notes"))
+    totals = counts.groupBy("category").agg(F.sum("count").alias("words"))
+    categories = materialize(sizes.join(totals, "category", "left"), "categories")
+
+    evidence = (
+        asked.select("row_id", word)
+        .join(counts, "word")
+        .groupBy("row_id", "category")
+        .agg(
+            F.sum(_exact_log(1 + F.col("count") / SMOOTHING)).alias("support"),
+            F.count_if("is_first").alias("known"),
+        )
+        .withColumn("known", F.sum("known").over(Window.partitionBy("row_id")))
+    )
+    unseen_word = _exact_log(SMOOTHING / (F.col("words") + SMOOTHING * vocabulary))
+    score = _exact_log(F.col("notes")) + F.col("support") + F.col("known") * unseen_word
+    likeliest = F.max_by("category", F.struct(score, "category")).alias("likeliest")
+    best = evidence.join(categories, "category").groupBy("row_id").agg(likeliest)
+    commonest = categories.agg(F.max_by("category", F.struct("notes", "category"))).scalar()
+    return asked.join(best, "row_id", "left").select(
+        "row_id", "category", F.coalesce("likeliest", commonest).alias("predicted")
+    )
+
+
+def _exact_log(value: Column) -> Column:
+    """A logarithm in whole millionths, whose sums do not depend on the order of the rows."""
+    return F.round(F.log(value) * 1e6).cast("long")
 
 
 def _quality(predictions: DataFrame) -> DataFrame:
