@@ -102,6 +102,25 @@ def plan_of(frame: DataFrame) -> str:
     return frame._jdf.queryExecution().executedPlan().toString()
 
 
+def rows_into_aggregates(frame: DataFrame) -> int:
+    """Run a query without adaptive execution, and return the most rows that an aggregate got."""
+
+    def children(node) -> list:
+        return [node.children().apply(index) for index in range(node.children().size())]
+
+    def rows_from(node) -> int:
+        if node.metrics().contains("numOutputRows"):
+            return node.metrics().apply("numOutputRows").value()
+        return sum(map(rows_from, children(node)))
+
+    def most(node) -> int:
+        own = rows_from(children(node)[0]) if "Aggregate" in node.nodeName() else 0
+        return max([own, *map(most, children(node))])
+
+    frame.collect()
+    return most(frame._jdf.queryExecution().executedPlan())
+
+
 def scanned_rows(frame: DataFrame) -> int:
     """Run a query over one dataset, and return how many rows its scan did not skip."""
     frame.collect()

@@ -4,7 +4,10 @@ import re
 
 import pytest
 
-from tests.support import assert_same_rows, plan_of
+from tests.support import assert_same_rows, plan_of, rows_into_aggregates
+from wardbook import Store
+from wardbook.operators.frames import stack
+from wardbook.operators.nesting import nest_patients
 from wardbook.plans.analytics import diagnoses, icu, identities, timelines
 from wardbook.plans.clinical import ad_hoc
 from wardbook.plans.clinical import document_queries as documents
@@ -48,6 +51,7 @@ def test_no_python_cross_join_forced_broadcast_or_single_task(spark, awkward, qu
         (tables.patient_admissions, "EqualTo(subject_id,10006)"),
         (tables.admission_notes, "EqualTo(hadm_id,104697)"),
         (tables.admissions_with_note, "EqualTo(category,Radiology)"),
+        (ad_hoc.find_documents, "EqualTo(gender,F)"),
         (documents.doc_patient_diagnoses, "EqualTo(subject_id,10006)"),
     ],
 )
@@ -78,6 +82,23 @@ def test_a_filter_on_decoded_records_does_not_parse_them_again(spark, awkward):
     assert plan.count("get_json_object") == 1
 
 
+@pytest.mark.parametrize(
+    "query",
+    [
+        lambda spark, source: nest_patients(source),
+        lambda spark, source: tables.patient_summary(spark, source, subject_id=10006),
+        lambda spark, source: reconciliation.reconcile_nesting(spark, source, sample_size=3),
+    ],
+    ids=["nesting", "one patient", "spot check"],
+)
+def test_rows_of_a_hot_unknown_admission_reach_no_aggregate(spark, awkward, settings, query):
+    settings({"spark.sql.adaptive.enabled": "false"})
+    source = dict(Store(spark, awkward.path))
+    unknown = spark.range(20_000).selectExpr("id row_id", "id % 2 - 9 hadm_id", "1 seq_num")
+    source["diagnoses_icd"] = stack([source["diagnoses_icd"], unknown])
+    assert 0 < rows_into_aggregates(query(spark, source)) <= len(awkward["diagnoses_icd"])
+
+
 def test_the_notes_of_a_hot_patient_are_joined_by_several_tasks(spark, settings):
     settings(
         {

@@ -11,8 +11,9 @@ from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import FractionalType
 
-from wardbook.model import TEXT, ForeignKey, Table
+from wardbook.model import BIGINT, INT, TEXT, ForeignKey, Table
 from wardbook.operators.figures import grand_total
 from wardbook.operators.frames import stack, stack_tables
 
@@ -75,7 +76,8 @@ def count_orphans(
 def count_violations(rows: DataFrame, table: Table) -> DataFrame:
     """Return the number of `violations` of each null, length and uniqueness rule of a table.
 
-    A column that `rows` holds in another type than the table's is also checked by rule `type`.
+    A column that `rows` holds in another type than the table's is also checked by rule `type`,
+    which a fraction breaks where a whole number belongs.
     """
     broken = {}
     for field in table.fields:
@@ -84,8 +86,11 @@ def count_violations(rows: DataFrame, table: Table) -> DataFrame:
             broken["not_null", field.name] = value.isNull()
         if field.max_length is not None:
             broken["length", field.name] = F.length(value) > field.max_length
-        if field.type not in (TEXT, rows.schema[field.name].dataType):
-            broken["type", field.name] = value.isNotNull() & value.try_cast(field.type).isNull()
+        given_type, typed = rows.schema[field.name].dataType, value.try_cast(field.type)
+        if field.type not in (TEXT, given_type):
+            truncates = field.type in (INT, BIGINT) and isinstance(given_type, FractionalType)
+            is_lost = ~typed.eqNullSafe(value) if truncates else typed.isNull()
+            broken["type", field.name] = value.isNotNull() & is_lost
 
     counts = [F.struct(*map(F.lit, rule), F.count_if(breaks)) for rule, breaks in broken.items()]
     verdicts = rows.agg(F.inline(F.array(*counts)))

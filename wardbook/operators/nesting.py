@@ -43,12 +43,19 @@ def nest_patients(
     `subject_id`. They are gathered apart from each other, so neither multiplies the other, and
     each row is shuffled once for each level above it. The only groups are the documents
     themselves; notes, of which one patient can have any number, are not embedded.
+
+    Orphans are dropped before anything is gathered, so no unknown id can make a large group. That
+    also brings the diagnoses to their admissions before they carry titles.
     """
+    admissions = tables["admissions"].join(tables["patients"], "subject_id", "left_semi")
+    icustays, diagnoses = (
+        tables[name].join(admissions.select("hadm_id"), "hadm_id", "left_semi")
+        for name in ("icustays", "diagnoses_icd")
+    )
     how = "inner" if known_codes_only else "left"
-    diagnoses = with_titles(tables["diagnoses_icd"], tables["d_icd_diagnoses"], how)
-    admissions = tables["admissions"]
+    diagnoses = with_titles(diagnoses, tables["d_icd_diagnoses"], how)
     for children, level, order in (
-        (tables["icustays"], ICU_STAY, ["icustay_id"]),
+        (icustays, ICU_STAY, ["icustay_id"]),
         (diagnoses, DIAGNOSIS, ["seq_num", "icd9_code"]),
     ):
         admissions = nest_children(admissions, children, "hadm_id", level, order, childless_null)

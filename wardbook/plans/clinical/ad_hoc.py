@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from wardbook.functions.json_text import to_json_text
-from wardbook.functions.nested import or_empty
+from wardbook.functions.nested import or_empty, prune_type
 from wardbook.model import TABLES
 from wardbook.operators.sampling import sample_by_key
 from wardbook.plans.clinical.shared import IDENTITY
@@ -49,12 +49,14 @@ def run_sql_script(spark: SparkSession, source: Source, script: str | None = Non
 
 
 def register_views(spark: SparkSession, source: Source, names: Sequence[str] = (*TABLES,)) -> None:
-    """Make those of the named datasets that the source has available to `spark.sql`."""
+    """Make the named datasets available to `spark.sql`, and unknown if the source lacks them."""
     data = Datasets(spark, source)
     for name in names:
         if name in data:
             # Spark would let INSERT write into the files behind a view of a bare scan.
             data[name].select("*").createOrReplaceTempView(name)
+        else:
+            spark.catalog.dropTempView(name)
 
 
 def find_documents(
@@ -66,15 +68,11 @@ def find_documents(
 ) -> DataFrame:
     """Search a collection and cut each match down to dotted paths, showing lists as JSON text.
 
-    The condition can use every top-level field, and the nested ones among `fields`.
+    The condition sees the whole document, whichever fields are returned.
     """
-    data = Datasets(spark, source)
-    plain = [
-        field.name for field in data[collection].schema if not isinstance(field.dataType, ArrayType)
-    ]
+    matching = Datasets(spark, source)[collection].where(where)
     wanted = dict.fromkeys(path.partition(".")[0] for path in fields)
-    matching = data.fields(collection, *plain, *fields).where(where)
-    return _lists_as_json(matching.select(*wanted))
+    return _lists_as_json(matching.to(prune_type(matching.schema, fields)).select(*wanted))
 
 
 def project_nested_icustays(

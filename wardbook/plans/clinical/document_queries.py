@@ -30,7 +30,6 @@ from wardbook.plans.clinical.shared import (
     stays_within,
     transfer_columns,
 )
-from wardbook.session import materialize
 from wardbook.sources.datasets import Datasets, Source
 
 _CODE_AND_TITLES = ("icd9_code", *TITLES)
@@ -185,8 +184,7 @@ def doc_patients_with_keyword(
     """Fetch the whole documents of patients whose notes of a category hold a word in any case."""
     data = Datasets(spark, source)
     mentions = (F.col("category") == category) & contains_in_any_case(F.col("text"), word)
-    # Once Spark knows how few the patients are, it need not shuffle all documents to find theirs.
-    found = materialize(data["note_docs"].where(mentions).select("subject_id").distinct(), "found")
+    found = data["note_docs"].where(mentions).select("subject_id").distinct()
     return _whole(data["patient_docs"].join(found, "subject_id", "left_semi"))
 
 

@@ -199,6 +199,7 @@ def patient_summary(
         only_patient(data["admissions"], subject_id),
         data["icustays"],
         data["diagnoses_icd"].where(F.col("seq_num").isNotNull()),
+        few=subject_id is not None,
     )
     totals = {
         "total_admissions": F.lit(1),

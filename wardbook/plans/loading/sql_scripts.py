@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from wardbook.errors import MissingInput
 from wardbook.functions.sql_text import insert_statement
@@ -12,6 +13,7 @@ from wardbook.model import DIAGNOSES, NOTES, PATIENT_TABLES, TABLES
 from wardbook.operators.codes import repair_codes
 from wardbook.operators.flattening import RowNumbering
 from wardbook.operators.frames import empty_frame, stack_tables
+from wardbook.operators.running import fold_preceding, total
 from wardbook.plans.loading.deliveries import NoteDelivery, PatientDelivery
 from wardbook.sources.datasets import Datasets, Source, Target
 from wardbook.sources.exports import STATEMENTS_PER_SCRIPT, write_scripts
@@ -80,8 +82,11 @@ def dump_tables_to_sql(
     """Write `table_scripts`, which recreate the rows of all six tables; return the statements."""
     data = Datasets(spark, source)
     statements = _statements({name: data[name] for name in TABLES})
+    # Stored row ids may lie far apart, so the scripts are filled by rank.
+    ranked = fold_preceding(statements, ["table_name"], ["row_id"], earlier=total(F.lit(1)))
+    ranked = ranked.withColumn("row_id", F.col("earlier") + 1)
     with open_target(spark, target) as store:
-        write_scripts(store, "table_scripts", statements, script_size)
+        write_scripts(store, "table_scripts", ranked, script_size)
     return statements
 
 

@@ -68,11 +68,15 @@ def reconcile_nesting(
     data = Datasets(spark, source)
     patients = data["patients"].select("subject_id")
     documents = data.fields("patient_docs", "subject_id", *COUNTED_PATHS)
-    if sample_size is not None:
+    admissions, is_sample = data["admissions"], sample_size is not None
+    if is_sample:
         patients = sample_by_key(patients, "subject_id", sample_size, seed)
         documents = documents.join(patients, "subject_id", "left_semi")
+        admissions = admissions.join(patients, "subject_id", "left_semi")
 
-    children = children_per_admission(data["admissions"], data["icustays"], data["diagnoses_icd"])
+    children = children_per_admission(
+        admissions, data["icustays"], data["diagnoses_icd"], few=is_sample
+    )
     totals = dict(zip(_TABLE_COUNTS, (F.lit(1), F.col("icustays"), F.col("diagnoses"))))
     in_tables = totals_per_patient(patients, children, totals)
     in_documents = documents.select("subject_id", *embedded_counts(*_DOCUMENT_COUNTS))
