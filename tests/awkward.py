@@ -105,6 +105,11 @@ def awkward_datasets(seed: int) -> dict[str, list[dict]]:
         "patient_json": _numbered(draw, "record_no", _patient_texts(draw)),
         "note_json_files": _numbered(draw, "file_no", _note_file_texts(draw)),
         "csv_records": _csv_records(draw),
+        "patient_json_files": _numbered(draw, "file_no", _patient_file_texts(draw)),
+        "diagnosis_backlog": [
+            row | {"row_id": number, "hadm_id": draw.choice(tables["admissions"][:4])["hadm_id"]}
+            for number, row in enumerate(draw.choices(tables["diagnoses_icd"], k=150))
+        ],
     }
 
 
@@ -234,6 +239,19 @@ def _patient_texts(draw: random.Random) -> list[str | None]:
     ]
 
 
+def _patient_file_texts(draw: random.Random) -> list[str | None]:
+    records = [text for text in _patient_texts(draw) if text not in _BROKEN_JSON]
+    records += ["null", "3", json.dumps('{"subject_id": 77}')]
+    texts = []
+    for number in range(12):
+        own = records[number::12]
+        listed = f"[{', '.join(own)}]"
+        keyed = ", ".join(f'"p{-n}": {text}' for n, text in enumerate(own))
+        wrapped = f'{{"jsonb_agg": {listed}}}'
+        texts.append((listed, wrapped, f"[{wrapped}]", f"{{{keyed}}}")[number % 4])
+    return [*texts, f"[{', '.join(records[::2])}]", texts[1][:-9], *_BROKEN_JSON]
+
+
 def _note_file_texts(draw: random.Random) -> list[str | None]:
     envelopes = (
         lambda notes: notes,

@@ -124,15 +124,19 @@ def _text_at(sent, key: str) -> str | None:
 
 def sent_notes(records) -> list:
     """Return everything inside the envelopes of the note files, in the order of sending."""
+    return [item for _, item in unwrapped(records["note_json_files"])]
+
+
+def unwrapped(files: list[dict]) -> list[tuple[int, object]]:
     items = []
-    for file in sorted(records["note_json_files"], key=lambda row: row["file_no"]):
+    for file in sorted(files, key=lambda row: row["file_no"]):
         content = parse_json(file["json_text"])
         wrapper = content[0] if isinstance(content, list) and len(content) == 1 else content
         if isinstance(wrapper, dict) and "jsonb_agg" in wrapper:
             content = wrapper["jsonb_agg"]
         elif isinstance(content, dict):
             content = list(content.values())
-        items += content if isinstance(content, list) else []
+        items += [(file["file_no"], item) for item in content] if isinstance(content, list) else []
     return items
 
 
@@ -199,8 +203,9 @@ def strip(code: str) -> str:
     return code.strip(" \t\n\r\v\f")
 
 
-def loaded_patient_tables(records) -> dict[str, list[dict]]:
-    tables = flatten(with_new_ids(patient_documents(records).values()))
+def loaded_patient_tables(records, documents: list[dict] | None = None) -> dict[str, list[dict]]:
+    sent = patient_documents(records).values() if documents is None else documents
+    tables = flatten(with_new_ids(sent))
     repair = code_repair(records)
     acceptable = {None, *(row["icd9_code"] for row in records["d_icd_diagnoses"])}
     repaired = [row | {"icd9_code": repair(row["icd9_code"])} for row in tables["diagnoses_icd"]]

@@ -1,11 +1,12 @@
+import json
 from collections import Counter
 
 from tests import by_hand
-from tests.support import assert_same_rows, pick, rows_of, write_records
+from tests.support import assert_same_rows, pick, plan_of, rows_of, write_records
 from wardbook import Store
 from wardbook.model import ADMISSION, DIAGNOSIS, ICU_STAY, NOTE, PATIENT, TABLES
 from wardbook.operators import decoding
-from wardbook.plans.loading.json_loads import load_note_json, load_patient_json
+from wardbook.plans.loading.json_loads import load_note_json, load_patient_files, load_patient_json
 from wardbook.plans.quality import delivery_checks
 
 
@@ -64,9 +65,58 @@ def test_note_files_fill_the_notes_table(spark, records, tmp_path):
     assert sum(map(len, refused.values())) == len(by_hand.sent_notes(records)) - len(notes)
 
 
-def test_notes_keep_their_order_when_large_files_are_shared_out(spark, awkward, monkeypatch):
-    monkeypatch.setattr(decoding, "LARGE_FILE_BYTES", 2_000)
-    assert_same_rows(load_note_json(spark, awkward.path), by_hand.numbered(by_hand.notes(awkward)))
+def test_note_files_are_scanned_once(spark, awkward):
+    decoded = decoding.decode_note_files(Store(spark, awkward.path)["note_json_files"])
+    assert plan_of(decoded).count("FileScan") == 1
+
+
+def test_notes_of_large_files_are_numbered_past_the_refused_ones(spark, tmp_path, settings):
+    notes = [{"subject_id": n, "hadm_id": n % 7 or None} for n in range(500)]
+    files = [{"file_no": n, "json_text": json.dumps(notes[n:])} for n in (300, 1, 436)]
+    source = write_records(tmp_path, note_json_files=files)
+    settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    assert_same_rows(load_note_json(spark, source.path), by_hand.numbered(by_hand.notes(source)))
+
+
+def test_patient_files_fill_four_tables(spark, records, tmp_path):
+    sent = by_hand.unwrapped(records["patient_json_files"])
+    decoded = [(number, by_hand.decode(item, PATIENT)) for number, item in sent]
+    documents = [document | {"file_no": number} for number, document in decoded if document]
+    files = {row["subject_id"]: row["file_no"] for row in by_hand.with_new_ids(documents)}
+    expected = by_hand.loaded_patient_tables(records, documents)
+    result = load_patient_files(spark, records.path, tmp_path)
+
+    def summary(name: str, row: dict) -> dict:
+        start_time = row.get("dob") or row.get("admittime") or row.get("intime")
+        own = dict(table_name=name, start_time=start_time, file_no=files[row["subject_id"]])
+        return pick(row, result.columns) | own
+
+    assert_same_rows(result, [summary(name, row) for name in expected for row in expected[name]])
+    store = Store(spark, tmp_path)
+    for name, rows in expected.items():
+        assert_same_rows(store[name], rows)
+    contents = [by_hand.parse_json(file["json_text"]) for file in records["patient_json_files"]]
+    unreadable = sum(not isinstance(content, list | dict) for content in contents)
+    refused = store["refused_patient_json"].where("file_no IS NOT NULL AND reason IS NOT NULL")
+    assert refused.count() == len(sent) - len(files) + unreadable
+
+
+def test_real_patient_files_are_repaired_only_by_a_mapping_file(spark, awkward, tmp_path):
+    # A made-up delivery, with one code that has lost its zero and one that has not.
+    diagnoses = [{"icd9_code": 866}, {"icd9_code": "0847"}]
+    patient = {"subject_id": 1, "admissions": [{"hadm_id": 2, "diagnoses_icd": diagnoses}]}
+    (tmp_path / "inbox").mkdir()
+    (tmp_path / "inbox/patients one.json").write_text(json.dumps({"jsonb_agg": [patient]}))
+    (tmp_path / "codes.json").write_text('{"866": "00866"}')
+    dictionary = spark.createDataFrame([("00866",), ("0847",)], "icd9_code string")
+    source = {**Store(spark, awkward.path), "d_icd_diagnoses": dictionary}
+
+    def codes(**options) -> list[str]:
+        loaded = load_patient_files(spark, source, json_folder=str(tmp_path / "inbox"), **options)
+        return sorted(row["icd9_code"] for row in rows_of(loaded) if row["icd9_code"])
+
+    assert codes() == ["0847"]
+    assert codes(mapping_file=str(tmp_path / "codes.json")) == ["00866", "0847"]
 
 
 def test_absent_keys_are_told_from_null_ones(spark, records):

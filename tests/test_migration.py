@@ -1,16 +1,18 @@
 import json
 from datetime import datetime
+from itertools import batched, pairwise
 
+import pyarrow.parquet as pq
 import pytest
 
 from tests import by_hand
-from tests.support import assert_same_rows, pick, rows_of, scanned_rows, texts_of
+from tests.support import assert_same_rows, files_of, pick, plan_of, rows_of, scanned_rows, texts_of
 from wardbook import Store
 from wardbook.errors import CountMismatch
 from wardbook.model import NOTE, PATIENT, TABLES
 from wardbook.plans.clinical import document_queries
 from wardbook.plans.loading.bulk import bulk_load_tables
-from wardbook.plans.migration import end_to_end, exports, reshaping
+from wardbook.plans.migration import document_parts, end_to_end, exports, reshaping
 from wardbook.plans.quality.table_checks import check_foreign_keys
 from wardbook.sources.datasets import Datasets
 
@@ -57,7 +59,13 @@ def test_migrating_notes_again_stores_none_twice(spark, awkward, tmp_path):
     assert_same_rows(Datasets(spark, tmp_path)["note_docs"], notes)
 
 
-def test_lookups_read_little_of_a_collection(spark, large_sample, tmp_path):
+def test_lookups_read_little_of_a_collection(spark, large_sample, tmp_path, settings):
+    settings(
+        {
+            "spark.sql.adaptive.coalescePartitions.enabled": "false",
+            "spark.sql.shuffle.partitions": "24",
+        }
+    )
     reshaping.migrate_patient_documents(spark, large_sample.path, tmp_path)
     reshaping.migrate_note_documents(spark, large_sample.path, tmp_path)
     store = Store(spark, tmp_path)
@@ -67,7 +75,45 @@ def test_lookups_read_little_of_a_collection(spark, large_sample, tmp_path):
         ("note_docs", "subject_id = 15000"),
         ("note_docs", "hadm_id = 104697"),
     ):
-        assert 0 < scanned_rows(store[name].where(lookup)) < store[name].count() / 2, lookup
+        assert 0 < scanned_rows(store[name].where(lookup)) < store[name].count() / 10, lookup
+    assert "PartitionFilters: []" not in plan_of(store["patient_docs"].where("gender = 'F'"))
+
+    def ids(path) -> list[int]:
+        return pq.ParquetFile(path).read(["subject_id"])["subject_id"].to_pylist()
+
+    for earlier, later in pairwise(files_of(store, "patient_docs")):
+        assert earlier.parent != later.parent or max(ids(earlier)) < min(ids(later))
+    assert sum(10001 in ids(path) for path in files_of(store, "note_docs")) > 1
+
+
+def test_parts_hold_a_whole_document_in_bounded_runs(spark, records, tmp_path):
+    tables = {name: records[name] for name in TABLES}
+    tables["diagnoses_icd"] += records["diagnosis_backlog"]
+    lists, expected = ("icustays", "diagnoses_icd"), []
+    for document in by_hand.nest(tables):
+        entries = []
+        for admission in document["admissions"]:
+            own = [(admission, name, child) for name in lists for child in admission[name]]
+            entries += own or [(admission, None, None)]
+        runs = list(batched(entries, 7)) or [()]
+        for number, run in enumerate(runs, 1):
+            held = {a["hadm_id"]: a | {name: [] for name in lists} for a, _, _ in run}
+            for admission, name, child in run:
+                if name:
+                    held[admission["hadm_id"]][name].append(child)
+            part = {"admissions": list(held.values()), "part_no": number, "part_count": len(runs)}
+            expected.append(document | part)
+
+    result = document_parts.split_oversized_documents(spark, records.path, tmp_path, max_entries=7)
+    assert_same_rows(Store(spark, tmp_path)[document_parts.PARTS], expected)
+    shown = [
+        pick(part | admission, result.columns)
+        | {"icustay_ids": [stay["icustay_id"] for stay in admission.get("icustays", [])]}
+        | {"diagnoses": admission.get("diagnoses_icd", [])}
+        for part in expected
+        for admission in part["admissions"] or [{}]
+    ]
+    assert_same_rows(result, shown)
 
 
 def test_bulk_load_leaves_no_orphans_and_loses_no_row(spark, awkward, tmp_path):

@@ -4,14 +4,13 @@ import json
 from datetime import date, datetime
 
 import pytest
-from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrameReader, DataFrameWriter
 
 from tests import by_hand
 from tests.support import assert_same_rows, pick, rows_of
 from wardbook import Store
-from wardbook.errors import MissingInput
-from wardbook.model import NOTE, NOTES, PATIENTS, SCHEMAS, TABLES
+from wardbook.errors import ConstraintViolation, MissingInput
+from wardbook.model import DICTIONARY, NOTE, NOTES, PATIENTS, SCHEMAS, TABLES
 from wardbook.plans.loading.json_loads import load_note_json
 from wardbook.plans.loading.receiving import receive_files
 from wardbook.plans.migration.exports import export_note_json
@@ -32,6 +31,7 @@ def test_files_of_every_kind_become_the_raw_datasets(spark, tmp_path):
     _write(tmp_path / "csv/first/PATIENTS.csv", "header\n1,2\n")
     _write(tmp_path / "csv/second/noteevents.csv", "\r\n".join(notes))
     _write(tmp_path / "csv/second/readme.txt", "not a table")
+    _write(tmp_path / "csv/second/patients_2.csv", "header\n3,4\n")
 
     receive_files(
         spark,
@@ -42,6 +42,9 @@ def test_files_of_every_kind_become_the_raw_datasets(spark, tmp_path):
         code_mapping=[_write(tmp_path / "codes.json", '{"79": "0079",\n "866": "00866"}')],
     )
     store = Store(spark, tmp_path / "store")
+    strays = [row["path"].rpartition("/")[2] for row in rows_of(store["refused_csv_files"])]
+    assert sorted(strays) == ["patients_2.csv", "readme.txt"]
+    store.drop("refused_csv_files")
     assert all(store[name].schema == SCHEMAS[name] for name in store)
     assert {name: sorted(map(tuple, rows.collect())) for name, rows in store.items()} == {
         "patient_json": [
@@ -60,6 +63,15 @@ def test_files_of_every_kind_become_the_raw_datasets(spark, tmp_path):
     }
 
 
+def test_a_further_delivery_continues_the_numbers(spark, tmp_path):
+    for day, text in enumerate(["[1, 2]", "[3]"]):
+        files = [_write(tmp_path / f"{day}.json", text)]
+        receive_files(spark, str(tmp_path / "store"), files, note_json=files, append=True)
+    store = Store(spark, tmp_path / "store")
+    assert sorted(store["patient_json"].collect()) == [(1, "1"), (2, "2"), (3, "3")]
+    assert sorted(store["note_json_files"].collect()) == [(1, "[1, 2]"), (2, "[3]")]
+
+
 def test_receiving_needs_a_candidate_that_exists(spark, tmp_path):
     with pytest.raises(MissingInput):
         receive_files(spark, str(tmp_path), csv=[str(tmp_path / "nowhere")])
@@ -81,7 +93,7 @@ def test_exported_notes_load_again(spark, awkward, tmp_path):
     assert_same_rows(load_note_json(spark, tmp_path).drop("row_id"), notes)
 
 
-def test_trusted_csv_is_read_by_position(spark, tmp_path):
+def test_a_csv_table_is_read_by_position(spark, tmp_path):
     text = 'any header\n1,2,3,2024-03-10,2024-03-10 2:30,,"", x\\ ,"7",,"a,\n""b"""\n'
     notes = delivered_files.read_csv_table(spark, _write(tmp_path / "notes.csv", text), NOTES)
     values = (1, 2, 3, date(2024, 3, 10), datetime(2024, 3, 10, 2, 30), None, "", " x\\ ", 7, None)
@@ -89,7 +101,7 @@ def test_trusted_csv_is_read_by_position(spark, tmp_path):
 
 
 @pytest.mark.parametrize("name", TABLES)
-def test_trusted_csv_reads_like_vetted_csv(spark, sample, tmp_path, name):
+def test_a_csv_table_reads_like_its_records(spark, sample, tmp_path, name):
     records = by_hand.grouped(by_hand.csv_rows(sample), "target_table")[name]
     sound = [record for record in records if not record["faults"]]
     path = _write(tmp_path / "rows.csv", "\n".join(["header", *(row["csv_text"] for row in sound)]))
@@ -97,10 +109,26 @@ def test_trusted_csv_reads_like_vetted_csv(spark, sample, tmp_path, name):
     assert_same_rows(table, [record["row"] for record in sound])
 
 
-def test_a_bad_value_fails_the_trusted_reader(spark, tmp_path):
-    path = _write(tmp_path / "patients.csv", "header\n1,two,F,,,,,0\n")
-    with pytest.raises(Py4JJavaError, match="MALFORMED_RECORD"):
-        delivered_files.read_csv_table(spark, path, PATIENTS).collect()
+def test_quoted_line_breaks_are_kept_exactly_in_any_table(spark, tmp_path):
+    path = _write(tmp_path / "codes.csv", 'header\r\n1,007,"x\r\ny","a\nb"\r\n')
+    codes = delivered_files.read_csv_table(spark, path, DICTIONARY)
+    assert codes.collect() == [(1, "007", "x\r\ny", "a\nb")]
+
+
+@pytest.mark.parametrize(
+    ("record", "fault"),
+    [
+        ("1,two,F,,,,,0", "subject_id breaks rule type"),
+        (",2,F,,,,,0", "row_id breaks rule not_null"),
+        ("1,2,MALE,,,,,0", "gender breaks rule length"),
+        ("1,2,F,2150,,,,0", "dob breaks rule type"),
+        ("1,2,F", "breaks rule shape"),
+    ],
+)
+def test_a_bad_record_fails_the_reading_of_a_table(spark, tmp_path, record, fault):
+    path = _write(tmp_path / "patients.csv", f"header\n7,7,M,,,,,0\n{record}\n")
+    with pytest.raises(ConstraintViolation, match=f"patients.csv, record 3: .*{fault}"):
+        delivered_files.read_csv_table(spark, path, PATIENTS)
 
 
 def test_a_database_is_read_in_ranges_and_filled_parents_first(spark, awkward, monkeypatch):

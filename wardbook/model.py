@@ -240,6 +240,8 @@ SCHEMAS: dict[str, StructType] = {
     "icd9_code_mapping": _struct((Field("raw_code", TEXT), Field("icd9_code", TEXT))),
     "patient_json": _struct((Field("record_no", BIGINT), Field("json_text", TEXT))),
     "note_json_files": _struct((Field("file_no", BIGINT), Field("json_text", TEXT))),
+    "patient_json_files": _struct((Field("file_no", BIGINT), Field("json_text", TEXT))),
+    "diagnosis_backlog": DIAGNOSES.schema,
     "csv_records": _struct(
         (
             Field("delivery_no", BIGINT),

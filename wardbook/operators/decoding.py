@@ -7,6 +7,7 @@ filter on `reason` cannot copy the decoder into its condition and parse each rec
 from __future__ import annotations
 
 from collections.abc import Sequence
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,16 +15,18 @@ from pyspark.sql import functions as F
 from wardbook.functions.csv_values import broken_rules, split_cells, typed_row
 from wardbook.functions.json_decoder import DocumentDecoder
 from wardbook.functions.json_values import (
+    has_sound_lists,
     if_string,
     leaves_type,
     read_texts,
     read_variants,
     unwrap_envelope,
 )
-from wardbook.model import NOTE, PATIENT, Table
+from wardbook.model import NOTE, PATIENT, Level, Table
+from wardbook.sources.files import Location
 
-# One task has to cut a file into records, but those of a larger file are then shared out.
-LARGE_FILE_BYTES = 16 * 2**20
+# An input that has this much for each core is split well enough by Spark itself.
+_BYTES_PER_CORE = 64 << 20
 
 
 def accepted(rows: DataFrame) -> DataFrame:
@@ -37,10 +40,12 @@ def refused(rows: DataFrame) -> DataFrame:
 
 
 def spread(raw: DataFrame, *unique_key: str) -> DataFrame:
-    """Deal a delivery out over all cores if it comes in too few files to keep them busy parsing."""
+    """Deal a delivery out over all cores if its files are too few and small to keep them busy."""
     cores = raw.sparkSession.sparkContext.defaultParallelism
-    few_files = not raw.isStreaming and 0 < len(raw.inputFiles()) < cores
-    return raw.repartition(cores, *unique_key) if few_files else raw
+    if raw.isStreaming or not 0 < len(files := raw.inputFiles()) < cores:
+        return raw
+    size = sum(Location(raw.sparkSession, unquote(file)).size() for file in files)
+    return raw.repartition(cores, *unique_key) if size < cores * _BYTES_PER_CORE else raw
 
 
 def decode_patient_records(
@@ -88,26 +93,30 @@ def unwrap_files(files: DataFrame) -> DataFrame:
     unwrapped = unwrap_envelope(text)
     unreadable_text = F.when(records.isNull(), text)
     each = F.posexplode(F.coalesce(records, F.array(F.lit(None)))).alias("position", "sent")
-
-    def unwrap(some_files: DataFrame) -> DataFrame:
-        listed = some_files.withColumn("records", unwrapped)
-        return listed.withColumn("json_text", unreadable_text).select("file_no", "json_text", each)
-
-    is_large = F.zeroifnull(F.octet_length(text)) > LARGE_FILE_BYTES
-    from_large = unwrap(files.where(is_large)).repartition("file_no", "position")
-    return unwrap(spread(files.where(~is_large), "file_no")).union(from_large)
+    listed = spread(files, "file_no").withColumn("records", unwrapped)
+    return listed.withColumn("json_text", unreadable_text).select("file_no", "json_text", each)
 
 
 def decode_note_files(files: DataFrame, *, times_as_sent: bool = False) -> DataFrame:
     """Return each note's `file_no`, `position`, typed columns, `reason` and refused `json_text`."""
+    return _decode_files(files, NOTE, times_as_sent)
+
+
+def decode_patient_files(files: DataFrame) -> DataFrame:
+    """Like `decode_note_files`, for files of nested patient records."""
+    return _decode_files(files, PATIENT, times_as_sent=False)
+
+
+def _decode_files(files: DataFrame, level: Level, times_as_sent: bool) -> DataFrame:
     sent = F.col("sent")
     decoder = DocumentDecoder(defaults=True, times_as_sent=times_as_sent)
     refused_text = F.when(F.col("reason").isNotNull(), F.coalesce("json_text", F.to_json(sent)))
+    variants = F.when(has_sound_lists(sent, level), sent.try_cast(leaves_type(level, "variant")))
     return (
         unwrap_files(files)
-        .withColumn("variants", sent.try_cast(leaves_type(NOTE, "variant")))
-        .withColumn("texts", sent.try_cast(leaves_type(NOTE, "string")))
-        .select("*", F.inline(F.array(decoder.decode("variants", "texts", NOTE))))
+        .withColumn("variants", variants)
+        .withColumn("texts", sent.try_cast(leaves_type(level, "string")))
+        .select("*", F.inline(F.array(decoder.decode("variants", "texts", level))))
         .select(
             "file_no",
             F.when(sent.isNotNull(), F.col("position")).alias("position"),

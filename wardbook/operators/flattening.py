@@ -4,11 +4,11 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wardbook.functions.nested import concatenated
-from wardbook.model import ADMISSIONS, PATIENT_TABLES, PATIENTS, Table
+from wardbook.functions.nested import concatenated, length
+from wardbook.model import ADMISSIONS, DIAGNOSES, PATIENT_TABLES, PATIENTS, Table
 from wardbook.operators.counting import COUNTED_PATHS, embedded_counts
 from wardbook.operators.figures import figures, grand_total
 from wardbook.operators.running import fold_preceding, total
@@ -74,28 +74,25 @@ class RowNumbering:
     """Gap-free row ids for all four tables from one running sum over the documents' sizes.
 
     Row ids follow the documents' order, then `position`. Documents not in `sizes` get no rows.
+    `lost_diagnoses` are rows that will not be written, and that must leave no gaps.
     """
 
-    def __init__(self, sizes: DataFrame, order: str):
+    def __init__(self, sizes: DataFrame, order: str, lost_diagnoses: DataFrame | None = None):
+        if lost_diagnoses is None:
+            sizes = sizes.withColumn("lost", F.lit(None).cast("array<int>"))
+        else:
+            losses = lost_diagnoses.groupBy(order).agg(F.collect_list("position").alias("lost"))
+            fewer = F.col(DIAGNOSES.name) - length("lost")
+            sizes = sizes.join(losses, order, "left").withColumn(DIAGNOSES.name, fewer)
         folds = {f"{name}_before": total(F.col(name)) for name in _TABLE_NAMES}
-        offsets = fold_preceding(sizes, [], [order], **folds).select(order, *folds)
+        offsets = fold_preceding(sizes, [], [order], **folds).select(order, "lost", *folds)
         self._offsets = materialize(offsets, "row-offsets")
         self._order = order
 
     def apply(self, table: Table, rows: DataFrame, after: int = 0) -> DataFrame:
         """Return a flattener's rows as the table's columns, numbered from `after + 1`."""
         row_id = F.col(f"{table.name}_before") + F.col("position") + (after + 1)
+        if table is DIAGNOSES:
+            row_id -= length(F.filter("lost", lambda lost: lost < F.col("position")))
         numbered = rows.join(self._offsets, self._order).withColumn("row_id", row_id)
         return numbered.select(*table.columns)
-
-
-def close_gaps(rows: DataFrame, order: str) -> DataFrame:
-    """Count `position` anew within each document after some of its rows were taken out."""
-    in_document = Window.partitionBy(order).orderBy("position")
-    return rows.withColumn("position", F.row_number().over(in_document) - 1)
-
-
-def shrink_sizes(sizes: DataFrame, order: str, table: Table, taken_out: DataFrame) -> DataFrame:
-    """Subtract the rows that were taken out of a table from their documents' sizes."""
-    fewer = sizes.join(taken_out.groupBy(order).count(), order, "left")
-    return fewer.withColumn(table.name, F.col(table.name) - F.zeroifnull("count")).drop("count")

@@ -84,6 +84,20 @@ def number_rows(
     return rows.join(earlier.withColumn(name, F.col(name) + (after + 1)), list(order))
 
 
+def number_by_position(rows: DataFrame, file: str, name: str = "row_id") -> DataFrame:
+    """Number rows without gaps from 1, by the column `file` and then their unique `position` in it.
+
+    Only a bit mask for every 64 positions is sorted and joined back, not a number for every row.
+    """
+    bit = F.expr("shiftleft(1L, position % 64)")
+    in_blocks = rows.withColumn("_block", F.expr("position div 64"))
+    masks = in_blocks.groupBy(file, "_block").agg(F.bit_or(bit).alias("_mask"))
+    offsets = fold_preceding(masks, [], [file, "_block"], _before=total(F.bit_count("_mask")))
+    own_or_earlier = F.expr("bit_count(shiftleft(_mask, 63 - position % 64))")
+    numbered = in_blocks.join(offsets, [file, "_block"])
+    return numbered.select(*rows.columns, (F.col("_before") + own_or_earlier).alias(name))
+
+
 def _earlier_rows(keys: Sequence[str], order: Sequence[str]) -> WindowSpec:
     return Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
 

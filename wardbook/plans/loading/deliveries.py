@@ -9,12 +9,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardbook.functions.json_text import to_json_text
-from wardbook.model import KEYED_TABLES, NOTE, NOTES, Table
+from wardbook.model import KEYED_TABLES, NOTE, NOTES, PATIENT, Table
 from wardbook.operators.constraints import key_values, merge_reasons, repeated_keys
-from wardbook.operators.decoding import accepted, decode_note_files, decode_patient_records, refused
+from wardbook.operators.decoding import (
+    accepted,
+    decode_note_files,
+    decode_patient_files,
+    decode_patient_records,
+    refused,
+)
 from wardbook.operators.flattening import Flattener
 from wardbook.operators.frames import stack
-from wardbook.operators.running import number_rows
+from wardbook.operators.running import number_by_position
 from wardbook.session import materialize, scratch_folder
 from wardbook.sources.datasets import Datasets
 from wardbook.sources.store import Store
@@ -33,10 +39,13 @@ class PatientDelivery(Flattener):
 
     def __init__(self, records: DataFrame, *, defaults: bool, times_as_sent: bool = False):
         decoded = decode_patient_records(records, defaults=defaults, times_as_sent=times_as_sent)
-        spark = records.sparkSession
-        staging = Store(spark, scratch_folder(spark, "patient-records"))
-        staging.replace("records", decoded.select(*REFUSED_RECORD_COLUMNS, "document.*"))
+        self._stage(decoded.select(*REFUSED_RECORD_COLUMNS, "document.*"))
         self._records = records
+
+    def _stage(self, decoded: DataFrame) -> None:
+        spark = decoded.sparkSession
+        staging = Store(spark, scratch_folder(spark, "patient-records"))
+        staging.replace("records", decoded)
         self._staged = partial(Datasets(spark, staging).fields, "records")
         super().__init__(lambda *paths: accepted(self._staged("reason", *paths)), "record_no")
 
@@ -71,6 +80,20 @@ class PatientDelivery(Flattener):
         return self.rows(table, [table.natural_key])
 
 
+class PatientFileDelivery(PatientDelivery):
+    """The same for whole JSON files, whose records are numbered by file and position.
+
+    An unreadable file counts as one malformed record. `files` has each record's `file_no`.
+    """
+
+    def __init__(self, files: DataFrame):
+        decoded = materialize(decode_patient_files(files).fillna(0, ["position"]), "patient-files")
+        self._stage(number_by_position(decoded, "file_no", "record_no"))
+        as_read = to_json_text(F.struct(*PATIENT.schema.names)).alias("json_text")
+        self._records = self._staged("record_no", *PATIENT.paths).select("record_no", as_read)
+        self.files = self._staged("record_no", "file_no", "subject_id")
+
+
 def without_refused_records(rows: DataFrame, store: Store) -> DataFrame:
     """Leave out the rows of the records that were set aside in a store."""
     return rows.join(store[REFUSED_RECORDS].select("record_no"), "record_no", "left_anti")
@@ -100,4 +123,5 @@ class NoteDelivery:
 
     def numbered(self, store: Store, *findings: DataFrame) -> DataFrame:
         """Set notes aside like `set_aside`, and return the others as table rows in sent order."""
-        return number_rows(self.set_aside(store, *findings), _PLACE_IN_FILE).select(*NOTES.columns)
+        notes = self.set_aside(store, *findings)
+        return number_by_position(notes, "file_no").select(*NOTES.columns)

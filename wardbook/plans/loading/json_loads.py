@@ -5,16 +5,25 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardbook.model import DIAGNOSES, NOTES, PATIENT_TABLES, Table
+from wardbook.model import DIAGNOSES, NOTES, PATIENT_TABLES, SCHEMAS, Table
 from wardbook.operators.codes import mark_known, repair_codes
-from wardbook.operators.flattening import RowNumbering, close_gaps, shrink_sizes
-from wardbook.operators.frames import stack_tables
-from wardbook.plans.loading.deliveries import NoteDelivery, PatientDelivery, without_refused_records
+from wardbook.operators.flattening import RowNumbering
+from wardbook.operators.frames import empty_frame, stack_tables
+from wardbook.plans.loading.deliveries import (
+    REFUSED_RECORDS,
+    NoteDelivery,
+    PatientDelivery,
+    PatientFileDelivery,
+    without_refused_records,
+)
 from wardbook.plans.loading.order import parents_first
+from wardbook.session import materialize
 from wardbook.sources.datasets import Datasets, Source, Target
+from wardbook.sources.delivered_files import read_code_mapping, read_json_files
 from wardbook.sources.store import Store, open_target
 
 _REFUSED_DIAGNOSES = "refused_json_diagnoses"
+_ROW_KEYS = ("table_name", "row_id", "subject_id", "hadm_id", "icustay_id", "seq_num", "icd9_code")
 
 
 def load_patient_json(spark: SparkSession, source: Source, target: Target = None) -> DataFrame:
@@ -26,39 +35,79 @@ def load_patient_json(spark: SparkSession, source: Source, target: Target = None
     """
     with open_target(spark, target) as store:
         fill_patient_tables(store, Datasets(spark, source))
-    store.log_row_counts([table.name for table in PATIENT_TABLES])
-    return stack_tables({table.name: store[table.name] for table in PATIENT_TABLES}).select(
-        *("table_name", "row_id", "subject_id", "hadm_id", "icustay_id", "seq_num", "icd9_code"),
-        F.coalesce("dob", "admittime", "intime").alias("start_time"),
-        F.coalesce("expire_flag", "hospital_expire_flag").alias("flag"),
+    return _written_rows(store).select(
+        *_ROW_KEYS, "start_time", F.coalesce("expire_flag", "hospital_expire_flag").alias("flag")
     )
 
 
+def load_patient_files(
+    spark: SparkSession,
+    source: Source,
+    target: Target = None,
+    json_folder: str | None = None,
+    mapping_file: str | None = None,
+) -> DataFrame:
+    """Load whole JSON files of patients, in any of four envelopes, like `load_patient_json`.
+
+    The files are the source's `patient_json_files`, repaired by its `icd9_code_mapping`. Or they
+    are the real files in `json_folder`, repaired only if a `mapping_file` is given: one JSON object
+    from sent codes to right ones. The dictionary is always the source's. What is refused is kept
+    with its `file_no`. Returns the keys, file and start time of every written row.
+    """
+    data = Datasets(spark, source)
+    if mapping_file:
+        mapping = read_code_mapping(spark, mapping_file)
+    elif json_folder or "icd9_code_mapping" not in data:
+        mapping = empty_frame(spark, SCHEMAS["icd9_code_mapping"])
+    else:
+        mapping = data["icd9_code_mapping"]
+    files = read_json_files(spark, json_folder) if json_folder else data["patient_json_files"]
+    delivery = PatientFileDelivery(files)
+    with open_target(spark, target) as store:
+        _fill(store, delivery, mapping, data["d_icd_diagnoses"])
+        for name in (REFUSED_RECORDS, _REFUSED_DIAGNOSES):
+            store.replace(name, store[name].join(delivery.files.drop("subject_id"), "record_no"))
+    rows = _written_rows(store).join(without_refused_records(delivery.files, store), "subject_id")
+    return rows.select(*_ROW_KEYS[:2], "file_no", *_ROW_KEYS[2:], "start_time")
+
+
 def fill_patient_tables(store: Store, data: Datasets) -> PatientDelivery:
     """Replace the four patient tables of a store with the acceptable part of `patient_json`."""
     delivery = PatientDelivery(data["patient_json"], defaults=True)
+    _fill(store, delivery, data["icd9_code_mapping"], data["d_icd_diagnoses"])
+    return delivery
+
+
+def _fill(
+    store: Store, delivery: PatientDelivery, mapping: DataFrame, dictionary: DataFrame
+) -> None:
     sizes = delivery.set_aside(store, delivery.repeating_keys())
     rows = {table: delivery.rows(table) for table in PATIENT_TABLES}
-    rows[DIAGNOSES] = _with_known_codes(store, data, rows[DIAGNOSES])
-    sizes = shrink_sizes(sizes, "record_no", DIAGNOSES, store[_REFUSED_DIAGNOSES])
-    numbering = RowNumbering(sizes, "record_no")
+    repaired = repair_codes(rows[DIAGNOSES], mapping)
+    rows[DIAGNOSES] = _with_known_codes(store, repaired, dictionary)
+    numbering = RowNumbering(sizes, "record_no", store[_REFUSED_DIAGNOSES])
 
     def fill(table: Table) -> None:
         store.replace(table.name, numbering.apply(table, rows[table]))
 
     parents_first(store.spark, fill, PATIENT_TABLES)
-    return delivery
 
 
-def _with_known_codes(store: Store, data: Datasets, diagnoses: DataFrame) -> DataFrame:
-    """Repair the codes, and set aside the diagnoses whose code the dictionary still lacks."""
-    repaired = repair_codes(diagnoses, data["icd9_code_mapping"])
-    marked = mark_known(repaired, data["d_icd_diagnoses"], "icd9_code", "known")
+def _with_known_codes(store: Store, diagnoses: DataFrame, dictionary: DataFrame) -> DataFrame:
+    """Set aside the diagnoses whose code the dictionary lacks, and return the others."""
+    marked = materialize(mark_known(diagnoses, dictionary, "icd9_code", "known"), "diagnoses")
     acceptable = F.col("known") | F.col("icd9_code").isNull()
     reason = F.lit("icd9_code is not in d_icd_diagnoses").alias("reason")
     unknown = without_refused_records(marked.where(~acceptable), store)
     store.replace(_REFUSED_DIAGNOSES, unknown.select(*diagnoses.columns, reason))
-    return close_gaps(marked.where(acceptable), "record_no")
+    return marked.where(acceptable)
+
+
+def _written_rows(store: Store) -> DataFrame:
+    names = [table.name for table in PATIENT_TABLES]
+    store.log_row_counts(names)
+    rows = stack_tables({name: store[name] for name in names})
+    return rows.withColumn("start_time", F.coalesce("dob", "admittime", "intime"))
 
 
 def load_note_json(spark: SparkSession, source: Source, target: Target = None) -> DataFrame:

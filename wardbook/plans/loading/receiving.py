@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from wardbook.errors import MissingInput
 from wardbook.operators.figures import row_counts
@@ -12,6 +14,13 @@ from wardbook.sources import delivered_files
 from wardbook.sources.files import Location
 from wardbook.sources.store import Store
 
+log = logging.getLogger(__name__)
+
+STRAY_FILES = "refused_csv_files"
+
+# The column that gives the order of sending in each raw dataset.
+_SENT_AS = {"patient_json": "record_no", "note_json_files": "file_no", "csv_records": "delivery_no"}
+
 
 def receive_files(
     spark: SparkSession,
@@ -21,11 +30,16 @@ def receive_files(
     note_json: Sequence[str] = (),
     csv: Sequence[str] = (),
     code_mapping: Sequence[str] = (),
+    append: bool = False,
 ) -> DataFrame:
     """Store delivered files, unchecked, as the raw datasets; return the number of rows in each.
 
     Every kind of input is optional. It is given as candidate files or folders, of which the first
-    that exists is read, so a corrected delivery can be listed before the one it replaces.
+    that exists is read, so a corrected delivery can be listed before the one it replaces. Files
+    among the CSV that are named after no table are listed in `refused_csv_files`.
+
+    With `append`, the files are a further delivery, whose numbers follow the stored ones. A code
+    mapping always replaces the stored one.
     """
     if patient_json and patient_json_lines:
         raise ValueError("give patient records either as JSON files or as JSON Lines")
@@ -34,6 +48,7 @@ def receive_files(
         ("patient_json", delivered_files.read_json_lines, patient_json_lines),
         ("note_json_files", delivered_files.read_json_files, note_json),
         ("csv_records", delivered_files.read_csv_deliveries, csv),
+        (STRAY_FILES, delivered_files.stray_files, csv),
         ("icd9_code_mapping", delivered_files.read_code_mapping, code_mapping),
     )
     received = {
@@ -45,11 +60,23 @@ def receive_files(
         raise ValueError("no files to receive")
     with Store(spark, target) as store:
         for name, rows in received.items():
-            store.replace(name, rows)
+            if append and name in store and name != "icd9_code_mapping":
+                store.append(name, _numbered_on(rows, store, name))
+            else:
+                store.replace(name, rows)
+    if csv and (strays := store[STRAY_FILES].count()):
+        log.warning("%d files are named after no table; see %s", strays, STRAY_FILES)
     counts = row_counts({name: store[name] for name in received}, "row_count")
     return counts.withColumnRenamed("label", "dataset")
 
 
+def _numbered_on(rows: DataFrame, store: Store, name: str) -> DataFrame:
+    if name not in _SENT_AS:
+        return rows
+    last = store[name].agg(F.zeroifnull(F.max(_SENT_AS[name]))).first()[0]
+    return rows.withColumn(_SENT_AS[name], F.col(_SENT_AS[name]) + last)
+
+
 def _first_existing(spark: SparkSession, candidates: Sequence[str]) -> str:
     for path in candidates:
         if Location(spark, path).exists():

@@ -115,12 +115,9 @@ def cluster_note_documents(
     Returns each written file's number of notes and the keys of its first and last one.
     """
     data = Datasets(spark, source)
-    # Documents have no key and may be identical. Their place in the input files tells them apart,
-    # and is the same whenever a task is run again.
-    notes = data.from_files("note_docs").withColumn("place", F.monotonically_increasing_id())
-    runs = notes.repartitionByRange(max_files, *NOTE_KEYS, "place").drop("place")
+    notes = data.as_stored("note_docs", data.with_places("note_docs"))
     with open_target(spark, target) as store:
-        write_note_collection(store, data.as_stored("note_docs", runs))
+        write_note_collection(store, notes, "place", files=max_files)
 
     keys = F.struct(*NOTE_KEYS)
     files = (

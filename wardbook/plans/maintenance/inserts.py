@@ -27,6 +27,7 @@ from wardbook.plans.loading.deliveries import REFUSED_RECORDS, PatientDelivery
 from wardbook.plans.loading.order import parents_first
 from wardbook.session import materialize
 from wardbook.sources.datasets import Datasets, Source, Target
+from wardbook.sources.layout import write_patient_collection
 from wardbook.sources.store import open_target
 
 
@@ -84,7 +85,7 @@ def insert_patients_into_documents(
         added = offered.join(store[REFUSED_RECORDS].select("record_no"), "record_no", "left_anti")
         new_documents = data.as_stored("patient_docs", added.drop("record_no", "reason"))
         data.copy_to(store, "patient_docs")
-        store.append("patient_docs", new_documents)
+        write_patient_collection(store, new_documents, append=True)
 
     documents = Datasets(spark, store).fields(
         "patient_docs",

@@ -68,8 +68,8 @@ def fill_patient_collection(store: Store, tables: Mapping[str, DataFrame], porta
 
 def fill_note_collection(store: Store, tables: Mapping[str, DataFrame], portable: bool) -> None:
     """Replace the note collection of a store with the notes of `tables`."""
-    notes = tables["noteevents"].select(*NOTE.columns)
-    write_note_collection(store, portable_values(notes) if portable else notes)
+    notes = tables["noteevents"].select("row_id", *NOTE.columns)
+    write_note_collection(store, portable_values(notes) if portable else notes, "row_id")
 
 
 def flatten_patient_documents(

@@ -6,6 +6,7 @@ import os
 from collections.abc import Iterator, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from wardbook.functions.nested import prune_type
@@ -50,9 +51,13 @@ class Datasets(Mapping[str, DataFrame]):
             return self._in_model_types(name, self._frames[name].to(schema))
         return self._in_model_types(name, self._store.read(name, schema))
 
-    def from_files(self, name: str) -> DataFrame:
-        """Return a dataset as a scan of files, whose tasks get their rows in a repeatable order."""
-        return materialize(self[name], name) if self._store is None else self[name]
+    def with_places(self, name: str) -> DataFrame:
+        """Return a dataset with each row's `place` in its files, which tells equal rows apart.
+
+        It is the same whenever a task is run again.
+        """
+        rows = materialize(self[name], name) if self._store is None else self[name]
+        return rows.withColumn("place", F.monotonically_increasing_id())
 
     def first_present(self, candidates: Sequence[str]) -> DataFrame | None:
         """Return the first of several datasets that exists, if any does."""

@@ -7,11 +7,12 @@ JSON Lines, which is split like any text.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wardbook.errors import ConstraintViolation
 from wardbook.model import TABLES, Table
-from wardbook.operators.decoding import unwrap_files
+from wardbook.operators.decoding import decode_csv_records, refused, unwrap_files
 from wardbook.operators.running import number_rows
 from wardbook.session import materialize
 
@@ -59,38 +60,34 @@ def read_csv_deliveries(spark: SparkSession, path: str) -> DataFrame:
     """Read the CSV files below a folder in the shape of `csv_records`.
 
     A file is named after its table, in any case. The files in one folder are one delivery, and
-    deliveries are numbered by their paths.
+    deliveries are numbered by their paths. `stray_files` lists the files with other names.
     """
-    file_name = F.lower(F.regexp_extract("path", r"(?i)([^/]+)\.csv$", 1))
-    files = (
-        _whole_files(spark, path)
-        .withColumns({"target_table": file_name, "folder": F.regexp_replace("path", "[^/]*$", "")})
-        .where(F.col("target_table").isin(*TABLES))
-    )
-    records = F.posexplode(F.regexp_extract_all("content", F.lit(_CSV_RECORD)))
-    return (
-        _numbered_by(files, "folder", "delivery_no")
-        .select("delivery_no", "target_table", records.alias("record_no", "csv_text"))
-        .withColumn("record_no", F.col("record_no").cast("long") + 1)
-    )
+    folder = F.regexp_replace("path", "[^/]*$", "")
+    files = _whole_files(spark, path).withColumns({"target_table": _table_name(), "folder": folder})
+    named = files.where(F.col("target_table").isin(*TABLES))
+    return _csv_records(_numbered_by(named, "folder", "delivery_no"))
+
+
+def stray_files(spark: SparkSession, path: str) -> DataFrame:
+    """List the files below a folder of CSV deliveries that are named after no table."""
+    strays = _whole_files(spark, path).where(~_table_name().isin(*TABLES))
+    return strays.select("path", F.lit("file is not named <table>.csv").alias("reason"))
 
 
 def read_csv_table(spark: SparkSession, path: str, table: Table) -> DataFrame:
-    """Read trusted CSV files straight into a table's types with Spark's own parser.
+    """Read CSV files of any name into a table's types, or fail if a record does not fit.
 
-    Fields bind by position, the header is skipped unread, and a value that cannot be read fails
-    the job. Only files of notes are taken to hold line breaks; all others are split between tasks.
+    Fields bind by position and are read exactly, and each file's header is skipped unread. The
+    `ConstraintViolation` names the first bad record. Keys are not compared with each other.
     """
-    return spark.read.csv(
-        path,
-        schema=table.schema,
-        header=True,
-        mode="FAILFAST",
-        escape='"',
-        multiLine="text" in table.columns,
-        # With any other marker for null, a quoted empty field stays the empty string.
-        nullValue="\x00",
-    )
+    files = _whole_files(spark, path).withColumn("target_table", F.lit(table.name))
+    records = _csv_records(files.withColumnRenamed("path", "delivery_no"))
+    decoded = decode_csv_records(records, [table])
+    decoded = materialize(decoded.drop("csv_text", "faults"), "csv-table")
+    bad = refused(decoded).drop(table.name).orderBy("delivery_no", "record_no").first()
+    if bad:
+        raise ConstraintViolation(f"{bad.delivery_no}, record {bad.record_no}: {bad.reason}")
+    return decoded.select(f"{table.name}.*")
 
 
 def read_code_mapping(spark: SparkSession, path: str) -> DataFrame:
@@ -101,6 +98,16 @@ def read_code_mapping(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
+def _table_name() -> Column:
+    return F.lower(F.regexp_extract("path", r"(?i)([^/]+)\.csv$", 1))
+
+
+def _csv_records(files: DataFrame) -> DataFrame:
+    records = F.posexplode(F.regexp_extract_all("content", F.lit(_CSV_RECORD)))
+    cut = files.select("delivery_no", "target_table", records.alias("record_no", "csv_text"))
+    return cut.withColumn("record_no", F.col("record_no").cast("long") + 1)
+
+
 def _whole_files(spark: SparkSession, path: str) -> DataFrame:
     files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path)
     return files.select("path", F.col("content").cast("string"))

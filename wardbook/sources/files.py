@@ -19,6 +19,9 @@ class Location:
     def exists(self) -> bool:
         return self._system.exists(self._path)
 
+    def size(self) -> int:
+        return self._system.getFileStatus(self._path).getLen()
+
     def names(self, pattern: str = "*") -> list[str]:
         """Return the sorted names in this folder that match a glob; none if it does not exist."""
         if not self.exists():

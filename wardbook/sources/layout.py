@@ -1,38 +1,53 @@
 """Writing document collections in a layout that stands in for indexes.
 
-Each gender has files of its own, and each file is sorted by the ids and has Bloom filters on them.
-A lookup skips the row groups that lack its value and most pages of those that have it. This takes
-no shuffle; `cluster_note_documents` spends one to bring each patient's notes into one place.
+The files of one write hold consecutive ranges of the ids, and each gender has a folder of its own.
+So a lookup lists one folder, or skips all files but one by their statistics. Bloom filters and
+small pages narrow it down further, also for an id that is not the first in the order.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wardbook.sources.store import Store
+from wardbook.sources.store import Layout, Store
 
 NOTE_KEYS = ("subject_id", "hadm_id")
 
 # The most documents that a lookup reads for one hit by a Bloom filter, or by the sort order.
 ROW_GROUP_SIZE = 10_000
-PAGE_SIZE = 2_000
+PAGE_SIZE = 1_000
+
+
+def write_patient_collection(store: Store, documents: DataFrame, *, append: bool = False) -> None:
+    """Replace or extend `patient_docs`, laid out for lookups by `subject_id` and by `gender`."""
+    layout = Layout(["subject_id"], _lookup_options(["subject_id"]), split_by="gender")
+    write = store.append if append else store.replace
+    write("patient_docs", documents.repartitionByRange("subject_id"), layout)
+
 
+def write_note_collection(
+    store: Store, notes: DataFrame, place: str, *, append: bool = False, files: int | None = None
+) -> None:
+    """Replace or extend `note_docs`, laid out for lookups by `subject_id` and by `hadm_id`.
 
-def write_patient_collection(store: Store, documents: DataFrame) -> None:
-    """Replace `patient_docs`, laid out for lookups by `subject_id` and by `gender`."""
-    # As a folder name, the gender itself would lose the difference between empty and null.
-    by_gender = documents.withColumn("gender_code", F.hex("gender"))
-    in_order = by_gender.sortWithinPartitions("gender_code", "subject_id")
-    store.replace("patient_docs", in_order, _lookup_options("subject_id"), ["gender_code"])
+    The column `place` is not stored. It tells the notes of one admission apart, so that they can
+    span files. `files` limits their number, which otherwise follows the size of the notes.
+    """
+    order = [F.col(name) for name in (*NOTE_KEYS, place)]
+    runs = notes.repartitionByRange(files, *order) if files else notes.repartitionByRange(*order)
+    write = store.append if append else store.replace
+    write("note_docs", runs.drop(place), Layout(NOTE_KEYS, _lookup_options(NOTE_KEYS)))
 
 
-def write_note_collection(store: Store, notes: DataFrame) -> None:
-    """Replace `note_docs`, laid out for lookups by `subject_id` and by `hadm_id`."""
-    store.replace("note_docs", notes.sortWithinPartitions(*NOTE_KEYS), _lookup_options(*NOTE_KEYS))
+def write_clustered(store: Store, name: str, rows: DataFrame, keys: Sequence[str]) -> None:
+    """Replace any dataset with unique `keys`, laid out for lookups by the first of them."""
+    store.replace(name, rows.repartitionByRange(*keys), Layout(keys, _lookup_options(keys[:1])))
 
 
-def _lookup_options(*ids: str) -> dict[str, str]:
+def _lookup_options(ids: Sequence[str]) -> dict[str, str]:
     return {
         **{f"parquet.bloom.filter.enabled#{name}": "true" for name in ids},
         **{f"parquet.bloom.filter.expected.ndv#{name}": str(ROW_GROUP_SIZE) for name in ids},

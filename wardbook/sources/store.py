@@ -17,6 +17,7 @@ import logging
 import os
 import uuid
 from collections.abc import Iterator, Mapping, Sequence
+from dataclasses import dataclass, field
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
@@ -25,14 +26,26 @@ from pyspark.sql.types import StructType
 
 from wardbook.errors import MissingInput
 from wardbook.model import SCHEMAS
-from wardbook.operators.figures import row_counts
-from wardbook.operators.frames import empty_frame, stack
+from wardbook.operators.frames import empty_frame, stack, stack_tables
 from wardbook.session import scratch_folder
 from wardbook.sources.files import Location
 
 log = logging.getLogger(__name__)
 
 _TEXT_SCHEMA = StructType().add("value", "string")
+_SPLIT = "split"
+
+
+@dataclass(frozen=True)
+class Layout:
+    """The order of the rows in each file, and options for the Parquet writer.
+
+    Each value of the text column `split_by` gets a folder, and a filter on it lists no other.
+    """
+
+    order: Sequence[str] = ()
+    options: Mapping[str, str] = field(default_factory=dict)
+    split_by: str | None = None
 
 
 class Store(Mapping[str, DataFrame]):
@@ -96,15 +109,18 @@ class Store(Mapping[str, DataFrame]):
             return StructType.fromJson(recorded)
         return SCHEMAS.get(name) or self.spark.read.parquet(*self.folders(name)).schema
 
-    def read(self, name: str, schema: StructType) -> DataFrame:
-        """Read those columns and nested fields of a dataset that `schema` names."""
-        folders = self.folders(name)
-        if not folders:
-            return empty_frame(self.spark, schema)
-        entry = self._entry(name)
-        # Only in a dataset that was written elsewhere can a subfolder's name stand for a column.
-        reader = self.spark.read.option("recursiveFileLookup", entry["schema"] is not None)
-        return reader.load(folders, entry["format"], schema)
+    def read(self, name: str, schema: StructType, skipped_folders: int = 0) -> DataFrame:
+        """Read those columns and nested fields of a dataset that `schema` names.
+
+        Skipping its first folders leaves what was appended after them.
+        """
+        entry, by_column = self._entry(name), {}
+        for folder in entry["folders"][skipped_folders:]:
+            column = entry.get("split_by", {}).get(folder)
+            paths = by_column.setdefault(column if column in schema.names else None, [])
+            paths.append(f"{self.root}/{folder}")
+        parts = [self._scan(entry, paths, schema, column) for column, paths in by_column.items()]
+        return stack(parts) if parts else empty_frame(self.spark, schema)
 
     def create(self, name: str, schema: StructType) -> None:
         """Make `name` an empty dataset with the given schema, whatever it was before."""
@@ -114,35 +130,19 @@ class Store(Mapping[str, DataFrame]):
         """Remove `name` from the store if it is there."""
         self._datasets.pop(name, None)
 
-    def replace(
-        self,
-        name: str,
-        rows: DataFrame,
-        options: Mapping[str, str] | None = None,
-        subfolders: Sequence[str] = (),
-    ) -> None:
-        """Make `rows` the whole content of a dataset.
+    def replace(self, name: str, rows: DataFrame, layout: Layout | None = None) -> None:
+        """Make `rows` the whole content of a dataset."""
+        self._write(name, rows, layout or Layout(), earlier={})
 
-        `options` go to the Parquet writer. The columns in `subfolders` only decide which rows may
-        share a file, and are not part of the dataset.
-        """
-        folder = self._new_folder(name)
-        writer = rows.write.options(**(options or {})).partitionBy(*subfolders)
-        writer.parquet(f"{self.root}/{folder}")
-        self._record(name, rows.drop(*subfolders).schema, [folder])
-
-    def append(self, name: str, rows: DataFrame) -> DataFrame:
+    def append(self, name: str, rows: DataFrame, layout: Layout | None = None) -> DataFrame:
         """Add `rows` to a dataset and return them as written.
 
         They may lack fields or bring new ones, at any depth; either side reads those as null.
         """
         if name in self and rows.schema.simpleString() != self.schema(name).simpleString():
             rows = stack([empty_frame(rows.sparkSession, self.schema(name)), rows])
-        folder = self._new_folder(name)
-        rows.write.parquet(f"{self.root}/{folder}")
-        earlier = self._entry(name)["folders"] if name in self else []
-        self._record(name, rows.schema, [*earlier, folder])
-        return self.spark.read.schema(rows.schema).parquet(f"{self.root}/{folder}")
+        self._write(name, rows, layout or Layout(), earlier=self._datasets.get(name, {}))
+        return self.read(name, rows.schema, len(self.folders(name)) - 1)
 
     def replace_sifted(self, name: str, rows: DataFrame) -> None:
         """In one pass, write rows without a `reason` as `name`, the rest as `refused_<name>`."""
@@ -176,9 +176,37 @@ class Store(Mapping[str, DataFrame]):
 
     def log_row_counts(self, names: Sequence[str]) -> None:
         """Count the written rows of the named datasets and report them to the log."""
-        counts = row_counts({name: self[name] for name in names}, "rows")
-        for name, rows in counts.collect():
-            log.info("%s/%s holds %d rows", self.root, name, rows)
+        tables = stack_tables({name: self[name].select() for name in names})
+        counts = dict(tables.groupBy("table_name").count().collect())
+        for name in names:
+            log.info("%s/%s holds %d rows", self.root, name, counts.get(name, 0))
+
+    def _write(self, name: str, rows: DataFrame, layout: Layout, earlier: dict) -> None:
+        schema, folder = rows.schema, self._new_folder(name)
+        split_by, subfolders = dict(earlier.get("split_by", {})), []
+        if layout.split_by:
+            # As a folder's name, the value itself would lose the difference between empty and null.
+            rows = rows.withColumn(_SPLIT, F.concat(F.lit("x"), F.hex(layout.split_by)))
+            split_by[folder], subfolders = layout.split_by, [_SPLIT]
+        if layout.order:
+            rows = rows.sortWithinPartitions(*subfolders, *layout.order)
+        writer = rows.write.options(**layout.options).partitionBy(*subfolders)
+        writer.parquet(f"{self.root}/{folder}")
+        self._record(name, schema, [*earlier.get("folders", []), folder])
+        self._datasets[name]["split_by"] = split_by
+
+    def _scan(
+        self, entry: dict, paths: list[str], schema: StructType, split_by: str | None
+    ) -> DataFrame:
+        if split_by is None:
+            # Only in a dataset that was written elsewhere can a subfolder stand for a column.
+            reader = self.spark.read.option("recursiveFileLookup", entry["schema"] is not None)
+            return reader.load(paths, entry["format"], schema)
+        # Each write has a root of its own, which Spark would otherwise take for a mistake.
+        reader = self.spark.read.option("ignoreInvalidPartitionPaths", True)
+        rows = reader.load(paths, "parquet", StructType(list(schema)).add(_SPLIT, "string"))
+        value = F.unhex(F.substr(_SPLIT, F.lit(2))).cast("string")
+        return rows.withColumn(split_by, value).drop(_SPLIT)
 
     def _load(self) -> None:
         versions = Location(self.spark, f"{self.root}/_current").names("*.json")

@@ -6,7 +6,8 @@ import logging
 import math
 from collections.abc import Callable, Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from wardbook.session import overridden
@@ -22,38 +23,41 @@ _MIN_FILES_PER_BATCH = 4
 _MAX_FILES_PER_BATCH = 1_000
 
 
-def state_settings(partitions: int, *, on_disk: bool = False) -> dict[str, str]:
+def state_settings(partitions: int) -> dict[str, str]:
     """Return the settings for a stream's state, which Spark fixes at the stream's first start.
 
     Every partition costs each batch some files, so the number that suits batch jobs is too high.
     """
-    in_rocksdb = {
-        "spark.sql.streaming.stateStore.providerClass": (
-            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-        ),
-        "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    }
-    return {"spark.sql.shuffle.partitions": str(partitions), **(in_rocksdb if on_disk else {})}
+    return {"spark.sql.shuffle.partitions": str(partitions)}
 
 
-def replay(store: Store, job: str, rows: DataFrame, batches: int = BATCHES) -> DataFrame:
+def follow(
+    store: Store, job: str, rows: DataFrame, identity: Column, batches: int = BATCHES
+) -> DataFrame:
     """Return `rows` as a stream that delivers them in about `batches` batches, or more if large.
 
     A file is the least that a batch can hold, so the rows are first laid out as enough files in
-    the store. That happens once. A job that is started again resumes the same feed, and also
-    takes up any Parquet files that have been put into its folder since.
+    the store. Every start adds the rows whose `identity` is not yet in those files. Since the files
+    themselves are the record of what was fed, a stop at any point loses and doubles nothing.
     """
-    name = f"{job}_feed"
-    if name not in store:
-        rows_per_file = rows.count() // (batches * _MIN_FILES_PER_BATCH) + 1
-        with store:
-            store.replace(name, rows, {"maxRecordsPerFile": str(rows_per_file)})
-    (folder,) = store.folders(name)
-    log.info("%s is fed from %s", job, folder)
-    files = max(len(Location(store.spark, folder).names("part-*")), 1)
-    files_per_batch = min(math.ceil(files / batches), _MAX_FILES_PER_BATCH)
-    reader = store.spark.readStream.schema(store.schema(name))
-    return reader.option("maxFilesPerTrigger", files_per_batch).parquet(folder)
+    feed = Location(store.spark, f"{store.root}/_feeds/{job}")
+    is_new = not feed.names("part-*")
+    if not is_new:
+        fed = store.spark.read.schema(rows.schema).parquet(feed.path).select(identity.alias("fed"))
+        rows = rows.join(fed, identity == F.col("fed"), "left_anti")
+    count = rows.count()
+    if count or is_new:
+        rows_per_file = count // (batches * _MIN_FILES_PER_BATCH) + 1
+        rows.write.option("maxRecordsPerFile", rows_per_file).parquet(feed.path, mode="append")
+    log.info("%s is fed %d new rows through %s", job, count, feed.path)
+    files_per_batch = min(math.ceil(len(feed.names("part-*")) / batches), _MAX_FILES_PER_BATCH)
+    reader = store.spark.readStream.schema(rows.schema)
+    return reader.option("maxFilesPerTrigger", files_per_batch).parquet(feed.path)
+
+
+def delivery_identity(number: str) -> Column:
+    """What makes a delivered text new. Its number alone may have been that of a replaced one."""
+    return F.struct(number, F.xxhash64("json_text").alias("content"))
 
 
 def into_store(

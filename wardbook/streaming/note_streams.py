@@ -2,11 +2,14 @@
 
 None of them has a watermark. Notes are filed weeks late and files are sent again at any time, and
 a late note is still part of the patient's record.
+
+Each run takes up what has been added to its source since the last. Rows of `noteevents` are known
+by their `row_id`, so an edit to one that was already streamed is not taken up.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -17,51 +20,75 @@ from wardbook.model import NOTE
 from wardbook.operators.decoding import accepted, decode_note_files, refused
 from wardbook.operators.intervals import IntervalLookup
 from wardbook.plans.loading.deliveries import REFUSED_NOTE_COLUMNS, REFUSED_NOTES
+from wardbook.session import materialize, scratch_folder
 from wardbook.sources.datasets import Datasets, Source, Target
+from wardbook.sources.layout import write_note_collection
 from wardbook.sources.store import Store, open_target
-from wardbook.streaming.feeds import BATCHES, into_store, replay, run_to_end, state_settings
+from wardbook.streaming.feeds import (
+    BATCHES,
+    delivery_identity,
+    follow,
+    into_store,
+    run_to_end,
+    state_settings,
+)
 
 _DAILY_STATE_PARTITIONS = 4
 
 
 def note_document_writer(files: DataFrame, store: Store) -> DataStreamWriter:
-    """Append each distinct note in a stream of JSON files to `note_docs`, once.
+    """Append each note in a stream of JSON files to `note_docs`, unless the collection has it.
 
-    The state holds a 32-byte digest of every note that this stream has seen, not its text, and a
-    batch looks up only its own. Unreadable files and unfit notes go to `refused_note_json`.
+    The collection itself is the stream's only state. Notes are compared by digest, and only the
+    text of the new ones is shuffled. Unreadable files and unfit notes go to `refused_note_json`.
     """
-    place_if_refused = F.when(F.col("reason").isNotNull(), F.struct("file_no", "position"))
-    content = to_json_text(F.struct(*NOTE.columns, place_if_refused.alias("place")))
-    notes = decode_note_files(files).withColumn("digest", digest(content))
+    stored = _StoredDigests()
 
     def append(batch: DataFrame, current: Store) -> None:
-        batch.persist()
-        try:
-            new = accepted(batch).select(*NOTE.columns)
-            current.append("note_docs", Datasets(store.spark, current).as_stored("note_docs", new))
-            current.append(REFUSED_NOTES, refused(batch).select(*REFUSED_NOTE_COLUMNS))
-        finally:
-            batch.unpersist()
+        marks = {"digest": _note_digest(), "place": F.monotonically_increasing_id()}
+        notes = materialize(decode_note_files(batch).withColumns(marks), "note-batch")
+        firsts = accepted(notes).groupBy("digest").agg(F.min("place").alias("place"))
+        if "note_docs" in current:
+            firsts = firsts.join(stored.of(current), "digest", "left_anti")
+        new = notes.join(firsts, "place", "left_semi").select(*NOTE.columns, "place")
+        new = Datasets(store.spark, current).as_stored("note_docs", new)
+        write_note_collection(current, new, "place", append=True)
+        current.append(REFUSED_NOTES, refused(notes).select(*REFUSED_NOTE_COLUMNS))
+
+    return into_store(files, store, "note_documents", append)
+
+
+def _note_digest() -> Column:
+    return digest(to_json_text(F.struct(*NOTE.columns)))
+
+
+class _StoredDigests:
+    """The digests of a growing note collection, for which each of its folders is read once."""
+
+    def __init__(self) -> None:
+        self._folders: list[str] = []
+        self._path = ""
 
-    return into_store(notes.dropDuplicates(["digest"]), store, "note_documents", append)
+    def of(self, store: Store) -> DataFrame:
+        folders = store.folders("note_docs")
+        if not self._path or folders[: len(self._folders)] != self._folders:
+            self._folders, self._path = [], scratch_folder(store.spark, "note-digests")
+        added = store.read("note_docs", store.schema("note_docs"), len(self._folders))
+        typed = Datasets(store.spark, {"note_docs": added})["note_docs"]
+        digests = typed.select(_note_digest().alias("digest"))
+        digests.write.parquet(self._path, mode="append")
+        self._folders = folders
+        return store.spark.read.schema(digests.schema).parquet(self._path)
 
 
 def stream_note_documents(
-    spark: SparkSession,
-    source: Source,
-    target: Target = None,
-    batches: int = BATCHES,
-    state_partitions: int | None = None,
+    spark: SparkSession, source: Source, target: Target = None, batches: int = BATCHES
 ) -> DataFrame:
-    """Stream `note_json_files` into the note collection, storing each note once; return it.
-
-    The state is kept on disk, by default in one partition for each core of the cluster.
-    """
+    """Stream `note_json_files` into the note collection, storing each note once; return it."""
     store = open_target(spark, target)
-    files = replay(store, "note_documents", Datasets(spark, source)["note_json_files"], batches)
-    state = state_settings(state_partitions or spark.sparkContext.defaultParallelism, on_disk=True)
-    store = run_to_end(note_document_writer(files, store), store, state)
-    return Datasets(spark, store)["note_docs"]
+    delivered = Datasets(spark, source)["note_json_files"]
+    files = follow(store, "note_documents", delivered, delivery_identity("file_no"), batches)
+    return Datasets(spark, run_to_end(note_document_writer(files, store), store))["note_docs"]
 
 
 def daily_note_count_writer(
@@ -95,9 +122,9 @@ def stream_daily_note_counts(
     """Stream the notes into daily counts by category, with error marks and late filings."""
     store = open_target(spark, target)
     notes = Datasets(spark, source)["noteevents"].select(
-        "chartdate", "category", "iserror", "charttime", "storetime"
+        "row_id", "chartdate", "category", "iserror", "charttime", "storetime"
     )
-    feed = replay(store, "daily_note_counts", notes, batches)
+    feed = follow(store, "daily_note_counts", notes, F.col("row_id"), batches)
     writer = daily_note_count_writer(feed, store, late_after_hours)
     return run_to_end(writer, store, state_settings(_DAILY_STATE_PARTITIONS))["daily_note_counts"]
 
@@ -128,5 +155,5 @@ def stream_icu_stay_notes(
     data = Datasets(spark, source)
     store = open_target(spark, target)
     notes = data["noteevents"].select("row_id", "hadm_id", "charttime")
-    feed = replay(store, "icu_stay_notes", notes, batches)
+    feed = follow(store, "icu_stay_notes", notes, F.col("row_id"), batches)
     return run_to_end(icu_stay_note_writer(feed, store, data["icustays"]), store)["icu_stay_notes"]

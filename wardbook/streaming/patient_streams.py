@@ -19,7 +19,7 @@ from wardbook.plans.loading.deliveries import REFUSED_RECORD_COLUMNS, REFUSED_RE
 from wardbook.sources.datasets import Datasets, Source, Target
 from wardbook.sources.layout import write_patient_collection
 from wardbook.sources.store import Store, open_target
-from wardbook.streaming.feeds import BATCHES, into_store, replay, run_to_end
+from wardbook.streaming.feeds import BATCHES, delivery_identity, follow, into_store, run_to_end
 
 UPDATES = "patient_doc_updates"
 
@@ -80,7 +80,8 @@ def stream_patient_upserts(
     if "patient_docs" not in store:
         with store:
             data.copy_to(store, "patient_docs")
-    records = replay(store, "patient_upserts", data["patient_json"], batches)
+    identity = delivery_identity("record_no")
+    records = follow(store, "patient_upserts", data["patient_json"], identity, batches)
     with run_to_end(patient_upsert_writer(records, store), store) as store:
         merge_updates(store)
 
