@@ -15,6 +15,7 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -64,24 +65,27 @@ def fit_toxicity_model(
 
     At most `max_training_rows` labelled documents are used, picked by a hash of their id. Only the
     `max_terms` likeliest terms, and which of them each of those documents has, are collected.
-    Null and contradictory labels are ignored, and repeated rows count once. Without any toxic
-    example, every score is 0.
+    Null and contradictory labels are ignored. A repeated row counts again when the terms are
+    picked, but not when they are weighed. Without any toxic example, every score is 0.
     """
     spark = documents.sparkSession
     characters = fit_character_model(documents)
     shipped = spark.sparkContext.broadcast(characters)
-    restore = batch_function(spark, lambda texts: shipped.value.restore(texts), "string")
 
     labelled = known_labels(labels, "toxic").join(documents.select("doc_id"), "doc_id", "left_semi")
     sample = labelled.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_training_rows)
     texts = documents.select("doc_id", whole_text().alias("text"))
-    examples = texts.join(F.broadcast(sample), "doc_id").distinct()
-    examples = settle(examples.withColumn("text", restore("text")), "toxicity-examples")
-
-    terms = _likeliest_terms(examples, max_terms)
-    schema = "doc_id long, label int, terms array<long>"
-    seen = map_batches(examples, partial(_list_terms, terms=terms), schema).toArrow()
-    chances, background = _fit_noisy_or(seen.sort_by("doc_id"), len(terms))
+    sample = settle(sample, "toxicity-labels")
+    examples = texts.join(F.broadcast(sample), "doc_id")
+
+    rate = sample.agg(F.avg("label")).first()[0] or 0.0
+    count_terms = partial(_count_terms, characters=shipped)
+    counts = map_batches(examples, count_terms, "term binary, texts long, toxic long")
+    terms = _likeliest_terms(counts, rate, max_terms)
+    list_terms = partial(_list_terms, characters=shipped, terms=terms)
+    seen = map_batches(examples, list_terms, "doc_id long, label int, terms array<long>").distinct()
+    seen = seen.orderBy("doc_id", "terms").limit(max_training_rows)
+    chances, background = _fit_noisy_or(seen.toArrow(), len(terms))
     telling = chances > 0.01
     return ToxicityModel(characters, terms.filter(telling), chances[telling], background)
 
@@ -99,10 +103,8 @@ def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
     return with_fields(documents, assess(whole_text()))
 
 
-def _likeliest_terms(examples: DataFrame, count: int) -> pa.BinaryArray:
-    """The terms whose texts are toxic more often than others by the most standard deviations."""
-    rate = examples.agg(F.avg("label")).first()[0] or 0.0
-    per_batch = map_batches(examples, _count_terms, "term binary, texts long, toxic long")
+def _likeliest_terms(per_batch: DataFrame, rate: float, count: int) -> pa.BinaryArray:
+    """The terms whose texts exceed the usual `rate` of toxic ones by the most deviations."""
     totals = per_batch.groupBy("term").agg(*[F.sum(n).alias(n) for n in ("texts", "toxic")])
     excess = (F.col("toxic") - rate * F.col("texts")) / F.sqrt("texts")
     is_significant = excess > MIN_DEVIATIONS * math.sqrt(rate * (1 - rate))
@@ -132,9 +134,9 @@ def _find_terms(texts: pa.StringArray, terms: pa.BinaryArray) -> tuple[np.ndarra
     return distinct_pairs(owners[found >= 0], found[found >= 0])
 
 
-def _count_terms(batches: Batches) -> Iterator:
+def _count_terms(batches: Batches, characters: Broadcast) -> Iterator:
     for batch in batches:
-        owners, written = _all_terms(batch["text"])
+        owners, written = _all_terms(characters.value.restore(batch["text"]))
         encoded = written.dictionary_encode()
         owners, found = distinct_pairs(owners, encoded.indices.to_numpy())
         toxic = found[batch["label"].to_numpy()[owners] == 1]
@@ -142,9 +144,9 @@ def _count_terms(batches: Batches) -> Iterator:
         yield encoded.dictionary, np.bincount(found), np.bincount(toxic, minlength=kinds)
 
 
-def _list_terms(batches: Batches, terms: pa.BinaryArray) -> Iterator:
+def _list_terms(batches: Batches, characters: Broadcast, terms: pa.BinaryArray) -> Iterator:
     for batch in batches:
-        owners, found = _find_terms(batch["text"], terms)
+        owners, found = _find_terms(characters.value.restore(batch["text"]), terms)
         yield batch["doc_id"], batch["label"], as_lists(owners, pa.array(found), len(batch))
 
 
