@@ -18,6 +18,7 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import partial
 from pathlib import Path
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,13 +31,24 @@ SPLIT_PATTERN = r" ?\p{L}+|'(?:s|t|re|ve|m|ll|d)| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+
 # Beyond this many bytes, merging one pair at a time would take too long.
 LONG_WORD_BYTES = 2_000
 
-_NO_RANK = 2**31 - 1
+# A rank and a position in a word that is not long share one integer.
+_POSITION_BITS = 11
+_NO_RANK = 2 ** (31 - _POSITION_BITS) - 1
 # A word's cuts are stored as ASCII characters, after the word between two bytes that UTF-8 lacks.
-_MAX_STORED_BYTES = 127
+_MAX_STORED_BYTES = 126
 _BEFORE_WORD, _AFTER_WORD = b"\xff", b"\xfe"
 
-# Gives the rank of the bytes of a word from one offset up to another, or null.
+# Gives the rank of the bytes of a word from one position up to another, from 1, or null.
 Ranks = Callable[[Column, Column], Column]
+# Gives the bucket that a key belongs in.
+Buckets = Callable[[Column], Column]
+
+
+class _Table(NamedTuple):
+    """One row with an array of `size` buckets."""
+
+    row: DataFrame
+    size: int
 
 
 @dataclass(frozen=True)
@@ -53,6 +65,8 @@ class Vocabulary:
         by_rank = {int(rank): base64.b64decode(token) for token, rank in lines}
         if len({piece for piece in by_rank.values() if len(piece) == 1}) < 256:
             raise ValueError(f"{path} does not have a token for every byte")
+        if max(by_rank) >= _NO_RANK:
+            raise ValueError(f"{path} has ranks of {_NO_RANK} or more")
         return cls([by_rank.get(rank, b"") for rank in range(max(by_rank) + 1)], pattern)
 
 
@@ -70,7 +84,7 @@ def encode(
     ranks = _rank_map(documents.sparkSession, vocabulary)
     occurrences = documents.select(F.explode(words).alias("key"))
 
-    def token_ids(rank_map: Column, stored_ids: Column, stored_cuts: Column) -> Column:
+    def token_ids(rank_map: Buckets, stored_ids: Buckets, stored_cuts: Buckets) -> Column:
         def of_word(word: Column) -> Column:
             cuts = F.coalesce(_look_up_cuts(stored_cuts, word), _cuts(word, rank_map))
             return F.coalesce(_look_up(stored_ids, word), _ids(word, cuts, rank_map))
@@ -108,14 +122,15 @@ def _literal_pieces(pieces: Sequence[bytes]) -> Column:
     return F.from_json(F.lit(listed), "array<binary>")
 
 
-def _rank_map(spark: SparkSession, vocabulary: Vocabulary) -> DataFrame:
+def _rank_map(spark: SparkSession, vocabulary: Vocabulary) -> _Table:
     ranked = F.posexplode(_literal_pieces(vocabulary.pieces)).alias("value", "key")
     tokens = spark.range(1, numPartitions=1).select(ranked).where(F.length("key") > 0)
     # Most pairs are no token, and an empty bucket says so soonest.
-    return settle(_in_buckets(tokens, _as_map(), 2 * len(vocabulary.pieces)), "ranks")
+    row, size = _in_buckets(tokens, _as_map(), 2 * len(vocabulary.pieces))
+    return _Table(settle(row, "ranks"), size)
 
 
-def _word_tables(occurrences: DataFrame, ranks: DataFrame, max_bytes: int) -> list[DataFrame]:
+def _word_tables(occurrences: DataFrame, ranks: _Table, max_bytes: int) -> list[_Table]:
     """Merge the frequent distinct words (`key`); return the tables of their ids and their cuts."""
     word, length = F.col("key"), F.octet_length("key")
     counts = occurrences.where(length <= _MAX_STORED_BYTES).groupBy("key").count()
@@ -123,8 +138,9 @@ def _word_tables(occurrences: DataFrame, ranks: DataFrame, max_bytes: int) -> li
     chosen = repeated.where(_fitting(repeated, 2 * length + 4, max_bytes * 3 // 4))
     merged = settle(_with_tables(chosen, "cuts", [ranks], partial(_cuts, word)), "word-cuts")
 
-    # Four bytes for each id, and Spark's own layout.
-    is_common = _fitting(merged, length + 4 * F.size("cuts") + 64, max_bytes // 4)
+    # Whatever the cuts leave goes to ids, at four bytes each and Spark's own layout.
+    cut_bytes = merged.agg(F.sum(length + F.size("cuts") + 4)).first()[0] or 0
+    is_common = _fitting(merged, 3 * F.size("cuts") + 52, max_bytes - cut_bytes)
     common, others = merged.where(is_common), merged.where(~is_common)
     with_ids = _with_tables(common, "value", [ranks], partial(_ids, word, F.col("cuts")))
     entry = F.concat(_marked(word), F.array_join(F.transform("cuts", lambda at: F.char(at)), ""))
@@ -149,22 +165,18 @@ def _as_map() -> Column:
     return F.map_from_entries(F.collect_list(F.struct("key", "value")))
 
 
-def _in_buckets(entries: DataFrame, bucket: Column, count: int) -> DataFrame:
+def _in_buckets(entries: DataFrame, bucket: Column, count: int) -> _Table:
     """Aggregate a bounded table by the hash of `key` into one array of buckets, null if empty."""
     number = F.pmod(F.hash("key"), count).cast("long").alias("id")
     filled = entries.groupBy(number).agg(bucket.alias("bucket"))
     buckets = entries.sparkSession.range(count).join(filled, "id", "left")
     numbered = F.collect_list(F.struct(F.col("id").cast("int").alias("id"), "bucket"))
     in_order = F.array_sort(numbered, lambda one, other: one["id"] - other["id"])
-    return buckets.agg(in_order["bucket"].alias("buckets"))
-
+    return _Table(buckets.agg(in_order["bucket"].alias("buckets")), count)
 
-def _bucket(buckets: Column, key: Column) -> Column:
-    return buckets[F.pmod(F.hash(key), F.size(buckets))]
 
-
-def _look_up(buckets: Column, key: Column) -> Column:
-    return _bucket(buckets, key)[key]
+def _look_up(buckets: Buckets, key: Column) -> Column:
+    return buckets(key)[key]
 
 
 def _marked(word: Column) -> Column:
@@ -172,8 +184,8 @@ def _marked(word: Column) -> Column:
     return F.concat(before, word, after)
 
 
-def _look_up_cuts(buckets: Column, word: Column) -> Column:
-    bucket, next_entry = _bucket(buckets, word), F.lit(_BEFORE_WORD).cast("string")
+def _look_up_cuts(buckets: Buckets, word: Column) -> Column:
+    bucket, next_entry = buckets(word), F.lit(_BEFORE_WORD).cast("string")
 
     def cuts(rest: Column) -> Column:
         listed = F.split(F.call_function("substring_index", rest, next_entry, F.lit(1)), "")
@@ -183,42 +195,46 @@ def _look_up_cuts(buckets: Column, word: Column) -> Column:
 
 
 def _with_tables(
-    rows: DataFrame, name: str, tables: Sequence[DataFrame], value: Callable[..., Column]
+    rows: DataFrame, name: str, tables: Sequence[_Table], value: Callable[..., Column]
 ) -> DataFrame:
-    """Add a column that is computed from the single values of some one-row `tables`.
+    """Add a column that is computed from the `Buckets` of some `tables`.
 
     They come in as scalar subqueries, which Spark turns into literals when the query starts. Each
     is named only once, so that the optimizer inlines it and does not copy it into every row.
     """
     names = [spare_name() for _ in tables]
 
-    def bound(*variables: Column) -> Column:
-        if len(variables) == len(names):
-            return value(*variables)
-        return let(F.col(names[len(variables)]), lambda variable: bound(*variables, variable))
+    def bound(*known: Buckets) -> Column:
+        if len(known) == len(tables):
+            return value(*known)
+        size = tables[len(known)].size
+        return let(
+            F.col(names[len(known)]),
+            lambda buckets: bound(*known, lambda key: buckets[F.pmod(F.hash(key), size)]),
+        )
 
-    supplied = rows.withColumns({spare: table.scalar() for spare, table in zip(names, tables)})
+    supplied = rows.withColumns({spare: table.row.scalar() for spare, table in zip(names, tables)})
     return supplied.withColumn(name, bound()).drop(*names)
 
 
-def _ranks_in(word: Column, rank_map: Column, use: Callable[[Column, Ranks], Column]) -> Column:
+def _ranks_in(word: Column, rank_map: Buckets, use: Callable[[Column, Ranks], Column]) -> Column:
     """Give `use` the size of a word in bytes, and the ranks of its runs of bytes."""
 
     def with_bytes(data: Column) -> Column:
         def rank(start: Column, end: Column) -> Column:
-            return let(data.substr(start + 1, end - start), partial(_look_up, rank_map))
+            return let(data.substr(start, end - start), partial(_look_up, rank_map))
 
         return use(F.length(data), rank)
 
     return let(word.cast("binary"), with_bytes)
 
 
-def _cuts(word: Column, rank_map: Column) -> Column:
-    """The byte offsets at which a word's tokens start and end."""
+def _cuts(word: Column, rank_map: Buckets) -> Column:
+    """The positions at which a word's tokens start and end."""
 
     def merged(size: Column, rank: Ranks) -> Column:
         return (
-            F.when(rank(F.lit(0), size).isNotNull(), F.array(F.lit(0), size))
+            F.when(rank(F.lit(1), size + 1).isNotNull(), F.array(F.lit(1), size + 1))
             .when(size <= LONG_WORD_BYTES, _merge_singly(size, rank))
             .otherwise(_merge_by_rank(size, rank))
         )
@@ -226,7 +242,7 @@ def _cuts(word: Column, rank_map: Column) -> Column:
     return _ranks_in(word, rank_map, merged)
 
 
-def _ids(word: Column, cuts: Column, rank_map: Column) -> Column:
+def _ids(word: Column, cuts: Column, rank_map: Buckets) -> Column:
     def between(_: Column, rank: Ranks) -> Column:
         return let(cuts, lambda known: _ranks_between(known, 1, rank))
 
@@ -242,32 +258,33 @@ def _ranks_between(cuts: Column, parts: int, rank: Ranks) -> Column:
 def _merge_singly(size: Column, rank: Ranks) -> Column:
     """Merge the leftmost pair of the lowest rank while there is one. Returns the parts' bounds.
 
-    A part is one number: the rank of it and the next part together, and below that its offset. The
+    A part is one number: the rank of it and the next part together, and below that its start. The
     least number is thus the next merge. An empty part at either end spares the special cases.
     """
+    unmerged = _NO_RANK << _POSITION_BITS
 
     def part(start: Column, pair_end: Column) -> Column:
         pair_rank = F.coalesce(rank(start, pair_end), F.lit(_NO_RANK))
-        return F.shiftleft(pair_rank.cast("long"), 32).bitwiseOR(start)
+        return F.shiftleft(pair_rank, _POSITION_BITS).bitwiseOR(start)
 
-    def offset(packed: Column) -> Column:
-        return packed.bitwiseAND(_NO_RANK).cast("int")
+    def start_of(packed: Column) -> Column:
+        return packed.bitwiseAND((1 << _POSITION_BITS) - 1)
 
     def merge_at(parts: Column, at: Column) -> Column:
-        before, own, _, after, beyond = (offset(F.get(parts, at + step)) for step in range(-2, 3))
+        before, own, _, after, beyond = (start_of(F.get(parts, at + n)) for n in range(-2, 3))
         changed = F.array(part(before, after), part(own, beyond))
         pieces = F.array(F.slice(parts, 1, at - 2), changed, F.slice(parts, at + 2, size))
-        return F.when(parts[at - 1] < _NO_RANK << 32, F.flatten(pieces)).otherwise(parts)
+        return F.when(parts[at - 1] < unmerged, F.flatten(pieces)).otherwise(parts)
 
     def step(parts: Column, _: Column) -> Column:
         least = F.array_position(parts, F.array_min(parts)).cast("int")
         return let(least, partial(merge_at, parts))
 
-    unmerged = F.lit(_NO_RANK << 32)
-    pairs = F.transform(F.sequence(F.lit(0), size - 2), lambda start: part(start, start + 2))
-    start = F.concat(F.array(unmerged + size), pairs, F.array(unmerged + size - 1, unmerged + size))
-    merged = F.aggregate(F.sequence(F.lit(2), size), start, step)
-    return F.transform(F.slice(merged, 2, size + 1), offset)
+    pairs = F.transform(F.sequence(F.lit(1), size - 1), lambda start: part(start, start + 2))
+    last, empty = size + unmerged, size + (unmerged + 1)
+    single_bytes = F.flatten(F.array(F.array(empty), pairs, F.array(last, empty)))
+    merged = F.aggregate(F.sequence(F.lit(2), size), single_bytes, step)
+    return F.transform(F.slice(merged, 2, size + 1), start_of)
 
 
 def _merge_by_rank(size: Column, rank: Ranks) -> Column:
@@ -293,5 +310,5 @@ def _merge_by_rank(size: Column, rank: Ranks) -> Column:
             ),
         )
 
-    start = let(F.sequence(F.lit(0), size), state)
+    start = let(F.sequence(F.lit(1), size + 1), state)
     return F.aggregate(F.sequence(F.lit(2), size), start, step)["cuts"]
