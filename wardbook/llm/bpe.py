@@ -23,7 +23,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardbook.llm.columns import let, settle, spare_name, whole_text
+from wardbook.llm.columns import let, release_finished_work, settle, spare_name, whole_text
 
 # How GPT-2 and its relatives cut a text into the words that are encoded separately. The usual case
 # stands first, which changes no match.
@@ -45,7 +45,7 @@ Buckets = Callable[[Column], Column]
 
 
 class _Table(NamedTuple):
-    """One row with an array of `size` buckets."""
+    """One stored row with an array of `size` buckets."""
 
     row: DataFrame
     size: int
@@ -92,6 +92,8 @@ def encode(
         return F.flatten(F.transform(words, of_word))
 
     tables = [ranks, *_word_tables(occurrences, ranks, max_table_bytes)]
+    # On their way to the tasks, the application holds several copies of the tables.
+    release_finished_work(documents.sparkSession)
     return _with_tables(documents, "token_ids", tables, token_ids)
 
 
@@ -126,8 +128,7 @@ def _rank_map(spark: SparkSession, vocabulary: Vocabulary) -> _Table:
     ranked = F.posexplode(_literal_pieces(vocabulary.pieces)).alias("value", "key")
     tokens = spark.range(1, numPartitions=1).select(ranked).where(F.length("key") > 0)
     # Most pairs are no token, and an empty bucket says so soonest.
-    row, size = _in_buckets(tokens, _as_map(), 2 * len(vocabulary.pieces))
-    return _Table(settle(row, "ranks"), size)
+    return _in_buckets(tokens, _as_map(), 2 * len(vocabulary.pieces))
 
 
 def _word_tables(occurrences: DataFrame, ranks: _Table, max_bytes: int) -> list[_Table]:
@@ -172,7 +173,7 @@ def _in_buckets(entries: DataFrame, bucket: Column, count: int) -> _Table:
     buckets = entries.sparkSession.range(count).join(filled, "id", "left")
     numbered = F.collect_list(F.struct(F.col("id").cast("int").alias("id"), "bucket"))
     in_order = F.array_sort(numbered, lambda one, other: one["id"] - other["id"])
-    return _Table(buckets.agg(in_order["bucket"].alias("buckets")), count)
+    return _Table(settle(buckets.agg(in_order["bucket"].alias("buckets")), "buckets"), count)
 
 
 def _look_up(buckets: Buckets, key: Column) -> Column:

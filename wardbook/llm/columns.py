@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
+import gc
 import uuid
 from collections.abc import Callable, Mapping
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardbook.session import materialize, overridden
@@ -100,6 +101,12 @@ def settle(frame: DataFrame, label: str) -> DataFrame:
         return materialize(frame, label)
 
 
+def release_finished_work(spark: SparkSession) -> None:
+    """Free the plans, broadcasts and shuffle records that Spark keeps until a garbage collection."""
+    gc.collect()
+    spark._jvm.System.gc()
+
+
 def known_labels(labels: DataFrame, column: str) -> DataFrame:
     """One `label`, 0 or 1, per `doc_id`. Null ids, other values and contradictions are left out."""
     label = F.col(column).cast("int")
