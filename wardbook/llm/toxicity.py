@@ -8,7 +8,7 @@ insults are explained away.
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
 
@@ -19,9 +19,9 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wardbook.llm.columns import known_labels, settle, whole_text, with_fields
+from wardbook.llm.columns import identified_texts, known_labels, settle, whole_text, with_fields
 from wardbook.llm.deobfuscation import CharacterModel, fit_character_model
-from wardbook.llm.words import Words, as_lists, distinct_pairs, word_rule
+from wardbook.llm.words import Words, as_lists, distinct_pairs, scrambled, word_rule
 from wardbook.llm.workers import Batches, batch_function, map_batches
 
 # A term is a whole word with its closing space, a stem of so many bytes from the start of a word,
@@ -35,6 +35,8 @@ DROPOUT_COPIES = 8
 FITTING_STEPS = 300
 # Among thousands of terms, some exceed the usual rate of toxic texts by fewer through chance alone.
 MIN_DEVIATIONS = 4
+# With more pairs of a toxic text and a term than this, Spark sums each fitting step.
+LOCAL_FIT_PAIRS = 500_000
 
 _LETTERS = word_rule(rb"[^a-z\x80-\xff]", lower_case=False)
 
@@ -56,36 +58,37 @@ class ToxicityModel:
 
 
 def fit_toxicity_model(
-    documents: DataFrame,
-    labels: DataFrame,
-    max_training_rows: int = 50_000,
-    max_terms: int = 2_000,
+    documents: DataFrame, labels: DataFrame, max_training_rows: int = 50_000
 ) -> ToxicityModel:
     """Learn spelling from all documents, and terms from those with a `toxic` label.
 
-    At most `max_training_rows` labelled documents are used, picked by a hash of their id. Only the
-    `max_terms` likeliest terms, and which of them each of those documents has, are collected.
-    Null and contradictory labels are ignored. A repeated row counts again when the terms are
-    picked, but not when they are weighed. Without any toxic example, every score is 0.
+    Equal texts with the same label are one example. At most `max_training_rows` examples are used,
+    picked by a hash of their id, and every term that is significant in them is weighed. Null and
+    contradictory labels of an id are ignored. Without any toxic example, every score is 0.
     """
     spark = documents.sparkSession
     characters = fit_character_model(documents)
     shipped = spark.sparkContext.broadcast(characters)
 
-    labelled = known_labels(labels, "toxic").join(documents.select("doc_id"), "doc_id", "left_semi")
-    sample = labelled.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_training_rows)
-    texts = documents.select("doc_id", whole_text().alias("text"))
+    texts = identified_texts(documents)
+    labelled = _distinct_examples(texts, known_labels(labels, "toxic"))
+    sample = labelled.orderBy(F.xxhash64("doc_id"), "doc_id", "version").limit(max_training_rows)
     sample = settle(sample, "toxicity-labels")
-    examples = texts.join(F.broadcast(sample), "doc_id")
+    examples = texts.join(F.broadcast(sample), ["doc_id", "version"])
 
-    rate = sample.agg(F.avg("label")).first()[0] or 0.0
+    example_count, rate = sample.agg(F.count("*"), F.avg("label")).first()
     count_terms = partial(_count_terms, characters=shipped)
-    counts = map_batches(examples, count_terms, "term binary, texts long, toxic long")
-    terms = _likeliest_terms(counts, rate, max_terms)
-    list_terms = partial(_list_terms, characters=shipped, terms=terms)
-    seen = map_batches(examples, list_terms, "doc_id long, label int, terms array<long>").distinct()
-    seen = seen.orderBy("doc_id", "terms").limit(max_training_rows)
-    chances, background = _fit_noisy_or(seen.toArrow(), len(terms))
+    counts = map_batches(examples, count_terms, "term binary, texts double, toxic double")
+    likely = _likely_terms(counts, rate or 0.0)
+    terms = likely["term"].combine_chunks()
+
+    shipped_terms = spark.sparkContext.broadcast(terms)
+    list_terms = partial(_list_terms, characters=shipped, terms=shipped_terms)
+    toxic = examples.where(F.col("label") == 1)
+    seen = map_batches(toxic, list_terms, "version long, terms array<long>").distinct()
+    is_small = likely["toxic"].to_numpy().sum() <= LOCAL_FIT_PAIRS
+    sums = (_local_sums if is_small else _distributed_sums)(seen, len(terms))
+    chances, background = _fit_noisy_or(sums, likely["clean"].to_numpy(), example_count)
     telling = chances > 0.01
     return ToxicityModel(characters, terms.filter(telling), chances[telling], background)
 
@@ -103,15 +106,23 @@ def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
     return with_fields(documents, assess(whole_text()))
 
 
-def _likeliest_terms(per_batch: DataFrame, rate: float, count: int) -> pa.BinaryArray:
-    """The terms whose texts exceed the usual `rate` of toxic ones by the most deviations."""
-    totals = per_batch.groupBy("term").agg(*[F.sum(n).alias(n) for n in ("texts", "toxic")])
+def _distinct_examples(texts: DataFrame, labels: DataFrame) -> DataFrame:
+    """For each text and label, the lowest `doc_id` and how many `rows` have that id and text."""
+    repeats = texts.groupBy("doc_id", "version").agg(F.count("*").alias("rows"))
+    copies = repeats.join(labels, "doc_id").groupBy("version", "label")
+    return copies.agg(F.min("doc_id").alias("doc_id"), F.min_by("rows", "doc_id").alias("rows"))
+
+
+def _likely_terms(per_batch: DataFrame, rate: float) -> pa.Table:
+    """Each `term` that is well above the usual `rate`, with its `toxic` and `clean` texts."""
+    sums = [F.round(F.sum(n)).cast("long").alias(n) for n in ("texts", "toxic")]
+    totals = per_batch.groupBy("term").agg(*sums)
     excess = (F.col("toxic") - rate * F.col("texts")) / F.sqrt("texts")
     is_significant = excess > MIN_DEVIATIONS * math.sqrt(rate * (1 - rate))
     is_strong = F.col("toxic") > F.col("texts") * (1 + 2 * rate) / 3
     likely = totals.where((F.col("toxic") > 1) & is_significant & is_strong)
-    best = likely.orderBy(excess.desc(), "term").limit(count).select("term")
-    return best.toArrow()["term"].combine_chunks()
+    clean = (F.col("texts") - F.col("toxic")).alias("clean")
+    return likely.select("term", "toxic", clean).toArrow().sort_by("term")
 
 
 def _all_terms(texts: pa.StringArray) -> tuple[np.ndarray, pa.BinaryArray]:
@@ -139,15 +150,16 @@ def _count_terms(batches: Batches, characters: Broadcast) -> Iterator:
         owners, written = _all_terms(characters.value.restore(batch["text"]))
         encoded = written.dictionary_encode()
         owners, found = distinct_pairs(owners, encoded.indices.to_numpy())
-        toxic = found[batch["label"].to_numpy()[owners] == 1]
-        kinds = len(encoded.dictionary)
-        yield encoded.dictionary, np.bincount(found), np.bincount(toxic, minlength=kinds)
+        # The repeats of a row share one count, so no text has to be shuffled to drop them.
+        shares = 1 / batch["rows"].to_numpy()[owners]
+        toxic_shares = shares * batch["label"].to_numpy()[owners]
+        yield encoded.dictionary, np.bincount(found, shares), np.bincount(found, toxic_shares)
 
 
-def _list_terms(batches: Batches, characters: Broadcast, terms: pa.BinaryArray) -> Iterator:
+def _list_terms(batches: Batches, characters: Broadcast, terms: Broadcast) -> Iterator:
     for batch in batches:
-        owners, found = _find_terms(characters.value.restore(batch["text"]), terms)
-        yield batch["doc_id"], batch["label"], as_lists(owners, pa.array(found), len(batch))
+        owners, found = _find_terms(characters.value.restore(batch["text"]), terms.value)
+        yield batch["version"], as_lists(owners, pa.array(found), len(batch))
 
 
 def _noisy_or(owners: np.ndarray, chances: np.ndarray, background: float, count: int) -> np.ndarray:
@@ -155,23 +167,76 @@ def _noisy_or(owners: np.ndarray, chances: np.ndarray, background: float, count:
     return np.abs(np.expm1(log_clean))
 
 
-def _fit_noisy_or(seen: pa.Table, term_count: int) -> tuple[np.ndarray, float]:
+@dataclass(frozen=True)
+class _Dropout:
+    """The pairs of a text and a term that are shown in one copy of `count` toxic texts."""
+
+    owners: np.ndarray
+    found: np.ndarray
+    count: int
+
+
+# Gives each text of a copy a weight.
+_Weigh = Callable[[_Dropout], np.ndarray]
+# Sums such weights over the texts that show each term and, in the last place, over all texts.
+_Sums = Callable[[_Weigh], np.ndarray]
+
+
+def _dropouts(seen: pa.RecordBatch) -> Iterator[_Dropout]:
+    """Hide terms by a hash of text, term and copy, which is the same in any batch."""
+    lists = seen["terms"]
+    owners, found = lists.value_parent_indices().to_numpy(), lists.flatten().to_numpy()
+    pairs = seen["version"].to_numpy().view(np.uint64)[owners] ^ scrambled(found.view(np.uint64))
+    for copy in range(DROPOUT_COPIES):
+        shown = scrambled(pairs + np.uint64(copy)) >> 63 == 0
+        shown |= np.bincount(owners[shown], minlength=len(seen))[owners] == 0
+        yield _Dropout(owners[shown], found[shown], len(seen))
+
+
+def _summed(copies: Iterable[_Dropout], term_count: int, weigh: _Weigh) -> np.ndarray:
+    sums = np.zeros(term_count + 1)
+    for copy in copies:
+        weights = weigh(copy)
+        sums[:-1] += np.bincount(copy.found, weights[copy.owners], term_count)
+        sums[-1] += weights.sum()
+    return sums
+
+
+def _local_sums(seen: DataFrame, term_count: int) -> _Sums:
+    batches = seen.toArrow().sort_by("version").combine_chunks().to_batches()
+    return partial(_summed, [copy for batch in batches for copy in _dropouts(batch)], term_count)
+
+
+def _distributed_sums(seen: DataFrame, term_count: int) -> _Sums:
+    """Like `_local_sums`, but only one number for each term is ever collected."""
+    stored = settle(seen, "toxicity-terms")
+
+    def sums(weigh: _Weigh) -> np.ndarray:
+        def sum_weights(batches: Batches) -> Iterator:
+            copies = (copy for batch in batches for copy in _dropouts(batch))
+            own = _summed(copies, term_count, weigh)
+            yield np.flatnonzero(own), own[own != 0]
+
+        parts = map_batches(stored, sum_weights, "place long, weight double")
+        totals = parts.groupBy("place").agg(F.sum("weight").alias("weight")).toArrow()
+        return np.bincount(totals["place"].to_numpy(), totals["weight"].to_numpy(), term_count + 1)
+
+    return sums
+
+
+def _surprise(copy: _Dropout, chances: np.ndarray, background: float) -> np.ndarray:
+    return 1 / _noisy_or(copy.owners, chances[copy.found], background, copy.count)
+
+
+def _fit_noisy_or(sums: _Sums, clean: np.ndarray, example_count: int) -> tuple[np.ndarray, float]:
     """Expectation maximisation: share the blame for each toxic text among its terms, and repeat."""
-    lists, is_toxic = seen["terms"].combine_chunks(), seen["label"].to_numpy() == 1
-    toxic = pa.concat_arrays([lists.filter(is_toxic)] * DROPOUT_COPIES)
-    owners, found = toxic.value_parent_indices().to_numpy(), toxic.flatten().to_numpy()
-    shown = np.random.default_rng(0).random(len(found)) < 0.5
-    shown |= np.bincount(owners[shown], minlength=len(toxic))[owners] == 0
-    owners, found = owners[shown], found[shown]
-
-    clean = np.bincount(lists.filter(~is_toxic).flatten().to_numpy(), minlength=term_count)
-    exposures = np.bincount(found, minlength=term_count)
+    exposures = sums(lambda copy: np.ones(copy.count))[:-1]
     exposures = exposures + DROPOUT_COPIES * (clean + PRIOR_CLEAN_TEXTS)
-    all_exposures = DROPOUT_COPIES * (len(seen) + PRIOR_CLEAN_TEXTS)
+    all_exposures = DROPOUT_COPIES * (example_count + PRIOR_CLEAN_TEXTS)
 
-    chances, background = np.full(term_count, 0.1), 0.01
+    chances, background = np.full(len(clean), 0.1), 0.01
     for _ in range(FITTING_STEPS):
-        surprise = 1 / _noisy_or(owners, chances[found], background, len(toxic))
-        chances = chances * np.bincount(found, surprise[owners], term_count) / exposures
-        background = background * surprise.sum() / all_exposures
+        surprises = sums(partial(_surprise, chances=chances, background=background))
+        chances = chances * surprises[:-1] / exposures
+        background = background * surprises[-1] / all_exposures
     return chances, float(background)
