@@ -68,6 +68,9 @@ CASES = [
     ("This file is not licensed under the MIT License.", [], "unknown"),
     ("Licensed under the MIT License or the GPL.", [], "unknown"),
     ("Licensed under the Made-Up Public License.", [], "unknown"),
+    ("Released under the WTFPL.", [], "unknown"),
+    ("it is not released under mit.", [], "unknown"),
+    ("It was not published under a pen name.", [], "none"),
     ("We reserved a table, with permission.", [], "none"),
     ("", [], "none"),
     (None, [], "none"),
@@ -96,3 +99,35 @@ def test_rules_name_only_known_sentences_and_classes():
     for rule in (*license_terms.RULES, license_terms.RESERVATION):
         assert set(rule.sentences.split()) <= license_terms.SENTENCES.keys()
         assert rule.license_class in license_terms.CLASSES
+
+
+def test_every_grant_is_found_without_the_word_license(spark):
+    wordings = [
+        *[f"{verb} under" for verb in "Released Distributed Published Provided Available".split()],
+        "You may modify it under the terms of",
+        "This is subject to the terms of",
+        " * Released\n * under",
+    ]
+    cases = [(wording, grant) for wording in wordings for grant in license_terms.GRANTS]
+    texts = [f"{wording} {grant.license}." for wording, grant in cases]
+    found = sorted(scan_licenses(frame(spark, enumerate(texts))).collect())
+    assert [(row.licenses, row.license_class) for row in found] == [
+        ([grant.license], grant.license_class) for _, grant in cases
+    ]
+
+
+def test_the_stems_hold_back_no_sentence_that_a_pattern_knows(spark):
+    known = {
+        "All advertising materials mentioning features or use of this software": "BSD_ADVERTISING",
+        "be used to endorse or promote products derived from this software": "BSD_ENDORSEMENT",
+        'The software is provided "as-is".': "NO_WARRANTY",
+        'It is distributed on an "AS IS" basis.': "NO_WARRANTY",
+        "You may obtain a copy of the terms here.": "LICENSE_POINTER",
+        "You should have received a copy of the MPL.": "LICENSE_POINTER",
+        "See the LIC file.": "LICENSE_POINTER",
+        "Photo, CC_BY.": "UNKNOWN",
+        "Photo, CC Attribution.": "UNKNOWN",
+    }
+    found = scan_licenses(frame(spark, enumerate([*known, "Available under the counter."])))
+    listed = {row.text: row.license_sentences for row in found.collect() if row.license_sentences}
+    assert listed == {text: [name] for text, name in known.items()}

@@ -8,7 +8,8 @@ from __future__ import annotations
 
 from typing import NamedTuple
 
-# Only a sentence with one of these stems can be a legal one.
+# A sentence is matched only if it has all the stems of one entry here or in `EVERYDAY_STEMS`, so
+# each pattern needs an entry. Stems are looked for one by one, as marks may stand between them.
 LEGAL_STEMS = (
     "licen",
     "copyright",
@@ -22,10 +23,29 @@ LEGAL_STEMS = (
     "gpl",
     "cc0",
     "cc by",
-    "cc-by",
+    "cc attribution",
     "acknowledg",
 )
 
+# The legal sentences that are made of ordinary words alone.
+EVERYDAY_STEMS = (
+    "released under",
+    "distributed under",
+    "published under",
+    "provided under",
+    "available under",
+    "modify under",
+    "subject terms",
+    "published foundation",
+    "advertising materials",
+    "endorse promote",
+    "provided as is",
+    "distributed as is",
+    "obtain copy",
+    "received copy",
+    "see the lic",
+)
+
 # A sentence that no pattern knows is reported as UNKNOWN if it matches this, and skipped otherwise.
 LEGAL_WORDING = r"licens|copyright|redistribut|warrant(y|ies)|\b[al]?gpl|\bcc by|rights reserved"
 
@@ -93,6 +113,11 @@ GRANTS = (
     Grant("CC0-1.0", "public_domain", r"(cc )?cc0( 1 0)?+"),
 )
 
+# These tell "released under the WTFPL" from "released under pressure". The second is matched
+# against the sentence as it was written.
+KNOWN_NAME = rf"\blicensed under ({'|'.join(grant.name_pattern for grant in GRANTS)})\b"
+PROPER_NAME = r"\b(?i:under|terms\W+of|conditions\W+of)\W+((the|an?)\W+)?\p{Lu}"
+
 
 def _granting(grant: Grant) -> str:
     return "UNDER_" + "".join(c if c.isalnum() else "_" for c in grant.license.upper())

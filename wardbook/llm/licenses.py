@@ -7,7 +7,7 @@ then match runs of identifiers. It is one projection of built-in functions, with
 from __future__ import annotations
 
 from functools import reduce
-from operator import or_
+from operator import and_, or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -55,12 +55,18 @@ def scan_licenses(documents: DataFrame) -> DataFrame:
 
 def _identifiers(text: Column) -> Column:
     sentences = F.when(_sounds_legal(text), F.split(text, _SENTENCE_END)).otherwise(F.array())
-    legal = F.filter(sentences, _sounds_legal)
-    return F.array_compact(F.transform(legal, lambda one: let(_normalised(one), _identifier)))
+    return F.array_compact(F.transform(F.filter(sentences, _sounds_legal), _identifier))
 
 
 def _sounds_legal(text: Column) -> Column:
-    return let(F.lower(text), lambda lower: reduce(or_, map(lower.contains, terms.LEGAL_STEMS)))
+    return _has_stems(text, terms.LEGAL_STEMS + terms.EVERYDAY_STEMS)
+
+
+def _has_stems(text: Column, entries: tuple[str, ...]) -> Column:
+    def has_any(lower: Column) -> Column:
+        return reduce(or_, [reduce(and_, map(lower.contains, stems.split())) for stems in entries])
+
+    return let(F.lower(text), has_any)
 
 
 def _normalised(sentence: Column) -> Column:
@@ -71,8 +77,16 @@ def _normalised(sentence: Column) -> Column:
 
 
 def _identifier(sentence: Column) -> Column:
-    patterns = {**terms.SENTENCES, UNKNOWN: terms.LEGAL_WORDING}
-    return F.coalesce(*[F.when(sentence.rlike(found), name) for name, found in patterns.items()])
+    def first_match(words: Column) -> Column:
+        patterns = {**terms.SENTENCES, UNKNOWN: terms.LEGAL_WORDING}
+        matches = {name: words.rlike(pattern) for name, pattern in patterns.items()}
+        # Normalising makes "licensed under" of ordinary words, which alone is no sign of a licence.
+        has_name = words.rlike(terms.KNOWN_NAME) | sentence.rlike(terms.PROPER_NAME)
+        for name in ("DENIAL", UNKNOWN):
+            matches[name] &= _has_stems(sentence, terms.LEGAL_STEMS) | has_name
+        return F.coalesce(*[F.when(found, name) for name, found in matches.items()])
+
+    return let(_normalised(sentence), first_match)
 
 
 def _licenses(identifiers: Column) -> Column:
