@@ -1,6 +1,9 @@
 import json
 from collections import Counter
 
+import pytest
+from pyspark.sql import functions as F
+
 from tests import by_hand
 from tests.support import assert_same_rows, pick, plan_of, rows_of, write_records
 from wardbook import Store
@@ -70,6 +73,17 @@ def test_note_files_are_scanned_once(spark, awkward):
     assert plan_of(decoded).count("FileScan") == 1
 
 
+@pytest.mark.parametrize("decode", [decoding.decode_note_files, decoding.decode_patient_files])
+def test_the_records_of_one_file_are_decoded_by_several_tasks(spark, tmp_path, settings, decode):
+    text = json.dumps([{"subject_id": n, "hadm_id": n} for n in range(2_000)])
+    source = write_records(tmp_path, note_json_files=[{"file_no": 1, "json_text": text}])
+    settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    decoded = decode(Store(spark, source.path)["note_json_files"])
+    rows = decoded.select("position", "subject_id", F.spark_partition_id().alias("task")).collect()
+    assert sorted(row[:2] for row in rows) == [(n, n) for n in range(2_000)]
+    assert max(Counter(row.task for row in rows).values()) < 1_000
+
+
 def test_notes_of_large_files_are_numbered_past_the_refused_ones(spark, tmp_path, settings):
     notes = [{"subject_id": n, "hadm_id": n % 7 or None} for n in range(500)]
     files = [{"file_no": n, "json_text": json.dumps(notes[n:])} for n in (300, 1, 436)]

@@ -27,6 +27,8 @@ from wardbook.sources.files import Location
 
 # An input that has this much for each core is split well enough by Spark itself.
 _BYTES_PER_CORE = 64 << 20
+# So many consecutive records of a JSON file go to the same task to be decoded.
+_RECORDS_PER_RUN = 64
 
 
 def accepted(rows: DataFrame) -> DataFrame:
@@ -114,6 +116,7 @@ def _decode_files(files: DataFrame, level: Level, times_as_sent: bool) -> DataFr
     variants = F.when(has_sound_lists(sent, level), sent.try_cast(leaves_type(level, "variant")))
     return (
         unwrap_files(files)
+        .repartition("file_no", F.expr(f"position div {_RECORDS_PER_RUN}"))
         .withColumn("variants", variants)
         .withColumn("texts", sent.try_cast(leaves_type(level, "string")))
         .select("*", F.inline(F.array(decoder.decode("variants", "texts", level))))
