@@ -1,10 +1,13 @@
 """Delivered files and databases. All file contents here are made up for the tests."""
 
 import json
+import random
+import re
 from datetime import date, datetime
 
 import pytest
 from pyspark.sql import DataFrameReader, DataFrameWriter
+from pyspark.sql import functions as F
 
 from tests import by_hand
 from tests.support import assert_same_rows, pick, rows_of
@@ -14,6 +17,7 @@ from wardbook.model import DICTIONARY, NOTE, NOTES, PATIENTS, SCHEMAS, TABLES
 from wardbook.plans.loading.json_loads import load_note_json
 from wardbook.plans.loading.receiving import receive_files
 from wardbook.plans.migration.exports import export_note_json
+from wardbook.session import overridden
 from wardbook.sources import databases, delivered_files
 
 
@@ -115,6 +119,40 @@ def test_quoted_line_breaks_are_kept_exactly_in_any_table(spark, tmp_path):
     assert codes.collect() == [(1, "007", "x\r\ny", "a\nb")]
 
 
+def test_a_csv_file_too_large_for_one_row_is_read_by_several_tasks(spark, tmp_path, settings):
+    rows = [(n, str(n), "x\r\ny", 'a,\n"b"\n') for n in range(1_000)]
+    text = "header\n" + "".join(f'{n},{n},"x\r\ny","a,\n""b""\n"\r\n' for n in range(1_000))
+    settings(
+        {
+            "spark.sql.sources.binaryFile.maxLength": "10000",
+            "spark.sql.files.maxPartitionBytes": "4000",
+            "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        }
+    )
+    codes = delivered_files.read_csv_table(spark, _write(tmp_path / "codes.csv", text), DICTIONARY)
+    assert sorted(codes.collect()) == rows
+    assert codes.select(F.input_file_name()).distinct().count() > 1
+
+
+def test_csv_records_are_the_same_wherever_a_file_is_split(spark, tmp_path):
+    field = r'(?:"(?:[^"]++|"")*+")?+(?:[^,\r\n]++|\r(?!\n))*+'
+    record = re.compile(rf"(?!\Z)({field}(?:,{field})*+)(?:\r?\n|\Z)")
+    # Damaged text, made up for the test.
+    chance, pieces = random.Random(3), ['"', '""', ',"', ",", "\n", "\n", "\r\n", "\r", "a", "é"]
+    texts = ["".join(chance.choices(pieces, k=chance.randrange(1, 900))) for _ in range(30)]
+    texts += ["\n", "a\r", "a\r\n", 'h\n1,"a\r\n' + '2,""\r\n' * 200, '"' + "long\n" * 300 + '"\nb']
+    texts += ["\ufeffa\r", "\ufeffa\r\n"]
+    for number, text in enumerate(texts):
+        _write(tmp_path / f"day {number:02}+50%/patients.csv", text)
+    with overridden(spark, {"spark.sql.files.maxPartitionBytes": "200"}):
+        records = delivered_files.read_csv_deliveries(spark, str(tmp_path))
+    assert sorted(records.collect()) == [
+        (delivery_no, "patients", record_no, found)
+        for delivery_no, text in enumerate(texts, 1)
+        for record_no, found in enumerate(record.findall(text.removeprefix("\ufeff")), 1)
+    ]
+
+
 @pytest.mark.parametrize(
     ("record", "fault"),
     [

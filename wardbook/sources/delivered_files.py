@@ -1,8 +1,8 @@
 """Reading delivered JSON and CSV files into the raw datasets that the loaders and checks take.
 
-A JSON array, or a CSV file with line breaks inside quotes, cannot be split, so each such file is
-one task's work and has to fit into its memory. Large deliveries should come as many files, or as
-JSON Lines, which is split like any text.
+A JSON array cannot be split, so one task cuts each such file into records, and it has to fit into
+that task's memory. Large deliveries should come as many files, or as JSON Lines or CSV, which are
+split like any text.
 """
 
 from __future__ import annotations
@@ -15,17 +15,14 @@ from wardbook.model import TABLES, Table
 from wardbook.operators.decoding import decode_csv_records, refused, unwrap_files
 from wardbook.operators.running import number_rows
 from wardbook.session import materialize
-
-# A record runs to the first line break outside quotes. A quote opens only at the start of a field,
-# so a stray one spoils its own record and no other.
-_CSV_FIELD = r'(?:"(?:[^"]++|"")*+")?+(?:[^,\r\n]++|\r(?!\n))*+'
-_CSV_RECORD = rf"\G(?!\z)({_CSV_FIELD}(?:,{_CSV_FIELD})*+)(?:\r?\n|\z)"
+from wardbook.sources.csv_records import join_records, read_lines
 
 
 def read_json_files(spark: SparkSession, path: str) -> DataFrame:
     """Read whole JSON files in the shape of `note_json_files`, numbered by their paths."""
-    files = _numbered_by(_whole_files(spark, path), "path", "file_no")
-    return files.select("file_no", F.col("content").alias("json_text"))
+    files = _whole_files(spark, path)
+    numbered = files.join(_numbers(files, "path", "file_no"), "path")
+    return numbered.select("file_no", F.col("content").alias("json_text"))
 
 
 def read_json_records(spark: SparkSession, path: str) -> DataFrame:
@@ -63,9 +60,12 @@ def read_csv_deliveries(spark: SparkSession, path: str) -> DataFrame:
     deliveries are numbered by their paths. `stray_files` lists the files with other names.
     """
     folder = F.regexp_replace("path", "[^/]*$", "")
-    files = _whole_files(spark, path).withColumns({"target_table": _table_name(), "folder": folder})
-    named = files.where(F.col("target_table").isin(*TABLES))
-    return _csv_records(_numbered_by(named, "folder", "delivery_no"))
+    is_table = _table_name().isin(*TABLES)
+    files = _whole_files(spark, path).where(is_table).withColumn("folder", folder)
+    records = join_records(read_lines(spark, path).where(is_table)).withColumn("folder", folder)
+    return records.join(_numbers(files, "folder", "delivery_no"), "folder").select(
+        "delivery_no", _table_name().alias("target_table"), "record_no", "csv_text"
+    )
 
 
 def stray_files(spark: SparkSession, path: str) -> DataFrame:
@@ -80,8 +80,8 @@ def read_csv_table(spark: SparkSession, path: str, table: Table) -> DataFrame:
     Fields bind by position and are read exactly, and each file's header is skipped unread. The
     `ConstraintViolation` names the first bad record. Keys are not compared with each other.
     """
-    files = _whole_files(spark, path).withColumn("target_table", F.lit(table.name))
-    records = _csv_records(files.withColumnRenamed("path", "delivery_no"))
+    records = join_records(read_lines(spark, path)).withColumnRenamed("path", "delivery_no")
+    records = records.withColumn("target_table", F.lit(table.name))
     decoded = decode_csv_records(records, [table])
     decoded = materialize(decoded.drop("csv_text", "faults"), "csv-table")
     bad = refused(decoded).drop(table.name).orderBy("delivery_no", "record_no").first()
@@ -102,18 +102,12 @@ def _table_name() -> Column:
     return F.lower(F.regexp_extract("path", r"(?i)([^/]+)\.csv$", 1))
 
 
-def _csv_records(files: DataFrame) -> DataFrame:
-    records = F.posexplode(F.regexp_extract_all("content", F.lit(_CSV_RECORD)))
-    cut = files.select("delivery_no", "target_table", records.alias("record_no", "csv_text"))
-    return cut.withColumn("record_no", F.col("record_no").cast("long") + 1)
-
-
 def _whole_files(spark: SparkSession, path: str) -> DataFrame:
     files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path)
     return files.select("path", F.col("content").cast("string"))
 
 
-def _numbered_by(files: DataFrame, column: str, name: str) -> DataFrame:
+def _numbers(files: DataFrame, column: str, name: str) -> DataFrame:
     """Number the values of a column made from the path, which opens none of the files."""
     numbers = number_rows(files.select(column).distinct(), [column], name)
-    return files.join(materialize(numbers, "file-numbers"), column)
+    return materialize(numbers, "file-numbers")
