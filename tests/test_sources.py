@@ -14,6 +14,7 @@ from tests.support import assert_same_rows, pick, rows_of
 from wardbook import Store
 from wardbook.errors import ConstraintViolation, MissingInput
 from wardbook.model import DICTIONARY, NOTE, NOTES, PATIENTS, SCHEMAS, TABLES
+from wardbook.operators.decoding import decode_csv_records
 from wardbook.plans.loading.json_loads import load_note_json
 from wardbook.plans.loading.receiving import receive_files
 from wardbook.plans.migration.exports import export_note_json
@@ -113,6 +114,16 @@ def test_a_csv_table_reads_like_its_records(spark, sample, tmp_path, name):
     assert_same_rows(table, [record["row"] for record in sound])
 
 
+def test_a_csv_table_keeps_the_fractions_that_a_delivery_may_not_have(spark, tmp_path):
+    text = "header\n1,2,F,2150-01-02 3:04:05.5,2151-01-02 13:04:05.000001,,,0\n"
+    path = _write(tmp_path / "patients.csv", text)
+    patient = delivered_files.read_csv_table(spark, path, PATIENTS).first()
+    assert patient.dob == datetime(2150, 1, 2, 3, 4, 5, 500_000)
+    assert patient.dod == datetime(2151, 1, 2, 13, 4, 5, 1)
+    delivered = decode_csv_records(delivered_files.read_csv_deliveries(spark, path), [PATIENTS])
+    assert delivered.first().faults == ["dob breaks rule type", "dod breaks rule type"]
+
+
 def test_quoted_line_breaks_are_kept_exactly_in_any_table(spark, tmp_path):
     path = _write(tmp_path / "codes.csv", 'header\r\n1,007,"x\r\ny","a\nb"\r\n')
     codes = delivered_files.read_csv_table(spark, path, DICTIONARY)
@@ -160,6 +171,7 @@ def test_csv_records_are_the_same_wherever_a_file_is_split(spark, tmp_path):
         (",2,F,,,,,0", "row_id breaks rule not_null"),
         ("1,2,MALE,,,,,0", "gender breaks rule length"),
         ("1,2,F,2150,,,,0", "dob breaks rule type"),
+        ("1,2,F,2150-01-02 3:04:05.1234567,,,,0", "dob breaks rule type"),
         ("1,2,F", "breaks rule shape"),
     ],
 )

@@ -29,6 +29,7 @@ _PATTERNS = {
     DATE: DATE_PATTERN,
     TIME: DATE_PATTERN + r" \d\d?:\d\d(:\d\d)?",
 }
+_PATTERNS_WITH_FRACTIONS = _PATTERNS | {TIME: DATE_PATTERN + r" \d\d?:\d\d(:\d\d(\.\d{1,6})?)?"}
 
 
 def split_cells(record: Column) -> Column:
@@ -45,13 +46,15 @@ def split_cells(record: Column) -> Column:
     )
 
 
-def typed_row(cells: str, table: Table) -> Column:
+def typed_row(cells: str, table: Table, fractions: bool = False) -> Column:
     """Bind a column of cells by position to a table's columns; null unless there is one for each.
 
-    A cell that does not fit its column reads as null.
+    A cell that does not fit its column reads as null. With `fractions`, the seconds of a time may
+    have up to six fraction digits.
     """
+    patterns = _PATTERNS_WITH_FRACTIONS if fractions else _PATTERNS
     values = ", ".join(
-        f"{_value(f'{cells}[{index}]', field)} AS {field.name}"
+        f"{_value(f'{cells}[{index}]', field, patterns)} AS {field.name}"
         for index, field in enumerate(table.fields)
     )
     return F.expr(f"CASE WHEN array_size({cells}) = {len(table.fields)} THEN struct({values}) END")
@@ -78,9 +81,9 @@ def broken_rules(cells: str, row: str, table: Table) -> Column:
     )
 
 
-def _value(cell: str, field: Field) -> str:
+def _value(cell: str, field: Field, patterns: dict) -> str:
     if field.type != TEXT:
-        fits = rf"{cell} RLIKE r'\A{_PATTERNS[field.type]}\z'"
+        fits = rf"{cell} RLIKE r'\A{patterns[field.type]}\z'"
         return f"CASE WHEN {fits} THEN try_cast({cell} AS {field.type.simpleString()}) END"
     if field.max_length is not None:
         return f"CASE WHEN length({cell}) <= {field.max_length} THEN {cell} END"

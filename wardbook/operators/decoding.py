@@ -130,14 +130,19 @@ def _decode_files(files: DataFrame, level: Level, times_as_sent: bool) -> DataFr
     )
 
 
-def decode_csv_records(records: DataFrame, tables: Sequence[Table]) -> DataFrame:
+def decode_csv_records(
+    records: DataFrame, tables: Sequence[Table], *, fractions: bool = False
+) -> DataFrame:
     """Decode the records meant for any of `tables` in one pass, skipping the headers unread.
 
     A record's typed row is in the struct column named after its table. `faults` lists every rule
-    that it breaks, and `reason` says the same in words.
+    that it breaks, and `reason` says the same in words. `fractions` admits fractions of a second.
     """
     target = F.col("target_table")
-    rows = {table.name: F.when(target == table.name, typed_row("cells", table)) for table in tables}
+    rows = {
+        table.name: F.when(target == table.name, typed_row("cells", table, fractions))
+        for table in tables
+    }
     faults = [
         F.when(target == table.name, broken_rules("cells", table.name, table)) for table in tables
     ]

@@ -79,10 +79,11 @@ def read_csv_table(spark: SparkSession, path: str, table: Table) -> DataFrame:
 
     Fields bind by position and are read exactly, and each file's header is skipped unread. The
     `ConstraintViolation` names the first bad record. Keys are not compared with each other.
+    Unlike in a delivery, a time may have up to six fraction digits, as the stored tables' do.
     """
     records = join_records(read_lines(spark, path)).withColumnRenamed("path", "delivery_no")
     records = records.withColumn("target_table", F.lit(table.name))
-    decoded = decode_csv_records(records, [table])
+    decoded = decode_csv_records(records, [table], fractions=True)
     decoded = materialize(decoded.drop("csv_text", "faults"), "csv-table")
     bad = refused(decoded).drop(table.name).orderBy("delivery_no", "record_no").first()
     if bad:
