@@ -11,6 +11,7 @@ A window hands each group to one task. Here a large group is worked on by many:
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
@@ -19,6 +20,9 @@ from pyspark.sql import functions as F
 
 from wardbook.session import materialize
 
+# Above these bits, `monotonically_increasing_id` holds the number of the partition.
+_POSITION_BITS = 33
+
 
 @dataclass(frozen=True)
 class Fold:
@@ -84,6 +88,29 @@ def number_rows(
     return rows.join(earlier.withColumn(name, F.col(name) + (after + 1)), list(order))
 
 
+def number_in_groups(
+    rows: DataFrame,
+    key: str,
+    order: Sequence[Column | str],
+    name: str,
+    ties: Sequence[Column | str] = (),
+) -> DataFrame:
+    """Number the rows of each of a few large groups without gaps from 0, shuffling them once.
+
+    `ties` order the rows that are equal in `order`. They are not sampled, so they may be long.
+    """
+    ordered = rows.repartitionByRange(key, *order).sortWithinPartitions(key, *order, *ties)
+    placed = materialize(ordered.withColumn(name, F.monotonically_increasing_id()), "ordered")
+    run = F.struct(F.col(key).alias("key"), F.shiftright(name, _POSITION_BITS).alias("slice"))
+    runs = placed.groupBy(run.alias("run")).agg(F.min(name).alias("first"), F.count("*").alias("n"))
+    before = F.zeroifnull(F.sum("n").over(_earlier_rows(["run.key"], ["first"])))
+
+    spare = f"_{uuid.uuid4().hex}"
+    shifts = runs.select(F.struct("run", (before - F.col("first")).alias("shift")).alias(spare))
+    shifted = placed.join(materialize(shifts, "shifts"), run == F.col(spare)["run"])
+    return shifted.withColumn(name, F.col(name) + F.col(spare)["shift"]).drop(spare)
+
+
 def number_by_position(rows: DataFrame, file: str, name: str = "row_id") -> DataFrame:
     """Number rows without gaps from 1, by the column `file` and then their unique `position` in it.
 
