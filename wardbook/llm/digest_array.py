@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 
 from wardbook.llm.columns import settle, with_lookup
 from wardbook.llm.words import as_lists
-from wardbook.llm.workers import batch_function, shared_file
+from wardbook.llm.workers import batch_function
+from wardbook.workers import shared_file
 
 # A digest and an offset.
 _BYTES_PER_ENTRY = 12

@@ -1,51 +1,32 @@
-"""Running numpy code over Arrow batches in Spark's Python workers."""
+"""Running numpy code over Arrow batches of text in Spark's Python workers."""
 
 from __future__ import annotations
 
-import io
-import uuid
-import weakref
-import zipfile
 from collections.abc import Callable, Iterator
-from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
 
-from wardbook.session import scratch_folder
-from wardbook.sources.files import Location
-
-Batches = Iterator[pa.RecordBatch]
-
-_BATCH_LIMIT = "spark.sql.execution.arrow.maxBytesPerBatch"
-_supplied_contexts = weakref.WeakSet()
+from wardbook import workers
+from wardbook.workers import BATCH_LIMIT, Batches
 
 
 def batch_function(
     spark: SparkSession, function: Callable[..., pa.Array], returns: str
 ) -> Callable[..., Column]:
     """Make a column function of one that maps Arrow arrays to an Arrow array."""
-    _prepare(spark)
+    _limit_batches(spark)
+    workers.supply_package(spark)
     # Spark runs a function that it knows to be deterministic once more for each filter on it.
     return F.arrow_udf(lambda *arrays: function(*arrays), returns).asNondeterministic()
 
 
 def map_batches(rows: DataFrame, function: Callable[[Batches], Iterator], schema: str) -> DataFrame:
-    """Pass each partition through `function`, which yields sequences of columns."""
-    _prepare(rows.sparkSession)
-    arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
-
-    def typed(batches: Batches) -> Batches:
-        for columns in function(batches):
-            yield pa.record_batch(list(columns), schema=arrow_schema)
-
-    # Plans show this name.
-    typed.__name__ = getattr(function, "func", function).__name__
-    return rows.mapInArrow(typed, schema)
+    """Pass each partition through `function` in small batches; it yields sequences of columns."""
+    _limit_batches(rows.sparkSession)
+    return workers.map_batches(rows, function, schema)
 
 
 def whole_groups(batches: Batches, key: str) -> Iterator[tuple[pa.RecordBatch, list[range]]]:
@@ -69,26 +50,10 @@ def whole_groups(batches: Batches, key: str) -> Iterator[tuple[pa.RecordBatch, l
         yield with_ranges(pending)
 
 
-def shared_file(spark: SparkSession, suffix: str, content: bytes) -> str:
-    """Write a file of a unique name to the shared folder, and return its path."""
-    path = f"{scratch_folder(spark, 'shipped')}/wardbook-{uuid.uuid4().hex}{suffix}"
-    Location(spark, path).publish(content)
-    return path
-
-
-def _prepare(spark: SparkSession) -> None:
-    """Send this package to the executors, and keep batches small unless the session has a limit.
+def _limit_batches(spark: SparkSession) -> None:
+    """Keep batches small unless the session has a limit; this stays, as results are lazy.
 
     The numpy code holds some thirty bytes for each byte of text, too much for Spark's 64 MB.
     """
-    if spark.conf.get(_BATCH_LIMIT, None) is None:
-        spark.conf.set(_BATCH_LIMIT, "2m")
-    if spark.sparkContext in _supplied_contexts:
-        return
-    package = Path(__file__).parent.parent
-    content = io.BytesIO()
-    with zipfile.ZipFile(content, "w") as archive:
-        for module in package.rglob("*.py"):
-            archive.writestr(str(module.relative_to(package.parent)), module.read_bytes())
-    spark.sparkContext.addPyFile(shared_file(spark, ".zip", content.getvalue()))
-    _supplied_contexts.add(spark.sparkContext)
+    if spark.conf.get(BATCH_LIMIT, None) is None:
+        spark.conf.set(BATCH_LIMIT, "2m")
