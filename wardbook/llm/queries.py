@@ -19,6 +19,7 @@ from wardbook.llm.line_dedup import remove_repeated_lines
 from wardbook.llm.near_duplicates import group_near_duplicates
 from wardbook.llm.quality_classifier import fit_quality_model, score_quality
 from wardbook.llm.quality_rules import apply_cutoffs, calibrate_cutoffs, measure_texts
+from wardbook.llm.sharding import assign_shards, assign_slots, shard_of
 from wardbook.llm.substring_dedup import remove_repeated_passages
 from wardbook.llm.toxicity import fit_toxicity_model, score_toxicity
 from wardbook.llm.url_filter import filter_urls
@@ -27,6 +28,8 @@ from wardbook.sources.datasets import Datasets, Source
 # From this score on, a classifier predicts the label 1.
 DECISION_SCORE = 0.7
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
+# A stored record has its id and its length before its text.
+RECORD_FRAME_BYTES = 16
 
 # Verdict, host and path.
 URL_RULES = (
@@ -139,6 +142,28 @@ def token_digests(spark: SparkSession, source: Source, rank_file: str | None = N
     )
 
 
+def document_shards(spark: SparkSession, source: Source, shards: int = 40) -> DataFrame:
+    """Give every document a slot in one of equal shards, and tell its shard if there were one more.
+
+    Its `size` is that of its text, none if null, and of the frame around a stored record. The `law`
+    says what decides the shard: the key alone.
+    """
+    text = F.coalesce("text", F.lit(""))
+    records = Datasets(spark, source)["documents"].select(
+        "doc_id",
+        (F.octet_length(text).cast("long") + RECORD_FRAME_BYTES).alias("size"),
+        F.crc32(text).alias("text_crc32"),
+    )
+    sharded = settle(assign_shards(records, shards), "sharded")
+    return assign_slots(sharded, order=records.columns).select(
+        *records.columns,
+        F.lit("key").alias("law"),
+        "shard",
+        "slot",
+        shard_of(F.col("doc_id"), shards + 1).alias("grown_shard"),
+    )
+
+
 def with_quality_score(documents: DataFrame, labels: DataFrame) -> DataFrame:
     """Add the quality `score` of a model that has not seen a fixed quarter of the labels."""
     return score_quality(documents, fit_quality_model(documents, labels.where(~_in_fold(2, of=4))))
