@@ -4,14 +4,16 @@ from __future__ import annotations
 
 import csv
 import shutil
+import uuid
 from collections import Counter
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from wardbook import Store
@@ -89,7 +91,9 @@ def assert_same_rows(actual: DataFrame | Iterable[dict], expected: Iterable[dict
 
 def files_of(store: Store, name: str) -> list[Path]:
     """Return the current data files of a dataset in the order of their paths."""
-    return sorted(path for folder in store.folders(name) for path in Path(folder).rglob("part-*"))
+    paths = list(map(Path, store.folders(name)))
+    inside = [file for path in paths for file in path.rglob("part-*")]
+    return sorted([*filter(Path.is_file, paths), *inside])
 
 
 def texts_of(store: Store, name: str) -> list[str]:
@@ -126,6 +130,40 @@ def rows_into_aggregates(frame: DataFrame) -> int:
     return most(frame._jdf.queryExecution().executedPlan())
 
 
+def executed_nodes(frame: DataFrame, kind: str) -> list:
+    """Run a query without adaptive execution, and return the nodes whose name has `kind` in it."""
+    frame.collect()
+    return nodes_below(frame._jdf.queryExecution().executedPlan(), kind)
+
+
+def nodes_below(node, kind: str) -> list:
+    children = [node.children().apply(index) for index in range(node.children().size())]
+    below = [found for child in children for found in nodes_below(child, kind)]
+    return [node, *below] if kind in node.nodeName() else below
+
+
+def metric(node, name: str) -> int:
+    return node.metrics().apply(name).value()
+
+
+@contextmanager
+def measured_work(spark: SparkSession) -> Iterator[Counter]:
+    """Count the `jobs` that a block runs, their `rows_read` and `bytes_shuffled`, once it ends."""
+    context, group, work = spark.sparkContext, uuid.uuid4().hex, Counter()
+    context.setJobGroup(group, "measured")
+    try:
+        yield work
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker = context.statusTracker()
+    jobs = [tracker.getJobInfo(job) for job in tracker.getJobIdsForGroup(group)]
+    work["jobs"] = len(jobs)
+    for number in filter(tracker.getStageInfo, {stage for job in jobs for stage in job.stageIds}):
+        stage = context._jsc.sc().statusStore().lastStageAttempt(number)
+        work.update(rows_read=stage.inputRecords(), bytes_shuffled=stage.shuffleWriteBytes())
+
+
 def scanned_rows(frame: DataFrame) -> int:
     """Run a query over one dataset, and return how many rows its scan did not skip."""
     frame.collect()

@@ -181,8 +181,8 @@ def test_a_second_sync_keeps_everything(spark, awkward, tmp_path):
 
 def _check_clustering(spark, records, target) -> list[dict]:
     report = rows_of(document_upkeep.cluster_note_documents(spark, records.path, target))
-    paths = files_of(Store(spark, target), "note_docs")
-    files = [pq.read_table(path).to_pylist() for path in paths]
+    paths = sorted(files_of(Store(spark, target), "note_docs"), key=lambda path: path.name)
+    files = [pq.ParquetFile(path).read().to_pylist() for path in paths]
     notes = [note for rows in files for note in rows]
     assert_same_rows(notes, records["note_docs"])
     keys = ("subject_id", "hadm_id")

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Mapping
+import json
+from collections.abc import Callable, Iterable, Mapping, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -16,6 +17,11 @@ def evaluate_once(value: Column, use: Conversion) -> Column:
     return F.transform(F.array(value), lambda bound: use(bound))[0]
 
 
+def list_literal(values: Sequence, data_type: str) -> Column:
+    """Return a constant list from one text, where `lit` would make a call for each value."""
+    return F.from_json(F.lit(json.dumps(values)), data_type)
+
+
 def or_empty(items: Column | str) -> Column:
     """Return the list, or an empty list in place of null."""
     return F.coalesce(items, F.array())

@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 from wardbook.functions.nested import or_empty
 from wardbook.model import ADMISSION, DIAGNOSIS, ICU_STAY, PATIENT, Level
 from wardbook.operators.codes import with_titles
+from wardbook.operators.frames import stack
+from wardbook.operators.ranges import RANGE, KeyRanges
 
 
 def nest_children(
@@ -19,23 +21,33 @@ def nest_children(
     level: Level,
     order: Sequence[str],
     childless_null: bool = False,
+    ranges: KeyRanges | None = None,
 ) -> DataFrame:
     """Give each parent the list of its children, sorted by `order` with nulls last.
 
     Children without a parent are left out. A parent without children gets an empty list, or null
-    with `childless_null`.
+    with `childless_null`. Given `ranges` of the key, parents and children meet in those ranges, and
+    the result stays dealt out by them.
     """
-    sort_keys = [part for name in order for part in (F.isnull(name), F.col(name))]
-    entry = F.struct(*sort_keys, F.struct(*level.schema.names).alias("child"))
-    lists = children.groupBy(key).agg(
-        F.sort_array(F.collect_list(entry))["child"].alias(level.name)
-    )
-    nested = parents.join(lists, key, "left")
+    sort_keys = ", ".join(f"{name} IS NULL, {name}" for name in order)
+    child = f"struct({', '.join(level.schema.names)}) AS child"
+    entries = children.selectExpr(key, f"struct({sort_keys}, {child}) AS entry")
+    listed = F.expr(f"sort_array(collect_list(entry)).child AS {level.name}")
+    if ranges is None:
+        nested = parents.join(entries.groupBy(key).agg(listed), key, "left")
+    else:
+        both = ranges.deal(stack([parents.selectExpr(key, "struct(*) AS parent"), entries]))
+        families = both.groupBy(RANGE, key).agg(F.collect_list("parent").alias("parents"), listed)
+        nested = families.select(RANGE, F.inline("parents"), level.name)
     return nested if childless_null else nested.withColumn(level.name, or_empty(level.name))
 
 
 def nest_patients(
-    tables: Mapping[str, DataFrame], *, childless_null: bool = False, known_codes_only: bool = False
+    tables: Mapping[str, DataFrame],
+    *,
+    childless_null: bool = False,
+    known_codes_only: bool = False,
+    ranges: KeyRanges | None = None,
 ) -> DataFrame:
     """Return one document for each patient, with the dictionary's titles copied in.
 
@@ -46,6 +58,9 @@ def nest_patients(
 
     Orphans are dropped before anything is gathered, so no unknown id can make a large group. That
     also brings the diagnoses to their admissions before they carry titles.
+
+    With `ranges` of the patients' ids, the documents are put together in the partitions from which
+    they are to be written, and come with their `RANGE`. No whole document is ever shuffled.
     """
     admissions = tables["admissions"].join(tables["patients"], "subject_id", "left_semi")
     icustays, diagnoses = (
@@ -60,6 +75,6 @@ def nest_patients(
     ):
         admissions = nest_children(admissions, children, "hadm_id", level, order, childless_null)
     documents = nest_children(
-        tables["patients"], admissions, "subject_id", ADMISSION, ["hadm_id"], childless_null
+        tables["patients"], admissions, "subject_id", ADMISSION, ["hadm_id"], childless_null, ranges
     )
-    return documents.select(*PATIENT.schema.names)
+    return documents.select(*PATIENT.schema.names, *([RANGE] if ranges else []))

@@ -2,15 +2,18 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardbook.operators.frames import stack
+from wardbook.session import materialize
 from wardbook.sources.datasets import Datasets, Source, Target
+from wardbook.sources.folders import Layout
 from wardbook.sources.layout import write_clustered, write_note_collection, write_patient_collection
 from wardbook.sources.store import open_target
 
 INDEX = "admission_index"
+_LAYOUT = Layout(("hadm_id", "subject_id"), filtered=("hadm_id",), rows_per_range=5_000_000)
 
 # An id that is filed under more patients than this is searched for in the whole collection.
 _MAX_LISTED_PATIENTS = 1_000
@@ -40,7 +43,7 @@ def index_admission_ids(spark: SparkSession, source: Source, target: Target = No
     with open_target(spark, target) as store:
         write_patient_collection(store, patients)
         write_note_collection(store, notes, "place")
-        write_clustered(store, INDEX, index, ["hadm_id", "subject_id"])
+        write_clustered(store, INDEX, materialize(index, "filings"), _LAYOUT)
     return store[INDEX]
 
 
@@ -48,23 +51,18 @@ def fetch_admission(spark: SparkSession, source: Source, hadm_id: int) -> DataFr
     """Fetch the embedded admissions of one id from an indexed store, with their `subject_id`."""
     data = Datasets(spark, source)
     own = F.filter("admissions", lambda admission: admission["hadm_id"] == hadm_id)
-    documents = data["patient_docs"].where(_is_listed_patient(data, hadm_id))
-    return documents.select("subject_id", F.inline(own))
+    return _of_listed_patients(data, "patient_docs", hadm_id).select("subject_id", F.inline(own))
 
 
 def fetch_admission_notes(spark: SparkSession, source: Source, hadm_id: int) -> DataFrame:
     """Fetch the note documents of one admission id from an indexed store."""
-    data = Datasets(spark, source)
-    notes = data["note_docs"].where(F.col("hadm_id") == hadm_id)
-    return notes.where(_is_listed_patient(data, hadm_id))
+    notes = _of_listed_patients(Datasets(spark, source), "note_docs", hadm_id)
+    return notes.where(F.col("hadm_id") == hadm_id)
 
 
-def _is_listed_patient(data: Datasets, hadm_id: int) -> Column:
-    """The listed patients as literals, which is what lets a scan skip files."""
-    filings = data[INDEX].where(F.col("hadm_id") == hadm_id).select("subject_id")
+def _of_listed_patients(data: Datasets, collection: str, hadm_id: int) -> DataFrame:
+    filings = data.lookup(INDEX, "hadm_id", [hadm_id]).select("subject_id")
     listed = [subject_id for (subject_id,) in filings.take(_MAX_LISTED_PATIENTS + 1)]
     if len(listed) > _MAX_LISTED_PATIENTS:
-        return F.lit(True)
-    patient = F.col("subject_id")
-    known = patient.isin([subject_id for subject_id in listed if subject_id is not None])
-    return known | patient.isNull() if None in listed else known
+        return data[collection]
+    return data.lookup(collection, "subject_id", listed)

@@ -9,9 +9,11 @@ from wardbook.functions.nested import or_empty
 from wardbook.model import ADMISSION, DIAGNOSIS, ICU_STAY, PATIENT, Level
 from wardbook.operators.codes import with_titles
 from wardbook.operators.frames import stack
+from wardbook.operators.ranges import KeyRanges
 from wardbook.operators.running import fold_preceding, total
 from wardbook.session import materialize
 from wardbook.sources.datasets import Datasets, Source, Target
+from wardbook.sources.folders import Layout
 from wardbook.sources.layout import write_clustered
 from wardbook.sources.store import open_target
 
@@ -19,6 +21,7 @@ PARTS = "patient_doc_parts"
 
 _STAY, _DIAGNOSIS = 1, 2
 _PART = ["subject_id", "part_no"]
+_LAYOUT = Layout(tuple(_PART), filtered=("subject_id",))
 
 
 def split_oversized_documents(
@@ -45,17 +48,20 @@ def split_oversized_documents(
     )
     admissions = F.sort_array(F.collect_list(F.struct(*ADMISSION.schema.names))).alias("admissions")
     parts = held.join(data["admissions"], ["subject_id", "hadm_id"]).groupBy(*_PART).agg(admissions)
-    documents = (
+    headings = (
         data["patients"]
         .join(part_counts, "subject_id", "left")
         .fillna(1, ["part_count"])
         .withColumn("part_no", F.explode(F.sequence(F.lit(1), "part_count")))
-        .join(parts, _PART, "left")
+    )
+    documents = (
+        headings.join(parts, _PART, "left")
         .withColumn("admissions", or_empty("admissions"))
         .select(*PATIENT.schema.names, "part_no", "part_count")
     )
+    ranges = KeyRanges.of(headings, _PART, _LAYOUT.rows_per_range)
     with open_target(spark, target) as store:
-        write_clustered(store, PARTS, documents, _PART)
+        write_clustered(store, PARTS, ranges.deal(documents), _LAYOUT, ranges=ranges)
 
     return (
         store[PARTS]

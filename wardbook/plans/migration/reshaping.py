@@ -16,9 +16,10 @@ from wardbook.operators.flattening import Flattener, RowNumbering
 from wardbook.operators.frames import stack_tables
 from wardbook.operators.nesting import nest_patients
 from wardbook.operators.portable import portable_values, with_id
+from wardbook.operators.ranges import KeyRanges
 from wardbook.plans.loading.order import parents_first
 from wardbook.sources.datasets import Datasets, Source, Target
-from wardbook.sources.layout import write_note_collection, write_patient_collection
+from wardbook.sources.layout import PATIENT_LAYOUT, write_note_collection, write_patient_collection
 from wardbook.sources.store import Store, open_target
 
 
@@ -57,13 +58,13 @@ def migrate_note_documents(
 
 def fill_patient_collection(store: Store, tables: Mapping[str, DataFrame], portable: bool) -> None:
     """Replace the patient collection of a store with the nested form of `tables`."""
+    tables = {table.name: tables[table.name] for table in (*PATIENT_TABLES, DICTIONARY)}
+    ranges = KeyRanges.of(tables["patients"], PATIENT_LAYOUT.keys, PATIENT_LAYOUT.rows_per_range)
     if portable:
         # Flat rows are converted by compiled code, which values inside lists would not be.
-        names = [table.name for table in (*PATIENT_TABLES, DICTIONARY)]
-        documents = with_id(nest_patients({name: portable_values(tables[name]) for name in names}))
-    else:
-        documents = nest_patients(tables)
-    write_patient_collection(store, documents)
+        tables = {name: portable_values(rows) for name, rows in tables.items()}
+    documents = nest_patients(tables, ranges=ranges)
+    write_patient_collection(store, with_id(documents) if portable else documents, ranges=ranges)
 
 
 def fill_note_collection(store: Store, tables: Mapping[str, DataFrame], portable: bool) -> None:

@@ -24,6 +24,12 @@ SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Ids compress so well that a megabyte of them, Spark's floor, is too much work for one task.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
+    # Thin out a gigabyte or more before a join's shuffle, by a filter of 8 MB for millions of keys.
+    "spark.sql.optimizer.runtime.bloomFilter.applicationSideScanSizeThreshold": "1g",
+    "spark.sql.optimizer.runtime.bloomFilter.creationSideThreshold": "64m",
+    "spark.sql.optimizer.runtime.bloomFilter.expectedNumItems": "16000000",
+    "spark.sql.optimizer.runtime.bloomFilter.maxNumItems": "16000000",
+    "spark.sql.optimizer.runtime.bloomFilter.numBits": str(64 << 20),
     # Spark keeps 100 compiled classes by default, fewer than a single load generates.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording a Python call site for every column takes longer than many of the queries run.
@@ -92,6 +98,12 @@ def materialize(frame: DataFrame, label: str, partition_by: str | None = None) -
     return spark.read.schema(frame.schema).parquet(folder)
 
 
+def fits_broadcast(frame: DataFrame) -> bool:
+    """Tell whether Spark, by its estimate of their size, would broadcast these rows for a join."""
+    limit = frame.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return int(str(frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= limit
+
+
 def checkpoint(frame: DataFrame) -> DataFrame:
     """Compute `frame` now and keep it in the shared folder; lighter than `materialize` if small."""
     spark = frame.sparkSession

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterable
+from urllib.parse import unquote, urlsplit
 
 from pyspark.sql import SparkSession
 
@@ -22,6 +24,15 @@ class Location:
     def size(self) -> int:
         return self._system.getFileStatus(self._path).getLen()
 
+    def qualified(self) -> str:
+        """Return the absolute path with its file system, which means the same to every reader."""
+        return self._system.makeQualified(self._path).toString()
+
+    def paths_of(self, addresses: Iterable[str]) -> list[str]:
+        """Spell the addresses that Spark gives for files below this folder as its own path is."""
+        own = self._system.makeQualified(self._path).toUri().getPath().rstrip("/")
+        return [self.path + unquote(urlsplit(found).path).removeprefix(own) for found in addresses]
+
     def names(self, pattern: str = "*") -> list[str]:
         """Return the sorted names in this folder that match a glob; none if it does not exist."""
         if not self.exists():

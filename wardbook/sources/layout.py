@@ -1,31 +1,38 @@
-"""Writing document collections in a layout that stands in for indexes.
+"""Writing and extending datasets in a layout that stands in for indexes.
 
-The files of one write hold consecutive ranges of the ids, and each gender has a folder of its own.
-So a lookup lists one folder, or skips all files but one by their statistics. Bloom filters and
-small pages narrow it down further, also for an id that is not the first in the order.
+Each range of ids has a folder, so a lookup opens the files of one range in each write. Appends
+would let those writes pile up. Whenever a few of about the same size have gathered they are merged,
+which keeps their number, and how often any row is written again, logarithmic in the dataset's size.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import math
+from collections import defaultdict
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wardbook.sources.store import Layout, Store
+from wardbook.operators.ranges import RANGE, KeyRanges
+from wardbook.session import materialize
+from wardbook.sources.folders import BOUNDS, Layout, Write
+from wardbook.sources.store import Store
 
 NOTE_KEYS = ("subject_id", "hadm_id")
+PATIENT_LAYOUT = Layout(("subject_id",), filtered=("subject_id",), split_by="gender")
+NOTE_LAYOUT = Layout(NOTE_KEYS, filtered=NOTE_KEYS)
 
-# The most documents that a lookup reads for one hit by a Bloom filter, or by the sort order.
-ROW_GROUP_SIZE = 10_000
-PAGE_SIZE = 1_000
+# So many writes of one tier are merged, and each tier's writes are so many times as large.
+MERGED_AT_ONCE = 4
+# Writes of fewer rows than this all belong to the lowest tier.
+SMALL_WRITE_ROWS = 4_096
 
 
-def write_patient_collection(store: Store, documents: DataFrame, *, append: bool = False) -> None:
+def write_patient_collection(
+    store: Store, documents: DataFrame, *, append: bool = False, ranges: KeyRanges | None = None
+) -> None:
     """Replace or extend `patient_docs`, laid out for lookups by `subject_id` and by `gender`."""
-    layout = Layout(["subject_id"], _lookup_options(["subject_id"]), split_by="gender")
-    write = store.append if append else store.replace
-    write("patient_docs", documents.repartitionByRange("subject_id"), layout)
+    write_clustered(store, "patient_docs", documents, PATIENT_LAYOUT, append=append, ranges=ranges)
 
 
 def write_note_collection(
@@ -34,24 +41,66 @@ def write_note_collection(
     """Replace or extend `note_docs`, laid out for lookups by `subject_id` and by `hadm_id`.
 
     The column `place` is not stored. It tells the notes of one admission apart, so that they can
-    span files. `files` limits their number, which otherwise follows the size of the notes.
+    span files. `files` limits their number, which otherwise follows the number of notes.
     """
-    order = [F.col(name) for name in (*NOTE_KEYS, place)]
-    runs = notes.repartitionByRange(files, *order) if files else notes.repartitionByRange(*order)
-    write = store.append if append else store.replace
-    write("note_docs", runs.drop(place), Layout(NOTE_KEYS, _lookup_options(NOTE_KEYS)))
-
-
-def write_clustered(store: Store, name: str, rows: DataFrame, keys: Sequence[str]) -> None:
-    """Replace any dataset with unique `keys`, laid out for lookups by the first of them."""
-    store.replace(name, rows.repartitionByRange(*keys), Layout(keys, _lookup_options(keys[:1])))
-
+    ranges = KeyRanges.of(notes, (*NOTE_KEYS, place), NOTE_LAYOUT.rows_per_range, files)
+    dealt = ranges.deal(notes).drop(place)
+    write_clustered(store, "note_docs", dealt, NOTE_LAYOUT, append=append, ranges=ranges)
+
+
+def write_clustered(
+    store: Store,
+    name: str,
+    rows: DataFrame,
+    layout: Layout,
+    *,
+    append: bool = False,
+    ranges: KeyRanges | None = None,
+) -> None:
+    """Replace or extend any dataset, laid out for lookups by the first key of `layout`.
 
-def _lookup_options(ids: Sequence[str]) -> dict[str, str]:
-    return {
-        **{f"parquet.bloom.filter.enabled#{name}": "true" for name in ids},
-        **{f"parquet.bloom.filter.expected.ndv#{name}": str(ROW_GROUP_SIZE) for name in ids},
-        "parquet.block.row.count.limit": str(ROW_GROUP_SIZE),
-        "parquet.page.row.count.limit": str(PAGE_SIZE),
-        "maxRecordsPerFile": "0",
-    }
+    Rows that come with `ranges` have been dealt out by them, and are not shuffled again.
+    """
+    if ranges is None:
+        ranges = KeyRanges.of(rows, layout.keys, layout.rows_per_range)
+        rows = ranges.deal(rows)
+    if append:
+        store.append(name, _with_bounds(rows, ranges), layout)
+        merge_small_writes(store, name, layout)
+    else:
+        store.replace(name, _with_bounds(rows, ranges), layout)
+
+
+def append_rows(store: Store, name: str, rows: DataFrame) -> None:
+    """Add rows to a dataset in the layout that it has, if any."""
+    layout = next((write.layout for write in store.writes(name) if write.layout.keys), Layout())
+    if layout.keys:
+        write_clustered(store, name, materialize(rows, name), layout, append=True)
+    else:
+        store.append(name, rows)
+        merge_small_writes(store, name, layout)
+
+
+def merge_small_writes(store: Store, name: str, layout: Layout) -> None:
+    """Merge writes of about equal size until no tier is full. The largest write always stays."""
+    while full_tier := _full_tier(store.writes(name)):
+        rows = store.read(name, store.schema(name), full_tier)
+        if layout.keys:
+            placed = rows.withColumn("_place", F.monotonically_increasing_id())
+            ranges = KeyRanges.of(placed, (*layout.keys, "_place"), layout.rows_per_range)
+            rows = _with_bounds(ranges.deal(placed).drop("_place"), ranges)
+        store.append(name, rows, layout)
+        store.retain(name, [write for write in store.writes(name) if write not in full_tier])
+
+
+def _full_tier(writes: list[Write]) -> list[Write]:
+    own = sorted((write for write in writes if write.rows is not None), key=lambda own: own.rows)
+    tiers = defaultdict(list)
+    for write in own[: len(writes) - 1]:
+        above_small = math.log(max(write.rows, 1) / SMALL_WRITE_ROWS, MERGED_AT_ONCE)
+        tiers[max(math.floor(above_small), -1)].append(write)
+    return next((tier for tier in tiers.values() if len(tier) >= MERGED_AT_ONCE), [])
+
+
+def _with_bounds(dealt: DataFrame, ranges: KeyRanges) -> DataFrame:
+    return dealt.withColumns(dict(zip(BOUNDS, ranges.id_bounds()))).drop(RANGE)

@@ -16,36 +16,25 @@ import json
 import logging
 import os
 import uuid
-from collections.abc import Iterator, Mapping, Sequence
-from dataclasses import dataclass, field
+from collections import defaultdict
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from dataclasses import astuple
 from typing import Self
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from wardbook.errors import MissingInput
 from wardbook.model import SCHEMAS
-from wardbook.operators.frames import empty_frame, stack, stack_tables
+from wardbook.operators.frames import empty_frame, stack
 from wardbook.session import scratch_folder
 from wardbook.sources.files import Location
+from wardbook.sources.folders import Layout, Write, scan
 
 log = logging.getLogger(__name__)
 
 _TEXT_SCHEMA = StructType().add("value", "string")
-_SPLIT = "split"
-
-
-@dataclass(frozen=True)
-class Layout:
-    """The order of the rows in each file, and options for the Parquet writer.
-
-    Each value of the text column `split_by` gets a folder, and a filter on it lists no other.
-    """
-
-    order: Sequence[str] = ()
-    options: Mapping[str, str] = field(default_factory=dict)
-    split_by: str | None = None
 
 
 class Store(Mapping[str, DataFrame]):
@@ -92,14 +81,36 @@ class Store(Mapping[str, DataFrame]):
         """Return the paths that hold the current files of a dataset."""
         return [f"{self.root}/{folder}" for folder in self._entry(name)["folders"]]
 
+    def writes(self, name: str) -> list[Write]:
+        """Return the same paths by the write that made them, the oldest first."""
+        entry, paths = self._entry(name), defaultdict(list)
+        for path in entry["folders"]:
+            paths[_write_of(path)].append(f"{self.root}/{path}")
+
+        def described(folder: str) -> Write:
+            rows, *layout = entry.get("writes", {}).get(folder, [None])
+            layout = Layout(*[tuple(part) if isinstance(part, list) else part for part in layout])
+            return Write(f"{self.root}/{folder}", tuple(paths[folder]), layout, rows)
+
+        return list(map(described, paths))
+
+    def copies(self, name: str) -> dict[str, dict]:
+        """Return the notes on other forms of a dataset, which last only until it next changes."""
+        return self._entry(name).setdefault("copies", {})
+
+    def paths_in_use(self) -> list[str]:
+        """Return the current paths of all datasets and of their copies."""
+        copies = [copy["folder"] for name in self for copy in self.copies(name).values()]
+        own = [path for entry in self._datasets.values() for path in entry["folders"]]
+        return [f"{self.root}/{path}" for path in own + copies]
+
     def inventory(self) -> dict[str, bool]:
         """Tell for every folder that was ever written whether it holds any current files."""
         found = self._plain_entries()
         for entry in set(Location(self.spark, self.root).names("[!_.]*")) - set(found):
             written = Location(self.spark, f"{self.root}/{entry}").names("[0-9a-f]" * 32)
             found += [f"{entry}/{folder}" for folder in written]
-        in_use = [folder for entry in self._datasets.values() for folder in entry["folders"]]
-        current = {"/".join(folder.split("/")[:2]) for folder in in_use}
+        current = {_write_of(path[len(self.root) + 1 :]) for path in self.paths_in_use()}
         return {f"{self.root}/{folder}": folder in current for folder in sorted(found)}
 
     def schema(self, name: str) -> StructType:
@@ -109,18 +120,12 @@ class Store(Mapping[str, DataFrame]):
             return StructType.fromJson(recorded)
         return SCHEMAS.get(name) or self.spark.read.parquet(*self.folders(name)).schema
 
-    def read(self, name: str, schema: StructType, skipped_folders: int = 0) -> DataFrame:
-        """Read those columns and nested fields of a dataset that `schema` names.
-
-        Skipping its first folders leaves what was appended after them.
-        """
-        entry, by_column = self._entry(name), {}
-        for folder in entry["folders"][skipped_folders:]:
-            column = entry.get("split_by", {}).get(folder)
-            paths = by_column.setdefault(column if column in schema.names else None, [])
-            paths.append(f"{self.root}/{folder}")
-        parts = [self._scan(entry, paths, schema, column) for column, paths in by_column.items()]
-        return stack(parts) if parts else empty_frame(self.spark, schema)
+    def read(
+        self, name: str, schema: StructType, writes: Iterable[Write] | None = None
+    ) -> DataFrame:
+        """Read the columns and nested fields that `schema` names, of all or only some `writes`."""
+        writes = self.writes(name) if writes is None else writes
+        return scan(self.spark, writes, schema, self._entry(name)["format"])
 
     def create(self, name: str, schema: StructType) -> None:
         """Make `name` an empty dataset with the given schema, whatever it was before."""
@@ -130,83 +135,78 @@ class Store(Mapping[str, DataFrame]):
         """Remove `name` from the store if it is there."""
         self._datasets.pop(name, None)
 
-    def replace(self, name: str, rows: DataFrame, layout: Layout | None = None) -> None:
+    def replace(self, name: str, rows: DataFrame, layout: Layout = Layout()) -> None:
         """Make `rows` the whole content of a dataset."""
-        self._write(name, rows, layout or Layout(), earlier={})
+        self._write(name, rows, layout, earlier=[])
 
-    def append(self, name: str, rows: DataFrame, layout: Layout | None = None) -> DataFrame:
-        """Add `rows` to a dataset and return them as written.
+    def append(self, name: str, rows: DataFrame, layout: Layout = Layout()) -> Write:
+        """Add `rows` to a dataset.
 
         They may lack fields or bring new ones, at any depth; either side reads those as null.
         """
-        if name in self and rows.schema.simpleString() != self.schema(name).simpleString():
+        given = rows.drop(*layout.subfolders).schema.simpleString()
+        if name in self and given != self.schema(name).simpleString():
             rows = stack([empty_frame(rows.sparkSession, self.schema(name)), rows])
-        self._write(name, rows, layout or Layout(), earlier=self._datasets.get(name, {}))
-        return self.read(name, rows.schema, len(self.folders(name)) - 1)
+        return self._write(name, rows, layout, self.writes(name) if name in self else [])
+
+    def retain(self, name: str, writes: Sequence[Write]) -> None:
+        """Let a dataset consist of nothing but the paths of these, its own, writes."""
+        self._record(name, self.schema(name), writes)
 
     def replace_sifted(self, name: str, rows: DataFrame) -> None:
         """In one pass, write rows without a `reason` as `name`, the rest as `refused_<name>`."""
-        folder = self._new_folder(name)
-        sifted = rows.withColumn("refused", F.col("reason").isNotNull())
-        sifted.write.partitionBy("refused").parquet(f"{self.root}/{folder}")
-        written = Location(self.spark, f"{self.root}/{folder}")
+        folder, counts = self.new_folder(name), Observation()
+        is_refused = F.col("reason").isNotNull()
+        sifted = rows.withColumn("refused", is_refused).observe(
+            counts, F.count_if(~is_refused).alias("false"), F.count_if(is_refused).alias("true")
+        )
+        sifted.write.partitionBy("refused").parquet(folder)
         for dataset, schema, part in (
-            (name, rows.drop("reason").schema, "refused=false"),
-            (f"refused_{name}", rows.schema, "refused=true"),
+            (name, rows.drop("reason").schema, "false"),
+            (f"refused_{name}", rows.schema, "true"),
         ):
-            self._record(dataset, schema, [f"{folder}/{found}" for found in written.names(part)])
+            write = Write(folder, (f"{folder}/refused={part}",), rows=counts.get[part])
+            self._record(dataset, schema, [write] if write.rows else [])
 
     def replace_text(self, name: str, lines: DataFrame, subfolders: Sequence[str] = ()) -> None:
         """Make the one text column of `lines`, split by `subfolders`, the content of a dataset."""
-        folder = self._new_folder(name)
-        writer = lines.write.option("maxRecordsPerFile", 0).partitionBy(*subfolders)
-        writer.text(f"{self.root}/{folder}")
-        log.info("wrote %s/%s", self.root, folder)
-        self._record(name, _TEXT_SCHEMA, [folder], "text")
+        folder = self.new_folder(name)
+        lines.write.option("maxRecordsPerFile", 0).partitionBy(*subfolders).text(folder)
+        self._record_text(name, folder)
 
     def replace_report(self, name: str, report: DataFrame) -> DataFrame:
         """Write a report of a few rows as one CSV file with a header, and return it as written."""
-        folder = self._new_folder(name)
-        report.repartition(1).sortWithinPartitions(*report.columns).write.csv(
-            f"{self.root}/{folder}", header=True
-        )
-        log.info("wrote %s/%s", self.root, folder)
-        self._record(name, _TEXT_SCHEMA, [folder], "text")
-        return self.spark.read.csv(f"{self.root}/{folder}", schema=report.schema, header=True)
+        folder = self.new_folder(name)
+        report.repartition(1).sortWithinPartitions(*report.columns).write.csv(folder, header=True)
+        self._record_text(name, folder)
+        return self.spark.read.csv(folder, schema=report.schema, header=True)
+
+    def row_count(self, name: str) -> int:
+        """Return a dataset's rows as counted while they were written, or else by reading it."""
+        writes = self.writes(name)
+        is_whole = all(own.rows is not None and own.paths == (own.folder,) for own in writes)
+        if is_whole and self._entry(name)["format"] == "parquet":
+            return sum(write.rows for write in writes)
+        return self[name].count()
 
     def log_row_counts(self, names: Sequence[str]) -> None:
-        """Count the written rows of the named datasets and report them to the log."""
-        tables = stack_tables({name: self[name].select() for name in names})
-        counts = dict(tables.groupBy("table_name").count().collect())
+        """Report the rows of the named datasets to the log."""
         for name in names:
-            log.info("%s/%s holds %d rows", self.root, name, counts.get(name, 0))
-
-    def _write(self, name: str, rows: DataFrame, layout: Layout, earlier: dict) -> None:
-        schema, folder = rows.schema, self._new_folder(name)
-        split_by, subfolders = dict(earlier.get("split_by", {})), []
-        if layout.split_by:
-            # As a folder's name, the value itself would lose the difference between empty and null.
-            rows = rows.withColumn(_SPLIT, F.concat(F.lit("x"), F.hex(layout.split_by)))
-            split_by[folder], subfolders = layout.split_by, [_SPLIT]
-        if layout.order:
-            rows = rows.sortWithinPartitions(*subfolders, *layout.order)
-        writer = rows.write.options(**layout.options).partitionBy(*subfolders)
-        writer.parquet(f"{self.root}/{folder}")
-        self._record(name, schema, [*earlier.get("folders", []), folder])
-        self._datasets[name]["split_by"] = split_by
-
-    def _scan(
-        self, entry: dict, paths: list[str], schema: StructType, split_by: str | None
-    ) -> DataFrame:
-        if split_by is None:
-            # Only in a dataset that was written elsewhere can a subfolder stand for a column.
-            reader = self.spark.read.option("recursiveFileLookup", entry["schema"] is not None)
-            return reader.load(paths, entry["format"], schema)
-        # Each write has a root of its own, which Spark would otherwise take for a mistake.
-        reader = self.spark.read.option("ignoreInvalidPartitionPaths", True)
-        rows = reader.load(paths, "parquet", StructType(list(schema)).add(_SPLIT, "string"))
-        value = F.unhex(F.substr(_SPLIT, F.lit(2))).cast("string")
-        return rows.withColumn(split_by, value).drop(_SPLIT)
+            log.info("%s/%s holds %d rows", self.root, name, self.row_count(name))
+
+    def new_folder(self, name: str) -> str:
+        """Return a path for new files of a dataset."""
+        return f"{self.root}/{name}/{uuid.uuid4().hex}"
+
+    def _write(self, name: str, rows: DataFrame, layout: Layout, earlier: list[Write]) -> Write:
+        folder = self.new_folder(name)
+        write = Write(folder, (folder,), layout, layout.write(rows, folder))
+        self._record(name, rows.drop(*layout.subfolders).schema, [*earlier, write])
+        return write
+
+    def _record_text(self, name: str, folder: str) -> None:
+        log.info("wrote %s", folder)
+        self._record(name, _TEXT_SCHEMA, [Write(folder, (folder,), rows=0)], "text")
 
     def _load(self) -> None:
         versions = Location(self.spark, f"{self.root}/_current").names("*.json")
@@ -219,7 +219,8 @@ class Store(Mapping[str, DataFrame]):
         for entry in self._taken_in:
             name = entry.removesuffix(".parquet")
             if name not in self and entry not in state.get("taken_in", ()):
-                self._record(name, None, [entry])
+                path = f"{self.root}/{entry}"
+                self._record(name, None, [Write(path, (path,))])
 
     def _plain_entries(self) -> list[str]:
         return Location(self.spark, self.root).names("*.parquet")
@@ -233,14 +234,21 @@ class Store(Mapping[str, DataFrame]):
         return self._datasets[name]
 
     def _record(
-        self, name: str, schema: StructType | None, folders: list[str], kind: str = "parquet"
+        self, name: str, schema: StructType | None, writes: Sequence[Write], kind: str = "parquet"
     ) -> None:
-        described = schema.jsonValue() if schema else None
-        self._datasets[name] = {"format": kind, "schema": described, "folders": folders}
+        inside = slice(len(self.root) + 1, None)
+        self._datasets[name] = {
+            "format": kind,
+            "schema": schema.jsonValue() if schema else None,
+            "folders": [path[inside] for write in writes for path in write.paths],
+            "writes": {own.folder[inside]: [own.rows, *astuple(own.layout)] for own in writes},
+        }
+
 
-    @staticmethod
-    def _new_folder(name: str) -> str:
-        return f"{name}/{uuid.uuid4().hex}"
+def _write_of(path: str) -> str:
+    """The folder of the write that a path inside a store belongs to."""
+    entry, *below = path.split("/")
+    return entry if entry.endswith(".parquet") else f"{entry}/{below[0]}"
 
 
 def open_target(spark: SparkSession, target: str | os.PathLike | None) -> Store:

@@ -48,11 +48,11 @@ def note_document_writer(files: DataFrame, store: Store) -> DataStreamWriter:
         marks = {"digest": _note_digest(), "place": F.monotonically_increasing_id()}
         notes = materialize(decode_note_files(batch).withColumns(marks), "note-batch")
         firsts = accepted(notes).groupBy("digest").agg(F.min("place").alias("place"))
-        if "note_docs" in current:
-            firsts = firsts.join(stored.of(current), "digest", "left_anti")
+        firsts = materialize(firsts.join(stored.of(current), "digest", "left_anti"), "new-notes")
         new = notes.join(firsts, "place", "left_semi").select(*NOTE.columns, "place")
         new = Datasets(store.spark, current).as_stored("note_docs", new)
         write_note_collection(current, new, "place", append=True)
+        stored.extend(firsts.select("digest"), current)
         current.append(REFUSED_NOTES, refused(notes).select(*REFUSED_NOTE_COLUMNS))
 
     return into_store(files, store, "note_documents", append)
@@ -63,22 +63,25 @@ def _note_digest() -> Column:
 
 
 class _StoredDigests:
-    """The digests of a growing note collection, for which each of its folders is read once."""
+    """The digests of a growing note collection, which is read again only if others change it."""
 
     def __init__(self) -> None:
-        self._folders: list[str] = []
+        self._folders: list[str] | None = None
         self._path = ""
 
     def of(self, store: Store) -> DataFrame:
-        folders = store.folders("note_docs")
-        if not self._path or folders[: len(self._folders)] != self._folders:
-            self._folders, self._path = [], scratch_folder(store.spark, "note-digests")
-        added = store.read("note_docs", store.schema("note_docs"), len(self._folders))
-        typed = Datasets(store.spark, {"note_docs": added})["note_docs"]
-        digests = typed.select(_note_digest().alias("digest"))
+        if "note_docs" not in store:
+            store.create("note_docs", NOTE.schema)
+        if store.folders("note_docs") != self._folders:
+            self._path = scratch_folder(store.spark, "note-digests")
+            notes = Datasets(store.spark, store)["note_docs"]
+            self.extend(notes.select(_note_digest().alias("digest")), store)
+        return store.spark.read.parquet(self._path)
+
+    def extend(self, digests: DataFrame, store: Store) -> None:
+        """Add the digests that bring these up to the collection as it now stands."""
         digests.write.parquet(self._path, mode="append")
-        self._folders = folders
-        return store.spark.read.schema(digests.schema).parquet(self._path)
+        self._folders = store.folders("note_docs")
 
 
 def stream_note_documents(

@@ -36,7 +36,8 @@ def patient_upsert_writer(
     decoded = decoded.select("document_in_full.*", *REFUSED_RECORD_COLUMNS)
 
     def append(batch: DataFrame, current: Store) -> None:
-        updates = current.append(UPDATES, batch)
+        written = current.append(UPDATES, batch)
+        updates = current.read(UPDATES, current.schema(UPDATES), [written])
         current.append(REFUSED_RECORDS, refused(updates).select(*REFUSED_RECORD_COLUMNS))
         if len(current.folders(UPDATES)) >= merge_every:
             merge_updates(current)
