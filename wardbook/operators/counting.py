@@ -23,17 +23,23 @@ def embedded_counts(admissions: str, icustays: str, diagnoses: str) -> list[Colu
 
 
 def children_per_admission(
-    admissions: DataFrame, icustays: DataFrame, diagnoses: DataFrame, *, few: bool = False
+    admissions: DataFrame,
+    icustays: DataFrame,
+    diagnoses: DataFrame,
+    *,
+    few: bool = False,
+    weight: str | None = None,
 ) -> DataFrame:
     """Return each admission's `subject_id` with its numbers of `icustays` and `diagnoses`.
 
-    With `few`, the children of all other admissions are dropped before they are counted.
+    With `few`, the children of all other admissions are dropped before they are counted. A child
+    counts once, or as often as its column `weight` says.
     """
     counted = admissions.select("hadm_id", "subject_id")
     for name, children in (("icustays", icustays), ("diagnoses", diagnoses)):
         if few:
             children = children.join(admissions.select("hadm_id"), "hadm_id", "left_semi")
-        counts = children.groupBy("hadm_id").agg(F.count("*").alias(name))
+        counts = children.groupBy("hadm_id").agg(F.sum(weight or F.lit(1)).alias(name))
         counted = counted.join(counts, "hadm_id", "left")
     return counted.fillna(0, ["icustays", "diagnoses"])
 

@@ -18,6 +18,7 @@ from wardbook.functions.text import contains_in_any_case
 from wardbook.model import ADMISSION, PATIENT
 from wardbook.operators.codes import TITLES
 from wardbook.operators.counting import COUNTED_PATHS, embedded_counts
+from wardbook.operators.join_keys import found_keys
 from wardbook.plans.clinical.shared import (
     CARE_UNITS,
     IDENTITY,
@@ -25,7 +26,7 @@ from wardbook.plans.clinical.shared import (
     count_notes_per_admission,
     is_valid_discharge_summary,
     notes_of_admission,
-    only_patient,
+    of_patient,
     preview_notes,
     stays_within,
     transfer_columns,
@@ -45,7 +46,7 @@ def doc_patient_admissions(
     spark: SparkSession, source: Source, subject_id: int = 10006
 ) -> DataFrame:
     """Look up one patient's admissions with their stays and diagnoses, in time order."""
-    document = only_patient(Datasets(spark, source)["patient_docs"], subject_id)
+    document = of_patient(Datasets(spark, source), "patient_docs", subject_id)
     return document.select(F.inline("admissions")).orderBy(F.asc_nulls_first("admittime"))
 
 
@@ -98,7 +99,7 @@ def doc_stays_within_unit(spark: SparkSession, source: Source, unit: str = "MICU
 
 def doc_admission_notes(spark: SparkSession, source: Source, hadm_id: int = 104697) -> DataFrame:
     """Look up all note documents of one admission."""
-    return notes_of_admission(Datasets(spark, source)["note_docs"], hadm_id)
+    return notes_of_admission(Datasets(spark, source), "note_docs", hadm_id)
 
 
 def doc_notes_in_category(
@@ -118,8 +119,7 @@ def doc_patient_diagnoses(
 ) -> DataFrame:
     """Look up all of one patient's embedded diagnoses, with the titles stored beside them."""
     data = Datasets(spark, source)
-    diagnoses = _embedded(data, ["subject_id"], "diagnoses_icd", _CODE_AND_TITLES)
-    return only_patient(diagnoses, subject_id)
+    return _embedded(data, ["subject_id"], "diagnoses_icd", _CODE_AND_TITLES, subject_id)
 
 
 def doc_top_diagnoses(spark: SparkSession, source: Source, k: int = 5) -> DataFrame:
@@ -184,7 +184,7 @@ def doc_patients_with_keyword(
     """Fetch the whole documents of patients whose notes of a category hold a word in any case."""
     data = Datasets(spark, source)
     mentions = (F.col("category") == category) & contains_in_any_case(F.col("text"), word)
-    found = data["note_docs"].where(mentions).select("subject_id").distinct()
+    found = found_keys(data["note_docs"].where(mentions), "subject_id")
     return _whole(data["patient_docs"].join(found, "subject_id", "left_semi"))
 
 
@@ -198,25 +198,31 @@ def doc_admissions_with_any_note(
     spark: SparkSession, source: Source, categories: Sequence[str] = ("Radiology", "ECG")
 ) -> DataFrame:
     """Find patient and admission pairs, known or not, with a note in any of several categories."""
-    return _pairs_with(Datasets(spark, source), F.col("category").isin(*categories))
+    notes = Datasets(spark, source)["note_docs"].where(F.col("category").isin(*categories))
+    return notes.select("subject_id", "hadm_id").distinct()
 
 
 def doc_patient_summary(
     spark: SparkSession, source: Source, subject_id: int | None = None
 ) -> DataFrame:
     """Total the embedded admissions, ICU stays and diagnoses of every patient, or of one."""
-    documents = Datasets(spark, source).fields("patient_docs", *IDENTITY, *COUNTED_PATHS)
+    data = Datasets(spark, source)
+    documents = of_patient(data, "patient_docs", subject_id, *IDENTITY, *COUNTED_PATHS)
     totals = embedded_counts("total_admissions", "total_icu_stays", "total_diagnoses")
-    return only_patient(documents, subject_id).select(*IDENTITY, *totals)
+    return documents.select(*IDENTITY, *totals)
 
 
 def _embedded(
-    data: Datasets, patient_fields: Sequence[str], children: str, fields: Sequence[str]
+    data: Datasets,
+    patient_fields: Sequence[str],
+    children: str,
+    fields: Sequence[str],
+    subject_id: int | None = None,
 ) -> DataFrame:
     """One row for each stay or diagnosis of each admission, beside fields of its patient."""
-    path = f"admissions.{children}"
+    paths = [f"admissions.{children}.{name}" for name in fields]
     return (
-        data.fields("patient_docs", *patient_fields, *[f"{path}.{name}" for name in fields])
+        of_patient(data, "patient_docs", subject_id, *patient_fields, *paths)
         .select(*patient_fields, F.inline("admissions"))
         .select(*patient_fields, F.inline(children))
     )
@@ -226,10 +232,6 @@ def _whole(documents: DataFrame) -> DataFrame:
     return documents.select(*PATIENT.columns, to_json_text("admissions").alias("admissions"))
 
 
-def _pairs_with(data: Datasets, note_condition: Column) -> DataFrame:
-    return data["note_docs"].where(note_condition).select("subject_id", "hadm_id").distinct()
-
-
 def _pairs_with_patient(data: Datasets, note_condition: Column) -> DataFrame:
-    patients = data.fields("patient_docs", *IDENTITY)
-    return _pairs_with(data, note_condition).join(patients, "subject_id")
+    pairs = found_keys(data["note_docs"].where(note_condition), "subject_id", "hadm_id")
+    return pairs.join(data.fields("patient_docs", *IDENTITY), "subject_id")

@@ -5,13 +5,17 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wardbook.sources.datasets import Datasets
+
 IDENTITY = ("subject_id", "gender", "dob")
 CARE_UNITS = ("first_careunit", "last_careunit")
 
 
-def only_patient(rows: DataFrame, subject_id: int | None) -> DataFrame:
-    """Keep one patient's rows, or all if no patient is named."""
-    return rows if subject_id is None else rows.where(F.col("subject_id") == subject_id)
+def of_patient(data: Datasets, name: str, subject_id: int | None, *paths: str) -> DataFrame:
+    """Look up one patient's rows, or read all if no patient is named; whole, or only some paths."""
+    if subject_id is not None:
+        return data.lookup(name, "subject_id", [subject_id], *paths)
+    return data.fields(name, *paths) if paths else data[name]
 
 
 def as_roster(patients: DataFrame) -> DataFrame:
@@ -36,9 +40,9 @@ def stays_within(stays: DataFrame, unit: str) -> DataFrame:
     return stays.where(within).select(*IDENTITY, *CARE_UNITS)
 
 
-def notes_of_admission(notes: DataFrame, hadm_id: int) -> DataFrame:
+def notes_of_admission(data: Datasets, name: str, hadm_id: int) -> DataFrame:
     """Report the notes that carry an admission's id."""
-    matching = notes.where(F.col("hadm_id") == hadm_id)
+    matching = data.lookup(name, "hadm_id", [hadm_id])
     return matching.select("hadm_id", "subject_id", "category", "description", "text")
 
 

@@ -2,7 +2,8 @@
 
 Labels and codes match exactly: case and white space matter, and null matches nothing. Questions of
 the form "has at least one" are semi joins against distinct keys, so an admission with a third of
-all notes reaches the join as a single row.
+all notes reaches the join as a single row. Where `index_tables` has laid a store out, lookups read
+one range of ids and joins read bucketed copies; any other source gives the same answers.
 """
 
 from __future__ import annotations
@@ -16,18 +17,19 @@ from wardbook.functions.text import contains_usual_spelling
 from wardbook.model import ADMISSIONS, PATIENTS
 from wardbook.operators.codes import TITLES, with_titles
 from wardbook.operators.counting import children_per_admission, totals_per_patient
+from wardbook.operators.join_keys import found_keys
 from wardbook.plans.clinical.shared import (
     IDENTITY,
     as_roster,
     count_notes_per_admission,
     is_valid_discharge_summary,
     notes_of_admission,
-    only_patient,
+    of_patient,
     preview_notes,
     stays_within,
     transfer_columns,
 )
-from wardbook.sources.datasets import Datasets, Source
+from wardbook.sources.datasets import TALLY, Datasets, Source
 
 
 def patient_roster(spark: SparkSession, source: Source) -> DataFrame:
@@ -38,7 +40,7 @@ def patient_roster(spark: SparkSession, source: Source) -> DataFrame:
 
 def patient_admissions(spark: SparkSession, source: Source, subject_id: int = 10006) -> DataFrame:
     """Look up one patient's admissions in time order, those without a time last."""
-    admissions = only_patient(Datasets(spark, source)["admissions"], subject_id)
+    admissions = of_patient(Datasets(spark, source), "admissions", subject_id)
     return admissions.orderBy(F.asc_nulls_last("admittime"))
 
 
@@ -55,43 +57,44 @@ def admissions_per_patient(spark: SparkSession, source: Source) -> DataFrame:
 def discharged_to(spark: SparkSession, source: Source, location: str = "HOME") -> DataFrame:
     """Find the patients who were ever discharged to a given place."""
     data = Datasets(spark, source)
-    discharges = data["admissions"].where(F.col("discharge_location") == location)
-    return as_roster(_having_any(data["patients"], discharges, "subject_id"))
+    admissions = data.tallied("admissions", "subject_id", "discharge_location")
+    discharges = admissions.where(F.col("discharge_location") == location)
+    return as_roster(_having_any(_patients(data), discharges, "subject_id"))
 
 
 def insured_by(spark: SparkSession, source: Source, insurance: str = "Private") -> DataFrame:
     """List the patient's details once for every admission under a given insurance."""
     data = Datasets(spark, source)
     insured = data["admissions"].where(F.col("insurance") == insurance)
-    return insured.join(data["patients"], "subject_id").select(*IDENTITY, "insurance")
+    return insured.join(_patients(data), "subject_id").select(*IDENTITY, "insurance")
 
 
 def icu_transfers(spark: SparkSession, source: Source) -> DataFrame:
     """Find ICU stays that ended in another care unit than they began in, both units being known."""
     data = Datasets(spark, source)
-    moved = data["icustays"].where(F.col("first_careunit") != F.col("last_careunit"))
-    return moved.join(data["patients"], "subject_id").select(*transfer_columns())
+    moved = _stays(data).where(F.col("first_careunit") != F.col("last_careunit"))
+    return moved.join(_patients(data), "subject_id").select(*transfer_columns())
 
 
 def repeat_icu_patients(spark: SparkSession, source: Source, more_than: int = 1) -> DataFrame:
     """Find patients with more than a given number of ICU stays filed under their id."""
     data = Datasets(spark, source)
-    counts = data["icustays"].groupBy("subject_id").agg(F.count("*").alias("icu_stay_count"))
+    counts = _stays(data).groupBy("subject_id").agg(F.count("*").alias("icu_stay_count"))
     repeated = counts.where(F.col("icu_stay_count") > more_than)
-    return data["patients"].join(repeated, "subject_id").select(*IDENTITY, "icu_stay_count")
+    return _patients(data).join(repeated, "subject_id").select(*IDENTITY, "icu_stay_count")
 
 
 def stays_within_unit(spark: SparkSession, source: Source, unit: str = "MICU") -> DataFrame:
     """List the ICU stays that began and ended in a given care unit, with the patient's details."""
     data = Datasets(spark, source)
-    return stays_within(data["icustays"].join(data["patients"], "subject_id"), unit)
+    return stays_within(_stays(data).join(_patients(data), "subject_id"), unit)
 
 
 def admission_notes(spark: SparkSession, source: Source, hadm_id: int = 104697) -> DataFrame:
     """Look up all notes of one admission; none if the admission itself is unknown."""
     data = Datasets(spark, source)
-    admission = data["admissions"].where(F.col("hadm_id") == hadm_id)
-    return notes_of_admission(data["noteevents"], hadm_id).where(admission.exists())
+    admission = data.keyed("admissions", "hadm_id").where(F.col("hadm_id") == hadm_id)
+    return notes_of_admission(data, "noteevents", hadm_id).where(admission.exists())
 
 
 def notes_in_category(
@@ -109,7 +112,7 @@ def notes_per_admission(spark: SparkSession, source: Source) -> DataFrame:
 def patient_diagnoses(spark: SparkSession, source: Source, subject_id: int = 10006) -> DataFrame:
     """Look up one patient's diagnoses with their titles, leaving out null and unknown codes."""
     data = Datasets(spark, source)
-    diagnoses = only_patient(data["diagnoses_icd"], subject_id)
+    diagnoses = of_patient(data, "diagnoses_icd", subject_id)
     titled = with_titles(diagnoses, data["d_icd_diagnoses"], "inner")
     return titled.select("subject_id", "icd9_code", *TITLES)
 
@@ -135,16 +138,17 @@ def top_diagnoses(spark: SparkSession, source: Source, k: int = 5) -> DataFrame:
 def icu_admissions_with_code(spark: SparkSession, source: Source, code: str = "401.9") -> DataFrame:
     """Find the admissions that have both an ICU stay and a given diagnosis code."""
     data = Datasets(spark, source)
-    coded = data["diagnoses_icd"].where(F.col("icd9_code") == code)
-    with_code = _having_any(data["admissions"], coded, "hadm_id")
-    return _having_any(with_code, data["icustays"], "hadm_id").select(*ADMISSIONS.columns)
+    coded = data.tallied("diagnoses_icd", "hadm_id", "icd9_code").where(F.col("icd9_code") == code)
+    with_code = _having_any(data.keyed("admissions", "hadm_id"), coded, "hadm_id")
+    with_both = _having_any(with_code, data.tallied("icustays", "hadm_id"), "hadm_id")
+    return with_both.selectExpr(*ADMISSIONS.columns)
 
 
 def patients_without_icu(spark: SparkSession, source: Source) -> DataFrame:
     """Find the patients under whose id no ICU stay is filed."""
     data = Datasets(spark, source)
-    in_icu = data["icustays"].select("subject_id").distinct()
-    return data["patients"].join(in_icu, "subject_id", "left_anti").select(*PATIENTS.columns)
+    in_icu = _stays(data).select("subject_id").distinct()
+    return _patients(data).join(in_icu, "subject_id", "left_anti").select(*PATIENTS.columns)
 
 
 def admissions_with_note(
@@ -153,7 +157,7 @@ def admissions_with_note(
     """Find the admissions that have a note of a given category, with the patient's gender."""
     data = Datasets(spark, source)
     noted = _admissions_with(data, F.col("category") == category)
-    return noted.join(data["patients"], "subject_id").select("subject_id", "gender", "hadm_id")
+    return noted.join(_patients(data), "subject_id").select("subject_id", "gender", "hadm_id")
 
 
 def patients_with_keyword(
@@ -165,15 +169,17 @@ def patients_with_keyword(
     """
     data = Datasets(spark, source)
     mentions = (F.col("category") == category) & contains_usual_spelling(F.col("text"), word)
-    noted = _admissions_with(data, mentions)
-    return _having_any(data["patients"], noted, "subject_id").select(*PATIENTS.columns)
+    found = found_keys(data["noteevents"].where(mentions), "hadm_id")
+    noted = data.keyed("admissions", "hadm_id").join(found, "hadm_id", "left_semi")
+    patients = _patients(data).join(found_keys(noted, "subject_id"), "subject_id", "left_semi")
+    return patients.selectExpr(*PATIENTS.columns)
 
 
 def valid_discharge_summaries(spark: SparkSession, source: Source) -> DataFrame:
     """Find the admissions with a discharge summary that is not marked as an error."""
     data = Datasets(spark, source)
     summarized = _admissions_with(data, is_valid_discharge_summary())
-    return summarized.join(data["patients"], "subject_id").select("subject_id", "hadm_id", "dob")
+    return summarized.join(_patients(data), "subject_id").select("subject_id", "hadm_id", "dob")
 
 
 def admissions_with_any_note(
@@ -182,7 +188,7 @@ def admissions_with_any_note(
     """Find the admissions of known patients that have a note in any of several categories."""
     data = Datasets(spark, source)
     noted = _admissions_with(data, F.col("category").isin(*categories))
-    return noted.join(data["patients"], "subject_id", "left_semi")
+    return noted.join(_patients(data), "subject_id", "left_semi")
 
 
 def patient_summary(
@@ -195,24 +201,35 @@ def patient_summary(
     number of diagnoses see `doc_patient_summary` and `reconcile_nesting`.
     """
     data = Datasets(spark, source)
+    few = subject_id is not None
     per_admission = children_per_admission(
-        only_patient(data["admissions"], subject_id),
-        data["icustays"],
-        data["diagnoses_icd"].where(F.col("seq_num").isNotNull()),
-        few=subject_id is not None,
+        of_patient(data, "admissions", subject_id) if few else data.keyed("admissions", "hadm_id"),
+        data.tallied("icustays", "hadm_id"),
+        data.tallied("diagnoses_icd", "hadm_id", "seq_num").where("seq_num IS NOT NULL"),
+        few=few,
+        weight=TALLY,
     )
     totals = {
         "total_admissions": F.lit(1),
         "total_icu_stays": F.col("icustays"),
         "total_diagnoses": F.col("diagnoses") * F.greatest("icustays", F.lit(1)),
     }
-    patients = only_patient(data["patients"], subject_id).select(*IDENTITY)
-    return totals_per_patient(patients, per_admission, totals)
+    patients = of_patient(data, "patients", subject_id) if few else _patients(data)
+    return totals_per_patient(patients.select(*IDENTITY), per_admission, totals)
+
+
+def _patients(data: Datasets) -> DataFrame:
+    return data.keyed("patients", "subject_id")
+
+
+def _stays(data: Datasets) -> DataFrame:
+    return data.keyed("icustays", "subject_id")
 
 
 def _admissions_with(data: Datasets, note_condition: Column) -> DataFrame:
     """The admissions with a matching note. The patient is the admission's, not the note's own."""
-    noted = _having_any(data["admissions"], data["noteevents"].where(note_condition), "hadm_id")
+    notes = data.tallied("noteevents", "hadm_id", "category", "iserror").where(note_condition)
+    noted = _having_any(data.keyed("admissions", "hadm_id"), notes, "hadm_id")
     return noted.select("subject_id", "hadm_id")
 
 

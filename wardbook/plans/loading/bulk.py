@@ -10,15 +10,19 @@ from wardbook.operators.constraints import broken_foreign_keys, merge_reasons
 from wardbook.operators.figures import combine_figures, row_counts
 from wardbook.plans.loading.csv_loads import create_tables
 from wardbook.plans.loading.order import parents_first
+from wardbook.plans.maintenance.table_indexes import lay_out_tables
 from wardbook.session import materialize
 from wardbook.sources.datasets import Datasets, Source, Target
 from wardbook.sources.store import Store, open_target
 
 
-def bulk_load_tables(spark: SparkSession, source: Source, target: Target = None) -> DataFrame:
+def bulk_load_tables(
+    spark: SparkSession, source: Source, target: Target = None, index: bool = False
+) -> DataFrame:
     """Copy the six tables into fresh ones, parents first, refusing rows without a loaded parent.
 
-    Refused rows go to `refused_<table>` with the keys that they break. Returns each table's
+    Refused rows go to `refused_<table>` with the keys that they break. With `index`, the loaded
+    tables are laid out as by `index_tables` before they are published. Returns each table's
     offered, loaded and refused rows.
     """
     data = Datasets(spark, source)
@@ -28,6 +32,8 @@ def bulk_load_tables(spark: SparkSession, source: Source, target: Target = None)
         parents_first(
             spark, lambda table: _load(store, offered[table.name], table), TABLES.values()
         )
+        if index:
+            lay_out_tables(store, Datasets(spark, store))
     loaded = {name: store[name] for name in TABLES}
     counts = combine_figures(
         [row_counts(offered, "offered_rows"), row_counts(loaded, "loaded_rows")], "table_name"
