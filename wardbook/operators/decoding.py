@@ -101,23 +101,26 @@ def unwrap_files(files: DataFrame) -> DataFrame:
 
 def decode_note_files(files: DataFrame, *, times_as_sent: bool = False) -> DataFrame:
     """Return each note's `file_no`, `position`, typed columns, `reason` and refused `json_text`."""
-    return _decode_files(files, NOTE, times_as_sent)
+    return decode_unwrapped(_dealt_out(files), NOTE, times_as_sent=times_as_sent)
 
 
 def decode_patient_files(files: DataFrame) -> DataFrame:
     """Like `decode_note_files`, for files of nested patient records."""
-    return _decode_files(files, PATIENT, times_as_sent=False)
+    return decode_unwrapped(_dealt_out(files), PATIENT)
 
 
-def _decode_files(files: DataFrame, level: Level, times_as_sent: bool) -> DataFrame:
+def _dealt_out(files: DataFrame) -> DataFrame:
+    return unwrap_files(files).repartition("file_no", F.expr(f"position div {_RECORDS_PER_RUN}"))
+
+
+def decode_unwrapped(records: DataFrame, level: Level, *, times_as_sent: bool = False) -> DataFrame:
+    """Like `decode_note_files`, for records of any level in the shape that `unwrap_files` gives."""
     sent = F.col("sent")
     decoder = DocumentDecoder(defaults=True, times_as_sent=times_as_sent)
     refused_text = F.when(F.col("reason").isNotNull(), F.coalesce("json_text", F.to_json(sent)))
     variants = F.when(has_sound_lists(sent, level), sent.try_cast(leaves_type(level, "variant")))
     return (
-        unwrap_files(files)
-        .repartition("file_no", F.expr(f"position div {_RECORDS_PER_RUN}"))
-        .withColumn("variants", variants)
+        records.withColumn("variants", variants)
         .withColumn("texts", sent.try_cast(leaves_type(level, "string")))
         .select("*", F.inline(F.array(decoder.decode("variants", "texts", level))))
         .select(

@@ -7,8 +7,8 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wardbook.functions.nested import concatenated, length
-from wardbook.model import ADMISSIONS, DIAGNOSES, PATIENT_TABLES, PATIENTS, Table
+from wardbook.functions.nested import concatenated
+from wardbook.model import ADMISSIONS, PATIENT, PATIENT_TABLES, PATIENTS, Table
 from wardbook.operators.counting import COUNTED_PATHS, embedded_counts
 from wardbook.operators.figures import figures, grand_total
 from wardbook.operators.running import fold_preceding, total
@@ -34,6 +34,23 @@ class Flattener:
         counts = [F.lit(1).alias(PATIENTS.name), *embedded_counts(*_TABLE_NAMES[1:])]
         return self._read(self._order, *COUNTED_PATHS).select(self._order, *counts)
 
+    def headings(self) -> DataFrame:
+        """Return each document's order column, patient, and numbers of admissions and stays."""
+        own, counts = [*self._keys, *PATIENT.columns[1:]], embedded_counts(*_TABLE_NAMES[1:])
+        return self._read(*own, COUNTED_PATHS[0]).select(*own, *counts[:2])
+
+    def ids(self) -> DataFrame:
+        """Return every patient, admission and stay id as a `key`, `value` and `position`."""
+        lists = (
+            "'subject_id', array(subject_id), 'hadm_id', admissions.hadm_id,"
+            " 'icustay_id', flatten(array_compact(admissions.icustays)).icustay_id"
+        )
+        return (
+            self._read(*self._keys, "admissions.hadm_id", "admissions.icustays.icustay_id")
+            .selectExpr(self._order, f"explode(map({lists})) AS (key, ids)")
+            .selectExpr(self._order, "key", "posexplode(ids) AS (position, value)")
+        )
+
     def totals(self, name: str) -> DataFrame:
         """Return each table's number of rows in all the documents, as the figure `name`."""
         return figures(self.sizes(), {table: {name: grand_total(table)} for table in _TABLE_NAMES})
@@ -74,25 +91,16 @@ class RowNumbering:
     """Gap-free row ids for all four tables from one running sum over the documents' sizes.
 
     Row ids follow the documents' order, then `position`. Documents not in `sizes` get no rows.
-    `lost_diagnoses` are rows that will not be written, and that must leave no gaps.
     """
 
-    def __init__(self, sizes: DataFrame, order: str, lost_diagnoses: DataFrame | None = None):
-        if lost_diagnoses is None:
-            sizes = sizes.withColumn("lost", F.lit(None).cast("array<int>"))
-        else:
-            losses = lost_diagnoses.groupBy(order).agg(F.collect_list("position").alias("lost"))
-            fewer = F.col(DIAGNOSES.name) - length("lost")
-            sizes = sizes.join(losses, order, "left").withColumn(DIAGNOSES.name, fewer)
+    def __init__(self, sizes: DataFrame, order: str):
         folds = {f"{name}_before": total(F.col(name)) for name in _TABLE_NAMES}
-        offsets = fold_preceding(sizes, [], [order], **folds).select(order, "lost", *folds)
+        offsets = fold_preceding(sizes, [], [order], **folds).select(order, *folds)
         self._offsets = materialize(offsets, "row-offsets")
         self._order = order
 
     def apply(self, table: Table, rows: DataFrame, after: int = 0) -> DataFrame:
         """Return a flattener's rows as the table's columns, numbered from `after + 1`."""
         row_id = F.col(f"{table.name}_before") + F.col("position") + (after + 1)
-        if table is DIAGNOSES:
-            row_id -= length(F.filter("lost", lambda lost: lost < F.col("position")))
         numbered = rows.join(self._offsets, self._order).withColumn("row_id", row_id)
         return numbered.select(*table.columns)

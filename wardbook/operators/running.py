@@ -14,10 +14,13 @@ from __future__ import annotations
 import uuid
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Observation, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from wardbook.functions.nested import list_literal
+from wardbook.operators.ranges import RANGE
 from wardbook.session import materialize
 
 # Above these bits, `monotonically_increasing_id` holds the number of the partition.
@@ -77,6 +80,28 @@ def fold_preceding(
     return sliced.select(*rows.columns, *results)
 
 
+def totals_before(dealt: DataFrame, order: str, **values: Column) -> DataFrame:
+    """Add the sum of each value over all earlier rows, to rows dealt out by their unique `order`.
+
+    This takes no shuffle and a single job: each range's totals are observed while it is written.
+    """
+    earlier, seen = _earlier_rows([RANGE], [order]), Observation()
+    sums = {name: F.zeroifnull(F.sum(value).over(earlier)) for name, value in values.items()}
+    is_last = F.lead(order).over(Window.partitionBy(RANGE).orderBy(order)).isNull()
+    totals = F.struct(RANGE, *[(sums[name] + value).alias(name) for name, value in values.items()])
+    summed = dealt.withColumns({**sums, "_totals": F.when(is_last, totals)})
+    observed = summed.observe(seen, F.collect_list("_totals").alias("totals")).drop("_totals")
+    stored = materialize(observed, "running-totals")
+
+    by_range = {totals[RANGE]: totals for totals in seen.get["totals"]}
+
+    def carried(name: str) -> Column:
+        own = (by_range[n][name] if n in by_range else 0 for n in range(max(by_range, default=0)))
+        return list_literal(list(accumulate(own, initial=0)), "array<long>")[F.col(RANGE)]
+
+    return stored.withColumns({name: F.col(name) + carried(name) for name in values}).drop(RANGE)
+
+
 def number_rows(
     rows: DataFrame, order: Sequence[str], name: str = "row_id", after: int = 0
 ) -> DataFrame:

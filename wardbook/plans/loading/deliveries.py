@@ -10,16 +10,16 @@ from pyspark.sql import functions as F
 
 from wardbook.functions.json_text import to_json_text
 from wardbook.model import KEYED_TABLES, NOTE, NOTES, PATIENT, Table
-from wardbook.operators.constraints import key_values, merge_reasons, repeated_keys
+from wardbook.operators.constraints import merge_reasons, repeated_keys
 from wardbook.operators.decoding import (
     accepted,
     decode_note_files,
-    decode_patient_files,
     decode_patient_records,
     refused,
 )
 from wardbook.operators.flattening import Flattener
 from wardbook.operators.frames import stack
+from wardbook.operators.ranges import KeyRanges, range_count
 from wardbook.operators.running import number_by_position
 from wardbook.session import materialize, scratch_folder
 from wardbook.sources.datasets import Datasets
@@ -30,6 +30,7 @@ REFUSED_RECORD_COLUMNS = ("record_no", "reason", "json_text")
 REFUSED_NOTES = "refused_note_json"
 REFUSED_NOTE_COLUMNS = ("file_no", "position", "reason", "json_text")
 
+_RECORDS_PER_RANGE = 1_000_000
 _PLACE_IN_RECORD = ["record_no", "position"]
 _PLACE_IN_FILE = ["file_no", "position"]
 
@@ -46,16 +47,19 @@ class PatientDelivery(Flattener):
         spark = decoded.sparkSession
         staging = Store(spark, scratch_folder(spark, "patient-records"))
         staging.replace("records", decoded)
+        self._count = staging.row_count("records")
         self._staged = partial(Datasets(spark, staging).fields, "records")
         super().__init__(lambda *paths: accepted(self._staged("reason", *paths)), "record_no")
 
+    def ranges(self) -> KeyRanges:
+        """Return ranges of record numbers with about equally many records in each."""
+        numbers = self._staged("record_no")
+        count = range_count(numbers.sparkSession, self._count, _RECORDS_PER_RANGE)
+        return KeyRanges.sampled(numbers, ["record_no"], self._count, count)
+
     def repeating_keys(self) -> DataFrame:
         """Find the records that repeat an id of their own or of any earlier well-formed record."""
-        keys = stack(
-            key_values(self._ids(table), [table.natural_key], _PLACE_IN_RECORD)
-            for table in KEYED_TABLES
-        )
-        return repeated_keys(keys, _PLACE_IN_RECORD)
+        return repeated_keys(self.ids(), _PLACE_IN_RECORD)
 
     def colliding_with(self, tables: Mapping[str, DataFrame]) -> DataFrame:
         """Find the records with a patient, admission or stay id that the tables already hold."""
@@ -68,26 +72,31 @@ class PatientDelivery(Flattener):
 
     def set_aside(self, store: Store, *findings: DataFrame) -> DataFrame:
         """Store the malformed records and those in `findings`; return the `sizes` of the others."""
-        malformed = refused(self._staged(*REFUSED_RECORD_COLUMNS))
         if not findings:
-            store.replace(REFUSED_RECORDS, malformed)
+            store.replace(REFUSED_RECORDS, self.refused_records())
             return self.sizes()
-        found = merge_reasons(findings, ["record_no"]).join(self._records, "record_no")
-        store.replace(REFUSED_RECORDS, malformed.unionByName(found))
+        store.replace(REFUSED_RECORDS, self.refused_records(merge_reasons(findings, ["record_no"])))
         return without_refused_records(self.sizes(), store)
 
+    def refused_records(self, reasons: DataFrame | None = None) -> DataFrame:
+        """Return the text and reason of the malformed records, and of those in `reasons`."""
+        malformed = refused(self._staged(*REFUSED_RECORD_COLUMNS))
+        if reasons is None:
+            return malformed
+        return malformed.unionByName(reasons.join(self._records, "record_no"))
+
     def _ids(self, table: Table) -> DataFrame:
         return self.rows(table, [table.natural_key])
 
 
 class PatientFileDelivery(PatientDelivery):
-    """The same for whole JSON files, whose records are numbered by file and position.
+    """The same for the decoded records of JSON files, which are numbered by file and position.
 
     An unreadable file counts as one malformed record. `files` has each record's `file_no`.
     """
 
-    def __init__(self, files: DataFrame):
-        decoded = materialize(decode_patient_files(files).fillna(0, ["position"]), "patient-files")
+    def __init__(self, decoded: DataFrame):
+        decoded = materialize(decoded.fillna(0, ["position"]), "patient-files")
         self._stage(number_by_position(decoded, "file_no", "record_no"))
         as_read = to_json_text(F.struct(*PATIENT.schema.names)).alias("json_text")
         self._records = self._staged("record_no", *PATIENT.paths).select("record_no", as_read)

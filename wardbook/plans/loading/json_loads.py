@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardbook.model import DIAGNOSES, NOTES, PATIENT_TABLES, SCHEMAS, Table
-from wardbook.operators.codes import mark_known, repair_codes
-from wardbook.operators.flattening import RowNumbering
+from wardbook.model import NOTES, PATIENT, PATIENT_TABLES, SCHEMAS, Table
+from wardbook.operators.decoding import decode_patient_files, decode_unwrapped
 from wardbook.operators.frames import empty_frame, stack_tables
 from wardbook.plans.loading.deliveries import (
     REFUSED_RECORDS,
@@ -16,10 +17,11 @@ from wardbook.plans.loading.deliveries import (
     PatientFileDelivery,
     without_refused_records,
 )
+from wardbook.plans.loading.ledger import Ledger
 from wardbook.plans.loading.order import parents_first
-from wardbook.session import materialize
+from wardbook.session import side_by_side
 from wardbook.sources.datasets import Datasets, Source, Target
-from wardbook.sources.delivered_files import read_code_mapping, read_json_files
+from wardbook.sources.delivered_files import read_code_mapping, read_unwrapped
 from wardbook.sources.store import Store, open_target
 
 _REFUSED_DIAGNOSES = "refused_json_diagnoses"
@@ -50,9 +52,9 @@ def load_patient_files(
     """Load whole JSON files of patients, in any of four envelopes, like `load_patient_json`.
 
     The files are the source's `patient_json_files`, repaired by its `icd9_code_mapping`. Or they
-    are the real files in `json_folder`, repaired only if a `mapping_file` is given: one JSON object
-    from sent codes to right ones. The dictionary is always the source's. What is refused is kept
-    with its `file_no`. Returns the keys, file and start time of every written row.
+    are real files of any size in `json_folder`, repaired only by a given `mapping_file`: one JSON
+    object from sent codes to right ones. The dictionary is always the source's. What is refused is
+    kept with its `file_no`. Returns the keys, file and start time of every written row.
     """
     data = Datasets(spark, source)
     if mapping_file:
@@ -61,8 +63,11 @@ def load_patient_files(
         mapping = empty_frame(spark, SCHEMAS["icd9_code_mapping"])
     else:
         mapping = data["icd9_code_mapping"]
-    files = read_json_files(spark, json_folder) if json_folder else data["patient_json_files"]
-    delivery = PatientFileDelivery(files)
+    if json_folder:
+        decoded = decode_unwrapped(read_unwrapped(spark, json_folder), PATIENT)
+    else:
+        decoded = decode_patient_files(data["patient_json_files"])
+    delivery = PatientFileDelivery(decoded)
     with open_target(spark, target) as store:
         _fill(store, delivery, mapping, data["d_icd_diagnoses"])
         for name in (REFUSED_RECORDS, _REFUSED_DIAGNOSES):
@@ -81,26 +86,17 @@ def fill_patient_tables(store: Store, data: Datasets) -> PatientDelivery:
 def _fill(
     store: Store, delivery: PatientDelivery, mapping: DataFrame, dictionary: DataFrame
 ) -> None:
-    sizes = delivery.set_aside(store, delivery.repeating_keys())
-    rows = {table: delivery.rows(table) for table in PATIENT_TABLES}
-    repaired = repair_codes(rows[DIAGNOSES], mapping)
-    rows[DIAGNOSES] = _with_known_codes(store, repaired, dictionary)
-    numbering = RowNumbering(sizes, "record_no", store[_REFUSED_DIAGNOSES])
+    ledger = Ledger(delivery, mapping, dictionary)
 
     def fill(table: Table) -> None:
-        store.replace(table.name, numbering.apply(table, rows[table]))
-
-    parents_first(store.spark, fill, PATIENT_TABLES)
+        store.replace(table.name, ledger.rows(table))
 
+    def set_aside() -> None:
+        store.replace(REFUSED_RECORDS, delivery.refused_records(ledger.refusals()))
+        store.replace(_REFUSED_DIAGNOSES, ledger.unknown_diagnoses())
 
-def _with_known_codes(store: Store, diagnoses: DataFrame, dictionary: DataFrame) -> DataFrame:
-    """Set aside the diagnoses whose code the dictionary lacks, and return the others."""
-    marked = materialize(mark_known(diagnoses, dictionary, "icd9_code", "known"), "diagnoses")
-    acceptable = F.col("known") | F.col("icd9_code").isNull()
-    reason = F.lit("icd9_code is not in d_icd_diagnoses").alias("reason")
-    unknown = without_refused_records(marked.where(~acceptable), store)
-    store.replace(_REFUSED_DIAGNOSES, unknown.select(*diagnoses.columns, reason))
-    return marked.where(acceptable)
+    fill_all = partial(parents_first, store.spark, fill, PATIENT_TABLES)
+    side_by_side(store.spark, [set_aside, fill_all])
 
 
 def _written_rows(store: Store) -> DataFrame:

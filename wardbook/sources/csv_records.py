@@ -1,125 +1,71 @@
-"""Cutting CSV files of any size into records, with a task for each block of a file.
+"""Cutting CSV files of any size into records, block by block.
 
 A record runs to the first line break outside quotes. A quote opens only at the start of a field,
 and one that is never closed is plain text, so a stray quote spoils its own record and no other.
 
-A block does not know whether it begins inside quotes, so its lines are worked out for both cases.
-One row for each block then settles which case holds, and how many records came before.
+Only runs of an odd number of quotes matter. At the start of a field such a run opens or closes;
+anywhere else it can only close, so after it the state is known whatever came before.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
+from collections.abc import Iterator
+
+import numpy as np
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardbook.session import materialize
-
-_OPEN_QUOTE = r'"(?:[^"]++|"")*+'
-_ENDS_IN_QUOTES = rf'\A(?:(?:{_OPEN_QUOTE}"|(?!"))[^,]*+,)*+{_OPEN_QUOTE}\z'
-_STARTS = ("outside", "inside")
-_BYTE_ORDER_MARK_SIZE = 3
-
-
-def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Return the `text` of each line below `path`, in the order of `path`, `block` and `line`."""
-    encoded_path = F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B"))
-    return spark.read.text(path, lineSep="\n", recursiveFileLookup=True).select(
-        F.url_decode(encoded_path).alias("path"),
-        F.col("_metadata.file_size").alias("file_size"),
-        F.col("_metadata.file_block_start").alias("block"),
-        F.monotonically_increasing_id().alias("line"),
-        F.col("value").alias("text"),
-    )
-
-
-def join_records(lines: DataFrame) -> DataFrame:
-    """Return `path`, `record_no` and `csv_text` from `read_lines`, dealt out record by record."""
-    lines = materialize(_followed_through_blocks(lines), "csv-lines")
-    placed = lines.join(_block_starts(lines), ["path", "block"])
-
-    line = F.col("lines_before") + F.col("line")
-    # After a quote that is never closed, every line is a record of its own.
-    after_stray = F.greatest(line - F.col("stray_line"), F.lit(0))
-    record_no = F.col("records_before") + _as_begun("earlier") + after_stray + 1
-    records = placed.groupBy("path", record_no.alias("record_no")).agg(
-        F.sort_array(F.collect_list(F.struct(line.alias("line"), "text"))).alias("lines"),
-        F.bool_and(line <= F.col("line_breaks")).alias("has_break"),
-    )
-    text = F.make_valid_utf8(F.array_join("lines.text", "\n"))
-    without_break = F.when(F.col("has_break"), F.regexp_replace(text, r"\r\z", "")).otherwise(text)
-    return records.select("path", "record_no", without_break.alias("csv_text"))
-
-
-def _followed_through_blocks(lines: DataFrame) -> DataFrame:
-    """For either start of its block: is a line `open` at its end, and how many ended `earlier`?"""
-    block, text = Window.partitionBy("path", "block").orderBy("line"), F.col("text")
-    alone = {
-        "open_outside": text.rlike(_ENDS_IN_QUOTES),
-        "open_inside": F.concat(F.lit('"'), text).rlike(_ENDS_IN_QUOTES),
-    }
-    earlier = {f"earlier_{start}": _sum_before(_ends_record(start), block) for start in _STARTS}
-    chained = _chained(lines.withColumns(alone), block)
-    return chained.withColumns({**earlier, "line": F.row_number().over(block)})
-
-
-def _block_starts(lines: DataFrame) -> DataFrame:
-    """What each block has to know of the rest of its file."""
-    has_lone_quote = F.replace("text", F.lit('""')).contains('"')
-    blocks = lines.groupBy("path", "file_size", "block").agg(
-        *[F.max_by(f"open_{start}", "line").alias(f"open_{start}") for start in _STARTS],
-        *[F.sum(_ends_record(start)).alias(f"records_{start}") for start in _STARTS],
-        F.count("*").alias("lines"),
-        F.sum(F.octet_length("text") + 1).alias("bytes"),
-        F.max(F.when(has_lone_quote, F.col("line"))).alias("last_quote"),
-    )
-    file = Window.partitionBy("path").orderBy("block")
-    whole = file.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    lines_before = _sum_before(F.col("lines"), file)
-    last_quote = F.max(lines_before + F.col("last_quote")).over(whole)
-    # Only a file's size tells if its last line has a break. Spark drops a byte order mark unseen.
-    unseen = F.col("file_size") - F.sum("bytes").over(whole)
-    lacks_break = unseen.isin(-1, _BYTE_ORDER_MARK_SIZE - 1).cast("int")
-    begins_inside = F.lag("open_outside", default=False).over(file)
-    return (
-        _chained(blocks, file)
-        .withColumn("begins_inside", begins_inside)
-        .select(
-            "path",
-            "block",
-            "begins_inside",
-            lines_before.alias("lines_before"),
-            _sum_before(_as_begun("records"), file).alias("records_before"),
-            F.when(F.last("open_outside").over(whole), last_quote).alias("stray_line"),
-            (F.sum("lines").over(whole) - lacks_break).alias("line_breaks"),
-        )
-    )
-
-
-def _chained(pieces: DataFrame, order: WindowSpec) -> DataFrame:
-    """Restate whether pieces end in quotes: by the start of the first one, instead of their own.
-
-    A piece keeps the state, flips it, or sets it. The last setting and the flips since decide.
-    """
-    outside, inside = F.col("open_outside"), F.col("open_inside")
-    so_far = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    counted = pieces.withColumn("flips", F.count_if(outside & ~inside).over(so_far))
-    flipped = F.col("flips") % 2 == 1
-    last_set = F.last(F.when(outside == inside, outside != flipped), ignorenulls=True).over(so_far)
-    states = {
-        f"open_{start}": F.coalesce(last_set, F.lit(start == "inside")) != flipped
-        for start in _STARTS
-    }
-    return counted.withColumns(states).drop("flips")
-
-
-def _ends_record(start: str) -> Column:
-    return (~F.col(f"open_{start}")).cast("int")
-
-
-def _as_begun(name: str) -> Column:
-    return F.expr(f"if(begins_inside, {name}_inside, {name}_outside)")
-
-
-def _sum_before(value: Column, order: WindowSpec) -> Column:
-    so_far = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return F.sum(value).over(so_far) - value
+from wardbook.sources.blocks import Chunks, Syntax, before, cut_files, in_file, sum_before
+
+
+def read_records(spark: SparkSession, path: str, wanted: Column | None = None) -> DataFrame:
+    """Return `path`, `record_no` and `csv_text` of the files below `path` that are `wanted`."""
+    syntax = Syntax("\n", "closes boolean, flips int, last_run long", _sum_up, _settle, _cuts)
+    text = F.regexp_replace(F.make_valid_utf8("piece"), r"\r?\n\z", "")
+    records = cut_files(spark, path, syntax, wanted).where(F.col("size") > 0)
+    return records.select("path", F.expr("piece_no + 1 AS record_no"), text.alias("csv_text"))
+
+
+def _odd_runs(chunk: bytes) -> tuple[np.ndarray, np.ndarray]:
+    """Where the odd runs of quotes begin, and whether that is at the start of a field."""
+    data = np.frombuffer(b"\n" + chunk, "S1")
+    starts, ends = np.flatnonzero(np.diff(data == b'"', append=False)).reshape(-1, 2).T
+    starts = starts[(ends - starts) % 2 == 1]
+    return starts, np.isin(data[starts], [b",", b"\n"])
+
+
+def _states(is_flip: np.ndarray, inside: int) -> np.ndarray:
+    """Whether the text is inside quotes at first, and after each of the runs."""
+    flips = np.cumsum(np.append(inside, is_flip))
+    return (flips - np.maximum.accumulate(flips * np.append(False, ~is_flip))) % 2
+
+
+def _sum_up(chunks: Chunks) -> tuple[bool, int, int | None]:
+    closes, flips, last_run = False, 0, None
+    for offset, chunk in chunks:
+        starts, is_flip = _odd_runs(chunk)
+        closes, flips = closes or not is_flip.all(), int(_states(is_flip, flips)[-1])
+        last_run = offset + int(starts[-1]) if len(starts) else last_run
+    return closes, flips, last_run
+
+
+def _settle(blocks: DataFrame) -> DataFrame:
+    counted = blocks.withColumn("earlier", sum_before("flips"))
+    undone = F.max(F.when(F.col("closes"), F.col("earlier")))
+    inside = (F.col("earlier") - F.zeroifnull(before(undone))) % 2
+    ends_inside = (in_file(F.sum("flips")) - F.zeroifnull(in_file(undone))) % 2 == 1
+    stray = in_file(F.max(F.col("offset") + F.col("last_run"))) - F.col("offset")
+    start = F.struct(inside.alias("inside"), F.when(ends_inside, stray).alias("stray"))
+    return counted.withColumn("start", start)
+
+
+def _cuts(chunks: Chunks, inside: int, stray: int | None) -> Iterator[tuple[bytes, np.ndarray]]:
+    for offset, chunk in chunks:
+        starts, is_flip = _odd_runs(chunk)
+        states = _states(is_flip, inside)
+        breaks = np.flatnonzero(np.frombuffer(chunk, "S1") == b"\n")
+        ends_record = states[np.searchsorted(starts, breaks)] == 0
+        if stray is not None:
+            ends_record |= offset + breaks > stray
+        yield chunk, breaks[ends_record] + 1
+        inside = states[-1]

@@ -1,8 +1,6 @@
 """Reading delivered JSON and CSV files into the raw datasets that the loaders and checks take.
 
-A JSON array cannot be split, so one task cuts each such file into records, and it has to fit into
-that task's memory. Large deliveries should come as many files, or as JSON Lines or CSV, which are
-split like any text.
+A file of any size and either format is cut into records by many tasks.
 """
 
 from __future__ import annotations
@@ -11,17 +9,34 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardbook.errors import ConstraintViolation
+from wardbook.functions.json_values import WRAPPER_KEY
 from wardbook.model import TABLES, Table
-from wardbook.operators.decoding import decode_csv_records, refused, unwrap_files
+from wardbook.operators.decoding import decode_csv_records, refused
 from wardbook.operators.running import number_rows
 from wardbook.session import materialize
-from wardbook.sources.csv_records import join_records, read_lines
+from wardbook.sources import csv_records, json_records
+
+_RECORDS_PER_PART = 1_000
 
 
 def read_json_files(spark: SparkSession, path: str) -> DataFrame:
-    """Read whole JSON files in the shape of `note_json_files`, numbered by their paths."""
-    files = _whole_files(spark, path)
-    numbered = files.join(_numbers(files, "path", "file_no"), "path")
+    """Read JSON files in the shape of `note_json_files`, numbered by their paths.
+
+    A file over `json_records.MAX_WHOLE_BYTES` becomes several in a row, which together hold its
+    records in their order. If it is unreadable, it becomes one without a text.
+    """
+    files, is_large = _whole_files(spark, path), F.col("length") > json_records.MAX_WHOLE_BYTES
+    parts = files.where(~is_large).selectExpr("struct(path, 0L AS part) AS part", "content")
+    if not files.where(is_large).isEmpty():
+        listed = F.sort_array(F.collect_list(F.struct("position", "json_text")))["json_text"]
+        wrapped = F.format_string(f'{{"{WRAPPER_KEY}":[%s]}}', F.array_join(listed, ","))
+        cut = (
+            json_records.read_records(spark, path, is_large)
+            .groupBy(F.expr(f"struct(path, position div {_RECORDS_PER_PART} AS part) AS part"))
+            .agg(F.when(F.bool_and("readable"), wrapped).alias("content"))
+        )
+        parts = parts.unionByName(materialize(cut, "file-parts"))
+    numbered = parts.join(_numbers(parts, "part", "file_no"), "part")
     return numbered.select("file_no", F.col("content").alias("json_text"))
 
 
@@ -30,11 +45,19 @@ def read_json_records(spark: SparkSession, path: str) -> DataFrame:
 
     An unreadable file becomes one record, which every loader will set aside.
     """
-    sent = F.col("sent")
-    text = F.when(sent.isNull(), F.col("json_text")).otherwise(F.to_json(sent)).alias("json_text")
-    records = unwrap_files(read_json_files(spark, path)).select("file_no", "position", text)
-    numbered = number_rows(materialize(records, "records"), ["file_no", "position"], "record_no")
-    return numbered.select("record_no", "json_text")
+    return json_records.read_records(spark, path).selectExpr(
+        "record_no", "if(readable, to_json(try_parse_json(json_text)), json_text) AS json_text"
+    )
+
+
+def read_unwrapped(spark: SparkSession, path: str) -> DataFrame:
+    """Read the records of JSON files in the shape that `unwrap_files` gives."""
+    return json_records.read_records(spark, path).selectExpr(
+        "file_no",
+        "position",
+        "if(readable, try_parse_json(json_text), NULL) AS sent",
+        "if(readable, NULL, json_text) AS json_text",
+    )
 
 
 def read_json_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -62,7 +85,7 @@ def read_csv_deliveries(spark: SparkSession, path: str) -> DataFrame:
     folder = F.regexp_replace("path", "[^/]*$", "")
     is_table = _table_name().isin(*TABLES)
     files = _whole_files(spark, path).where(is_table).withColumn("folder", folder)
-    records = join_records(read_lines(spark, path).where(is_table)).withColumn("folder", folder)
+    records = csv_records.read_records(spark, path, is_table).withColumn("folder", folder)
     return records.join(_numbers(files, "folder", "delivery_no"), "folder").select(
         "delivery_no", _table_name().alias("target_table"), "record_no", "csv_text"
     )
@@ -81,7 +104,7 @@ def read_csv_table(spark: SparkSession, path: str, table: Table) -> DataFrame:
     `ConstraintViolation` names the first bad record. Keys are not compared with each other.
     Unlike in a delivery, a time may have up to six fraction digits, as the stored tables' do.
     """
-    records = join_records(read_lines(spark, path)).withColumnRenamed("path", "delivery_no")
+    records = csv_records.read_records(spark, path).withColumnRenamed("path", "delivery_no")
     records = records.withColumn("target_table", F.lit(table.name))
     decoded = decode_csv_records(records, [table], fractions=True)
     decoded = materialize(decoded.drop("csv_text", "faults"), "csv-table")
@@ -105,7 +128,7 @@ def _table_name() -> Column:
 
 def _whole_files(spark: SparkSession, path: str) -> DataFrame:
     files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path)
-    return files.select("path", F.col("content").cast("string"))
+    return files.select("path", "length", F.col("content").cast("string"))
 
 
 def _numbers(files: DataFrame, column: str, name: str) -> DataFrame:
