@@ -11,6 +11,7 @@ from wardbook.model import COLLECTIONS, RECORD_TABLES, TABLES
 from wardbook.operators.figures import combine_figures, row_counts
 from wardbook.session import side_by_side
 from wardbook.sources.datasets import Datasets, Source, Target
+from wardbook.sources.rewriting import superseded_paths
 from wardbook.sources.store import Store, open_target
 
 
@@ -51,10 +52,12 @@ def reset_stores(spark: SparkSession, source: Source, target: Target = None) ->
     return states.select("object_name", "rows_before", exists, "rows_after")
 
 
-def list_store(spark: SparkSession, store: str) -> DataFrame:
+def list_store(spark: SparkSession, store: str, files: bool = False) -> DataFrame:
     """List the folders of a store's datasets, and whether each is current or superseded.
 
-    A superseded folder still holds patients' data. It can be removed once no job is running.
+    A superseded folder still holds patients' data. It can be removed once no job is running. With
+    `files`, the list also has the superseded files and subfolders inside current folders.
     """
-    folders = Store(spark, store).inventory()
+    opened = Store(spark, store)
+    folders = opened.inventory() | dict.fromkeys(superseded_paths(opened) if files else (), False)
     return spark.createDataFrame(list(folders.items()), "folder string, current boolean")

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Mapping
+from functools import partial
 from itertools import compress
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -14,6 +15,8 @@ from wardbook.model import ADMISSIONS, NOTES, TABLES
 from wardbook.operators.changes import latest_per_key, update_where, upsert
 from wardbook.plans.loading.deliveries import PatientDelivery
 from wardbook.sources.datasets import Datasets, Source, Target
+from wardbook.sources.folders import FILE
+from wardbook.sources.rewriting import rewrite_files, with_files
 from wardbook.sources.store import open_target
 
 log = logging.getLogger(__name__)
@@ -36,6 +39,7 @@ def update_table(
 ) -> DataFrame:
     """Apply `UPDATE table SET assignments WHERE condition` and log how many rows that changed.
 
+    In place, only the files that hold a matching row are written again, and none without a match.
     Keys cannot be assigned, and text that is too long for its column raises `ConstraintViolation`.
     Returns the whole table as it then stands, with a flag `updated`.
     """
@@ -44,18 +48,26 @@ def update_table(
     if not assignments.keys() <= set(definition.columns) - keys:
         raise ValueError(f"only the columns of {table} that are not keys can be assigned")
     condition = F.expr(condition) if isinstance(condition, str) else condition
-    rows = update_where(Datasets(spark, source)[table], condition, assignments)
+    data, store = Datasets(spark, source), open_target(spark, target)
+    change = partial(update_where, condition=condition, assignments=assignments)
+    rows = change(data[table])
 
     too_long = {
         field.name: F.count_if(F.length(field.name) > field.max_length)
         for field in definition.fields
         if field.name in assignments and field.max_length is not None
     }
-    updated, *violations = rows.where("updated").agg(F.count("*"), *too_long.values()).first()
+    in_place = data.is_in(store)
+    stored = with_files(store, table) if in_place else data[table].withColumn(FILE, F.lit(""))
+    figures = F.count("*"), F.collect_set(FILE), *too_long.values()
+    updated, files, *violations = change(stored.where(condition)).agg(*figures).first()
     if any(violations):
         raise ConstraintViolation(f"too long for {', '.join(compress(too_long, violations))}")
-    with open_target(spark, target) as store:
-        store.replace(table, rows.drop("updated"))
+    with store:
+        if in_place:
+            rewrite_files(store, table, files, change)
+        else:
+            store.replace(table, rows.drop("updated"))
     log.info("updated %d rows of %s", updated, table)
     return rows
 
