@@ -31,7 +31,8 @@ def repair_by_search(rows: list[tuple], costs: Costs = Costs()) -> dict:
     faults, seen = [], set()
     for _, role, text in rows:
         ending = text.rstrip(SPACE)[-1:]
-        checks = dict(blank=not ending, duplicate=(role, text) in seen, truncated=ending not in ".!?")
+        is_cut = ending not in ".!?"
+        checks = dict(blank=not ending, duplicate=(role, text) in seen, truncated=is_cut)
         faults.append(next((name for name, holds in checks.items() if holds), None))
         seen.add((role, text))
 
@@ -82,7 +83,7 @@ def messy_turns(conversations: int, longest: int) -> list[tuple]:
 
 @pytest.mark.parametrize(
     ("longest", "part_turns", "costs"),
-    [(9, 2_000, Costs()), (24, 3, Costs()), (9, 5, Costs(rerole=1, delete=2, insert=1, truncated=0))],
+    [(9, 2_000, Costs()), (24, 3, Costs()), (9, 5, Costs(1, 2, 1, 0))],
     ids=["whole", "several levels of parts", "costs with many ties"],
 )
 def test_repairs_equal_a_search_over_all_edits(spark, longest, part_turns, costs):

@@ -86,7 +86,7 @@ def test_runs_and_kept_words_equal_brute_force(spark):
         runs = runs_by_brute_force(words)
         kept = kept_words(words, runs)
         counts = {"n_words": len(words), "n_dropped": len(words) - len(kept)}
-        expected.append({"doc_id": doc_id, "text": kept, "runs": runs, "top": top_run(runs)} | counts)
+        expected.append(dict(doc_id=doc_id, text=kept, runs=runs, top=top_run(runs)) | counts)
     found = rows_of(result.withColumn("top", most_repetitive(F.col("runs"))))
     assert_same_rows([row | {"text": words_of(row["text"])} for row in found], expected)
 

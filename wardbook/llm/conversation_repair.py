@@ -63,7 +63,7 @@ def repair_conversations(
 ) -> DataFrame:
     """Repair rows of `conv_id`, `turn`, `role` and `text`; any other column is left out.
 
-    Returns a row for each `part`, from 0, of the `n_parts` of every conversation. It has the `audit`
+    Returns a row for each `part`, from 0, of every conversation's `n_parts`. It has the `audit`
     and `FIGURES` of up to `part_turns` rows, which must fit into one task, and the repaired `turns`
     with their `role`, `text`, `edit` and `source_turn`. The size of the parts changes no result.
 
@@ -175,7 +175,7 @@ def _initial(row: Column) -> Column:
 
 
 def _route(summaries: DataFrame, most_parts: int, size: int) -> DataFrame:
-    """From the `moves` of all parts, find the `entry` and `exit` of each, `size` parts at a time."""
+    """From the `moves` of all parts, find the `entry` and `exit` of each, `size` at a time."""
     spark = summaries.sparkSession
     steps = F.sort_array(F.collect_list(F.struct("part", "moves")))["moves"].alias("steps")
     groups = summaries.groupBy("conversation", F.expr(f"part div {size}").alias("part")).agg(steps)
@@ -220,7 +220,8 @@ def _repaired(parts: DataFrame, costs: Costs) -> DataFrame:
         return F.when(before["turn"] < row["turn"], skipped).otherwise(zero)
 
     def is_illegal(before: Column, row: Column) -> Column:
-        return F.when(~F.concat(_initial(before), _initial(row)).isin(*_LEGAL_PAIRS), 1).otherwise(0)
+        pair = F.concat(_initial(before), _initial(row))
+        return F.when(~pair.isin(*_LEGAL_PAIRS), 1).otherwise(0)
 
     def count(fault: str) -> Column:
         return F.size(F.filter("faults", lambda found: found == fault[0])).cast("long").alias(fault)
@@ -242,7 +243,8 @@ def _row_function(spark: SparkSession, function: Callable, returns: str) -> Call
     arrow_type = to_arrow_type(DataType.fromDDL(returns))
 
     def over_batch(*columns: pa.Array) -> pa.Array:
-        return pa.array(list(map(function, *(column.to_pylist() for column in columns))), arrow_type)
+        results = map(function, *(column.to_pylist() for column in columns))
+        return pa.array(list(results), arrow_type)
 
     return batch_function(spark, over_batch, returns)
 

@@ -106,4 +106,5 @@ def _without_words(texts: pa.StringArray, dropped: np.ndarray) -> pa.StringArray
     firsts, ends = run_bounds(dropped)
     kept = ~_covered(word_ends[firsts - 1], word_ends[ends - 1], len(content))
     kept[bounds[1:] - 1] = False
-    return as_binary(np.frombuffer(content, np.uint8)[kept], offsets_of(kept)[bounds]).cast("string")
+    left = as_binary(np.frombuffer(content, np.uint8)[kept], offsets_of(kept)[bounds])
+    return left.cast("string")

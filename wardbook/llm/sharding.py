@@ -49,11 +49,13 @@ def shard_of(key: Column, shards: Shards) -> Column:
 
 
 def assign_shards(records: DataFrame, shards: Shards, key: str = "doc_id") -> DataFrame:
-    """Add each row's `shard`. Rows with the same key, or a null one, share it; texts play no role."""
+    """Add each row's `shard`. Rows with equal or null keys share it, and texts play no role."""
     return records.withColumn("shard", shard_of(F.col(key), shards))
 
 
-def assign_slots(sharded: DataFrame, order: Sequence[str] = ("doc_id",), seed: int = 0) -> DataFrame:
+def assign_slots(
+    sharded: DataFrame, order: Sequence[str] = ("doc_id",), seed: int = 0
+) -> DataFrame:
     """Add each row's `slot` in its `shard`, without gaps from 0, in a repeatable random order.
 
     That order follows from a hash of the `order` columns, nulls included, so rows that stay in a
