@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardbook.llm.columns import whole_text
-from wardbook.llm.words import as_binary, end_to_end, ranges, run_bounds
+from wardbook.llm.words import as_binary, end_to_end, run_bounds
 from wardbook.llm.workers import Batches, map_batches
 
 # The letters that a digit or sign may stand for.
@@ -44,8 +44,6 @@ LEETSPEAK = {
 }
 # What may be put between the letters of a word.
 SPACERS = " .-_*~,/"
-# A longer stretch of doubtful bytes, such as a dump in hexadecimal, is decoded in pieces.
-MAX_STEPS = 256
 
 # The model sees a letter and the three before it in its word, at five bits each. Symbol 0 is
 # anything between words, 1 to 26 are a to z, and the others stand for the bytes beyond ASCII.
@@ -68,6 +66,8 @@ _DOUBLED, _STRETCHED = _cost(0.002), _cost(0.7)
 _SPLIT, _SPACED_OUT = _cost(0.01), _cost(0.7)
 _SILENT = 3
 _BYTES_AT_ONCE = 1 << 16
+# Longer stretches of doubtful bytes, such as dumps in hexadecimal, are too few to fill arrays.
+_MAX_BYTES_IN_STEP = 256
 
 
 def _channel() -> tuple[np.ndarray, np.ndarray]:
@@ -81,6 +81,11 @@ def _channel() -> tuple[np.ndarray, np.ndarray]:
 
 
 _READINGS, _READING_COSTS = _channel()
+# Each byte's readings other than silence, as their number, cost and symbol.
+_SPOKEN = [
+    [(choice, cost, symbols[choice]) for choice, cost in enumerate(costs) if cost != _NEVER]
+    for symbols, costs in zip(_SYMBOLS[_READINGS].tolist(), _READING_COSTS.tolist())
+]
 
 
 @dataclass(frozen=True)
@@ -90,10 +95,15 @@ class CharacterModel:
     costs: np.ndarray
 
     def restore(self, texts: pa.StringArray) -> pa.StringArray:
-        """Return the likeliest plain form of each text, in lower case."""
+        """Return the likeliest plain form of each text, in lower case, searched in whole."""
         lattice = _Lattice(texts)
         grams, choices = lattice.grams(), np.zeros(len(lattice.data), np.uint8)
         starts, sizes = lattice.doubtful_stretches()
+        is_long = sizes > _MAX_BYTES_IN_STEP
+        for start, size in zip(starts[is_long], sizes[is_long]):
+            stretch = slice(start, start + size)
+            choices[stretch] = self._decode_alone(lattice, stretch, int(grams[start]) >> _BITS)
+        starts, sizes = starts[~is_long], sizes[~is_long]
         portions = np.flatnonzero(np.diff(np.cumsum(sizes) // _BYTES_AT_ONCE)) + 1
         for some_starts, some_sizes in zip(np.split(starts, portions), np.split(sizes, portions)):
             self._decode(lattice, some_starts, some_sizes, grams[some_starts] >> _BITS, choices)
@@ -105,6 +115,29 @@ class CharacterModel:
         bounds = lattice.bounds - np.searchsorted(dropped, lattice.bounds)
         return as_binary(np.delete(restored, dropped), bounds).view(pa.string())
 
+    def _decode_alone(self, lattice: _Lattice, stretch: slice, state: int) -> list[int]:
+        """Return the readings that `_decode` would choose, for one stretch of any length."""
+        gram_costs, paths = memoryview(self.costs), {state: (0, None)}
+        for byte, silence in zip(lattice.data[stretch].data, lattice.silence_costs[stretch].data):
+            reached = {}
+            for state, (score, trail) in sorted(paths.items()):
+                options = [
+                    (choice, cost + gram_costs[gram], gram % (1 << _STATE_BITS) if symbol else 0)
+                    for choice, cost, symbol in _SPOKEN[byte]
+                    for gram in [state << _BITS | symbol]
+                ]
+                if silence != _NEVER:
+                    options.append((_SILENT, silence, state))
+                for choice, cost, after in options:
+                    if after not in reached or score + cost < reached[after][0]:
+                        reached[after] = score + cost, (choice, trail)
+            paths = reached
+        choices, trail = [], paths[min(sorted(paths), key=lambda last: paths[last][0])][1]
+        while trail:
+            choice, trail = trail
+            choices.append(choice)
+        return choices[::-1]
+
     def _decode(
         self,
         lattice: _Lattice,
@@ -235,6 +268,4 @@ class _Lattice:
     def doubtful_stretches(self) -> tuple[np.ndarray, np.ndarray]:
         """The starts and sizes of the stretches outside of which all paths agree."""
         starts, ends = run_bounds(self.in_context_of(self._doubtful))
-        pieces = -((starts - ends) // MAX_STEPS)
-        starts = np.repeat(starts, pieces) + MAX_STEPS * ranges(np.zeros_like(pieces), pieces)
-        return starts, np.minimum(np.repeat(ends, pieces) - starts, MAX_STEPS)
+        return starts, ends - starts
