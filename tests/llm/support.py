@@ -46,6 +46,11 @@ def odd_documents() -> list[Document]:
     ]
 
 
+def colliding_words() -> list[str]:
+    """The Thue-Morse word and its complement, which no polynomial hash modulo 2**64 tells apart."""
+    return ["".join(pair[at.bit_count() % 2] for at in range(1_024)) for pair in ("ab", "ba")]
+
+
 def frame(spark: SparkSession, rows: Iterable[Document]) -> DataFrame:
     return spark.createDataFrame(list(rows), "doc_id long, text string")
 

@@ -4,7 +4,7 @@ import random
 import numpy as np
 import pytest
 
-from tests.llm.support import ascii_lower, frame, odd_documents, prose, runs, words_of
+from tests.llm.support import ascii_lower, colliding_words, frame, odd_documents, prose, runs, words_of
 from tests.support import assert_same_rows
 from wardbook.llm import near_duplicates
 from wardbook.llm.near_duplicates import group_near_duplicates
@@ -80,3 +80,9 @@ def test_neither_close_copies_nor_a_shared_passage_make_blocks_meet(spark, seat_
     grouped = group_near_duplicates(frame(spark, copies + quoting), block_shingles=5_000)
     assert {row.doc_id for row in grouped.where("kept").collect()} == {0, *range(300, 600)}
     assert seat_counts[0] < 700 and seat_counts[1] == 0
+
+
+def test_shingles_of_long_regular_words_are_counted_apart(spark):
+    text = "x y {} x y {}".format(*colliding_words())
+    grouped = group_near_duplicates(frame(spark, [(1, text)]), shingle_words=3)
+    assert grouped.first().n_shingles == len(set(runs(words_of(text), 3))) == 4

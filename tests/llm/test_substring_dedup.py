@@ -4,7 +4,7 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
-from tests.llm.support import frame, odd_documents, prose, runs, spans_of, words_of
+from tests.llm.support import colliding_words, frame, odd_documents, prose, runs, spans_of, words_of
 from tests.support import assert_same_rows, rows_of
 from wardbook.llm.substring_dedup import remove_repeated_passages
 from wardbook.llm.suffix_automaton import SuffixAutomaton
@@ -74,3 +74,10 @@ def test_the_text_around_a_cut_is_unchanged(spark):
     rows = [(1, "one two three"), (2, " Für\tyou:\none  two three\n\nbye ")]
     result = remove_repeated_passages(frame(spark, rows), min_words=3).orderBy("doc_id")
     assert [row.text for row in result.collect()] == ["one two three", " Für\tyou:\n\n\nbye "]
+
+
+def test_long_regular_words_do_not_hide_a_repeat(spark):
+    word, twin = colliding_words()
+    texts = [f"{prose(1, 12)} {last}" for last in (word, twin, twin)]
+    cleaned = remove_repeated_passages(frame(spark, enumerate(texts)))
+    assert sorted(cleaned.select("doc_id", "n_removed").collect()) == [(0, 0), (1, 0), (2, 13)]

@@ -12,7 +12,6 @@ import pyarrow as pa
 from wardbook.llm.words import (
     LOWER_BETWEEN_SPACES,
     Words,
-    count_distinct,
     distinct_pairs,
     offsets_of,
     ranges,
@@ -40,8 +39,9 @@ def sketch(texts: pa.StringArray, shingle_words: int, bands: int, rows: int) ->
     extents = pairwise(words.starts[words.bounds].tolist())
     digests = [hashlib.sha256(words.data[start:end]).digest()[:16] for start, end in extents]
     key_bounds = np.arange(len(texts) + 1, dtype=np.int32) * bands
+    owners, _ = distinct_pairs(shingles.owners, words.numbers(shingles))
     columns = {
-        "n_shingles": pa.array(count_distinct(shingles.owners, hashes, len(texts))),
+        "n_shingles": pa.array(np.bincount(owners, minlength=len(texts))),
         "digest": pa.array(digests, pa.binary()),
         "band_keys": pa.ListArray.from_arrays(key_bounds, keys.ravel().view(np.int64)),
     }

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import re
 from dataclasses import dataclass
 from functools import lru_cache
@@ -12,6 +13,8 @@ import pyarrow.compute as pc
 
 _SPACE = ord(" ")
 _BASE = 0x9E3779B97F4A7C15
+# Some regular strings of a thousand bytes collide in every polynomial hash modulo 2**64.
+_MAX_PLAIN_WORD_BYTES = 64
 
 
 def word_rule(separators: bytes, lower_case: bool) -> bytes:
@@ -152,8 +155,14 @@ class Words:
         return Windows(np.repeat(np.arange(len(counts)), per_text), firsts, firsts + sizes)
 
     def hashes(self, windows: Windows) -> np.ndarray:
-        """A hash of each window's words that is the same in every batch."""
-        return SpanHashes(self.data)(self.starts[windows.firsts], self.starts[windows.ends])
+        """A hash of each window's words that is the same in every batch.
+
+        A long word takes part through a cryptographic digest of its own length.
+        """
+        data, long = self.data.copy(), np.flatnonzero(np.diff(self.starts) > _MAX_PLAIN_WORD_BYTES)
+        for start, end in zip(self.starts[long].tolist(), self.starts[long + 1].tolist()):
+            data.data[start:end] = hashlib.shake_128(data[start:end]).digest(end - start)
+        return SpanHashes(data)(self.starts[windows.firsts], self.starts[windows.ends])
 
     def numbers(self, windows: Windows) -> np.ndarray:
         """Number windows from 0, so that two share a number just if they have the same words."""
