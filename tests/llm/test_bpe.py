@@ -5,11 +5,13 @@ import struct
 
 import pytest
 import tiktoken
+from pyspark.sql import functions as F
 
 from tests.llm.support import frame, odd_documents, prose, sample_folder, sample_rows
 from tests.support import assert_same_rows, plan_of, rows_of
 from wardbook.llm import bpe
 from wardbook.llm.queries import RANK_FILE, read_vocabulary, token_digests
+from wardbook.llm.unicode_classes import for_java
 
 PUBLISHED_PATTERN = (
     r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -19,6 +21,7 @@ TEXTS = [
     "Hello world, it's we'll I'M 'tis they've  spaced   out \n\n\t x\u00a0\u2003y\u0085z\x1c\x1d ",
     "naïve café Straße ǅ 3.14159 ½ ٣٤ 2024年 日本語のテキスト 한국어 привет e\u0301 \U0001f468\u200d\U0001f469",
     "<|endoftext|> aaa aaaa aaaaa ababab ...... ------- \ufeff\ufffd",
+    "".join(f"{chr(newer)}'s {chr(newer)}7 " for newer in (0x870, 0x31350, 0x1E4D0, 0x11F50)),
     "a" * 30_001 + " " * 5_000 + "ha" * 3_000 + "=" * 2_500 + "語" * 900,
     "".join(random.Random(1).choices("acgt", k=bpe.LONG_WORD_BYTES + 1)),
     "".join(random.Random(2).choices("etaoin", k=bpe.LONG_WORD_BYTES)),
@@ -63,6 +66,16 @@ def test_digests_of_the_sample_equal_those_of_tiktoken(spark):
     assert_same_rows(token_digests(spark, sample_folder()), map(by_hand, sample_rows("documents")))
 
 
+@pytest.mark.parametrize("pattern", [r"\p{L}", r"\p{N}", r"\s", r"[^\s\p{L}\p{N}]"])
+def test_every_code_point_is_of_the_same_class_as_in_tiktoken(spark, pattern):
+    everything = "".join(map(chr, [*range(0xD800), *range(0xE000, 0x110000)]))
+    ranks = {bytes([byte]): byte for byte in range(256)}
+    library = tiktoken.Encoding("test", pat_str=pattern, mergeable_ranks=ranks, special_tokens={})
+    matches = F.regexp_extract_all("text", F.lit(for_java(f"{pattern}+")), 0)
+    (found,) = frame(spark, [(1, everything)]).select(F.array_join(matches, "")).collect()[0]
+    assert set(found) == set(library.decode(library.encode_ordinary(everything)))
+
+
 def test_encoding_runs_no_python_and_copies_no_table_into_rows(spark):
     encoded = bpe.encode(frame(spark, [(1, prose(1, 50))]), read_vocabulary())
     assert "Python" not in plan_of(encoded) and "spare_" not in plan_of(encoded)

@@ -24,6 +24,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardbook.llm.columns import let, release_finished_work, settle, spare_name, whole_text
+from wardbook.llm.unicode_classes import for_java
 
 # How GPT-2 and its relatives cut a text into the words that are encoded separately. The usual case
 # stands first, which changes no match.
@@ -79,8 +80,7 @@ def encode(
     encodings of the most frequent words, up to `max_table_bytes`, which only affects the speed.
     Words over `LONG_WORD_BYTES` rely on no token outranking its own parts, as training ensures.
     """
-    # Java's \s is only ASCII without the flag.
-    words = F.regexp_extract_all(whole_text(), F.lit(f"(?U){vocabulary.pattern}"), 0)
+    words = F.regexp_extract_all(whole_text(), F.lit(for_java(vocabulary.pattern)), 0)
     ranks = _rank_map(documents.sparkSession, vocabulary)
     occurrences = documents.select(F.explode(words).alias("key"))
 
