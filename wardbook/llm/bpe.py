@@ -112,10 +112,10 @@ def pack_ids(rows: DataFrame, vocabulary: Vocabulary) -> DataFrame:
 
 
 def _concatenation(pieces: Sequence[bytes]) -> Column:
-    by_id = _literal_pieces(pieces)
-    found = F.transform("token_ids", lambda token: F.get(by_id, token))
     # Only strings can be joined in linear time. The casts leave the bytes as they are.
-    return F.array_join(found.cast("array<string>"), "", "\N{REPLACEMENT CHARACTER}").cast("binary")
+    by_id = _literal_pieces(pieces).cast("array<string>")
+    found = F.transform("token_ids", lambda token: F.get(by_id, token))
+    return F.array_join(found, "", "\N{REPLACEMENT CHARACTER}").cast("binary")
 
 
 def _literal_pieces(pieces: Sequence[bytes]) -> Column:
@@ -259,8 +259,8 @@ def _ranks_between(cuts: Column, parts: int, rank: Ranks) -> Column:
 def _merge_singly(size: Column, rank: Ranks) -> Column:
     """Merge the leftmost pair of the lowest rank while there is one. Returns the parts' bounds.
 
-    A part is one number: the rank of it and the next part together, and below that its start. The
-    least number is thus the next merge. An empty part at either end spares the special cases.
+    A part is one number: the rank of it and the next part together, and below that its start. An
+    empty part at either end spares the special cases; the first is dropped when no merge is left.
     """
     unmerged = _NO_RANK << _POSITION_BITS
 
@@ -271,21 +271,25 @@ def _merge_singly(size: Column, rank: Ranks) -> Column:
     def start_of(packed: Column) -> Column:
         return packed.bitwiseAND((1 << _POSITION_BITS) - 1)
 
-    def merge_at(parts: Column, at: Column) -> Column:
-        before, own, _, after, beyond = (start_of(F.get(parts, at + n)) for n in range(-2, 3))
+    def merge(parts: Column, at: Column) -> Column:
+        before, own, _, after, beyond = (start_of(F.get(parts, at + n)) for n in range(-1, 4))
         changed = F.array(part(before, after), part(own, beyond))
-        pieces = F.array(F.slice(parts, 1, at - 2), changed, F.slice(parts, at + 2, size))
-        return F.when(parts[at - 1] < unmerged, F.flatten(pieces)).otherwise(parts)
+        return F.flatten(F.array(F.slice(parts, 1, at - 1), changed, F.slice(parts, at + 3, size)))
 
     def step(parts: Column, _: Column) -> Column:
-        least = F.array_position(parts, F.array_min(parts)).cast("int")
-        return let(least, partial(merge_at, parts))
+        def merge_least(least: Column) -> Column:
+            finished = F.slice(parts, 2, size + 1)
+            return F.when(least < unmerged, merge(parts, start_of(least))).otherwise(finished)
+
+        # Inside a lambda, `array_position` returns by a Java exception, which costs more than this.
+        indexed = F.transform(parts, lambda packed, at: packed.bitwiseAND(unmerged).bitwiseOR(at))
+        is_finished = start_of(parts[0]) == 1
+        return F.when(is_finished, parts).otherwise(let(F.array_min(indexed), merge_least))
 
     pairs = F.transform(F.sequence(F.lit(1), size - 1), lambda start: part(start, start + 2))
     last, empty = size + unmerged, size + (unmerged + 1)
     single_bytes = F.flatten(F.array(F.array(empty), pairs, F.array(last, empty)))
-    merged = F.aggregate(F.sequence(F.lit(2), size), single_bytes, step)
-    return F.transform(F.slice(merged, 2, size + 1), start_of)
+    return F.transform(F.aggregate(F.array_repeat(F.lit(0), size), single_bytes, step), start_of)
 
 
 def _merge_by_rank(size: Column, rank: Ranks) -> Column:
