@@ -1,4 +1,4 @@
-"""Byte-level BPE encoding and decoding, in nothing but Spark's higher-order functions.
+"""Byte-level BPE: encoding in nothing but Spark's higher-order functions, and decoding.
 
 Merging is a fold over the bytes of a word, with the ranks in a literal map. It runs once for each
 distinct word that is frequent enough for tables of bounded size, and in place for the rare rest, so
@@ -7,6 +7,8 @@ Of the many others only the cuts between their tokens are, which takes a quarter
 
 Spark searches a map from end to end. The maps here are therefore arrays of tiny buckets, of which a
 key's hash picks one.
+
+Decoding only concatenates the tokens' bytes, which Arrow does for a whole batch at once.
 """
 
 from __future__ import annotations
@@ -20,11 +22,14 @@ from functools import partial
 from pathlib import Path
 from typing import NamedTuple
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardbook.llm.columns import let, release_finished_work, settle, spare_name, whole_text
 from wardbook.llm.unicode_classes import for_java
+from wardbook.llm.workers import batch_function
 
 # How GPT-2 and its relatives cut a text into the words that are encoded separately. The usual case
 # stands first, which changes no match.
@@ -102,20 +107,26 @@ def decode(rows: DataFrame, vocabulary: Vocabulary) -> DataFrame:
 
     A null or unknown id gives the replacement character U+FFFD, and a null list gives null.
     """
-    return rows.withColumn("decoded", _concatenation(vocabulary.pieces))
+    return rows.withColumn("decoded", _concatenation(rows.sparkSession, vocabulary.pieces))
 
 
 def pack_ids(rows: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """Add `packed_ids`: the `token_ids` as the little-endian 32-bit integers that trainers read."""
     numbers = [struct.pack("<I", rank) for rank in range(len(vocabulary.pieces))]
-    return rows.withColumn("packed_ids", _concatenation(numbers))
+    return rows.withColumn("packed_ids", _concatenation(rows.sparkSession, numbers))
+
+
+def _concatenation(spark: SparkSession, pieces: Sequence[bytes]) -> Column:
+    by_id = pa.array([*pieces, "\N{REPLACEMENT CHARACTER}".encode()])
+    return batch_function(spark, partial(_concatenate, by_id), "binary", cheap=True)("token_ids")
 
 
-def _concatenation(pieces: Sequence[bytes]) -> Column:
-    # Only strings can be joined in linear time. The casts leave the bytes as they are.
-    by_id = _literal_pieces(pieces).cast("array<string>")
-    found = F.transform("token_ids", lambda token: F.get(by_id, token))
-    return F.array_join(found, "", "\N{REPLACEMENT CHARACTER}").cast("binary")
+def _concatenate(by_id: pa.BinaryArray, lists: pa.ListArray) -> pa.BinaryArray:
+    """Join the pieces of each list of ids. The last piece stands for all that are unknown."""
+    ids = lists.values.cast(pa.int32()).fill_null(-1).view(pa.uint32())
+    found = by_id.take(pc.min_element_wise(ids, pa.scalar(len(by_id) - 1, pa.uint32())))
+    joined = pc.binary_join(pa.ListArray.from_arrays(lists.offsets, found), b"")
+    return pc.if_else(lists.is_null(), None, joined) if lists.null_count else joined
 
 
 def _literal_pieces(pieces: Sequence[bytes]) -> Column:

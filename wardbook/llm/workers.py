@@ -14,13 +14,16 @@ from wardbook.workers import BATCH_LIMIT, Batches
 
 
 def batch_function(
-    spark: SparkSession, function: Callable[..., pa.Array], returns: str
+    spark: SparkSession, function: Callable[..., pa.Array], returns: str, cheap: bool = False
 ) -> Callable[..., Column]:
-    """Make a column function of one that maps Arrow arrays to an Arrow array."""
+    """Make a column function of one that maps Arrow arrays to an Arrow array.
+
+    Spark may move a `cheap` one: into one call with others, but also into each filter on it.
+    """
     _limit_batches(spark)
     workers.supply_package(spark)
-    # Spark runs a function that it knows to be deterministic once more for each filter on it.
-    return F.arrow_udf(lambda *arrays: function(*arrays), returns).asNondeterministic()
+    called = F.arrow_udf(lambda *arrays: function(*arrays), returns)
+    return called if cheap else called.asNondeterministic()
 
 
 def map_batches(rows: DataFrame, function: Callable[[Batches], Iterator], schema: str) -> DataFrame:
