@@ -104,7 +104,7 @@ def scan(spark: SparkSession, writes: Iterable[Write], schema: StructType, kind:
     """Read the columns and nested fields that `schema` names, in one scan for each layout."""
     own, parts = defaultdict(list), []
     for write in writes:
-        if write.rows is not None:
+        if not write.folder.endswith(".parquet"):
             own[write.folder.rpartition("/")[0], write.layout] += write.paths
         elif write.paths:
             # Only in a dataset that was written elsewhere can any subfolder stand for a column.
