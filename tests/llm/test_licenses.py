@@ -1,3 +1,4 @@
+import random
 import textwrap
 
 import pytest
@@ -6,6 +7,7 @@ from tests.llm.support import frame, prose
 from tests.support import plan_of
 from wardbook.llm import license_terms
 from wardbook.llm.licenses import scan_licenses
+from wardbook.llm.queries import document_licenses
 
 # The notices are made up for the test from the licences' own sentences, some of them shortened.
 MIT = """Copyright (c) 2021 A. N. Other
@@ -70,6 +72,25 @@ CASES = [
     ("Licensed under the Made-Up Public License.", [], "unknown"),
     ("Released under the WTFPL.", [], "unknown"),
     ("it is not released under mit.", [], "unknown"),
+    (
+        "No part of this work is in the public domain. All rights reserved.",
+        ["LicenseRef-All-Rights-Reserved"],
+        "proprietary",
+    ),
+    ("Licensed under the MIT License for non-commercial use only.", [], "unknown"),
+    ("Licensed under the Apache License 2.0 with Commons Clause.", [], "unknown"),
+    ("This file is not, and never was, licensed under the MIT License.", [], "unknown"),
+    ("The study was published under MIT supervision.", [], "unknown"),
+    ("SPDX-License-Identifier: GPL-2.0+", ["GPL-2.0-or-later"], "copyleft"),
+    ("Licensed under the MIT License and maintained by Ann.", ["MIT"], "permissive"),
+    ("Licensed under the MIT License\nInstall it with pip.", ["MIT"], "permissive"),
+    ("word " * 50_000 + "is licensed under the ISC License", ["ISC"], "permissive"),
+    (
+        'Licensed under the Apache License, Version 2.0 (the "License");\n'
+        "you may not use this file except in compliance with the License.",
+        ["Apache-2.0"],
+        "permissive",
+    ),
     ("It was not published under a pen name.", [], "none"),
     ("We reserved a table, with permission.", [], "none"),
     ("", [], "none"),
@@ -116,6 +137,26 @@ def test_every_grant_is_found_without_the_word_license(spark):
     ]
 
 
+def test_generated_notices_grant_just_what_they_neither_deny_nor_limit(spark):
+    openings = {"This work is": True, "It is": True, "Nothing here is": False, "It isn't": False}
+    endings = {"": True, " (see COPYING)": True, " by Ann Lee": True, " for research": False}
+    endings |= {", but not for sale": False, " by Ann Lee, except the images": False}
+    chance, texts, expected = random.Random(8), [], []
+    for number in range(300):
+        notices = [
+            (chance.choice([*openings]), grant, chance.choice([*endings]))
+            for grant in chance.choices(license_terms.GRANTS, k=chance.randint(1, 4))
+        ]
+        lines = [f"{head} licensed under {grant.license}{tail}." for head, grant, tail in notices]
+        texts.append(f" {prose(number, 12)}\n".join(lines))
+        granted = [grant for head, grant, tail in notices if openings[head] and endings[tail]]
+        classes = [grant.license_class for grant in granted]
+        strictest = max(classes, key=license_terms.CLASSES.index, default="unknown")
+        expected.append(([*dict.fromkeys(grant.license for grant in granted)], strictest))
+    found = document_licenses(spark, {"documents": frame(spark, enumerate(texts))}).collect()
+    assert [(row.licenses, row.license_class) for row in sorted(found)] == expected
+
+
 def test_the_stems_hold_back_no_sentence_that_a_pattern_knows(spark):
     known = {
         "All advertising materials mentioning features or use of this software": "BSD_ADVERTISING",

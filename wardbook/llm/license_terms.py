@@ -123,13 +123,31 @@ def _granting(grant: Grant) -> str:
     return "UNDER_" + "".join(c if c.isalnum() else "_" for c in grant.license.upper())
 
 
+_DENYING = r"not|never|no|none|nothing|neither|nor|cannot|\w{2,5}n t"
+_LIMITING = r"only|solely|unless|except|excluding|if|until|but|formerly|previously|commercial|nc"
+
+
+def _slot(before: str = "$") -> str:
+    """Any words up to a phrase, as the name of a work or an author, that deny or limit nothing."""
+    return rf"(?:(?!(?:{_DENYING}|{_LIMITING})\b|{before})\S++ ?+)*+"
+
+
+# What may follow a grant without changing it.
+_REST_OF_NAME = r"( only)?( international| unported| universal)?( (public )?license)?"
+_CREDIT = rf"(and )?((maintained|written|created|developed|published) )?by {_slot('(with|for) ')}"
+_POINTER = rf"(see|(which|that) can be found|a copy of which|available at|https?) {_slot()}"
+_COMPLIANCE = r"(the license )?you may not use this file except in compliance with the license"
+
+
+def _whole_sentence(verb: str, name: str) -> str:
+    """A sentence that grants and does no more: a further word might be a denial or a condition."""
+    return rf"^{_slot(verb)}{verb} ({name}){_REST_OF_NAME}( ({_CREDIT}|{_POINTER}|{_COMPLIANCE}))?$"
+
+
 # The identifier of each known sentence. The first pattern that is found in a sentence wins.
 SENTENCES = {
-    "DENIAL": r"\b(not|never|no longer|\w{2,5}n t) (been |be )?licensed under\b",
-    **{
-        _granting(grant): rf"\blicensed under ({grant.name_pattern})\b(?! (or|and)\b)"
-        for grant in GRANTS
-    },
+    "DENIAL": rf"\b({_DENYING})\b.{{0,120}}\blicensed under\b",
+    **{_granting(grant): _whole_sentence("licensed under", grant.name_pattern) for grant in GRANTS},
     "MIT_GRANT": r"permission is hereby granted free of charge to any person obtaining a copy",
     "MIT_NOTICE": r"the above copyright notice and this permission notice shall be included",
     "ISC_GRANT": r"permission to use copy modify and (or )?distribute this software for any",
@@ -139,7 +157,9 @@ SENTENCES = {
     "BSD_ADVERTISING": r"all advertising materials mentioning features or use of this software",
     "BSD_ENDORSEMENT": r"be used to endorse or promote products derived from this software",
     "UNLICENSE_GRANT": r"free and unencumbered software released into the public domain",
-    "PUBLIC_DOMAIN": r"\bis (hereby )?(dedicated to|released into|placed in|in) the public domain",
+    "PUBLIC_DOMAIN": _whole_sentence(
+        "is (hereby )?(dedicated to|released into|placed in|in) the", "public domain"
+    ),
     "NO_WARRANTY": r"\b(provided|distributed) .{0,80}\bas is\b|useful but without any warranty",
     "NO_LIABILITY": r"\bin no event shall .{0,120} be liable\b",
     "LICENSE_POINTER": r"you (may obtain|should have received) a copy of the|^see the (\w?gpl|lic)",

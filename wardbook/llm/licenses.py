@@ -18,12 +18,15 @@ from wardbook.llm.columns import let, whole_text, with_fields
 UNKNOWN = "UNKNOWN"
 
 _COMMENT_MARKS = r"[^\w\n]{0,20}"
-# A single line break ends a sentence only before a typical opening, as notices are often wrapped.
+# As notices are often wrapped, a single line break ends a sentence only after a tag or a licence's
+# name, or before a typical opening.
 _SENTENCE_END = "|".join(
     [
         r"[.!?]\s++(?!\d\.\d)",
         r":(?<!Identifier:|Licen[sc]e:)\s",
         rf"\n{_COMMENT_MARKS}\n",
+        r"\n(?<=(Identifier|Licen[sc]e):[^\n]{2,80}\n)",
+        r"\n(?<=(Licen[sc]e|\d\.\d)\r?\n)(?=\p{Lu}\p{Ll})(?!Version|International|Licen)",
         rf"\n(?={_COMMENT_MARKS}(Copyright|SPDX|Licen[sc]e[d:]|Released|All rights|This |Permis))",
     ]
 )
@@ -33,10 +36,12 @@ def scan_licenses(documents: DataFrame) -> DataFrame:
     """Add each document's `license_sentences`, `licenses` and `license_class`.
 
     `license_sentences` holds an identifier for each legal sentence in order, `UNKNOWN` where it is
-    not recognised. Such a sentence breaks a run, so a licence with an added clause is not taken for
-    the plain one. `licenses` names each licence once, in order of appearance. `license_class` is
-    the most restrictive of their classes; `unknown` if legal sentences match no rule, and `none` if
-    there are none, as in a null or empty text. Each row is scanned alone and in whole.
+    not recognised, as is a grant with a condition added. Such a sentence breaks a run, so a licence
+    with an added clause is not taken for the plain one.
+
+    `licenses` names each licence once, in order of appearance. `license_class` is the most
+    restrictive of their classes; `unknown` if legal sentences match no rule, and `none` if there
+    are none, as in a null or empty text. Each row is scanned alone and in whole.
     """
 
     def findings(identifiers: Column) -> Column:
@@ -70,7 +75,8 @@ def _has_stems(text: Column, entries: tuple[str, ...]) -> Column:
 
 
 def _normalised(sentence: Column) -> Column:
-    words = F.trim(F.regexp_replace(F.lower(sentence), r"[^\p{L}\p{N}]+", " "))
+    spelled_out = F.regexp_replace(F.lower(sentence), r"(?<=\d)\+", " or later")
+    words = F.trim(F.regexp_replace(spelled_out, r"[^\p{L}\p{N}]+", " "))
     for wording, phrase in terms.EQUIVALENT_PHRASES:
         words = F.regexp_replace(words, wording, phrase)
     return words
