@@ -135,3 +135,9 @@ def test_too_many_blocks_are_shuffled_and_too_long_a_record_is_null(
     block_size(300)
     found = csv_records.read_records(spark, str(tmp_path)).drop("path").collect()
     assert sorted(found) == list(enumerate([*records, None, "last"], 1))
+
+
+@pytest.mark.parametrize("reader", [csv_records, json_records])
+def test_an_empty_file_has_no_records(spark, tmp_path, reader):
+    (tmp_path / "nothing").touch()
+    assert reader.read_records(spark, str(tmp_path)).collect() == []
