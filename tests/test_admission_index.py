@@ -1,14 +1,22 @@
+import shutil
+
 from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, plan_of, rows_of, scanned_rows
 from wardbook import Store
-from wardbook.plans.maintenance import admission_index
+from wardbook.plans.clinical.document_queries import doc_admission_notes
 from wardbook.plans.maintenance.admission_index import (
+    extend_admission_index,
     fetch_admission,
     fetch_admission_notes,
     index_admission_ids,
 )
 from wardbook.plans.maintenance.inserts import insert_patients_into_documents
+from wardbook.sources import secondary
+from wardbook.sources.datasets import Datasets
+from wardbook.sources.folders import FILE
+from wardbook.sources.layout import append_rows
+from wardbook.sources.rewriting import rewrite_files, with_files
 
 
 def _assert_fetch_equals_search(spark, path, hadm_id: int) -> None:
@@ -32,7 +40,7 @@ def test_added_documents_are_found_after_a_rerun(spark, awkward, tmp_path, monke
     of_nobody = next(row["hadm_id"] for row in after if row["subject_id"] is None)
     for hadm_id in (added, of_nobody, -12345):
         _assert_fetch_equals_search(spark, store, hadm_id)
-    monkeypatch.setattr(admission_index, "_MAX_LISTED_PATIENTS", 0)
+    monkeypatch.setattr(secondary, "MAX_LISTED_OWNERS", 0)
     _assert_fetch_equals_search(spark, store, of_nobody)
 
 
@@ -42,3 +50,53 @@ def test_a_fetch_reads_few_documents(spark, sample, tmp_path, settings):
     hadm_id = index.where("size(positions) > 0").agg(F.max("hadm_id")).first()[0]
     read = scanned_rows(fetch_admission(spark, tmp_path, hadm_id))
     assert 0 < read < len(sample["patient_docs"]) / 3
+
+
+def test_lookups_stay_right_and_narrow_while_a_store_changes(spark, sample, tmp_path, settings):
+    settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    index = index_admission_ids(spark, sample.path, tmp_path / "first")
+    root = shutil.copytree(tmp_path / "first", tmp_path / "moved")
+    filed = index.groupBy("hadm_id").agg(F.count("*").alias("n"), F.sum("note_count").alias("notes"))
+    hadm_id = filed.where("n = 1 AND notes > 1").agg(F.max("hadm_id")).first()[0]
+    notes = Store(spark, sample.path)["note_docs"]
+
+    def listed_files() -> int:
+        found = doc_admission_notes(spark, root, hadm_id)
+        searched = rows_of(doc_admission_notes(spark, dict(Store(spark, root)), hadm_id))
+        assert searched
+        assert_same_rows(found, searched)
+        return len(found.inputFiles())
+
+    assert len(Store(spark, root)["note_docs"].inputFiles()) == 8 and listed_files() == 1
+    assert extend_admission_index(spark, root).isEmpty()
+    without_id = Datasets(spark, root).lookup("note_docs", "hadm_id", [None])
+    assert without_id.count() == notes.where("hadm_id IS NULL").count() > 0
+
+    with Store(spark, root) as store:
+        append_rows(store, "note_docs", notes.withColumn("subject_id", -F.col("subject_id")))
+    assert listed_files() == 1 + 8
+    added = extend_admission_index(spark, root)
+    assert added.where(F.col("hadm_id") == hadm_id).count() == 1
+    assert added.where("subject_id > 0").isEmpty() and listed_files() == 2
+
+    with Store(spark, root) as store:
+        own = with_files(store, "note_docs").where(f"hadm_id = {hadm_id} AND subject_id > 0")
+        files = {row[FILE] for row in own.collect()}
+        rewrite_files(store, "note_docs", files, lambda rows: rows.withColumn("text", F.lit("")))
+    # Folders are picked by their lower bounds, so the replaced range's neighbour is listed too.
+    assert listed_files() == 3
+    # The additions now name two patients, and each is looked for in both writes that they cover.
+    extend_admission_index(spark, root)
+    assert listed_files() == 4
+    _assert_fetch_equals_search(spark, root, hadm_id)
+
+
+def test_added_documents_are_found_before_they_are_indexed(spark, awkward, tmp_path):
+    store = awkward.copy(tmp_path)
+    known = index_admission_ids(spark, store, store).select("hadm_id")
+    insert_patients_into_documents(spark, store, store)
+    embedded = Store(spark, store)["patient_docs"].select(F.explode("admissions.hadm_id"))
+    (added,) = embedded.dropna().subtract(known).first()
+    assert not fetch_admission(spark, store, added).isEmpty()
+    extend_admission_index(spark, store)
+    _assert_fetch_equals_search(spark, store, added)

@@ -16,8 +16,21 @@ from wardbook.plans.maintenance.updates import update_table
 from wardbook.plans.plain_sql import plain_sql
 from wardbook.plans.quality.query_forms import TWINS
 from wardbook.session import overridden
+from wardbook.sources.upkeep import insert_into
 
 AS_IF_LARGE = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
+# The questions that join on bucket keys, with the number of their joins.
+JOINS = {
+    tables.discharged_to: 1,
+    tables.icu_transfers: 1,
+    tables.repeat_icu_patients: 1,
+    tables.patients_without_icu: 1,
+    tables.icu_admissions_with_code: 2,
+    tables.admissions_with_note: 1,
+    tables.valid_discharge_summaries: 1,
+    tables.admissions_with_any_note: 1,
+    tables.patient_summary: 1,
+}
 
 
 @pytest.fixture(scope="module")
@@ -35,26 +48,32 @@ def test_answers_are_those_of_the_plain_tables(spark, sample, indexed, settings,
     assert_same_rows(query(spark, indexed), sample.sql(plain_sql(query)).to_pylist())
 
 
-@pytest.mark.parametrize(
-    ("query", "shuffles"),
-    [
-        (tables.discharged_to, [0]),
-        (tables.icu_transfers, [0]),
-        (tables.repeat_icu_patients, [0]),
-        (tables.patients_without_icu, [0]),
-        (tables.icu_admissions_with_code, [0, 0]),
-        # These go on from admissions to patients, which moves the ids that were found and no table.
-        (tables.admissions_with_note, [1, 0]),
-        (tables.valid_discharge_summaries, [1, 0]),
-        (tables.admissions_with_any_note, [1, 0]),
-        (tables.patient_summary, [1, 0, 0]),
-    ],
-)
-def test_no_table_is_shuffled_to_join_on_its_bucket_key(spark, indexed, settings, query, shuffles):
-    settings(AS_IF_LARGE | {"spark.sql.shuffle.partitions": "4"})
-    joins = nodes_below(query(spark, indexed)._jdf.queryExecution().executedPlan(), "Join")
-    assert [len(nodes_below(join, "Exchange")) for join in joins] == shuffles
+def _shuffles_below_joins(rows) -> list[int]:
+    joins = nodes_below(rows._jdf.queryExecution().executedPlan(), "Join")
     assert all(nodes_below(shuffle, "Join") for shuffle in nodes_below(joins[0], "Exchange"))
+    return [len(nodes_below(join, "Exchange")) for join in joins]
+
+
+def _assert_joins_equal_those_of_plain_tables(spark, path: str) -> None:
+    for query in JOINS:
+        assert_same_rows(query(spark, path), rows_of(query(spark, dict(Store(spark, path)))))
+
+
+def _copies(spark, path: str) -> set[tuple[str, str]]:
+    store = Store(spark, path)
+    return {(name, label) for name in store for label in store.copies(name)}
+
+
+@pytest.mark.parametrize("query", JOINS)
+def test_nothing_is_shuffled_for_any_join(spark, indexed, settings, query):
+    settings(AS_IF_LARGE)
+    assert _shuffles_below_joins(query(spark, indexed)) == [0] * JOINS[query]
+
+
+def test_one_patients_summary_reads_one_bucket(spark, sample, indexed):
+    summary = tables.patient_summary(spark, indexed, 10006)
+    assert "SelectedBucketsCount: 1 out of 4" in plan_of(summary)
+    assert_same_rows(summary, rows_of(tables.patient_summary(spark, sample.path, 10006)))
 
 
 @pytest.mark.parametrize(
@@ -70,17 +89,71 @@ def test_a_lookup_lists_one_file_of_eight(spark, indexed, query, name):
     assert sum(f"/{name}/" in file for file in query(spark, indexed).inputFiles()) == 1
 
 
-def test_changes_end_a_tables_copies_and_are_seen_at_once(spark, indexed, tmp_path):
-    store = str(shutil.copytree(indexed, tmp_path / "store"))
+def test_changes_end_only_the_copies_that_they_spoil(spark, indexed, tmp_path):
+    store, before = str(shutil.copytree(indexed, tmp_path / "store")), _copies(spark, indexed)
+    update_table(spark, store, "noteevents", "row_id = 2", {"text": "corrected"}, store)
+    assert _copies(spark, store) == before
+
     moved = {"discharge_location": "MOON"}
     update_table(spark, store, "admissions", "subject_id = 10006", moved, store)
     new = spark.sql("SELECT 990001 row_id, 77 subject_id")
     insert_rows(spark, store, {"patients": new}, store)
     assert tables.discharged_to(spark, store, "MOON").select("patient_id").collect() == [(10006,)]
     assert tables.patient_summary(spark, store, 77).count() == 1
-    changed = Store(spark, store)
-    assert set(filter(changed.copies, changed)) == {"icustays", "diagnoses_icd", "noteevents"}
-    assert all(write.layout.keys for write in changed.writes("patients"))
+    ended = {("admissions", "hadm_id"), ("admissions", "subject_id")}
+    assert _copies(spark, store) == before - ended
+    assert all(write.layout.keys for write in Store(spark, store).writes("patients"))
+
+    update_table(spark, store, "noteevents", "row_id % 2 = 0", {"category": "Radiology"}, store)
+    ended |= {("noteevents", "hadm_id"), ("admissions", "note_kinds")}
+    assert _copies(spark, store) == before - ended
+    with Store(spark, store) as emptied:
+        emptied.create("diagnoses_icd", emptied.schema("diagnoses_icd"))
+    ended |= {("diagnoses_icd", "hadm_id"), ("admissions", "child_counts")}
+    assert _copies(spark, store) == before - ended
+    _assert_joins_equal_those_of_plain_tables(spark, store)
+
+
+def test_inserts_extend_the_copies_so_that_no_table_is_shuffled(spark, indexed, tmp_path, settings):
+    store = str(shutil.copytree(indexed, tmp_path / "ward's 50% store"))
+    new_rows = {}
+    for name, rows in Store(spark, indexed).items():
+        ids = {"row_id", "subject_id", "hadm_id", "icustay_id"} & set(rows.columns)
+        if name in table_indexes.LAYOUTS:
+            # Half of the children stay with their stored admission, and half go to a new one.
+            is_moved = "true" if name in ("patients", "admissions") else "row_id % 2 = 0"
+            shift = dict.fromkeys(ids, f"if({is_moved}, 9000000, 0)") | {"row_id": "9000000"}
+            new_rows[name] = rows.withColumns({k: F.expr(f"{k} + {shift[k]}") for k in ids})
+    with Store(spark, store) as extended:
+        for name, rows in new_rows.items():
+            insert_into(extended, name, rows)
+    join_indexes = {("admissions", "note_kinds"), ("admissions", "child_counts")}
+    assert _copies(spark, store) == _copies(spark, indexed) - join_indexes
+
+    settings(AS_IF_LARGE | {"spark.sql.shuffle.partitions": "4"})
+    _assert_joins_equal_those_of_plain_tables(spark, store)
+    # Without join indexes, the last four move the ids that they found on to the patients.
+    assert [_shuffles_below_joins(query(spark, store)) for query in JOINS] == (
+        [[0]] * 4 + [[0, 0]] + [[1, 0]] * 3 + [[1, 0, 0]]
+    )
+
+
+def test_small_parts_are_merged_and_a_key_without_room_ends_its_copy(spark, indexed, tmp_path):
+    path = str(shutil.copytree(indexed, tmp_path / "store"))
+    stays = Store(spark, indexed)["icustays"]
+    with Store(spark, path) as store:
+        first_parts = [set(copy["parts"]) for _, copy in sorted(store.copies("icustays").items())]
+        for size in (3, 0, 3, 5, 3):
+            insert_into(store, "icustays", stays.orderBy("row_id").limit(size))
+        for first, (_, copy) in zip(first_parts, sorted(store.copies("icustays").items())):
+            assert first < set(copy["parts"]) and len(copy["parts"]) == 2
+            assert {f"{path}/{part}" for part in copy["parts"]} <= set(store.paths_in_use())
+        for query in (tables.repeat_icu_patients, tables.patient_summary):
+            assert_same_rows(query(spark, store), rows_of(query(spark, dict(store))))
+
+        store.copies("icustays")["subject_id"]["room"] = 10
+        insert_into(store, "icustays", stays.withColumn("subject_id", F.lit(10006).cast("long")))
+        assert list(store.copies("icustays")) == ["hadm_id"]
 
 
 def test_a_load_can_index_and_does_not_bucket_by_a_hot_key(spark, sample, tmp_path, monkeypatch):

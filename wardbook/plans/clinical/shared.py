@@ -18,6 +18,11 @@ def of_patient(data: Datasets, name: str, subject_id: int | None, *paths: str) -
     return data.fields(name, *paths) if paths else data[name]
 
 
+def having_any(rows: DataFrame, others: DataFrame, key: str) -> DataFrame:
+    """Keep the rows whose key is among the others. A hot key reaches the join as a single row."""
+    return rows.join(others.select(key).distinct(), key, "left_semi")
+
+
 def as_roster(patients: DataFrame) -> DataFrame:
     """Show patients in the order of their ids, under the column names of a roster."""
     renamed = patients.select(*IDENTITY).toDF("patient_id", "gender", "date_of_birth")

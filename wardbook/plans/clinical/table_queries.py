@@ -16,12 +16,14 @@ from pyspark.sql import functions as F
 from wardbook.functions.text import contains_usual_spelling
 from wardbook.model import ADMISSIONS, PATIENTS
 from wardbook.operators.codes import TITLES, with_titles
-from wardbook.operators.counting import children_per_admission, totals_per_patient
+from wardbook.operators.counting import totals_per_patient
 from wardbook.operators.join_keys import found_keys
+from wardbook.plans.clinical.join_indexes import admissions_with, child_counts
 from wardbook.plans.clinical.shared import (
     IDENTITY,
     as_roster,
     count_notes_per_admission,
+    having_any,
     is_valid_discharge_summary,
     notes_of_admission,
     of_patient,
@@ -29,7 +31,7 @@ from wardbook.plans.clinical.shared import (
     stays_within,
     transfer_columns,
 )
-from wardbook.sources.datasets import TALLY, Datasets, Source
+from wardbook.sources.datasets import Datasets, Source
 
 
 def patient_roster(spark: SparkSession, source: Source) -> DataFrame:
@@ -59,7 +61,7 @@ def discharged_to(spark: SparkSession, source: Source, location: str = "HOME") -
     data = Datasets(spark, source)
     admissions = data.tallied("admissions", "subject_id", "discharge_location")
     discharges = admissions.where(F.col("discharge_location") == location)
-    return as_roster(_having_any(_patients(data), discharges, "subject_id"))
+    return as_roster(having_any(_patients(data), discharges, "subject_id"))
 
 
 def insured_by(spark: SparkSession, source: Source, insurance: str = "Private") -> DataFrame:
@@ -139,8 +141,8 @@ def icu_admissions_with_code(spark: SparkSession, source: Source, code: str = "4
     """Find the admissions that have both an ICU stay and a given diagnosis code."""
     data = Datasets(spark, source)
     coded = data.tallied("diagnoses_icd", "hadm_id", "icd9_code").where(F.col("icd9_code") == code)
-    with_code = _having_any(data.keyed("admissions", "hadm_id"), coded, "hadm_id")
-    with_both = _having_any(with_code, data.tallied("icustays", "hadm_id"), "hadm_id")
+    with_code = having_any(data.keyed("admissions", "hadm_id"), coded, "hadm_id")
+    with_both = having_any(with_code, data.tallied("icustays", "hadm_id"), "hadm_id")
     return with_both.selectExpr(*ADMISSIONS.columns)
 
 
@@ -156,7 +158,7 @@ def admissions_with_note(
 ) -> DataFrame:
     """Find the admissions that have a note of a given category, with the patient's gender."""
     data = Datasets(spark, source)
-    noted = _admissions_with(data, F.col("category") == category)
+    noted = admissions_with(data, F.col("category") == category)
     return noted.join(_patients(data), "subject_id").select("subject_id", "gender", "hadm_id")
 
 
@@ -178,7 +180,7 @@ def patients_with_keyword(
 def valid_discharge_summaries(spark: SparkSession, source: Source) -> DataFrame:
     """Find the admissions with a discharge summary that is not marked as an error."""
     data = Datasets(spark, source)
-    summarized = _admissions_with(data, is_valid_discharge_summary())
+    summarized = admissions_with(data, is_valid_discharge_summary())
     return summarized.join(_patients(data), "subject_id").select("subject_id", "hadm_id", "dob")
 
 
@@ -187,7 +189,7 @@ def admissions_with_any_note(
 ) -> DataFrame:
     """Find the admissions of known patients that have a note in any of several categories."""
     data = Datasets(spark, source)
-    noted = _admissions_with(data, F.col("category").isin(*categories))
+    noted = admissions_with(data, F.col("category").isin(*categories))
     return noted.join(_patients(data), "subject_id", "left_semi")
 
 
@@ -201,21 +203,13 @@ def patient_summary(
     number of diagnoses see `doc_patient_summary` and `reconcile_nesting`.
     """
     data = Datasets(spark, source)
-    few = subject_id is not None
-    per_admission = children_per_admission(
-        of_patient(data, "admissions", subject_id) if few else data.keyed("admissions", "hadm_id"),
-        data.tallied("icustays", "hadm_id"),
-        data.tallied("diagnoses_icd", "hadm_id", "seq_num").where("seq_num IS NOT NULL"),
-        few=few,
-        weight=TALLY,
-    )
     totals = {
         "total_admissions": F.lit(1),
         "total_icu_stays": F.col("icustays"),
         "total_diagnoses": F.col("diagnoses") * F.greatest("icustays", F.lit(1)),
     }
-    patients = of_patient(data, "patients", subject_id) if few else _patients(data)
-    return totals_per_patient(patients.select(*IDENTITY), per_admission, totals)
+    patients = _patients(data) if subject_id is None else of_patient(data, "patients", subject_id)
+    return totals_per_patient(patients.select(*IDENTITY), child_counts(data, subject_id), totals)
 
 
 def _patients(data: Datasets) -> DataFrame:
@@ -224,14 +218,3 @@ def _patients(data: Datasets) -> DataFrame:
 
 def _stays(data: Datasets) -> DataFrame:
     return data.keyed("icustays", "subject_id")
-
-
-def _admissions_with(data: Datasets, note_condition: Column) -> DataFrame:
-    """The admissions with a matching note. The patient is the admission's, not the note's own."""
-    notes = data.tallied("noteevents", "hadm_id", "category", "iserror").where(note_condition)
-    noted = _having_any(data.keyed("admissions", "hadm_id"), notes, "hadm_id")
-    return noted.select("subject_id", "hadm_id")
-
-
-def _having_any(rows: DataFrame, others: DataFrame, key: str) -> DataFrame:
-    return rows.join(others.select(key).distinct(), key, "left_semi")

@@ -2,67 +2,86 @@
 
 from __future__ import annotations
 
+import os
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wardbook.functions.nested import prune_type
 from wardbook.operators.frames import stack
-from wardbook.session import materialize
 from wardbook.sources.datasets import Datasets, Source, Target
 from wardbook.sources.folders import Layout
-from wardbook.sources.layout import write_clustered, write_note_collection, write_patient_collection
-from wardbook.sources.store import open_target
+from wardbook.sources.layout import write_note_collection, write_patient_collection
+from wardbook.sources.secondary import uncovered_writes, write_index
+from wardbook.sources.store import Store, open_target
 
 INDEX = "admission_index"
+ADDITIONS = "admission_index_additions"
 _LAYOUT = Layout(("hadm_id", "subject_id"), filtered=("hadm_id",), rows_per_range=5_000_000)
-
-# An id that is filed under more patients than this is searched for in the whole collection.
-_MAX_LISTED_PATIENTS = 1_000
+_ID_PATHS = {
+    "patient_docs": ("subject_id", "admissions.hadm_id"),
+    "note_docs": ("subject_id", "hadm_id"),
+}
 
 
 def index_admission_ids(spark: SparkSession, source: Source, target: Target = None) -> DataFrame:
     """Rewrite both collections by patient, and list the patients that each admission id is under.
 
+    Every lookup by admission id then reads only those patients' ranges. Documents that are written
+    later are found too, by a search of their files until `extend_admission_index` or this job runs.
     Returns `admission_index` as written: for each pair of ids, the `positions` of the admission in
-    the patient's document, from 1, and the number of notes. Run it again after adding documents.
+    the patient's document, from 1, and the number of notes.
     """
     data = Datasets(spark, source)
-    embedded = data.fields("patient_docs", "subject_id", "admissions.hadm_id").select(
-        "subject_id", F.posexplode("admissions.hadm_id").alias("position", "hadm_id")
-    )
-    filings = stack([embedded, data.fields("note_docs", "subject_id", "hadm_id")])
-    index = (
-        filings.where(F.col("hadm_id").isNotNull())
-        .groupBy("hadm_id", "subject_id")
-        .agg(
-            F.sort_array(F.collect_list(F.col("position") + 1)).alias("positions"),
-            F.count_if(F.col("position").isNull()).alias("note_count"),
-        )
+    filings = _filings({name: data.fields(name, *paths) for name, paths in _ID_PATHS.items()})
+    index = filings.groupBy(*_LAYOUT.keys).agg(
+        F.sort_array(F.collect_list(F.col("position") + 1)).alias("positions"),
+        F.count_if(F.col("position").isNull()).alias("note_count"),
     )
     patients = data.as_stored("patient_docs", data["patient_docs"])
     notes = data.as_stored("note_docs", data.with_places("note_docs"))
     with open_target(spark, target) as store:
         write_patient_collection(store, patients)
         write_note_collection(store, notes, "place")
-        write_clustered(store, INDEX, materialize(index, "filings"), _LAYOUT)
+        writes = [write for name in _ID_PATHS for write in store.writes(name)]
+        write_index(store, INDEX, index, _LAYOUT, writes)
     return store[INDEX]
 
 
+def extend_admission_index(spark: SparkSession, target: str | os.PathLike) -> DataFrame:
+    """Index the admission ids of the documents that a store got since it was last indexed.
+
+    Only the ids of those documents are read, and no document is written. Their pairs of ids are
+    added to `admission_index_additions`, and are returned.
+    """
+    with Store(spark, target) as store:
+        unindexed, writes = {}, []
+        for name, paths in _ID_PATHS.items():
+            own = uncovered_writes(store, name, "hadm_id")
+            unindexed[name] = store.read(name, prune_type(store.schema(name), paths), own)
+            writes += own
+        pairs = _filings(unindexed).select(*_LAYOUT.keys).distinct()
+        if writes:
+            write_index(store, ADDITIONS, pairs, _LAYOUT, writes, append=True)
+    return pairs
+
+
 def fetch_admission(spark: SparkSession, source: Source, hadm_id: int) -> DataFrame:
-    """Fetch the embedded admissions of one id from an indexed store, with their `subject_id`."""
-    data = Datasets(spark, source)
+    """Fetch the embedded admissions of one id with their `subject_id`, by the index if any."""
     own = F.filter("admissions", lambda admission: admission["hadm_id"] == hadm_id)
-    return _of_listed_patients(data, "patient_docs", hadm_id).select("subject_id", F.inline(own))
+    documents = Datasets(spark, source).near("patient_docs", "hadm_id", [hadm_id])
+    return documents.select("subject_id", F.inline(own))
 
 
 def fetch_admission_notes(spark: SparkSession, source: Source, hadm_id: int) -> DataFrame:
-    """Fetch the note documents of one admission id from an indexed store."""
-    notes = _of_listed_patients(Datasets(spark, source), "note_docs", hadm_id)
-    return notes.where(F.col("hadm_id") == hadm_id)
+    """Fetch the whole note documents of one admission id, by the index if there is one."""
+    return Datasets(spark, source).lookup("note_docs", "hadm_id", [hadm_id])
 
 
-def _of_listed_patients(data: Datasets, collection: str, hadm_id: int) -> DataFrame:
-    filings = data.lookup(INDEX, "hadm_id", [hadm_id]).select("subject_id")
-    listed = [subject_id for (subject_id,) in filings.take(_MAX_LISTED_PATIENTS + 1)]
-    if len(listed) > _MAX_LISTED_PATIENTS:
-        return data[collection]
-    return data.lookup(collection, "subject_id", listed)
+def _filings(collections: Mapping[str, DataFrame]) -> DataFrame:
+    """A pair of ids for each note, and for each embedded admission with its `position`."""
+    embedded = collections["patient_docs"].select(
+        "subject_id", F.posexplode("admissions.hadm_id").alias("position", "hadm_id")
+    )
+    return stack([embedded, collections["note_docs"]]).where(F.col("hadm_id").isNotNull())

@@ -27,8 +27,9 @@ from wardbook.plans.loading.deliveries import REFUSED_RECORDS, PatientDelivery
 from wardbook.plans.loading.order import parents_first
 from wardbook.session import materialize
 from wardbook.sources.datasets import Datasets, Source, Target
-from wardbook.sources.layout import append_rows, write_patient_collection
+from wardbook.sources.layout import write_patient_collection
 from wardbook.sources.store import open_target
+from wardbook.sources.upkeep import insert_into
 
 
 def insert_patients_into_tables(
@@ -51,7 +52,7 @@ def insert_patients_into_tables(
             last_stored = highest_row_id(data[table.name])
             data.copy_to(store, table.name)
             new_rows = numbering.apply(table, delivery.rows(table), last_stored)
-            append_rows(store, table.name, new_rows)
+            insert_into(store, table.name, new_rows)
             inserted[table] = store[table.name].where(F.col("row_id") > last_stored)
 
         parents_first(spark, extend, PATIENT_TABLES)
@@ -123,7 +124,7 @@ def insert_rows(
 
         def extend(table: Table) -> None:
             data.copy_to(store, table.name)
-            append_rows(store, table.name, typed[table.name])
+            insert_into(store, table.name, typed[table.name])
 
         parents_first(spark, extend, tables)
     resulting = {name: store[name] for name in typed}

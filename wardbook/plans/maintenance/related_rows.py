@@ -14,8 +14,8 @@ from wardbook.operators.frames import stack
 from wardbook.plans.loading.order import parents_first
 from wardbook.session import materialize
 from wardbook.sources.datasets import Datasets, Source, Target
-from wardbook.sources.layout import append_rows
 from wardbook.sources.store import Store, open_target
+from wardbook.sources.upkeep import insert_into
 
 # What is known of a patient, an admission and a note when they are first entered.
 ENTERED_COLUMNS = {
@@ -103,6 +103,6 @@ def _insert(store: Store, table: Table, offered: DataFrame) -> DataFrame:
     store.replace(set_aside, offered.join(first, _RECORD).select(*kept_columns))
 
     inserted = well_formed.join(store[set_aside], _RECORD, "left_anti")
-    append_rows(store, table.name, inserted.select(*table.columns))
+    insert_into(store, table.name, inserted.select(*table.columns))
     taken = inserted.select(*_RECORD, "row_id", F.lit("inserted").alias("outcome"))
     return stack([store[set_aside], taken])

@@ -10,3 +10,6 @@ UNION ALL SELECT 'diagnoses_icd', 'ranges', 'subject_id', count(*) FROM diagnose
 UNION ALL SELECT 'diagnoses_icd', 'buckets', 'hadm_id', count(DISTINCT (hadm_id, icd9_code, seq_num)) FROM diagnoses_icd
 UNION ALL SELECT 'noteevents', 'ranges', 'hadm_id', count(*) FROM noteevents
 UNION ALL SELECT 'noteevents', 'buckets', 'hadm_id', count(DISTINCT (hadm_id, category, iserror)) FROM noteevents
+UNION ALL SELECT 'admissions', 'child_counts', 'subject_id', count(*) FROM admissions
+UNION ALL SELECT 'admissions', 'note_kinds', 'subject_id', count(DISTINCT (a.row_id, n.category, n.iserror))
+FROM admissions a JOIN noteevents n USING (hadm_id)

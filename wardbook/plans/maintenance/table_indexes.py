@@ -3,6 +3,7 @@
 Each table gets folders for ranges of the id by which it is looked up. For joins it gets bucketed
 copies: whole where a question shows its rows, and otherwise a tally of the few columns that the
 questions test. In a tally, an admission with a third of all notes shrinks to a handful of rows.
+For the questions that go on from an admission's children to its patient there are join indexes.
 """
 
 from __future__ import annotations
@@ -17,9 +18,10 @@ from pyspark.sql import functions as F
 from wardbook.model import DICTIONARY
 from wardbook.operators.frames import stack
 from wardbook.operators.ranges import range_count
-from wardbook.session import side_by_side
-from wardbook.sources.buckets import read_bucketed, write_bucketed
-from wardbook.sources.datasets import TALLY, Datasets, Source, Target
+from wardbook.plans.clinical.join_indexes import CHILD_COUNTS, NOTE_KINDS, JoinIndex
+from wardbook.session import materialize, side_by_side
+from wardbook.sources.buckets import TALLY, Copy, read_bucketed, with_part
+from wardbook.sources.datasets import Datasets, Source, Target
 from wardbook.sources.folders import Layout
 from wardbook.sources.layout import write_clustered
 from wardbook.sources.store import Store, open_target
@@ -39,6 +41,7 @@ TALLIES = (
     ("diagnoses_icd", "hadm_id", "icd9_code", "seq_num"),
     ("noteevents", "hadm_id", "category", "iserror"),
 )
+JOIN_INDEXES = (NOTE_KINDS, CHILD_COUNTS)
 ROWS_PER_BUCKET = 2_000_000
 
 
@@ -47,10 +50,10 @@ def index_tables(
 ) -> DataFrame:
     """Rewrite five tables so that lookups open few files and joins on their keys shuffle nothing.
 
-    No row changes. Later inserts and updates keep the range folders, but end a table's bucketed
-    copies until this job runs again. One task reads a whole bucket, so a table gets no copy for a
-    key that has more rows than a bucket should. Sums by patient meet the buckets directly only if
-    there are as many of those as shuffle partitions. Returns the rows in each form of each table.
+    No row changes. Later inserts extend a table's own copies, and updates keep the copies without
+    the assigned columns. Any other copy of a changed table ends until this job runs again; the
+    range folders stay. One task reads a whole bucket, so there is no copy for a key that has more
+    rows than a bucket should. Returns the rows in each form of each table.
     """
     with open_target(spark, target) as store:
         lay_out_tables(store, Datasets(spark, source), buckets)
@@ -61,8 +64,9 @@ def index_tables(
 
     lines = [line(name, "ranges", layout.keys[0], store[name]) for name, layout in LAYOUTS.items()]
     for name in LAYOUTS:
-        for key in store.copies(name):
-            lines.append(line(name, "buckets", key, read_bucketed(store, name, key, [])))
+        for label, copy in store.copies(name).items():
+            form = "buckets" if label == copy["key"] else label
+            lines.append(line(name, form, copy["key"], read_bucketed(store, name, label, [])))
     return stack(lines)
 
 
@@ -73,16 +77,26 @@ def lay_out_tables(store: Store, data: Datasets, buckets: int | None = None) ->
     side_by_side(store.spark, [*steps, partial(data.copy_to, store, DICTIONARY.name)])
     buckets = buckets or range_count(store.spark, store.row_count("admissions"), ROWS_PER_BUCKET)
 
-    def copy_whole(name: str, key: str) -> None:
-        limit = max(ROWS_PER_BUCKET, math.ceil(store.row_count(name) / buckets))
-        if store[name].groupBy(key).count().where(F.col("count") > limit).isEmpty():
-            write_bucketed(store, name, store[name], key, buckets)
+    def keep(name: str, label: str, key: str, rows: DataFrame, reads: dict[str, list[str]]) -> None:
+        room = max(ROWS_PER_BUCKET, math.ceil(store.row_count(name) / buckets))
+        columns = dict(rows.dtypes)
+        empty = Copy(key=key, buckets=buckets, columns=columns, reads=reads, room=room, parts={})
+        if copy := with_part(store, name, empty, rows):
+            store.copies(name)[label] = copy
         else:
-            log.warning("%s is not bucketed by %s, as one value has over %d rows", name, key, limit)
+            log.warning("%s gets no copy %s, as one %s has over %d rows", name, label, key, room)
+
+    def copy_whole(name: str, key: str) -> None:
+        keep(name, key, key, store[name], {name: store.schema(name).names})
 
     def tally(name: str, key: str, *columns: str) -> None:
         counted = store[name].groupBy(key, *columns).agg(F.count("*").alias(TALLY))
-        write_bucketed(store, name, counted, key, buckets)
+        keep(name, key, key, materialize(counted, "tally"), {name: [key, *columns]})
+
+    def join(index: JoinIndex) -> None:
+        joined = index.build(Datasets(store.spark, store))
+        keep("admissions", index.label, "subject_id", joined, index.reads)
 
     steps = [partial(copy_whole, *copy) for copy in WHOLE_COPIES]
     side_by_side(store.spark, steps + [partial(tally, *columns) for columns in TALLIES])
+    side_by_side(store.spark, [partial(join, index) for index in JOIN_INDEXES])

@@ -18,6 +18,7 @@ from wardbook.sources.datasets import Datasets, Source, Target
 from wardbook.sources.folders import FILE
 from wardbook.sources.rewriting import rewrite_files, with_files
 from wardbook.sources.store import open_target
+from wardbook.sources.upkeep import changing_only
 
 log = logging.getLogger(__name__)
 
@@ -65,7 +66,8 @@ def update_table(
         raise ConstraintViolation(f"too long for {', '.join(compress(too_long, violations))}")
     with store:
         if in_place:
-            rewrite_files(store, table, files, change)
+            with changing_only(store, table, assignments):
+                rewrite_files(store, table, files, change)
         else:
             store.replace(table, rows.drop("updated"))
     log.info("updated %d rows of %s", updated, table)

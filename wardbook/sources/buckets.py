@@ -1,48 +1,96 @@
 """Copies of a dataset as Spark's bucketed tables, which join on their key without a shuffle.
 
 The files lie in the store. Spark knows buckets only from a catalog, so each session enters a copy
-in its own, as an external table, when it first reads it. Any change to a dataset ends its copies.
+in its own, as an external table, when it first reads it. Rows that are added later lie in further
+parts, which are partitions of that table. A copy ends when a dataset that it was made from changes,
+unless the change goes through `wardbook.sources.upkeep`.
 """
 
 from __future__ import annotations
 
 import hashlib
+from collections.abc import Iterable
+from typing import TypedDict
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from wardbook.sources.files import Location
 from wardbook.sources.store import Store
 
+# The column that tells for how many rows of a table a row of its tally stands.
+TALLY = "tally"
 
-def write_bucketed(store: Store, name: str, rows: DataFrame, key: str, buckets: int) -> None:
-    """Keep `rows` as a dataset's copy for joins on `key`, in one sorted file for each bucket."""
-    folder = store.new_folder(name)
+_PART = "part_no"
+
+
+class Copy(TypedDict):
+    """The store's note on a bucketed copy.
+
+    It `reads` some columns of each table that it was made from, and has the rows of its `parts` by
+    folder. One task reads a whole bucket, so any one key has `room` for only so many more rows.
+    """
+
+    key: str
+    buckets: int
+    columns: dict[str, str]
+    reads: dict[str, list[str]]
+    room: int
+    parts: dict[str, int]
+
+
+def with_part(store: Store, name: str, copy: Copy, rows: DataFrame) -> Copy | None:
+    """Return a copy of the dataset `name` that has `rows` too; none if a key has no room left."""
+    per_key = rows.groupBy(copy["key"]).count()
+    count, heaviest = per_key.agg(F.sum("count"), F.max("count")).fillna(0).first()
+    if heaviest > copy["room"]:
+        return None
+    if copy["parts"] and not count:
+        return copy
+    parts = copy["parts"] | {write_part(store, name, copy, rows): count}
+    return copy | {"parts": parts, "room": copy["room"] - heaviest}
+
+
+def write_part(store: Store, name: str, copy: Copy, rows: DataFrame) -> str:
+    """Write rows in one sorted file for each bucket, and return their folder inside the store."""
+    folder, key, buckets = store.new_folder(name), copy["key"], copy["buckets"]
     location = Location(store.spark, folder).qualified()
-    writer = rows.repartition(buckets, key).write.bucketBy(buckets, key).sortBy(key)
-    writer.saveAsTable(_table_name(location), "parquet", path=location)
-    store.copies(name)[key] = {
-        "folder": folder.removeprefix(f"{store.root}/"),
-        "buckets": buckets,
-        "columns": dict(rows.dtypes),
-    }
-
-
-def read_bucketed(store: Store, name: str, key: str, columns: list[str]) -> DataFrame | None:
-    """Return the copy of a dataset for joins on `key`, if there is one with all these columns."""
-    copy = store.copies(name).get(key)
+    typed = rows.select(*[F.col(column).cast(kind) for column, kind in copy["columns"].items()])
+    writer = typed.repartition(buckets, key).write.bucketBy(buckets, key).sortBy(key)
+    writer.saveAsTable(_table_name([location]), "parquet", path=location)
+    return folder.removeprefix(f"{store.root}/")
+
+
+def read_bucketed(store: Store, name: str, label: str, columns: list[str]) -> DataFrame | None:
+    """Return the dataset's copy of that label, if there is one with all these columns."""
+    copy = store.copies(name).get(label)
     if copy is None or not set(columns) <= copy["columns"].keys():
         return None
-    location = Location(store.spark, f"{store.root}/{copy['folder']}").qualified()
-    table = _table_name(location)
-    if not store.spark.catalog.tableExists(table):
+    return read_parts(store, copy, copy["parts"])
+
+
+def read_parts(store: Store, copy: Copy, folders: Iterable[str]) -> DataFrame:
+    """Return some parts of a copy as one bucketed table."""
+    spark, key = store.spark, copy["key"]
+    locations = [Location(spark, f"{store.root}/{folder}").qualified() for folder in folders]
+    table, is_parted = _table_name(locations), len(locations) > 1
+    if not spark.catalog.tableExists(table):
         definitions = ", ".join(map(" ".join, copy["columns"].items()))
-        store.spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {table} ({definitions}) USING parquet CLUSTERED BY ({key})"
-            f" SORTED BY ({key}) INTO {copy['buckets']:d} BUCKETS LOCATION {{location}}",
-            location=location,
+        partitioning = f"PARTITIONED BY ({_PART} int)" if is_parted else ""
+        spark.sql(
+            f"CREATE TABLE IF NOT EXISTS {table} ({definitions}) USING parquet {partitioning}"
+            f" CLUSTERED BY ({key}) SORTED BY ({key}) INTO {copy['buckets']:d} BUCKETS"
+            " LOCATION {location}",
+            location=locations[0],
         )
-    return store.spark.table(table)
+    if not is_parted:
+        return spark.table(table)
+    # Whoever made the table may not have got this far, and without partitions it reads as empty.
+    named = {f"part{number}": location for number, location in enumerate(locations)}
+    partitions = [f"PARTITION ({_PART} = {n}) LOCATION {{{part}}}" for n, part in enumerate(named)]
+    spark.sql(f"ALTER TABLE {table} ADD IF NOT EXISTS {' '.join(partitions)}", **named)
+    return spark.table(table).drop(_PART)
 
 
-def _table_name(location: str) -> str:
-    return f"wardbook_{hashlib.sha256(location.encode()).hexdigest()[:32]}"
+def _table_name(locations: list[str]) -> str:
+    return f"wardbook_{hashlib.sha256(repr(locations).encode()).hexdigest()[:32]}"

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import os
-from collections.abc import Collection, Iterator, Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,15 +13,13 @@ from wardbook.functions.nested import prune_type
 from wardbook.model import COLLECTIONS
 from wardbook.operators.portable import from_portable, is_portable, to_portable
 from wardbook.session import materialize
-from wardbook.sources.buckets import read_bucketed
+from wardbook.sources.buckets import TALLY, read_bucketed
+from wardbook.sources.secondary import Ids, is_any_of, read_near
 from wardbook.sources.store import Store
 
 Source = str | os.PathLike | Mapping[str, DataFrame]
 Target = str | os.PathLike | None
 
-# The column that tells for how many rows of a table a row of its tally stands.
-TALLY = "tally"
-
 
 class Datasets(Mapping[str, DataFrame]):
     """Reads from the path of a store, or from any mapping of dataset names to DataFrames."""
@@ -55,28 +53,33 @@ class Datasets(Mapping[str, DataFrame]):
             return self._in_model_types(name, self._frames[name].to(schema))
         return self._in_model_types(name, self._store.read(name, schema))
 
-    def lookup(self, name: str, key: str, ids: Collection[int | None], *paths: str) -> DataFrame:
-        """Read the rows with any of a few ids, whole or like `fields`. None finds a null id.
+    def lookup(self, name: str, key: str, ids: Ids, *paths: str) -> DataFrame:
+        """Read the rows with any of a few ids, whole or like `fields`. None finds a null id."""
+        return self.near(name, key, ids, *paths).where(is_any_of(key, ids))
+
+    def near(self, name: str, key: str, ids: Ids, *paths: str) -> DataFrame:
+        """Read those rows, also where `key` is nested in them, and few others.
 
-        Of a dataset that is laid out by `key`, only the folders of those ids' ranges are listed.
+        Of a dataset that is laid out by `key`, or has a secondary index on it, only the folders of
+        the ranges that may hold them are listed.
         """
         if self._store is None:
-            rows = self.fields(name, *paths) if paths else self[name]
-        else:
-            schema = prune_type(self._schema(name), paths) if paths else self._schema(name)
-            near = [write.near(self._store.spark, key, ids) for write in self._store.writes(name)]
-            rows = self._in_model_types(name, self._store.read(name, schema, near))
-        is_asked = F.col(key).isin([value for value in ids if value is not None])
-        return rows.where(is_asked | F.isnull(key) if None in ids else is_asked)
+            return self.fields(name, *paths) if paths else self[name]
+        schema = prune_type(self._schema(name), paths) if paths else self._schema(name)
+        return self._in_model_types(name, read_near(self._store, name, schema, key, ids))
+
+    def bucketed(self, name: str, label: str, *columns: str) -> DataFrame | None:
+        """Return a table's bucketed copy of that label, if the store has one with these columns."""
+        return None if self._store is None else read_bucketed(self._store, name, label, [*columns])
 
     def keyed(self, name: str, key: str) -> DataFrame:
         """Return a table for a join on `key`: its bucketed copy, where the store has one."""
-        copy = self._bucketed(name, key, "row_id")
+        copy = self.bucketed(name, key, "row_id")
         return self[name] if copy is None else copy
 
     def tallied(self, name: str, key: str, *columns: str) -> DataFrame:
         """The same for a join that needs only these columns, and counts each row `TALLY` times."""
-        copy = self._bucketed(name, key, TALLY, *columns)
+        copy = self.bucketed(name, key, TALLY, *columns)
         return self[name].selectExpr(key, *columns, f"1L AS {TALLY}") if copy is None else copy
 
     def with_places(self, name: str) -> DataFrame:
@@ -104,9 +107,6 @@ class Datasets(Mapping[str, DataFrame]):
         if not self.is_in(store):
             store.replace(name, self._frames[name])
 
-    def _bucketed(self, name: str, key: str, *columns: str) -> DataFrame | None:
-        return None if self._store is None else read_bucketed(self._store, name, key, list(columns))
-
     def _schema(self, name: str) -> StructType:
         return self._frames[name].schema if self._store is None else self._store.schema(name)
 

@@ -83,17 +83,18 @@ def append_rows(store: Store, name: str, rows: DataFrame) -> None:
 
 def merge_small_writes(store: Store, name: str, layout: Layout) -> None:
     """Merge writes of about equal size until no tier is full. The largest write always stays."""
-    while full_tier := _full_tier(store.writes(name)):
-        rows = store.read(name, store.schema(name), full_tier)
+    while tier := full_tier(store.writes(name)):
+        rows = store.read(name, store.schema(name), tier)
         if layout.keys:
             placed = rows.withColumn("_place", F.monotonically_increasing_id())
             ranges = KeyRanges.of(placed, (*layout.keys, "_place"), layout.rows_per_range)
             rows = _with_bounds(ranges.deal(placed).drop("_place"), ranges)
         store.append(name, rows, layout)
-        store.retain(name, [write for write in store.writes(name) if write not in full_tier])
+        store.retain(name, [write for write in store.writes(name) if write not in tier])
 
 
-def _full_tier(writes: list[Write]) -> list[Write]:
+def full_tier(writes: list[Write]) -> list[Write]:
+    """Return writes of about equal size that are enough to be merged, never with the largest."""
     own = sorted((write for write in writes if write.rows is not None), key=lambda own: own.rows)
     tiers = defaultdict(list)
     for write in own[: len(writes) - 1]:

@@ -95,12 +95,17 @@ class Store(Mapping[str, DataFrame]):
         return list(map(described, paths))
 
     def copies(self, name: str) -> dict[str, dict]:
-        """Return the notes on other forms of a dataset, which last only until it next changes."""
-        return self._entry(name).setdefault("copies", {})
+        """Return the notes on other forms of a dataset. Each lasts until one it `reads` changes."""
+        return self._entry(name).setdefault("bucketed", {})
+
+    def coverage(self, name: str) -> dict:
+        """Return the note on what a dataset is an index of, which lasts until it next changes."""
+        return self._entry(name).setdefault("coverage", {})
 
     def paths_in_use(self) -> list[str]:
         """Return the current paths of all datasets and of their copies."""
-        copies = [copy["folder"] for name in self for copy in self.copies(name).values()]
+        notes = [copy for name in self for copy in self.copies(name).values()]
+        copies = [folder for copy in notes for folder in copy["parts"]]
         own = [path for entry in self._datasets.values() for path in entry["folders"]]
         return [f"{self.root}/{path}" for path in own + copies]
 
@@ -133,6 +138,7 @@ class Store(Mapping[str, DataFrame]):
 
     def drop(self, name: str) -> None:
         """Remove `name` from the store if it is there."""
+        self._end_copies_of(name)
         self._datasets.pop(name, None)
 
     def replace(self, name: str, rows: DataFrame, layout: Layout = Layout()) -> None:
@@ -233,9 +239,17 @@ class Store(Mapping[str, DataFrame]):
             raise MissingInput(f"{self.root} holds no dataset named {name}")
         return self._datasets[name]
 
+    def _end_copies_of(self, name: str) -> None:
+        # Jobs change several datasets side by side, so nothing is iterated over in place.
+        for copies in [entry.get("bucketed", {}) for entry in self._datasets.copy().values()]:
+            for label, copy in copies.copy().items():
+                if name in copy["reads"]:
+                    copies.pop(label, None)
+
     def _record(
         self, name: str, schema: StructType | None, writes: Sequence[Write], kind: str = "parquet"
     ) -> None:
+        self._end_copies_of(name)
         inside = slice(len(self.root) + 1, None)
         self._datasets[name] = {
             "format": kind,
