@@ -19,7 +19,7 @@ from wardbook.llm.line_dedup import remove_repeated_lines
 from wardbook.llm.near_duplicates import group_near_duplicates
 from wardbook.llm.quality_classifier import fit_quality_model, score_quality
 from wardbook.llm.quality_rules import apply_cutoffs, calibrate_cutoffs, measure_texts
-from wardbook.llm.sharding import assign_shards, assign_slots, shard_of
+from wardbook.llm.sharding import assign_shards, assign_slots, next_shard
 from wardbook.llm.substring_dedup import remove_repeated_passages
 from wardbook.llm.toxicity import fit_toxicity_model, score_toxicity
 from wardbook.llm.url_filter import filter_urls
@@ -160,7 +160,7 @@ def document_shards(spark: SparkSession, source: Source, shards: int = 40) -> Da
         F.lit("key").alias("law"),
         "shard",
         "slot",
-        shard_of(F.col("doc_id"), shards + 1).alias("grown_shard"),
+        next_shard(F.col("doc_id"), F.col("shard"), shards, shards + 1).alias("grown_shard"),
     )
 
 

@@ -2,7 +2,7 @@
 
 Every shard bids for every key, and the highest bid wins. A bid depends on nothing but the key, the
 shard's number and its weight. So a new or heavier shard takes records only into itself, and a
-removed or lighter one gives up only its own: no more move than must, and most files stay valid.
+removed or lighter one gives up only its own: no more move than must.
 """
 
 from __future__ import annotations
@@ -10,6 +10,7 @@ from __future__ import annotations
 import json
 import math
 from collections.abc import Mapping, Sequence
+from statistics import mode
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -30,13 +31,42 @@ def shard_of(key: Column, shards: Shards) -> Column:
     The key is hashed as text, so its type may change; null is a key like any other. Of equal bids
     the higher shard wins. A key costs one hash for each shard, and no shuffle.
     """
+    return _winner(key, _bidders(weights_of(shards)))
+
+
+def next_shard(key: Column, shard: Column, old: Shards, new: Shards) -> Column:
+    """Equal to `shard_of(key, new)`, given the `shard` that won the key among the `old` shards.
+
+    That shard has outbid all others, so unless it lost weight it need only meet those that gained
+    some. One more shard thus costs a key two hashes, however many there are.
+    """
+    old, new = weights_of(old), weights_of(new)
+    gained = {number: weight for number, weight in new.items() if weight > old.get(number, 0)}
+    lost = [number for number, weight in old.items() if weight > new.get(number, 0)]
+    # Spark searches a map from end to end, so it lists only the weights that are not the usual one.
+    usual = float(mode(new.values()))
+    unusual = _bidders({number: weight for number, weight in new.items() if weight != usual})
+    weight = F.coalesce(F.map_from_entries(unusual)[shard], F.lit(usual))
+    holder = F.struct(shard.cast("int").alias("shard"), weight.alias("weight"))
+    defended = _winner(key, F.array_append(_bidders(gained), holder)) if gained else shard
+    return F.when(shard.isin(lost), shard_of(key, new)).otherwise(defended) if lost else defended
+
+
+def weights_of(shards: Shards) -> dict[int, float]:
+    """The weight of every shard that has any, by its number."""
     weights = dict.fromkeys(range(shards), 1) if isinstance(shards, int) else shards
     if not all(0 <= weight < math.inf for weight in weights.values()) or not any(weights.values()):
         raise ValueError("weights must be finite and not negative, and one must be positive")
-    listed = [{"shard": shard, "weight": weight} for shard, weight in weights.items() if weight]
-    bidders = F.from_json(F.lit(json.dumps(listed)), "array<struct<shard: int, weight: double>>")
+    return {shard: weight for shard, weight in weights.items() if weight}
+
+
+def _bidders(weights: Mapping[int, float]) -> Column:
+    listed = [{"shard": shard, "weight": weight} for shard, weight in weights.items()]
+    return F.from_json(F.lit(json.dumps(listed)), "array<struct<shard: int, weight: double>>")
+
 
-    def winner(key_hash: Column) -> Column:
+def _winner(key: Column, bidders: Column) -> Column:
+    def highest(key_hash: Column) -> Column:
         def bid(bidder: Column) -> Column:
             bits = F.shiftrightunsigned(F.xxhash64(key_hash, bidder["shard"]), 64 - _FRACTION_BITS)
             # Exponential waiting times: the shortest is a shard's in proportion to its rate.
@@ -45,7 +75,7 @@ def shard_of(key: Column, shards: Shards) -> Column:
 
         return F.array_max(F.transform(bidders, bid))["shard"]
 
-    return let(F.xxhash64(key.cast("string")), winner)
+    return let(F.xxhash64(key.cast("string")), highest)
 
 
 def assign_shards(records: DataFrame, shards: Shards, key: str = "doc_id") -> DataFrame:
