@@ -1,6 +1,8 @@
 """The clinical questions on a store whose tables have range folders and bucketed copies."""
 
 import shutil
+from collections import Counter
+from functools import partial
 
 import pytest
 from pyspark.sql import functions as F
@@ -9,13 +11,18 @@ from tests.support import assert_same_rows, executed_nodes, metric, nodes_below,
 from wardbook import Store
 from wardbook.plans.clinical import document_queries as documents
 from wardbook.plans.clinical import table_queries as tables
+from wardbook.plans.clinical.join_indexes import JOIN_INDEXES
 from wardbook.plans.loading.bulk import bulk_load_tables
 from wardbook.plans.maintenance import table_indexes
+from wardbook.plans.maintenance.deletions import delete_patients
+from wardbook.plans.maintenance.index_upkeep import keeping_indexes
 from wardbook.plans.maintenance.inserts import insert_rows
 from wardbook.plans.maintenance.updates import update_table
 from wardbook.plans.plain_sql import plain_sql
 from wardbook.plans.quality.query_forms import TWINS
-from wardbook.session import overridden
+from wardbook.session import overridden, side_by_side
+from wardbook.sources.buckets import TALLY, read_copy, value_columns
+from wardbook.sources.datasets import Datasets
 from wardbook.sources.upkeep import insert_into
 
 AS_IF_LARGE = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
@@ -64,6 +71,23 @@ def _copies(spark, path: str) -> set[tuple[str, str]]:
     return {(name, label) for name in store for label in store.copies(name)}
 
 
+def _parts(spark, path: str, name: str, label: str) -> list[int]:
+    return list(Store(spark, path).copies(name)[label]["parts"].values())
+
+
+def _assert_copies_equal_fresh_ones(spark, path: str) -> None:
+    store, builders = Store(spark, path), {index.label: index.build for index in JOIN_INDEXES}
+
+    def compare(name: str, label: str) -> None:
+        copy, held = store.copies(name)[label], Counter()
+        fresh = builders[label](Datasets(spark, dict(store))) if label in builders else store[name]
+        for row in read_copy(store, copy).collect():
+            held[tuple(row[column] for column in value_columns(copy))] += row.asDict().get(TALLY, 1)
+        assert held == Counter(fresh.select(value_columns(copy)).collect()), (name, label)
+
+    side_by_side(spark, [partial(compare, *copy) for copy in _copies(spark, path)])
+
+
 @pytest.mark.parametrize("query", JOINS)
 def test_nothing_is_shuffled_for_any_join(spark, indexed, settings, query):
     settings(AS_IF_LARGE)
@@ -89,7 +113,7 @@ def test_a_lookup_lists_one_file_of_eight(spark, indexed, query, name):
     assert sum(f"/{name}/" in file for file in query(spark, indexed).inputFiles()) == 1
 
 
-def test_changes_end_only_the_copies_that_they_spoil(spark, indexed, tmp_path):
+def test_updates_keep_all_copies_and_emptying_a_table_ends_its_own(spark, indexed, tmp_path):
     store, before = str(shutil.copytree(indexed, tmp_path / "store")), _copies(spark, indexed)
     update_table(spark, store, "noteevents", "row_id = 2", {"text": "corrected"}, store)
     assert _copies(spark, store) == before
@@ -100,20 +124,67 @@ def test_changes_end_only_the_copies_that_they_spoil(spark, indexed, tmp_path):
     insert_rows(spark, store, {"patients": new}, store)
     assert tables.discharged_to(spark, store, "MOON").select("patient_id").collect() == [(10006,)]
     assert tables.patient_summary(spark, store, 77).count() == 1
-    ended = {("admissions", "hadm_id"), ("admissions", "subject_id")}
-    assert _copies(spark, store) == before - ended
+    assert _copies(spark, store) == before
+    updated = tables.patient_admissions(spark, store, 10006).count()
+    assert _parts(spark, store, "admissions", "hadm_id")[1:] == [updated, -updated]
     assert all(write.layout.keys for write in Store(spark, store).writes("patients"))
 
     update_table(spark, store, "noteevents", "row_id % 2 = 0", {"category": "Radiology"}, store)
-    ended |= {("noteevents", "hadm_id"), ("admissions", "note_kinds")}
-    assert _copies(spark, store) == before - ended
+    assert _copies(spark, store) == before
+    assert len(_parts(spark, store, "noteevents", "hadm_id")) == 1
+    _assert_copies_equal_fresh_ones(spark, store)
     with Store(spark, store) as emptied:
         emptied.create("diagnoses_icd", emptied.schema("diagnoses_icd"))
-    ended |= {("diagnoses_icd", "hadm_id"), ("admissions", "child_counts")}
+    ended = {("diagnoses_icd", "hadm_id"), ("admissions", "child_counts")}
     assert _copies(spark, store) == before - ended
     _assert_joins_equal_those_of_plain_tables(spark, store)
 
 
+def test_no_join_shuffles_after_changes_to_what_the_join_indexes_read(
+    spark, indexed, tmp_path, settings
+):
+    path = str(shutil.copytree(indexed, tmp_path / "store"))
+    update_table(spark, path, "diagnoses_icd", "row_id % 40 = 0", {"seq_num": None}, path)
+    at_random = {"category": F.when(F.rand() < 0.5, "Radiology")}
+    update_table(spark, path, "noteevents", "row_id % 20 = 0", at_random, path)
+    with Store(spark, path) as store, keeping_indexes(store):
+        twice = store["admissions"].where("row_id % 30 = 0").withColumn("row_id", -F.col("row_id"))
+        insert_into(store, "admissions", twice)
+        insert_into(store, "icustays", store["icustays"].where("row_id % 30 = 0"))
+    assert _copies(spark, path) == _copies(spark, indexed)
+    assert all(min(_parts(spark, path, "admissions", index.label)) < 0 for index in JOIN_INDEXES)
+    _assert_copies_equal_fresh_ones(spark, path)
+
+    settings(AS_IF_LARGE)
+    for query, joins in JOINS.items():
+        assert _shuffles_below_joins(query(spark, path)) == [0] * joins
+    _assert_joins_equal_those_of_plain_tables(spark, path)
+
+
+@pytest.mark.parametrize("condition", ["subject_id % 50 = 6", "true"])
+def test_a_deletion_keeps_the_copies_and_leaves_nothing_to_subtract(
+    spark, sample, indexed, tmp_path, condition
+):
+    path = str(shutil.copytree(indexed, tmp_path / "store"))
+    with Store(spark, path) as store:
+        for name in ("patient_docs", "note_docs"):
+            store.create(name, Store(spark, sample.path).schema(name))
+    delete_patients(spark, path, path, condition)
+    assert _copies(spark, path) == _copies(spark, indexed)
+    assert all(len(_parts(spark, path, *copy)) == 1 for copy in _copies(spark, path))
+    _assert_copies_equal_fresh_ones(spark, path)
+
+
+def test_copies_of_a_dropped_table_end_and_an_idle_update_adds_no_part(spark, indexed, tmp_path):
+    path = str(shutil.copytree(indexed, tmp_path / "store"))
+    update_table(spark, path, "noteevents", "row_id = 2", {"category": F.col("category")}, path)
+    with Store(spark, path) as store, keeping_indexes(store):
+        store.drop("diagnoses_icd")
+    ended = {("diagnoses_icd", "hadm_id"), ("admissions", "child_counts")}
+    assert _copies(spark, path) == _copies(spark, indexed) - ended
+    assert all(len(_parts(spark, path, *copy)) == 1 for copy in _copies(spark, path))
+
+
 def test_inserts_extend_the_copies_so_that_no_table_is_shuffled(spark, indexed, tmp_path, settings):
     store = str(shutil.copytree(indexed, tmp_path / "ward's 50% store"))
     new_rows = {}

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from wardbook.operators.frames import stack, stack_tables
+from wardbook.plans.maintenance.index_upkeep import keeping_indexes
 from wardbook.session import fits_broadcast, materialize, side_by_side
 from wardbook.sources.datasets import Datasets, Source, Target
 from wardbook.sources.folders import FILE
@@ -40,12 +41,13 @@ def delete_patients(
     the target is the source itself, it first receives a working copy of all seven.
 
     Only the files that hold a deleted row are written again, and all changes are published at once.
-    The old files remain on disk until you remove them; `list_store` with `files` names them. Other
-    datasets, such as deliveries, exports and indexes, are not changed. Returns the deleted and the
-    kept rows of each patient in each dataset.
+    The old files remain on disk until you remove them; `list_store` with `files` names them. A
+    bucketed copy that held a deleted row is written again without it. Other datasets, such as
+    deliveries, exports and search indexes, are not changed. Returns the deleted and the kept rows
+    of each patient in each dataset.
     """
     data = Datasets(spark, source)
-    with open_target(spark, target) as store:
+    with open_target(spark, target) as store, keeping_indexes(store, erase=True):
         side_by_side(spark, [partial(data.copy_to, store, name) for name in _REACHED_BY])
         doomed = _doomed_ids(Datasets(spark, store), condition)
         steps = [partial(_delete, store, name, doomed) for name in _REACHED_BY]

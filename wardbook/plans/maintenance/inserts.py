@@ -25,6 +25,7 @@ from wardbook.operators.flattening import RowNumbering
 from wardbook.operators.frames import stack, stack_tables
 from wardbook.plans.loading.deliveries import REFUSED_RECORDS, PatientDelivery
 from wardbook.plans.loading.order import parents_first
+from wardbook.plans.maintenance.index_upkeep import keeping_indexes
 from wardbook.session import materialize
 from wardbook.sources.datasets import Datasets, Source, Target
 from wardbook.sources.layout import write_patient_collection
@@ -45,7 +46,7 @@ def insert_patients_into_tables(
     delivery = PatientDelivery(data["patient_json"], defaults=False)
     findings = delivery.repeating_keys(), delivery.colliding_with(data)
     inserted = {}
-    with open_target(spark, target) as store:
+    with open_target(spark, target) as store, keeping_indexes(store):
         numbering = RowNumbering(delivery.set_aside(store, *findings), "record_no")
 
         def extend(table: Table) -> None:
@@ -120,7 +121,7 @@ def insert_rows(
     typed = {table.name: _typed(offered[table.name], table) for table in tables}
     _check_insert(data, offered, typed, tables)
 
-    with open_target(spark, target) as store:
+    with open_target(spark, target) as store, keeping_indexes(store):
 
         def extend(table: Table) -> None:
             data.copy_to(store, table.name)

@@ -12,6 +12,7 @@ from wardbook.operators.constraints import broken_foreign_keys, key_values, repe
 from wardbook.operators.decoding import accepted, decode_csv_records, refused
 from wardbook.operators.frames import stack
 from wardbook.plans.loading.order import parents_first
+from wardbook.plans.maintenance.index_upkeep import keeping_indexes
 from wardbook.session import materialize
 from wardbook.sources.datasets import Datasets, Source, Target
 from wardbook.sources.store import Store, open_target
@@ -49,7 +50,7 @@ def insert_related_rows(
     decoded = decode_csv_records(data["csv_records"], list(TABLES.values())).drop("faults")
     decoded = materialize(decoded, "offered-rows", partition_by="target_table")
     outcomes = {}
-    with open_target(spark, target) as store:
+    with open_target(spark, target) as store, keeping_indexes(store):
 
         def insert(table: Table) -> None:
             data.copy_to(store, table.name)

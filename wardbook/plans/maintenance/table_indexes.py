@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from wardbook.model import DICTIONARY
 from wardbook.operators.frames import stack
 from wardbook.operators.ranges import range_count
-from wardbook.plans.clinical.join_indexes import CHILD_COUNTS, NOTE_KINDS, JoinIndex
+from wardbook.plans.clinical.join_indexes import JOIN_INDEXES, JoinIndex
 from wardbook.session import materialize, side_by_side
 from wardbook.sources.buckets import TALLY, Copy, read_bucketed, with_part
 from wardbook.sources.datasets import Datasets, Source, Target
@@ -41,7 +41,6 @@ TALLIES = (
     ("diagnoses_icd", "hadm_id", "icd9_code", "seq_num"),
     ("noteevents", "hadm_id", "category", "iserror"),
 )
-JOIN_INDEXES = (NOTE_KINDS, CHILD_COUNTS)
 ROWS_PER_BUCKET = 2_000_000
 
 
@@ -50,10 +49,10 @@ def index_tables(
 ) -> DataFrame:
     """Rewrite five tables so that lookups open few files and joins on their keys shuffle nothing.
 
-    No row changes. Later inserts extend a table's own copies, and updates keep the copies without
-    the assigned columns. Any other copy of a changed table ends until this job runs again; the
-    range folders stay. One task reads a whole bucket, so there is no copy for a key that has more
-    rows than a bucket should. Returns the rows in each form of each table.
+    No row changes. The jobs that insert, update and delete in place keep all of this up to date. A
+    table that is loaded anew or emptied loses its copies until this job runs again. One task reads
+    a whole bucket, so there is no copy for a key that has more rows than a bucket should. Returns
+    the rows in each form of each table.
     """
     with open_target(spark, target) as store:
         lay_out_tables(store, Datasets(spark, source), buckets)

@@ -14,6 +14,7 @@ from wardbook.errors import ConstraintViolation
 from wardbook.model import ADMISSIONS, NOTES, TABLES
 from wardbook.operators.changes import latest_per_key, update_where, upsert
 from wardbook.plans.loading.deliveries import PatientDelivery
+from wardbook.plans.maintenance.index_upkeep import keeping_indexes
 from wardbook.sources.datasets import Datasets, Source, Target
 from wardbook.sources.folders import FILE
 from wardbook.sources.rewriting import rewrite_files, with_files
@@ -66,7 +67,7 @@ def update_table(
         raise ConstraintViolation(f"too long for {', '.join(compress(too_long, violations))}")
     with store:
         if in_place:
-            with changing_only(store, table, assignments):
+            with keeping_indexes(store), changing_only(store, table, assignments):
                 rewrite_files(store, table, files, change)
         else:
             store.replace(table, rows.drop("updated"))

@@ -2,8 +2,9 @@
 
 The files lie in the store. Spark knows buckets only from a catalog, so each session enters a copy
 in its own, as an external table, when it first reads it. Rows that are added later lie in further
-parts, which are partitions of that table. A copy ends when a dataset that it was made from changes,
-unless the change goes through `wardbook.sources.upkeep`.
+parts, which are partitions of that table. So do rows that have gone, and reading subtracts those
+within each bucket. A copy ends when a dataset that it was made from changes, unless the change goes
+through `wardbook.sources.upkeep`.
 """
 
 from __future__ import annotations
@@ -28,7 +29,8 @@ class Copy(TypedDict):
     """The store's note on a bucketed copy.
 
     It `reads` some columns of each table that it was made from, and has the rows of its `parts` by
-    folder. One task reads a whole bucket, so any one key has `room` for only so many more rows.
+    folder, negative for a part that is subtracted. One task reads a whole bucket, so any one key has
+    `room` for only so many more rows.
     """
 
     key: str
@@ -39,15 +41,15 @@ class Copy(TypedDict):
     parts: dict[str, int]
 
 
-def with_part(store: Store, name: str, copy: Copy, rows: DataFrame) -> Copy | None:
-    """Return a copy of the dataset `name` that has `rows` too; none if a key has no room left."""
+def with_part(store: Store, name: str, copy: Copy, rows: DataFrame, sign: int = 1) -> Copy | None:
+    """Return a copy of `name` with `rows` too, or without them; none if a key has no room left."""
     per_key = rows.groupBy(copy["key"]).count()
     count, heaviest = per_key.agg(F.sum("count"), F.max("count")).fillna(0).first()
     if heaviest > copy["room"]:
         return None
     if copy["parts"] and not count:
         return copy
-    parts = copy["parts"] | {write_part(store, name, copy, rows): count}
+    parts = copy["parts"] | {write_part(store, name, copy, rows): sign * count}
     return copy | {"parts": parts, "room": copy["room"] - heaviest}
 
 
@@ -66,11 +68,39 @@ def read_bucketed(store: Store, name: str, label: str, columns: list[str]) -> Da
     copy = store.copies(name).get(label)
     if copy is None or not set(columns) <= copy["columns"].keys():
         return None
-    return read_parts(store, copy, copy["parts"])
+    return read_copy(store, copy)
+
+
+def read_copy(store: Store, copy: Copy) -> DataFrame:
+    """Return the rows that a copy stands for. Equal rows share a bucket, so none is shuffled."""
+    rows = _numbered_parts(store, copy, copy["parts"])
+    subtracted = [number for number, count in enumerate(copy["parts"].values()) if count < 0]
+    if not subtracted:
+        return rows.drop(_PART)
+    times = F.col(TALLY) if TALLY in copy["columns"] else F.lit(1)
+    net = F.sum(F.when(F.col(_PART).isin(subtracted), -times).otherwise(times))
+    return counted_out(copy, rows.groupBy(*value_columns(copy)).agg(net.alias(TALLY)))
+
+
+def value_columns(copy: Copy) -> list[str]:
+    """Return the columns of a copy but for `TALLY`."""
+    return [column for column in copy["columns"] if column != TALLY]
+
+
+def counted_out(copy: Copy, tallied: DataFrame) -> DataFrame:
+    """Return the rows with a positive `TALLY`; so many times each, unless the copy is a tally."""
+    rows = tallied.where(F.col(TALLY) > 0)
+    if TALLY in copy["columns"]:
+        return rows
+    return rows.withColumn(TALLY, F.explode(F.sequence(F.lit(1), TALLY))).drop(TALLY)
 
 
 def read_parts(store: Store, copy: Copy, folders: Iterable[str]) -> DataFrame:
-    """Return some parts of a copy as one bucketed table."""
+    """Return some parts of a copy as one bucketed table, without subtracting any."""
+    return _numbered_parts(store, copy, folders).drop(_PART)
+
+
+def _numbered_parts(store: Store, copy: Copy, folders: Iterable[str]) -> DataFrame:
     spark, key = store.spark, copy["key"]
     locations = [Location(spark, f"{store.root}/{folder}").qualified() for folder in folders]
     table, is_parted = _table_name(locations), len(locations) > 1
@@ -89,7 +119,7 @@ def read_parts(store: Store, copy: Copy, folders: Iterable[str]) -> DataFrame:
     named = {f"part{number}": location for number, location in enumerate(locations)}
     partitions = [f"PARTITION ({_PART} = {n}) LOCATION {{{part}}}" for n, part in enumerate(named)]
     spark.sql(f"ALTER TABLE {table} ADD IF NOT EXISTS {' '.join(partitions)}", **named)
-    return spark.table(table).drop(_PART)
+    return spark.table(table)
 
 
 def _table_name(locations: list[str]) -> str:

@@ -7,18 +7,54 @@ order, so nothing is shuffled and lookups stay as cheap as they were. All other
 
 from __future__ import annotations
 
-from collections.abc import Callable, Collection, Iterator
+from collections.abc import Callable, Collection, Iterator, Sequence
 from dataclasses import replace
 from itertools import accumulate
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from wardbook.sources.buckets import TALLY
 from wardbook.sources.files import Location
 from wardbook.sources.folders import BOUNDS, FILE, Write
 from wardbook.sources.store import Store
 
 
+class Turnover(NamedTuple):
+    """The rows that have `gone` and those that have `come`. Many may be in both."""
+
+    gone: DataFrame
+    come: DataFrame
+
+    def net(self, columns: Sequence[str]) -> DataFrame:
+        """The values of these columns whose number of rows changed, with that change as `TALLY`."""
+        gone, come = (
+            rows.select(*columns, F.lit(sign).alias(TALLY)) for rows, sign in zip(self, (-1, 1))
+        )
+        summed = gone.union(come).groupBy(*columns).agg(F.sum(TALLY).alias(TALLY))
+        return summed.where(F.col(TALLY) != 0)
+
+
+def turnover_since(store: Store, name: str, earlier: Sequence[Write]) -> Turnover:
+    """Return the rows of the files that a dataset lost and gained since it had `earlier` writes."""
+
+    def only_in(writes: Sequence[Write], others: Sequence[Write]) -> DataFrame:
+        by_folder, found = {other.folder: other for other in others}, []
+        for write in writes:
+            other = by_folder.get(write.folder)
+            if other is None:
+                found.append(write)
+            elif other.paths != write.paths:
+                files = _files_of(store, name, write) - _files_of(store, name, other)
+                found.append(replace(write, paths=tuple(sorted(files))))
+        return store.read(name, store.schema(name), found)
+
+    current = store.writes(name)
+    return Turnover(gone=only_in(earlier, current), come=only_in(current, earlier))
+
+
 def with_files(store: Store, name: str) -> DataFrame:
     """Return a dataset with the `FILE` that each row lies in."""
     return store.read(name, StructType(list(store.schema(name))).add(FILE, "string"))
@@ -65,16 +101,20 @@ def superseded_paths(store: Store) -> list[str]:
 
 def _untouched(store: Store, name: str, write: Write, spoiled: set[str]) -> tuple[str, ...]:
     """The fewest paths that hold just those current files of a write which are not `spoiled`."""
-    listed = store.read(name, store.schema(name), [write]).inputFiles()
     # A folder above the current paths also holds files that were replaced earlier.
     mixed = spoiled | {folder for path in write.paths for folder in list(_down_to(path))[:-1]}
     highest = {
         next((path for path in _down_to(file) if path not in mixed), None)
-        for file in Location(store.spark, store.root).paths_of(listed)
+        for file in _files_of(store, name, write)
     }
     return tuple(sorted(highest - {None}))
 
 
+def _files_of(store: Store, name: str, write: Write) -> set[str]:
+    listed = store.read(name, store.schema(name), [write]).inputFiles()
+    return set(Location(store.spark, store.root).paths_of(listed))
+
+
 def _down_to(path: str) -> Iterator[str]:
     """The folders above a path from the top, and last the path itself."""
     return accumulate(path.split("/"), "{}/{}".format)

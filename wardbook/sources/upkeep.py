@@ -2,7 +2,8 @@
 
 An insert adds its rows to each copy of the table as a new part, and small parts are merged in the
 same size tiers as the table's own writes. An update keeps the copies that lack the changed columns.
-Any other copy ends, and the questions fall back on the tables themselves.
+Any other copy ends, and the questions fall back on the tables themselves, unless it is then given
+the rows that came and went.
 """
 
 from __future__ import annotations
@@ -12,17 +13,30 @@ from collections.abc import Collection, Iterator
 from contextlib import contextmanager
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from wardbook.session import materialize, side_by_side
-from wardbook.sources.buckets import TALLY, Copy, read_parts, with_part, write_part
+from wardbook.sources.buckets import (
+    TALLY,
+    Copy,
+    counted_out,
+    read_copy,
+    read_parts,
+    value_columns,
+    with_part,
+    write_part,
+)
 from wardbook.sources.folders import Write
 from wardbook.sources.layout import append_rows, full_tier
+from wardbook.sources.rewriting import Turnover
 from wardbook.sources.store import Store
 
 log = logging.getLogger(__name__)
 
+# A copy is written anew once over this share of its rows would be subtracted at every reading.
+MAX_SUBTRACTED_SHARE = 0.25
+
 
 def insert_into(store: Store, name: str, rows: DataFrame) -> None:
     """Add rows to a table and to the copies that were made from that table alone."""
@@ -33,10 +47,7 @@ def insert_into(store: Store, name: str, rows: DataFrame) -> None:
 
     def extend(label: str, copy: Copy) -> None:
         extended = with_part(store, name, copy, _summed(copy, rows.withColumn(TALLY, F.lit(1))))
-        if extended is None:
-            log.warning("%s is no longer bucketed by %s: one value is too frequent", name, label)
-        else:
-            store.copies(name)[label] = _with_small_parts_merged(store, name, extended)
+        _keep(store, name, label, extended)
 
     side_by_side(store.spark, [partial(extend, *item) for item in own])
 
@@ -55,17 +66,49 @@ def changing_only(store: Store, name: str, columns: Collection[str]) -> Iterator
         store.copies(owner)[label] = copy
 
 
+def apply_turnover(
+    store: Store, name: str, label: str, copy: Copy, turnover: Turnover, erase: bool = False
+) -> None:
+    """Give a table back a copy that has ended, writing only the rows that really came or went.
+
+    With `erase`, the rows that went are not left in its files to be subtracted.
+    """
+    seen, signs = Observation(), (1, -1)
+    counts = [F.count_if(F.col(TALLY) * sign > 0).alias(str(sign)) for sign in signs]
+    net = materialize(turnover.net(value_columns(copy)).observe(seen, *counts), "net-changes")
+    for sign in signs:
+        if copy and seen.get[str(sign)]:
+            rows = counted_out(copy, net.withColumn(TALLY, F.col(TALLY) * sign))
+            copy = with_part(store, name, copy, rows, sign)
+    _keep(store, name, label, copy, erase)
+
+
+def _keep(store: Store, name: str, label: str, copy: Copy | None, erase: bool = False) -> None:
+    if copy is None:
+        log.warning("%s is no longer bucketed by %s: one value is too frequent", name, label)
+        return
+    counts, share = copy["parts"].values(), 0 if erase else MAX_SUBTRACTED_SHARE
+    if -sum(n for n in counts if n < 0) > share * sum(n for n in counts if n > 0):
+        folder = write_part(store, name, copy, read_copy(store, copy))
+        copy = copy | {"parts": {folder: read_parts(store, copy, [folder]).count()}}
+    store.copies(name)[label] = _with_small_parts_merged(store, name, copy)
+
+
 def _summed(copy: Copy, rows: DataFrame) -> DataFrame:
     """Add up the rows that are equal in a tally's columns. Those of a whole copy stay apart."""
     if TALLY not in copy["columns"]:
         return rows
-    tallied = [column for column in copy["columns"] if column != TALLY]
-    return rows.groupBy(*tallied).agg(F.sum(TALLY).alias(TALLY))
+    return rows.groupBy(*value_columns(copy)).agg(F.sum(TALLY).alias(TALLY))
 
 
 def _with_small_parts_merged(store: Store, name: str, copy: Copy) -> Copy:
     parts = dict(copy["parts"])
-    while tier := full_tier([Write(folder, (folder,), rows=n) for folder, n in parts.items()]):
+
+    def tier_of(sign: int) -> list[Write]:
+        sizes = {folder: sign * count for folder, count in parts.items() if sign * count > 0}
+        return full_tier([Write(folder, (folder,), rows=n) for folder, n in sizes.items()])
+
+    while tier := tier_of(1) or tier_of(-1):
         folders = [write.folder for write in tier]
         merged = write_part(store, name, copy, _summed(copy, read_parts(store, copy, folders)))
         parts[merged] = sum(map(parts.pop, folders))
