@@ -1,4 +1,5 @@
 import random
+import string
 from functools import cache
 
 import pytest
@@ -7,8 +8,11 @@ from hypothesis import strategies as st
 
 from tests.llm.support import frame, odd_documents, prose, words_of
 from tests.support import assert_same_rows
+from wardbook.llm import line_dedup
+from wardbook.llm.crowded_segments import telling_cuts
 from wardbook.llm.edit_distance import banded_distance
 from wardbook.llm.line_dedup import remove_repeated_lines
+from wardbook.llm.queries import repeated_lines
 
 
 def is_within(left: str, right: str, edits: int) -> bool:
@@ -84,6 +88,47 @@ def test_removal_equals_brute_force(spark, max_edits, min_chars, block_chars):
     assert_same_rows(result, by_hand(rows, max_edits, min_chars))
 
 
+def templated(count: int, letters: str, sizes: list[int], ending: str = "") -> list[str]:
+    chance = random.Random(count)
+    names = ("".join(chance.choices(letters, k=chance.choice(sizes))) for _ in range(count))
+    return [f"Posted in the general discussion forum by {name}{ending}" for name in names]
+
+
+def test_cuts_share_out_what_varies_unless_too_little_does():
+    assert telling_cuts(templated(200, string.ascii_lowercase, [6]), 3) == [0, 44, 46, 48]
+    assert telling_cuts(templated(200, string.ascii_lowercase, [2]), 3) is None
+    assert telling_cuts(["alone"], 3) is None
+
+
+def test_crowded_groups_that_are_cut_again_give_the_result_of_brute_force(spark):
+    chance = random.Random(5)
+    lines = templated(330, "abcß\U0001f600", [6, 6, 6, 7, 8], " today")
+    lines += [edited(line, chance.randrange(4), chance) for line in lines[:70]]
+    rows = [*zip(chance.sample(range(900), len(lines)), lines), (None, lines[0]), (901, None)]
+    result = remove_repeated_lines(frame(spark, rows), block_chars=5_000, crowd_lines=6)
+    assert_same_rows(result, by_hand(rows, 2, 20))
+
+
+def test_few_pairs_of_the_lines_of_a_template_meet(spark, monkeypatch):
+    pairs, compare = [], line_dedup._earliest_similar
+
+    def counting(lines, seats, max_edits):
+        sizes = seats.groupBy("tile").count()
+        pairs.append(sizes.selectExpr("sum(count * (count - 1) / 2)").first()[0])
+        return compare(lines, seats, max_edits)
+
+    monkeypatch.setattr(line_dedup, "_earliest_similar", counting)
+    remove_repeated_lines(frame(spark, enumerate(templated(8_000, string.ascii_lowercase, [6]))))
+    # Uncut, each line would meet all 8,000 in two segments.
+    assert pairs[0] / 8_000 < 200
+
+
+def test_the_report_counts_the_lines_that_brute_force_removes(spark):
+    rows = [*enumerate(templated(30, "ab", [5], "\nA footer")), (40, None), (41, "")]
+    expected = [{**row, "n_removed": len(row["removed_lines"])} for row in by_hand(rows, 2, 20)]
+    assert_same_rows(repeated_lines(spark, {"documents": frame(spark, rows)}), expected)
+
+
 def test_lines_must_be_long_enough_to_be_cut_into_segments(spark):
     with pytest.raises(ValueError, match="min_chars"):
         remove_repeated_lines(frame(spark, []), max_edits=3, min_chars=3)

@@ -25,6 +25,7 @@ from wardbook.llm.columns import (
     whole_text,
     with_lookup,
 )
+from wardbook.llm.crowded_segments import probes, split_crowds
 from wardbook.llm.edit_distance import banded_distance
 from wardbook.llm.shared_keys import Entries, earlier_holders, sharing_entries
 from wardbook.llm.words import SpanHashes, end_to_end, offsets_of, scrambled
@@ -36,7 +37,11 @@ _REMOVED = "array<struct<line_no:int,first_doc_id:bigint,first_line_no:int,edits
 
 
 def remove_repeated_lines(
-    documents: DataFrame, max_edits: int = 2, min_chars: int = 20, block_chars: int = 4 << 20
+    documents: DataFrame,
+    max_edits: int = 2,
+    min_chars: int = 20,
+    block_chars: int = 4 << 20,
+    crowd_lines: int = 256,
 ) -> DataFrame:
     """Take each line out of `text` that is similar to an earlier one, by `doc_id` and position.
 
@@ -45,9 +50,10 @@ def remove_repeated_lines(
     are judged on the input, and those without words always stay. Adds `n_lines`, as it was before,
     and `removed_lines`: each `line_no`, from 0, with the earliest similar line and the `edits`.
 
-    The distinct lines that share a segment are compared in blocks of `block_chars`, two blocks to
-    a task, however many they are. A repeated row gets the same result again. A row with a null id
-    neither loses lines nor makes others lose any. A null text comes back empty.
+    More than `crowd_lines` distinct lines with one segment are cut again where they differ. The
+    lines of any group are compared in blocks of `block_chars`, two blocks to a task, however many
+    they are. Neither number changes the result. A repeated row gets the same result again. A row
+    with a null id neither loses lines nor makes others lose any. A null text comes back empty.
     """
     if min_chars <= max_edits:
         raise ValueError("min_chars must be above max_edits, so that no segment is empty")
@@ -57,7 +63,8 @@ def remove_repeated_lines(
     places = settle(lines.withColumn("digest", _digest("line")).drop("line"), "line-places")
 
     long_lines = lines.where(F.length("line") >= min_chars).withColumn("holder", F.xxhash64("line"))
-    seats = _seats(long_lines, places.count(), max_edits, min_chars, block_chars)
+    members = _segment_members(long_lines, places.count(), max_edits, min_chars)
+    seats = _seats(split_crowds(members, long_lines, max_edits, crowd_lines), block_chars)
     similar = settle(_earliest_similar(long_lines, seats, max_edits), "similar-lines")
     removed = settle(_removed_lines(places, similar), "removed-lines")
     return with_lookup(documents, row_identity(), removed, _without_removed)
@@ -67,20 +74,6 @@ def _digest(line: str) -> Column:
     return F.unhex(F.left(F.sha2(line, 256), F.lit(32)))
 
 
-def _probes(max_edits: int) -> list[tuple[int, int, int]]:
-    """Where to look for a segment: how much shorter its line is, its number, and its displacement.
-
-    Some segment is unchanged that has no more edits before it, or after it, than segments.
-    """
-    return [
-        (shorter, segment, moved)
-        for shorter in range(max_edits + 1)
-        for segment in range(max_edits + 1)
-        for moved in range(-segment, segment + 1)
-        if abs(moved - shorter) <= max_edits - segment
-    ]
-
-
 def _code_points(lines: pa.StringArray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The code points of all lines, each closed by a break, with the lines' starts and lengths."""
     points = np.frombuffer(end_to_end(lines)[0].decode().encode("utf-32-le"), np.uint32)
@@ -93,7 +86,7 @@ def _segment_entries(batch: pa.RecordBatch, max_edits: int, min_chars: int) -> E
     points, starts, lengths = _code_points(batch["line"])
     hashes, holders, parts = SpanHashes(points), batch["holder"].to_numpy(), max_edits + 1
     entries = []
-    for shorter, segment, moved in _probes(max_edits):
+    for shorter, segment, moved in probes(max_edits):
         fit = lengths - shorter >= min_chars
         length, origin = lengths[fit] - shorter, starts[fit] + moved
         start, end = (origin + length * bound // parts for bound in (segment, segment + 1))
@@ -103,33 +96,37 @@ def _segment_entries(batch: pa.RecordBatch, max_edits: int, min_chars: int) -> E
     return np.hstack(entries)
 
 
-def _seats(
-    lines: DataFrame, line_count: int, max_edits: int, min_chars: int, block_chars: int
+def _segment_members(
+    lines: DataFrame, line_count: int, max_edits: int, min_chars: int
 ) -> DataFrame:
-    """Send each distinct line (`holder`) to every `tile` in which it has to be compared.
-
-    A tile brings one block of the lines that have a segment together with one block of the lines
-    that probe for it.
-    """
+    """A row for each distinct line (`holder`) and each `key` that it shares with another."""
     entries_of = partial(_segment_entries, max_edits=max_edits, min_chars=min_chars)
-    expected_keys = line_count * len(_probes(max_edits))
+    expected_keys = line_count * len(probes(max_edits))
     links = earlier_holders(lines.select("holder", "line"), entries_of, expected_keys)
     members = sharing_entries(links).groupBy("key", "holder").agg(F.min("place").alias("place"))
-    members = settle(members, "segment-members")
+    return settle(members, "segment-members")
+
 
+def _seats(members: DataFrame, block_chars: int) -> DataFrame:
+    """Send each distinct line (`holder`) to every `tile` in which it has to be compared.
+
+    A tile brings one block of the lines that have a segment (`owns`) together with one block of the
+    lines that probe for it.
+    """
     is_segment, weight = F.col("place") < 0, F.greatest(F.abs("place"), F.lit(_LEAST_WEIGHT))
     grids = members.groupBy("key").agg(
         F.ceil(F.sum(F.when(is_segment, weight)) / block_chars).alias("height"),
         F.ceil(F.sum(weight) / block_chars).alias("width"),
+        F.count("*").alias("size"),
     )
-    grids = settle(grids.where(F.col("height").isNotNull()), "segment-grids")
+    grids = settle(grids.where("height IS NOT NULL AND size > 1").drop("size"), "segment-grids")
 
     row, column = F.pmod("holder", "height"), F.pmod("holder", "width")
     across = F.transform(F.expr("sequence(0, width - 1)"), lambda c: F.xxhash64("key", row, c))
     down = F.transform(F.expr("sequence(0, height - 1)"), lambda r: F.xxhash64("key", r, column))
     tiles = F.when(is_segment, F.array_union(across, down)).otherwise(down)
-    seats = members.join(grids, "key").select("holder", F.explode(tiles).alias("tile"))
-    return settle(seats, "line-seats")
+    seat = "holder", is_segment.alias("owns"), F.explode(tiles).alias("tile")
+    return settle(members.join(grids, "key").select(*seat), "line-seats")
 
 
 def _earliest_similar(lines: DataFrame, seats: DataFrame, max_edits: int) -> DataFrame:
@@ -138,7 +135,7 @@ def _earliest_similar(lines: DataFrame, seats: DataFrame, max_edits: int) -> Dat
         lines.groupBy("holder")
         .agg(F.min(F.struct("doc_id", "line_no", "line")).alias("first"))
         .join(seats, "holder")
-        .select("tile", "first.*", _digest("first.line").alias("digest"))
+        .select("tile", "owns", "first.*", _digest("first.line").alias("digest"))
         .repartition("tile")
         .sortWithinPartitions("tile", "doc_id", "line_no")
     )
@@ -149,11 +146,12 @@ def _earliest_similar(lines: DataFrame, seats: DataFrame, max_edits: int) -> Dat
 def _compare_lines(batches: Batches, max_edits: int) -> Iterator:
     for batch, tiles in whole_groups(batches, "tile"):
         lines, sketches = batch["line"].to_pylist(), _bigram_parities(batch["line"])
-        found = []
+        owns, found = batch["owns"].to_numpy(zero_copy_only=False), []
         for tile in tiles:
             for later in tile[1:]:
                 apart = np.bitwise_count(sketches[tile.start : later] ^ sketches[later])
-                for earlier in tile.start + np.flatnonzero(apart <= 4 * max_edits):
+                hopeful = (apart <= 4 * max_edits) & (owns[later] or owns[tile.start : later])
+                for earlier in tile.start + np.flatnonzero(hopeful):
                     edits = banded_distance(lines[earlier], lines[later], max_edits)
                     if edits is not None:
                         found.append((later, earlier, edits))
