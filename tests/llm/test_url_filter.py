@@ -1,10 +1,12 @@
+import random
+
 import numpy as np
 import pyarrow as pa
 import pytest
 
-from tests.support import plan_of
+from tests.support import assert_same_rows, plan_of
 from wardbook.llm.digest_array import DigestArray
-from wardbook.llm.queries import URL_RULES
+from wardbook.llm.queries import URL_RULES, url_verdicts
 from wardbook.llm.url_filter import filter_urls
 
 RULES = "verdict string, host string, path string"
@@ -35,7 +37,7 @@ CASES = {
 }
 
 
-@pytest.mark.parametrize("max_mapped_bytes", [1 << 20, 0], ids=["mapped", "joined"])
+@pytest.mark.parametrize("max_mapped_bytes", [1 << 20, 0], ids=["mapped", "sharded"])
 def test_verdicts(spark, max_mapped_bytes):
     odd_rules = [("allow", "tie.example", None), ("block", "TIE.example", ""), (None, "planet", "/")]
     rules = spark.createDataFrame([*URL_RULES, URL_RULES[0], *odd_rules, ("block", None, "")], RULES)
@@ -60,9 +62,56 @@ def test_without_rules_all_is_allowed_and_without_pages_nothing(spark, urls, rul
     assert [row.verdict for row in judged.collect()] == ["allow"] * len(urls)
 
 
+def by_hand(host: str, path: str, entries: list[str]) -> dict:
+    def is_under(domain: str) -> bool:
+        return host == domain or host.endswith(f".{domain}")
+
+    fitting = {
+        domain + start: verdict
+        for verdict, domain, start in URL_RULES
+        if is_under(domain) and path.startswith(start)
+    }
+    listed = [entry for entry in entries if entry == host + path or is_under(entry)]
+    rule, entry = (max(found, key=len, default=None) for found in (fitting, listed))
+    verdict = fitting.get(rule, "block" if entry else "allow")
+    return dict(host=host, path=path, rule=rule, blocklist_entry=entry, verdict=verdict)
+
+
+@pytest.mark.parametrize(("max_mapped_bytes", "listed"), [(1 << 20, 60), (0, 60), (0, 1)])
+def test_random_addresses_are_judged_as_by_trying_every_entry(spark, max_mapped_bytes, listed):
+    chance = random.Random(listed)
+
+    def address() -> tuple[str, str]:
+        labels = chance.choices(["example", "myexample", "net", *"abcdeü"], k=chance.randint(1, 3))
+        host = ".".join([*labels, chance.choice(["com", "net", "org", "test"])])
+        return host, chance.choice(["", "/", "/en/", "/en", "/de/x", "/fr/", "/FR/"])
+
+    entries = [*(address()[0] for _ in range(listed)), *("".join(address()) for _ in range(listed))]
+    addresses = [address() for _ in range(2_000)]
+    judged = filter_urls(
+        spark.createDataFrame([(f"http://{host}{path}?q",) for host, path in addresses], ["url"]),
+        spark.createDataFrame(list(URL_RULES), RULES),
+        spark.createDataFrame([(entry,) for entry in entries], "entry string"),
+        max_mapped_bytes,
+    )
+    assert_same_rows(judged.drop("url"), [by_hand(*parts, entries) for parts in addresses])
+
+
+def test_the_report_takes_entries_from_files_and_from_a_table(spark, tmp_path):
+    lines = ["# a.test", "0.0.0.0 b.test\tc.test # d.test", "", "https://e.test/x?q#f", "F.test"]
+    (tmp_path / "hosts").write_text("\r\n".join(lines))
+    pages = [(number, f"http://{name}.test/x") for number, name in enumerate("abcdefg")]
+    tables = {
+        "pages": spark.createDataFrame(pages, "page_id long, url string"),
+        "blocklist": spark.createDataFrame([("g.test", 1)], "entry string, source int"),
+    }
+    judged = url_verdicts(spark, tables, blocklist_files=str(tmp_path)).collect()
+    assert {row.host[0] for row in judged if row.verdict == "block"} == set("bcefg")
+
+
 def test_colliding_digests_are_told_apart_by_their_strings(tmp_path):
     stored = pa.table({"digest": [-5, 7, 7, 7], "entry": ["a", "b", "c", "d"]})
     (tmp_path / "set").write_bytes(DigestArray.file_content(stored))
     asked, digests = pa.array(["a", "d", "c", "e", "a", "z"]), np.array([-5, 7, 7, 7, -9, 8])
-    found = DigestArray(str(tmp_path / "set")).holds(asked, digests)
+    found = DigestArray.mapped(str(tmp_path / "set")).holds(asked, digests)
     assert found.tolist() == [True, True, True, False, False, False]

@@ -1,7 +1,9 @@
-"""A set of strings as one sorted array of digests, which the executors map into memory."""
+"""A set of strings as sorted arrays of digests: one that all executors map, or many shards."""
 
 from __future__ import annotations
 
+import math
+from collections.abc import Iterator
 from functools import lru_cache, partial
 
 import numpy as np
@@ -13,11 +15,12 @@ from pyspark.sql import functions as F
 
 from wardbook.llm.columns import settle, with_lookup
 from wardbook.llm.words import as_lists
-from wardbook.llm.workers import batch_function
+from wardbook.llm.workers import Batches, batch_function, map_batches
 from wardbook.workers import shared_file
 
 # A digest and an offset.
 _BYTES_PER_ENTRY = 12
+_LEAST_SHARD_BYTES = 1 << 16
 
 
 def keep_listed(
@@ -27,7 +30,8 @@ def keep_listed(
 
     If the entries take at most `max_mapped_bytes`, Spark sorts them by their xxHash64 into one
     file that every executor gets and that all its workers share; nothing of `rows` is shuffled.
-    More entries than that are joined instead.
+    More entries are split by the first bits of that hash into arrays of about that size or less.
+    Each is held by one task, which is sent the distinct strings whose hashes start alike.
     """
     spark = rows.sparkSession
     entries = settle(entries.select("entry").dropna().distinct(), "entries")
@@ -35,7 +39,8 @@ def keep_listed(
     if not size:
         return rows.withColumn(column, F.array().cast("array<string>"))
     if size > max_mapped_bytes:
-        return _keep_joined(rows, column, entries)
+        shards = math.ceil(size / max(max_mapped_bytes, _LEAST_SHARD_BYTES))
+        return _keep_in_shards(rows, column, entries, shards)
 
     in_order = entries.select(F.xxhash64("entry").alias("digest"), "entry").orderBy("digest")
     path = shared_file(spark, ".arrow", DigestArray.file_content(in_order.toArrow()))
@@ -45,12 +50,16 @@ def keep_listed(
 
 
 class DigestArray:
-    """A memory-mapped Arrow file of ascending 64-bit `digest`s, each beside its whole `entry`."""
+    """Ascending 64-bit `digest`s, each beside its whole `entry`."""
 
-    def __init__(self, path: str):
-        stored = pa.ipc.open_file(pa.memory_map(path)).get_batch(0)
+    def __init__(self, stored: pa.RecordBatch):
         self._digests, self._entries = stored["digest"].to_numpy(), stored["entry"]
 
+    @classmethod
+    def mapped(cls, path: str) -> DigestArray:
+        """Map a file of `file_content` into memory, without reading it."""
+        return cls(pa.ipc.open_file(pa.memory_map(path)).get_batch(0))
+
     @staticmethod
     def file_content(in_order: pa.Table) -> bytes:
         sink = pa.BufferOutputStream()
@@ -62,7 +71,7 @@ class DigestArray:
         """Tell for each string whether it is stored, trying every entry that has its digest."""
         stored, found = self._digests, np.zeros(len(digests), bool)
         asked, at = np.arange(len(digests)), np.searchsorted(stored, digests)
-        while len(asked):
+        while len(asked) and len(stored):
             alike = (at < len(stored)) & (stored.take(at, mode="clip") == digests[asked])
             asked, at = asked[alike], at[alike]
             equal = pc.equal(self._entries.take(at), strings.take(asked))
@@ -74,7 +83,7 @@ class DigestArray:
 
 @lru_cache(maxsize=4)
 def _mapped(name: str) -> DigestArray:
-    return DigestArray(SparkFiles.get(name))
+    return DigestArray.mapped(SparkFiles.get(name))
 
 
 def _probe(name: str, lists: pa.ListArray, digests: pa.ListArray) -> pa.ListArray:
@@ -84,9 +93,40 @@ def _probe(name: str, lists: pa.ListArray, digests: pa.ListArray) -> pa.ListArra
     return as_lists(owners[found], strings.filter(found), len(lists))
 
 
-def _keep_joined(rows: DataFrame, column: str, entries: DataFrame) -> DataFrame:
-    lists = rows.select(F.col(column).alias("asked")).distinct()
-    listed = lists.withColumn("entry", F.explode("asked")).join(entries, "entry", "left_semi")
+def _probe_shard(batches: Batches) -> Iterator:
+    """Take a shard's entries in the order of their digests, and then answer what `is_asked`."""
+    stored, array = [], None
+    for batch in batches:
+        first_asked = batch["is_asked"].false_count
+        if array is None:
+            stored.append(batch[:first_asked])
+            if first_asked == len(batch):
+                continue
+            array = DigestArray(pa.concat_batches(stored))
+            stored.clear()
+        strings, digests = batch["entry"][first_asked:], batch["digest"][first_asked:]
+        yield [strings.filter(array.holds(strings, digests.to_numpy()))]
+
+
+def _held_by_shards(strings: DataFrame, entries: DataFrame, shards: int) -> DataFrame:
+    """Each `entry` of `strings` that is one of `entries`, which are split into `shards` or more."""
+    partitions = int(entries.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    bits = (max(shards, partitions, 2) - 1).bit_length()
+    # Nearly every page asks for its top-level domain, which would all go to one shard.
+    asked = strings.select("entry").distinct().withColumn("is_asked", F.lit(True))
+    in_order = (
+        asked.unionByName(entries.withColumn("is_asked", F.lit(False)))
+        .withColumn("digest", F.xxhash64("entry"))
+        .repartitionById(1 << bits, F.shiftrightunsigned("digest", 64 - bits).cast("int"))
+        .sortWithinPartitions("is_asked", "digest")
+    )
+    return settle(map_batches(in_order, _probe_shard, "entry string"), "held-entries")
+
+
+def _keep_in_shards(rows: DataFrame, column: str, entries: DataFrame, shards: int) -> DataFrame:
+    lists = settle(rows.select(F.col(column).alias("asked")).distinct(), "asked-lists")
+    strings = lists.withColumn("entry", F.explode("asked"))
+    listed = strings.join(_held_by_shards(strings, entries, shards), "entry", "left_semi")
     found = settle(listed.groupBy("asked").agg(F.collect_list("entry").alias("found")), "listed")
 
     def kept(match: Column) -> Column:

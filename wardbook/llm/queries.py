@@ -22,7 +22,8 @@ from wardbook.llm.quality_rules import apply_cutoffs, calibrate_cutoffs, measure
 from wardbook.llm.sharding import assign_shards, assign_slots, next_shard
 from wardbook.llm.substring_dedup import remove_repeated_passages
 from wardbook.llm.toxicity import fit_toxicity_model, score_toxicity
-from wardbook.llm.url_filter import filter_urls
+from wardbook.llm.url_filter import filter_urls, read_blocklist
+from wardbook.operators.frames import stack
 from wardbook.sources.datasets import Datasets, Source
 
 # From this score on, a classifier predicts the label 1.
@@ -110,15 +111,28 @@ def quality_scores(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def url_verdicts(
-    spark: SparkSession, source: Source, blocked_sites: Sequence[str] = BLOCKED_SITES
+    spark: SparkSession,
+    source: Source,
+    blocked_sites: Sequence[str] = BLOCKED_SITES,
+    blocklist_files: str | None = None,
 ) -> DataFrame:
-    """Allow or block every page by `URL_RULES`, and where none fits by a list of blocked sites."""
-    one_row = spark.range(1, numPartitions=1)
+    """Allow or block every page by `URL_RULES`, and where none fits by a blocklist.
+
+    That has the `blocked_sites`, the entries in the text files at the path `blocklist_files`, and
+    each `entry` of the source's table `blocklist`, if it has one.
+    """
+    tables, one_row = Datasets(spark, source), spark.range(1, numPartitions=1)
+    sites = F.lit(list(blocked_sites)).cast("array<string>")
+    lists = [one_row.select(F.explode(sites).alias("entry"))]
+    if blocklist_files is not None:
+        lists.append(read_blocklist(spark, blocklist_files))
+    if "blocklist" in tables:
+        lists.append(tables["blocklist"].select("entry"))
     rules = F.array(*[F.struct(*map(F.lit, rule)) for rule in URL_RULES])
     judged = filter_urls(
-        Datasets(spark, source)["pages"].select("page_id", "url"),
+        tables["pages"].select("page_id", "url"),
         one_row.select(F.inline(rules)).toDF("verdict", "host", "path"),
-        one_row.select(F.explode(F.lit(list(blocked_sites)).cast("array<string>")).alias("entry")),
+        stack(lists),
     )
     return judged.select("page_id", "host", "path", "rule", "verdict", "blocklist_entry")
 

@@ -8,16 +8,18 @@ from __future__ import annotations
 
 import string
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardbook.llm.columns import let, spare_name, with_fields
+from wardbook.llm.columns import let, spare_name, with_fields, words_of
 from wardbook.llm.digest_array import keep_listed
 
 VERDICTS = ("allow", "block")
 
 # An entry is a verdict or this word, then a space, then a host and a path.
 _LISTED = "listed"
+# A comment, and the address to which a hosts file sends the names after it.
+_NO_ENTRY = r"(?s)(^|\s)#.*|^\s*(0\.0\.0\.0|127\.0\.0\.1|::1?)(?=\s)"
 
 
 def filter_urls(
@@ -57,6 +59,17 @@ def filter_urls(
     return with_fields(answered, _judgement(F.col(fitting))).drop(fitting)
 
 
+def read_blocklist(spark: SparkSession, path: str) -> DataFrame:
+    """Read each `entry` of text files of any size, as plain lists or in the form of a hosts file.
+
+    Entries lie between white space, and a `#` that starts one starts a comment. An entry that is a
+    whole address loses its scheme, query and fragment. Blank lines give nothing.
+    """
+    listed = words_of(F.regexp_replace(F.make_valid_utf8("value"), _NO_ENTRY, " "))
+    entries = spark.read.text(path).select(F.explode(listed).alias("entry"))
+    return entries.select(F.regexp_replace("entry", r"(?s)^[^/]*://|[?#].*", "").alias("entry"))
+
+
 def _with_address(pages: DataFrame) -> DataFrame:
     url = F.coalesce(F.make_valid_utf8("url"), F.lit(""))
     host, path = (F.regexp_extract(url, "://([^/?#]*)([^?#]*)", group) for group in (1, 2))
