@@ -1,6 +1,7 @@
 import hashlib
 import os
 import random
+import string
 import struct
 
 import pytest
@@ -26,6 +27,9 @@ TEXTS = [
     "".join(random.Random(1).choices("acgt", k=bpe.LONG_WORD_BYTES + 1)),
     "".join(random.Random(2).choices("etaoin", k=bpe.LONG_WORD_BYTES)),
     "".join(random.Random(3).choices("ab1 '\nsé.\t", k=3_000)),
+    "".join(random.Random(4).choices(string.ascii_lowercase, k=20_000)),
+    "".join(random.Random(5).choices("aZéЖ語\U00020000", k=2_000)),
+    "".join(random.Random(6).choices("\x00\x7f.-=€\U0001f600", k=2_000)),
 ]
 
 

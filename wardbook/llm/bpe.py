@@ -19,6 +19,7 @@ import struct
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import partial
+from itertools import pairwise
 from pathlib import Path
 from typing import NamedTuple
 
@@ -86,17 +87,17 @@ def encode(
     Words over `LONG_WORD_BYTES` rely on no token outranking its own parts, as training ensures.
     """
     words = F.regexp_extract_all(whole_text(), F.lit(for_java(vocabulary.pattern)), 0)
-    ranks = _rank_map(documents.sparkSession, vocabulary)
+    ranks, followers = _rank_map(documents.sparkSession, vocabulary), _followers(vocabulary)
     occurrences = documents.select(F.explode(words).alias("key"))
 
     def token_ids(rank_map: Buckets, stored_ids: Buckets, stored_cuts: Buckets) -> Column:
         def of_word(word: Column) -> Column:
-            cuts = F.coalesce(_look_up_cuts(stored_cuts, word), _cuts(word, rank_map))
+            cuts = F.coalesce(_look_up_cuts(stored_cuts, word), _cuts(word, followers, rank_map))
             return F.coalesce(_look_up(stored_ids, word), _ids(word, cuts, rank_map))
 
         return F.flatten(F.transform(words, of_word))
 
-    tables = [ranks, *_word_tables(occurrences, ranks, max_table_bytes)]
+    tables = [ranks, *_word_tables(occurrences, ranks, followers, max_table_bytes)]
     # On their way to the tasks, the application holds several copies of the tables.
     release_finished_work(documents.sparkSession)
     return _with_tables(documents, "token_ids", tables, token_ids)
@@ -142,13 +143,24 @@ def _rank_map(spark: SparkSession, vocabulary: Vocabulary) -> _Table:
     return _in_buckets(tokens, _as_map(), 2 * len(vocabulary.pieces))
 
 
-def _word_tables(occurrences: DataFrame, ranks: _Table, max_bytes: int) -> list[_Table]:
+def _followers(vocabulary: Vocabulary) -> Column:
+    """For each value of a byte, the bytes that come next to it in any token."""
+    following = [set() for _ in range(256)]
+    for first, second in {pair for piece in vocabulary.pieces for pair in pairwise(piece)}:
+        following[first].add(second)
+    return _literal_pieces([bytes(sorted(seconds)) for seconds in following])
+
+
+def _word_tables(
+    occurrences: DataFrame, ranks: _Table, followers: Column, max_bytes: int
+) -> list[_Table]:
     """Merge the frequent distinct words (`key`); return the tables of their ids and their cuts."""
     word, length = F.col("key"), F.octet_length("key")
     counts = occurrences.where(length <= _MAX_STORED_BYTES).groupBy("key").count()
     repeated = settle(counts.where(F.col("count") > 1), "word-counts")
     chosen = repeated.where(_fitting(repeated, 2 * length + 4, max_bytes * 3 // 4))
-    merged = settle(_with_tables(chosen, "cuts", [ranks], partial(_cuts, word)), "word-cuts")
+    merged = _with_tables(chosen, "cuts", [ranks], partial(_cuts, word, followers))
+    merged = settle(merged, "word-cuts")
 
     # Whatever the cuts leave goes to ids, at four bytes each and Spark's own layout.
     cut_bytes = merged.agg(F.sum(length + F.size("cuts") + 4)).first()[0] or 0
@@ -241,14 +253,14 @@ def _ranks_in(word: Column, rank_map: Buckets, use: Callable[[Column, Ranks], Co
     return let(word.cast("binary"), with_bytes)
 
 
-def _cuts(word: Column, rank_map: Buckets) -> Column:
+def _cuts(word: Column, followers: Column, rank_map: Buckets) -> Column:
     """The positions at which a word's tokens start and end."""
 
     def merged(size: Column, rank: Ranks) -> Column:
         return (
             F.when(rank(F.lit(1), size + 1).isNotNull(), F.array(F.lit(1), size + 1))
             .when(size <= LONG_WORD_BYTES, _merge_singly(size, rank))
-            .otherwise(_merge_by_rank(size, rank))
+            .otherwise(let(_seams(word, followers), lambda seams: _merge_between(seams, rank)))
         )
 
     return _ranks_in(word, rank_map, merged)
@@ -303,6 +315,34 @@ def _merge_singly(size: Column, rank: Ranks) -> Column:
     return F.transform(F.aggregate(F.array_repeat(F.lit(0), size), single_bytes, step), start_of)
 
 
+def _seams(word: Column, followers: Column) -> Column:
+    """A word's ends, and the positions between two bytes that no token has side by side."""
+
+    def of_bytes(data: Column) -> Column:
+        def is_seam(at: Column) -> Column:
+            before = F.conv(F.hex(data.substr(at - 1, F.lit(1))), 16, 10).cast("int")
+            return (at == 1) | ~F.contains(followers[before], data.substr(at, F.lit(1)))
+
+        size = F.length(data)
+        return F.array_append(F.filter(F.sequence(F.lit(1), size), is_seam), size + 1)
+
+    return let(word.cast("binary"), of_bytes)
+
+
+def _merge_between(seams: Column, rank: Ranks) -> Column:
+    """Merge each stretch of a long word alone, as no merge can cross a seam."""
+
+    def stretch(start: Column, number: Column) -> Column:
+        def own_rank(first: Column, end: Column) -> Column:
+            return rank(start + first - 1, start + end - 1)
+
+        cuts = _merge_by_rank(seams[number + 1] - start, own_rank)
+        return F.transform(F.filter(cuts, lambda cut: cut > 1), lambda cut: start + cut - 1)
+
+    ends = F.flatten(F.transform(F.slice(seams, 1, F.size(seams) - 1), stretch))
+    return F.concat(F.array(F.lit(1)), ends)
+
+
 def _merge_by_rank(size: Column, rank: Ranks) -> Column:
     """Merge all pairs of the lowest rank in each step, which a long repetition needs few of."""
 
