@@ -5,7 +5,7 @@ import numpy as np
 import pytest
 
 from tests.llm.support import ascii_lower, colliding_words, frame, odd_documents, prose, runs, words_of
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, executed_nodes
 from wardbook.llm import near_duplicates
 from wardbook.llm.near_duplicates import group_near_duplicates
 from wardbook.llm.shingle_sets import min_max_signatures
@@ -82,6 +82,13 @@ def test_neither_close_copies_nor_a_shared_passage_make_blocks_meet(spark, seat_
     assert seat_counts[0] < 700 and seat_counts[1] == 0
 
 
+def test_a_report_without_texts_shuffles_none_to_get_its_findings(spark, settings):
+    grouped = group_near_duplicates(frame(spark, [(1, "a b"), (2, "a b")])).drop("text")
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"})
+    shuffled = [node.output().toString() for node in executed_nodes(grouped, "Exchange")]
+    assert shuffled and not any("text#" in columns for columns in shuffled)
+
+
 def test_shingles_of_long_regular_words_are_counted_apart(spark):
     text = "x y {} x y {}".format(*colliding_words())
     grouped = group_near_duplicates(frame(spark, [(1, text)]), shingle_words=3)

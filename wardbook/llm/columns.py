@@ -89,9 +89,11 @@ def with_lookup(
     """
     name = spare_name()
     match = F.col(name)
-    same_keys = [value.eqNullSafe(match[key]) for key, value in keys.items()]
-    joined = rows.join(table.select(F.struct("*").alias(name)), same_keys, "left")
-    return with_fields(joined, findings(match)).drop(name)
+    # Computed before the join, a key does not drag the columns behind it through the shuffle.
+    own = {f"{name}_{key}": value for key, value in keys.items()}
+    same_keys = [F.col(column).eqNullSafe(match[key]) for column, key in zip(own, keys)]
+    joined = rows.withColumns(own).join(table.select(F.struct("*").alias(name)), same_keys, "left")
+    return with_fields(joined, findings(match)).drop(name, *own)
 
 
 def settle(frame: DataFrame, label: str) -> DataFrame:

@@ -31,6 +31,8 @@ from wardbook.operators.components import connected_components
 
 # Towards the size of a block, a document counts as at least so many shingles.
 _LEAST_WEIGHT = 256
+# Close copies need only meet their first document, so small blocks spread them over many tasks.
+_CLOSE_BLOCK_DOCUMENTS = 64
 # From this many blocks on, sifting a pool is cheaper than letting all its blocks meet.
 _BLOCKS_WORTH_SIFTING = 8
 
@@ -63,7 +65,8 @@ def group_near_duplicates(
     copies = settle(_copies(linkable), "copies")
     originals = linkable.join(copies, ["doc_id", "digest"], "left_anti")
     members = settle(_bucket_members(originals), "bucket-members")
-    candidates = texts.join(members.select("doc_id", "version").distinct(), ["doc_id", "version"])
+    sharing = settle(members.select("doc_id", "version").distinct(), "candidate-ids")
+    candidates = texts.join(sharing, sharing.columns, "left_semi")
     comparison = _Comparison(
         settle(candidates.distinct().drop("version"), "candidate-texts"),
         shingle_words,
@@ -122,7 +125,8 @@ class _Comparison:
     block_shingles: int
 
     def links_within_blocks(self, members: DataFrame) -> DataFrame:
-        pooled = members.groupBy("doc_id").agg(F.min("first").alias("pool"), _weight())
+        weight = _weight(max(_LEAST_WEIGHT, self.block_shingles // _CLOSE_BLOCK_DOCUMENTS))
+        pooled = members.groupBy("doc_id").agg(F.min("first").alias("pool"), weight)
         seats = self._in_blocks(pooled).select(
             F.xxhash64("pool", "block").alias("tile"),
             F.explode(F.array("doc_id", "pool")).alias("doc_id"),
@@ -194,8 +198,8 @@ class _Comparison:
         return settle(map_batches(in_order, confirm, "doc_id long, linked_id long"), "links")
 
 
-def _weight() -> Column:
-    return F.greatest(F.max("n_shingles"), F.lit(_LEAST_WEIGHT)).alias("weight")
+def _weight(least: int = _LEAST_WEIGHT) -> Column:
+    return F.greatest(F.max("n_shingles"), F.lit(least)).alias("weight")
 
 
 def _unsettled(members: DataFrame) -> DataFrame:
