@@ -1,14 +1,17 @@
 """The clinical questions on a store whose tables have range folders and bucketed copies."""
 
+import json
 import shutil
 from collections import Counter
 from functools import partial
+from os.path import basename
 
 import pytest
 from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, executed_nodes, metric, nodes_below, plan_of, rows_of
 from wardbook import Store
+from wardbook.model import SCHEMAS
 from wardbook.plans.clinical import document_queries as documents
 from wardbook.plans.clinical import table_queries as tables
 from wardbook.plans.clinical.join_indexes import JOIN_INDEXES
@@ -17,7 +20,7 @@ from wardbook.plans.maintenance import table_indexes
 from wardbook.plans.maintenance.deletions import delete_patients
 from wardbook.plans.maintenance.index_upkeep import keeping_indexes
 from wardbook.plans.maintenance.inserts import insert_rows
-from wardbook.plans.maintenance.updates import update_table
+from wardbook.plans.maintenance.updates import update_table, upsert_admissions
 from wardbook.plans.plain_sql import plain_sql
 from wardbook.plans.quality.query_forms import TWINS
 from wardbook.session import overridden, side_by_side
@@ -175,6 +178,26 @@ def test_a_deletion_keeps_the_copies_and_leaves_nothing_to_subtract(
     _assert_copies_equal_fresh_ones(spark, path)
 
 
+def test_an_upsert_in_place_rewrites_one_file_and_keeps_the_copies(spark, indexed, tmp_path):
+    path, stored = str(shutil.copytree(indexed, tmp_path / "store")), Store(spark, indexed)
+    moved = stored["admissions"].orderBy(F.desc("subject_id"), "hadm_id").first().hadm_id
+    record = {"subject_id": 10006, "admissions": [{"hadm_id": moved}, {"hadm_id": 7}]}
+    with Store(spark, path) as store:
+        delivery = spark.createDataFrame([(1, json.dumps(record))], SCHEMAS["patient_json"])
+        store.replace("patient_json", delivery)
+    merged = upsert_admissions(spark, path, path)
+    changed = merged.where("action != 'keep'").select("hadm_id", "action").collect()
+    assert dict(changed) == {moved: "update", 7: "insert"}
+
+    admissions = Store(spark, path)["admissions"]
+    assert_same_rows(admissions, rows_of(merged.drop("action")))
+    before, after = (map(basename, rows.inputFiles()) for rows in (stored["admissions"], admissions))
+    assert len(set(before) - set(after)) == 1
+    assert {moved, 7} <= {row.hadm_id for row in tables.patient_admissions(spark, path).collect()}
+    assert _copies(spark, path) == _copies(spark, indexed)
+    _assert_copies_equal_fresh_ones(spark, path)
+
+
 def test_copies_of_a_dropped_table_end_and_an_idle_update_adds_no_part(spark, indexed, tmp_path):
     path = str(shutil.copytree(indexed, tmp_path / "store"))
     update_table(spark, path, "noteevents", "row_id = 2", {"category": F.col("category")}, path)

@@ -15,10 +15,12 @@ from wardbook.model import ADMISSIONS, NOTES, TABLES
 from wardbook.operators.changes import latest_per_key, update_where, upsert
 from wardbook.plans.loading.deliveries import PatientDelivery
 from wardbook.plans.maintenance.index_upkeep import keeping_indexes
+from wardbook.session import fits_broadcast, materialize
 from wardbook.sources.datasets import Datasets, Source, Target
 from wardbook.sources.folders import FILE
+from wardbook.sources.layout import append_rows
 from wardbook.sources.rewriting import rewrite_files, with_files
-from wardbook.sources.store import open_target
+from wardbook.sources.store import Store, open_target
 from wardbook.sources.upkeep import changing_only
 
 log = logging.getLogger(__name__)
@@ -89,7 +91,9 @@ def update_note_text(
 def upsert_admissions(spark: SparkSession, source: Source, target: Target = None) -> DataFrame:
     """Merge the admissions in `patient_json` into the admissions table; the last one sent wins.
 
-    Returns the merged table, with each row's `action`: `keep`, `update` or `insert`.
+    In place, only the files that hold a corrected admission are written again, and the table keeps
+    its layout and its copies. Returns the merged table, with each row's `action`: `keep`, `update`
+    or `insert`.
     """
     data = Datasets(spark, source)
     delivery = PatientDelivery(data["patient_json"], defaults=True)
@@ -97,5 +101,25 @@ def upsert_admissions(spark: SparkSession, source: Source, target: Target = None
         delivery.set_aside(store)
         latest = latest_per_key(delivery.rows(ADMISSIONS), "hadm_id", ["record_no", "position"])
         merged = upsert(data[ADMISSIONS.name], latest, ADMISSIONS)
-        store.replace(ADMISSIONS.name, merged.drop("action"))
+        if data.is_in(store):
+            sent = merged.where(F.col("action") != "keep").drop("action")
+            _replace_by_key(store, ADMISSIONS.name, "hadm_id", sent)
+        else:
+            store.replace(ADMISSIONS.name, merged.drop("action"))
     return merged
+
+
+def _replace_by_key(store: Store, name: str, key: str, rows: DataFrame) -> None:
+    """Delete the stored rows with these keys and add the new ones, which may belong elsewhere."""
+    rows = materialize(rows, name)
+    keys = materialize(rows.select(key).distinct(), "replaced-keys")
+    (files,) = with_files(store, name).join(keys, key, "left_semi").agg(F.collect_set(FILE)).first()
+
+    def others(stored: DataFrame) -> DataFrame:
+        kept = stored.join(keys, key, "left_anti")
+        # Shuffled by keys, every task would write a small file into every range folder.
+        return kept if fits_broadcast(keys) else kept.repartition(FILE)
+
+    with keeping_indexes(store):
+        rewrite_files(store, name, files, others)
+        append_rows(store, name, rows)
