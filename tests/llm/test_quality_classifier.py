@@ -6,6 +6,7 @@ from hypothesis import strategies as st
 
 from tests.llm.support import frame, odd_documents, prose
 from wardbook.llm.quality_classifier import (
+    CALIBRATION_STEPS,
     STATISTICS,
     FourierFeatures,
     fit_quality_model,
@@ -65,6 +66,24 @@ def test_summed_equations_give_the_ridge_solution(model):
     assert np.abs(gradient).max() < 1e-8
 
 
+def test_calibration_equals_that_of_fitting_again_without_each_example(spark):
+    texts = [f"{text_of(n)} {prose(n, 5)}" for n in range(60)]
+    labels = np.array([(n % 3 > 0) != (n % 7 == 0) for n in range(60)], int)
+    labelled = spark.createDataFrame(list(enumerate(labels.tolist())), LABELS)
+    model = fit_quality_model(frame(spark, enumerate(texts)), labelled, feature_count=16)
+    design, targets = model.features(text_statistics(pa.array(texts))), labels - labels.mean()
+
+    def score_without(n: int) -> float:
+        rest = np.delete(design, n, axis=0)
+        inverse = np.linalg.pinv(rest.T @ rest + 0.1 * np.eye(16), hermitian=True)
+        return design[n] @ inverse @ rest.T @ np.delete(targets, n)
+
+    steps = np.round(np.clip([*map(score_without, range(60))], -1, 1) * CALIBRATION_STEPS)
+    knots, places = np.unique(steps / CALIBRATION_STEPS, return_inverse=True)
+    chances = isotonic_shares(np.bincount(places), np.bincount(places, labels).astype(int))
+    assert model.knots == pytest.approx(knots) and model.chances == pytest.approx(chances)
+
+
 def test_unseen_junk_is_told_from_unseen_prose(spark, model):
     scored = score_quality(frame(spark, [(n, text_of(n)) for n in range(1000, 1300)]), model)
     assert np.mean([(row.score >= 0.7) == (row.doc_id % 3 > 0) for row in scored.collect()]) > 0.98
