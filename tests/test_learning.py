@@ -1,5 +1,6 @@
 import numpy as np
 import pytest
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from tests import by_hand
@@ -43,6 +44,30 @@ def test_every_held_out_admission_is_scored_without_its_label(spark, awkward):
     assert again == pytest.approx(risks, abs=1e-9)
 
 
+def _deadly_emergencies(folder):
+    """Admissions made up for the test: three in four emergencies end in death, one in four others."""
+    admissions = [
+        {
+            "row_id": number,
+            "subject_id": number,
+            "hadm_id": number,
+            "admission_type": "EMERGENCY" if number < 100 else "ELECTIVE",
+            "hospital_expire_flag": int((number < 100) == (number % 4 > 0)),
+        }
+        for number in range(200)
+    ]
+    return write_records(folder, admissions=admissions)
+
+
+def test_risks_are_scored_in_a_session_that_has_observed_a_query(spark, tmp_path):
+    spark.range(1).observe(Observation(), F.count("*")).collect()
+    risks = rows_of(predict_hospital_death(spark, _deadly_emergencies(tmp_path).path))
+    assert sorted(row["hadm_id"] for row in risks) == list(range(0, 200, 5))
+    assert all(0 <= row["risk"] <= 1 for row in risks)
+    emergencies = [row["risk"] for row in risks if row["hadm_id"] < 100]
+    assert min(emergencies) > max(row["risk"] for row in risks if row["hadm_id"] >= 100)
+
+
 def test_risk_without_any_training_admission_is_even(spark, tmp_path):
     admission = {"row_id": 1, "subject_id": 5, "hadm_id": 1, "hospital_expire_flag": 1}
     risks = predict_hospital_death(spark, write_records(tmp_path, admissions=[admission]).path)

@@ -4,10 +4,9 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -52,9 +51,9 @@ def predict_hospital_death(spark: SparkSession, source: Source, target: Target =
         inputs = ["age", *evidence.drop(*_CASE).columns]
         vectors = VectorAssembler(inputCols=inputs, outputCol="features").transform(evidence)
         regression = LogisticRegression(labelCol="died", regParam=1e-4, tol=1e-4)
-        predictions = regression.fit(vectors.where(~F.col("held_out"))).transform(vectors)
+        model = regression.fit(vectors.where(~F.col("held_out")))
         # The last digits depend on the order in which tasks happen to finish.
-        scored = predictions.withColumn("risk", F.round(vector_to_array("probability")[1], 6))
+        scored = evidence.withColumn("risk", F.round(_probability(model, inputs), 6))
 
     with open_target(spark, target) as store:
         store.replace("death_risks", scored.where("held_out").select("hadm_id", "died", "risk"))
@@ -63,6 +62,17 @@ def predict_hospital_death(spark: SparkSession, source: Source, target: Target =
     return store["death_risks"]
 
 
+def _probability(model: LogisticRegressionModel, inputs: list[str]) -> Column:
+    """The model's probability of death, from its weights for the columns `inputs`.
+
+    `model.transform` would send the whole model to the tasks. Its training summary holds the
+    session, which Spark cannot serialize.
+    """
+    weights = model.coefficients.toArray().tolist()
+    log_odds = sum(F.col(name) * weight for name, weight in zip(inputs, weights, strict=True))
+    return 1 / (1 + F.exp(-(log_odds + model.intercept)))
+
+
 def _quality(risks: DataFrame) -> DataFrame:
     """How well `risk` ranks (the area under the ROC curve), and its mean beside the true one."""
     area = BinaryClassificationEvaluator(rawPredictionCol="risk", labelCol="died").evaluate(risks)
