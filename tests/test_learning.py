@@ -1,11 +1,14 @@
 import numpy as np
 import pytest
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.linalg import Vectors
 from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from tests import by_hand
 from tests.support import pick, report_of, rows_of, write_records
 from wardbook import Store
+from wardbook.plans.learning import mortality
 from wardbook.plans.learning.cohorts import group_patients_by_diagnoses
 from wardbook.plans.learning.holdout import is_held_out
 from wardbook.plans.learning.mortality import predict_hospital_death
@@ -68,6 +71,18 @@ def test_risks_are_scored_in_a_session_that_has_observed_a_query(spark, tmp_path
     assert min(emergencies) > max(row["risk"] for row in risks if row["hadm_id"] >= 100)
 
 
+def test_risk_is_the_probability_that_the_regression_gives(spark):
+    training = [(int(n % 7 + n % 2 > 4), Vectors.dense(n % 7, n % 3)) for n in range(60)]
+    model = LogisticRegression(regParam=0.1).fit(
+        spark.createDataFrame(training, ["label", "features"])
+    )
+    cases = [(0.0, 0), (4.5, 2), (-3.0, 1), (1e6, 0), (-1e6, 0)]
+    risk = mortality._probability(model, ["age", "codes"])
+    risks = spark.createDataFrame(cases, "age double, codes long").select(risk).collect()
+    expected = [model.predictProbability(Vectors.dense(case))[1] for case in cases]
+    assert [value for (value,) in risks] == pytest.approx(expected, abs=1e-12)
+
+
 def test_risk_without_any_training_admission_is_even(spark, tmp_path):
     admission = {"row_id": 1, "subject_id": 5, "hadm_id": 1, "hospital_expire_flag": 1}
     risks = predict_hospital_death(spark, write_records(tmp_path, admissions=[admission]).path)
