@@ -5,7 +5,7 @@ import numpy as np
 import pytest
 
 from tests.llm.support import ascii_lower, colliding_words, frame, odd_documents, prose, runs, words_of
-from tests.support import assert_same_rows, executed_nodes
+from tests.support import assert_same_rows, executed_nodes, measured_work
 from wardbook.llm import near_duplicates
 from wardbook.llm.near_duplicates import group_near_duplicates
 from wardbook.llm.shingle_sets import min_max_signatures
@@ -89,6 +89,18 @@ def test_a_report_without_texts_shuffles_none_to_get_its_findings(spark, setting
     assert shuffled and not any("text#" in columns for columns in shuffled)
 
 
+def test_texts_that_share_no_bucket_are_not_shuffled_without_broadcasts(spark, settings):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    chance = random.Random(1)
+    texts = [chance.randbytes(8_000).hex(" ", 20) for _ in range(300)]
+    texts += [*texts[:3], *(variant(text, 2, chance) for text in texts[2:6])]
+    rows = [*enumerate(texts), (None, texts[0]), (1_000, None)]
+    with measured_work(spark) as work:
+        grouped = group_near_duplicates(frame(spark, rows), 3, 0.85).drop("text")
+        assert_same_rows(grouped, by_hand(rows, 3, 85))
+    assert work["bytes_shuffled"] < sum(map(len, texts)) / 2
+
+
 def test_shingles_of_long_regular_words_are_counted_apart(spark):
     text = "x y {} x y {}".format(*colliding_words())
     grouped = group_near_duplicates(frame(spark, [(1, text)]), shingle_words=3)

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from tests.support import assert_same_rows, rows_of
 from wardbook.operators.components import connected_components
 from wardbook.operators.intervals import MAX_LISTED, IntervalLookup
+from wardbook.operators.join_keys import may_match
 from wardbook.operators.medians import exact_medians
 from wardbook.operators.running import fold_preceding, highest, lowest, number_rows, total
 
@@ -118,3 +119,17 @@ def test_points_find_the_best_covering_interval_however_crowded(spark):
         [{"id": number, "key": key, "choice": best(key, at)} for number, key, at in points]
         + [{"id": -1, "key": 3, "choice": None}],
     )
+
+
+@pytest.mark.parametrize(
+    ("count", "max_bytes", "most_others"), [(0, 8_192, 0), (1_000, 8_192, 200), (1_000, 512, 5_000)]
+)
+def test_a_filter_passes_all_its_keys_and_few_others(
+    spark, settings, count, max_bytes, most_others
+):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    keys = random.Random(1).sample(range(-10_000, 10_000), count)
+    rows = spark.createDataFrame([(key,) for key in keys + keys[:10]], "id long")
+    passed = spark.range(-10_000, 10_000).where(may_match(rows, "id", max_bytes)).collect()
+    assert set(keys) <= {row.id for row in passed}
+    assert len(passed) - count <= most_others

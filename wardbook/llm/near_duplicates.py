@@ -8,6 +8,8 @@ bounded size, and a tile returns at most one link for each of its documents:
    That settles a group of close copies in linear time, however large it is.
 3. Where a bucket still holds several components, each of its blocks meets every other, unless both
    are of one component. So no two documents of a bucket stay apart without having been compared.
+
+Most documents share no bucket. Bloom filters keep their texts and band keys out of the joins.
 """
 
 from __future__ import annotations
@@ -28,6 +30,7 @@ from wardbook.llm.shingle_sets import SKETCH, linked_groups, sketch
 from wardbook.llm.words import LOWER_BETWEEN_SPACES, Words
 from wardbook.llm.workers import Batches, batch_function, map_batches, whole_groups
 from wardbook.operators.components import connected_components
+from wardbook.operators.join_keys import may_match
 
 # Towards the size of a block, a document counts as at least so many shingles.
 _LEAST_WEIGHT = 256
@@ -63,10 +66,10 @@ def group_near_duplicates(
 
     linkable = sketches.where(F.col("doc_id").isNotNull() & (F.col("n_shingles") > 0))
     copies = settle(_copies(linkable), "copies")
-    originals = linkable.join(copies, ["doc_id", "digest"], "left_anti")
-    members = settle(_bucket_members(originals), "bucket-members")
+    members = settle(_bucket_members(_originals(linkable, copies)), "bucket-members")
     sharing = settle(members.select("doc_id", "version").distinct(), "candidate-ids")
-    candidates = texts.join(sharing, sharing.columns, "left_semi")
+    likely = texts.where(may_match(sharing, "doc_id"))
+    candidates = likely.join(sharing, sharing.columns, "left_semi")
     comparison = _Comparison(
         settle(candidates.distinct().drop("version"), "candidate-texts"),
         shingle_words,
@@ -108,11 +111,19 @@ def _copies(sketches: DataFrame) -> DataFrame:
     return digests.join(firsts, "digest").where(F.col("doc_id") != F.col("linked_id"))
 
 
+def _originals(sketches: DataFrame, copies: DataFrame) -> DataFrame:
+    """Leave out the `copies`. Only the sketches that may be of one pass through the join."""
+    may_be_copy = may_match(copies, "doc_id")
+    cleared = sketches.where(may_be_copy).join(copies, ["doc_id", "digest"], "left_anti")
+    return sketches.where(~may_be_copy).unionByName(cleared)
+
+
 def _bucket_members(sketches: DataFrame) -> DataFrame:
     """A row for each document and `bucket` that it shares, with the bucket's `first` document."""
     bucket = F.explode("band_keys").alias("bucket")
     keys = sketches.select("doc_id", "version", "n_shingles", bucket)
-    return keys.join(_lowest_per_group(keys, "bucket", "doc_id", "first"), "bucket")
+    shared = _lowest_per_group(keys, "bucket", "doc_id", "first")
+    return keys.where(may_match(shared, "bucket")).join(shared, "bucket")
 
 
 @dataclass(frozen=True)

@@ -6,11 +6,17 @@ patients, with their whole documents, only to drop most of them in the join.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardbook.session import fits_broadcast, materialize
 
+# A key sets a few bits in one 64-bit word of a filter. These numbers let about 0.5% of others pass.
+_KEYS_PER_WORD = 4
+_BITS_PER_KEY = 4
+
 
 def found_keys(matches: DataFrame, *keys: str) -> DataFrame:
     """Return the distinct `keys` of some matching rows, to be joined to a large dataset.
@@ -25,3 +31,25 @@ def found_keys(matches: DataFrame, *keys: str) -> DataFrame:
     counted = materialize(matches.groupBy(*keys).count(), "found-keys")
     # Spark builds a Bloom filter only from a scan that has a condition.
     return counted.where(F.col("count") > 0).drop("count")
+
+
+def may_match(rows: DataFrame, key: str, max_bytes: int = 8 << 20) -> Column:
+    """A condition on a column `key` of the same type: true of all values in `rows`, and few others.
+
+    It thins out the large side before the shuffle of a join with `rows`, whatever the session's
+    thresholds for Spark's own filters. It is a Bloom filter of at most `max_bytes`, which lets more
+    values pass once it fills up, so the exact join must follow. Where `rows` would be broadcast
+    there is no shuffle to spare, and it is always true. `rows` are read more than once.
+    """
+    if fits_broadcast(rows):
+        return F.lit(True)
+    size = min(rows.count() // _KEYS_PER_WORD + 1, max_bytes // 8)
+    word = F.pmod(F.xxhash64(key), size).cast("int")
+    places = (F.pmod(F.xxhash64(key, F.lit(n)), 64).cast("int") for n in range(_BITS_PER_KEY))
+    singles = (F.call_function("shiftleft", F.lit(1).cast("long"), place) for place in places)
+    bits = reduce(lambda earlier, bit: earlier.bitwiseOR(bit), singles)
+
+    unset = rows.sparkSession.range(size).selectExpr("int(id) AS word", "0L AS bits")
+    words = unset.union(rows.select(word, bits)).groupBy("word").agg(F.bit_or("bits").alias("bits"))
+    in_order = words.agg(F.sort_array(F.collect_list(F.struct("word", "bits")))["bits"])
+    return bits.bitwiseAND(F.bitwise_not(F.get(in_order.scalar(), word))) == 0
