split_oversized_documents: build each part in the range that writes it

Symptom: On large tables the job spilled to disk while it joined and sorted finished parts.
Evidence: Lists with their titles crossed four shuffles, and each writing task sorted up to 200,000 parts however full they were; at 100 times sf0.1 (local event log) those tasks held 461 MB and caused 141 of the 144 MB spilled.
Fix: Flat entries go to ranges of about 200,000 rows, as many ranges as the data needs, and only there get titles from the broadcast code dictionary and become lists. As every entry now looks up its range, that search is a plain compiled expression.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 730 -> 764 s, shuffle 4.50 -> 1.77 GB, spill 0.13 -> 0.00 GB, read 1.11 -> 1.27 GB, longest task 13 -> 6 s, peak JVM execution memory of a task 812 -> 168 MB; at 6 GB of input CPU 2572 -> 2960 s, shuffle 29.85 -> 13.53 GB, spill 5.08 -> 0.38 GB, read 5.68 -> 6.23 GB, longest task 32 -> 12 s, peak JVM execution memory of a task 1040 -> 906 MB; with hot keys, at 1 GB of input CPU 747 -> 811 s, shuffle 4.20 -> 1.72 GB, spill 0.13 -> 0.00 GB, read 1.11 -> 1.27 GB, longest task 11 -> 6 s, peak JVM execution memory of a task 810 -> 168 MB.

@@ -68,16 +68,19 @@ class KeyRanges:
         return cls(keys, sorted(starts), highest)
 
     def deal(self, rows: DataFrame) -> DataFrame:
-        """Give each range a partition, in which grouping by `RANGE` takes no further shuffle."""
-        starts = list_literal(self.starts, "array<array<long>>")
-        key = F.array(*map(_sortable, self.keys))
-
-        def search(number: Column, step: Column) -> Column:
-            return F.when(F.get(starts, number + step) <= key, number + step).otherwise(number)
+        """Give each range a partition, in which grouping by `RANGE` takes no further shuffle.
 
-        steps = [1 << bit for bit in reversed(range((len(self.starts) - 1).bit_length()))]
-        number = F.aggregate(list_literal(steps, "array<int>"), F.lit(0), search)
-        return rows.withColumn(RANGE, number).repartitionById(len(self.starts), RANGE)
+        Nor does a join of two dealt frames, if `RANGE` is among its keys.
+        """
+        starts = list_literal(self.starts, "array<array<long>>")
+        key, number = F.array(*map(_sortable, self.keys)), F.col(RANGE)
+        # A binary search. As plain projections its steps are compiled, and known to give no null.
+        rows = rows.withColumn(RANGE, F.lit(0))
+        for bit in reversed(range((len(self.starts) - 1).bit_length())):
+            later = number + (1 << bit)
+            has_started = F.get(starts, later) <= key
+            rows = rows.withColumn(RANGE, F.when(has_started, later).otherwise(number))
+        return rows.repartitionById(len(self.starts), RANGE)
 
     def id_bounds(self) -> tuple[Column, Column]:
         """The lowest and highest first key of a dealt row's range; they hold for any row."""
@@ -101,5 +104,10 @@ def range_count(spark: SparkSession, size: int, rows_per_range: int) -> int:
     return min(most, max(1, for_cores, math.ceil(size / rows_per_range)))
 
 
+def bounded_range_count(spark: SparkSession, size: int, rows_per_range: int) -> int:
+    """The same, but more than the session's partitions where a range would else outgrow a task."""
+    return max(range_count(spark, size, rows_per_range), math.ceil(size / rows_per_range))
+
+
 def _sortable(key: str) -> Column:
     return F.coalesce(F.col(key).cast("long"), F.lit(LOWEST_ID))

@@ -9,7 +9,7 @@ from wardbook.functions.nested import or_empty
 from wardbook.model import ADMISSION, DIAGNOSIS, ICU_STAY, PATIENT, Level
 from wardbook.operators.codes import with_titles
 from wardbook.operators.frames import stack
-from wardbook.operators.ranges import KeyRanges
+from wardbook.operators.ranges import RANGE, KeyRanges, bounded_range_count
 from wardbook.operators.running import fold_preceding, total
 from wardbook.session import materialize
 from wardbook.sources.datasets import Datasets, Source, Target
@@ -40,28 +40,16 @@ def split_oversized_documents(
     entries = _numbered_entries(data).withColumn("part_no", F.expr(f"place div {max_entries} + 1"))
     entries = materialize(entries, "entries")
     part_counts = entries.groupBy("subject_id").agg(F.max("part_no").alias("part_count"))
-
-    held = (
-        with_titles(entries, data["d_icd_diagnoses"])
-        .groupBy(*_PART, "hadm_id")
-        .agg(_listed(_STAY, ICU_STAY), _listed(_DIAGNOSIS, DIAGNOSIS))
-    )
-    admissions = F.sort_array(F.collect_list(F.struct(*ADMISSION.schema.names))).alias("admissions")
-    parts = held.join(data["admissions"], ["subject_id", "hadm_id"]).groupBy(*_PART).agg(admissions)
     headings = (
         data["patients"]
         .join(part_counts, "subject_id", "left")
         .fillna(1, ["part_count"])
         .withColumn("part_no", F.explode(F.sequence(F.lit(1), "part_count")))
     )
-    documents = (
-        headings.join(parts, _PART, "left")
-        .withColumn("admissions", or_empty("admissions"))
-        .select(*PATIENT.schema.names, "part_no", "part_count")
-    )
-    ranges = KeyRanges.of(headings, _PART, _LAYOUT.rows_per_range)
+    ranges = _part_ranges(entries, data["patients"])
+    documents = _nested_parts(data, headings, entries, ranges)
     with open_target(spark, target) as store:
-        write_clustered(store, PARTS, ranges.deal(documents), _LAYOUT, ranges=ranges)
+        write_clustered(store, PARTS, documents, _LAYOUT, ranges=ranges)
 
     return (
         store[PARTS]
@@ -94,6 +82,38 @@ def _numbered_entries(data: Datasets) -> DataFrame:
     return fold_preceding(entries, ["subject_id"], order, place=total(F.lit(1)))
 
 
+def _part_ranges(entries: DataFrame, patients: DataFrame) -> KeyRanges:
+    """Ranges of parts, cut by the rows that go into them: the fuller the parts, the fewer."""
+    rows = stack([entries.select(*_PART), patients.select("subject_id")])
+    count = bounded_range_count(rows.sparkSession, rows.count(), _LAYOUT.rows_per_range)
+    return KeyRanges.of(rows, _PART, _LAYOUT.rows_per_range, count)
+
+
+def _nested_parts(
+    data: Datasets, headings: DataFrame, entries: DataFrame, ranges: KeyRanges
+) -> DataFrame:
+    """Put each part together in the range that writes it, so that no list or title is shuffled."""
+    touched = entries.select(*_PART, "hadm_id").distinct()
+    touched = touched.join(data["admissions"], ["subject_id", "hadm_id"])
+    # A range has a bounded number of these flat rows. Hashing them spares sorting the wide lists.
+    touched, headings = (ranges.deal(rows).hint("shuffle_hash") for rows in (touched, headings))
+
+    part = [RANGE, *_PART]
+    # The dictionary is a fixed list of codes. Broadcasting it leaves the entries in their ranges.
+    held = (
+        with_titles(ranges.deal(entries), F.broadcast(data["d_icd_diagnoses"]))
+        .groupBy(*part, "hadm_id")
+        .agg(_listed(_STAY, ICU_STAY), _listed(_DIAGNOSIS, DIAGNOSIS))
+    )
+    admissions = F.sort_array(F.collect_list(F.struct(*ADMISSION.schema.names))).alias("admissions")
+    parts = held.join(touched, [*part, "hadm_id"]).groupBy(*part).agg(admissions)
+    return (
+        headings.join(parts, part, "left")
+        .withColumn("admissions", or_empty("admissions"))
+        .select(*PATIENT.schema.names, "part_no", "part_count", RANGE)
+    )
+
+
 def _listed(kind: int, level: Level) -> Column:
     entry = F.when(F.col("kind") == kind, F.struct("place", F.struct(*level.columns).alias("own")))
     return F.sort_array(F.collect_list(entry))["own"].alias(level.name)
