@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 
 from tests.support import Records, files_of, measured_work, rows, rows_of, write_records
 from wardbook import Store
-from wardbook.plans.migration import document_parts
+from wardbook.plans.migration import document_parts, reshaping
 from wardbook.plans.migration.document_parts import PARTS, split_oversized_documents
+from wardbook.plans.migration.reshaping import migrate_patient_documents
 
 
 @pytest.fixture(autouse=True)
@@ -55,7 +56,7 @@ def _outlines(documents, *fields: str) -> list[tuple]:
     ]
 
 
-@pytest.mark.parametrize("job", [split_oversized_documents])
+@pytest.mark.parametrize("job", [split_oversized_documents, migrate_patient_documents])
 def test_titles_are_never_shuffled(spark, sample, job):
     def bytes_shuffled(title) -> int:
         source = dict(Store(spark, sample.path))
@@ -95,3 +96,23 @@ def test_parts_of_rows_with_null_and_repeated_ids(spark, broken_keys, tmp_path):
         (2, 2, 2, [(10, [], ["a", None, None])] * 2),
         (3, 1, 1, []),
     ]
+
+
+def test_documents_of_rows_with_null_and_repeated_ids(spark, broken_keys, tmp_path):
+    migrate_patient_documents(spark, broken_keys.path, tmp_path)
+    shared = (10, [5], ["a", None])
+    assert _outlines(Store(spark, tmp_path)["patient_docs"], "subject_id") == [
+        (None, []),
+        (1, [shared]),
+        (1, [shared]),
+        (2, [shared, shared, (None, [], [])]),
+        (3, []),
+    ]
+
+
+def test_more_patients_make_more_ranges(spark, sample, tmp_path, settings, monkeypatch):
+    settings({"spark.sql.shuffle.partitions": "2"})
+    monkeypatch.setattr(reshaping, "_PATIENTS_PER_TASK", len(sample["patients"]) // 6)
+    migrate_patient_documents(spark, sample.path, tmp_path)
+    files = files_of(Store(spark, tmp_path), "patient_docs")
+    assert len({file.parent.parent for file in files}) >= 6

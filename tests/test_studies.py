@@ -4,11 +4,13 @@ import hashlib
 import math
 from datetime import datetime
 
+import pyarrow.parquet as pq
 import pytest
 
 from tests.support import assert_same_rows, files_of, rows, rows_of, write_records
 from wardbook import Store
 from wardbook.plans.analytics.survival import survival_after_admission
+from wardbook.plans.clinical import note_search
 from wardbook.plans.clinical.note_search import (
     POSTINGS,
     index_notes,
@@ -50,6 +52,28 @@ def test_an_index_of_many_appends_scores_like_one_built_at_once(spark, sample, t
     assert len(store[POSTINGS].inputFiles()) > 3 * len(read)
 
 
+def test_more_notes_make_more_ranges_and_not_larger_ones(spark, tmp_path, settings, monkeypatch):
+    settings({"spark.sql.shuffle.partitions": "2"})
+    monkeypatch.setattr(note_search, "_POSTINGS_PER_TASK", 500)
+    texts = [f"common word{number}" for number in range(3_000)]
+    records = write_records(tmp_path, noteevents=rows("text", *zip(texts)))
+    found = search_notes(spark, records.path, tmp_path, searches=["common", "word7"])
+    assert dict(found.groupBy("search_text").count().collect()) == {"common": 3_000, "word7": 1}
+
+    files = files_of(Store(spark, tmp_path), POSTINGS)
+    sizes = [pq.ParquetFile(file).metadata.num_rows for file in files]
+    assert sum(sizes) == 6_000 and max(sizes) <= 2 * 500
+
+
+def test_notes_without_words_or_with_null_and_repeated_ids(spark, tmp_path, settings):
+    settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    notes = [(1, "chest film"), (1, "chest film"), (None, "film"), (2, None), (3, ""), (4, "?")]
+    records = write_records(tmp_path, noteevents=[{"row_id": n, "text": text} for n, text in notes])
+    found = search_notes(spark, records.path, tmp_path, searches=["film"])
+    assert dict(found.select("row_id", "matched_words").collect()) == {1: 2, None: 1}
+    assert rows_of(Store(spark, tmp_path)[note_search.TOTALS]) == [{"notes": 6, "words": 5}]
+
+
 def test_a_survival_curve_worked_out_by_hand(spark, tmp_path):
     def day(number: int, hour: int = 0) -> datetime:
         return datetime(2159, 12, number, hour)

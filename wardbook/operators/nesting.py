@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from wardbook.functions.nested import or_empty
 from wardbook.model import ADMISSION, DIAGNOSIS, ICU_STAY, PATIENT, Level
 from wardbook.operators.codes import with_titles
-from wardbook.operators.frames import stack
 from wardbook.operators.ranges import RANGE, KeyRanges
 
 
@@ -26,19 +25,19 @@ def nest_children(
     """Give each parent the list of its children, sorted by `order` with nulls last.
 
     Children without a parent are left out. A parent without children gets an empty list, or null
-    with `childless_null`. Given `ranges` of the key, parents and children meet in those ranges, and
-    the result stays dealt out by them.
+    with `childless_null`. Parents and children that come with `ranges` have been dealt out by them,
+    and stay where they are. The parents of one range must fit into a task's memory.
     """
+    keys = [key]
+    if ranges is not None:
+        keys = list(dict.fromkeys([RANGE, *ranges.keys, key]))
+        # Hashing the parents spares sorting the lists, which are much wider.
+        parents = parents.hint("shuffle_hash")
     sort_keys = ", ".join(f"{name} IS NULL, {name}" for name in order)
     child = f"struct({', '.join(level.schema.names)}) AS child"
-    entries = children.selectExpr(key, f"struct({sort_keys}, {child}) AS entry")
+    entries = children.selectExpr(*keys, f"struct({sort_keys}, {child}) AS entry")
     listed = F.expr(f"sort_array(collect_list(entry)).child AS {level.name}")
-    if ranges is None:
-        nested = parents.join(entries.groupBy(key).agg(listed), key, "left")
-    else:
-        both = ranges.deal(stack([parents.selectExpr(key, "struct(*) AS parent"), entries]))
-        families = both.groupBy(RANGE, key).agg(F.collect_list("parent").alias("parents"), listed)
-        nested = families.select(RANGE, F.inline("parents"), level.name)
+    nested = parents.join(entries.groupBy(*keys).agg(listed), keys, "left")
     return nested if childless_null else nested.withColumn(level.name, or_empty(level.name))
 
 
@@ -60,21 +59,35 @@ def nest_patients(
     also brings the diagnoses to their admissions before they carry titles.
 
     With `ranges` of the patients' ids, the documents are put together in the partitions from which
-    they are to be written, and come with their `RANGE`. No whole document is ever shuffled.
+    they are to be written, and come with their `RANGE`. Only flat rows without titles are shuffled.
     """
-    admissions = tables["admissions"].join(tables["patients"], "subject_id", "left_semi")
+    patients, dictionary = tables["patients"], tables["d_icd_diagnoses"]
+    admissions = tables["admissions"].join(patients, "subject_id", "left_semi")
     icustays, diagnoses = (
-        tables[name].join(admissions.select("hadm_id"), "hadm_id", "left_semi")
-        for name in ("icustays", "diagnoses_icd")
+        _of_admissions(tables[name], admissions, ranges) for name in ("icustays", "diagnoses_icd")
     )
+    if ranges is not None:
+        patients, admissions = ranges.deal(patients), ranges.deal(admissions)
+        # The dictionary is a fixed list of codes. Broadcasting it leaves diagnoses in their ranges.
+        dictionary = F.broadcast(dictionary)
     how = "inner" if known_codes_only else "left"
-    diagnoses = with_titles(diagnoses, tables["d_icd_diagnoses"], how)
+    diagnoses = with_titles(diagnoses, dictionary, how)
     for children, level, order in (
         (icustays, ICU_STAY, ["icustay_id"]),
         (diagnoses, DIAGNOSIS, ["seq_num", "icd9_code"]),
     ):
-        admissions = nest_children(admissions, children, "hadm_id", level, order, childless_null)
+        admissions = nest_children(
+            admissions, children, "hadm_id", level, order, childless_null, ranges
+        )
     documents = nest_children(
-        tables["patients"], admissions, "subject_id", ADMISSION, ["hadm_id"], childless_null, ranges
+        patients, admissions, "subject_id", ADMISSION, ["hadm_id"], childless_null, ranges
     )
     return documents.select(*PATIENT.schema.names, *([RANGE] if ranges else []))
+
+
+def _of_admissions(rows: DataFrame, admissions: DataFrame, ranges: KeyRanges | None) -> DataFrame:
+    """The rows that have an admission; given `ranges`, dealt out by that admission's patient."""
+    if ranges is None:
+        return rows.join(admissions.select("hadm_id"), "hadm_id", "left_semi")
+    owners = admissions.select("subject_id", "hadm_id").distinct()
+    return ranges.deal(rows.drop("subject_id").join(owners, "hadm_id"))

@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 
 from wardbook.functions.nested import evaluate_once, list_literal
 from wardbook.operators.figures import grand_total
-from wardbook.session import materialize
+from wardbook.operators.ranges import KeyRanges
+from wardbook.session import materialize, overridden
 from wardbook.sources.datasets import Datasets, Source, Target
 from wardbook.sources.folders import Layout
 from wardbook.sources.layout import append_rows, write_clustered
@@ -27,6 +28,11 @@ POSTINGS, INDEXED, TOTALS = "note_words", "indexed_notes", "note_word_totals"
 
 _WORD = "[A-Za-z0-9]+"
 _LAYOUT = Layout(("word_id", "row_id"), rows_per_range=10_000_000)
+# One task sorts a whole range, at about 130 bytes a row. So indexing cuts smaller ranges than the
+# layout allows, and keeps its large row groups, which compress better.
+_POSTINGS_PER_TASK = 1_000_000
+# Stored word lists grow manyfold as rows, so their files must be divisible among many tasks.
+_SMALL_ROW_GROUPS = {"parquet.block.size": str(4 << 20)}
 _IDS = ("row_id", "subject_id", "hadm_id")
 # How soon repeating a word stops counting, and how much a note's length counts against it.
 _K1, _B = 1.2, 0.75
@@ -68,11 +74,16 @@ def index_notes(
         )
         added = Observation()
         figures = F.count("*").alias("notes"), grand_total("length").alias("words")
-        counted = materialize(counted.observe(added, *figures), "note-words")
+        with overridden(spark, _SMALL_ROW_GROUPS):
+            counted = materialize(counted.observe(added, *figures), "note-words")
 
         postings = counted.select(*_IDS, "length", F.inline("entries"))
         postings = postings.withColumn("word_id", F.crc32("word"))
-        write_clustered(store, POSTINGS, postings, _LAYOUT, append=append)
+        ranges = KeyRanges.of(postings, _LAYOUT.keys, _POSTINGS_PER_TASK, bounded=True)
+        postings = ranges.deal(postings)
+        # A task that feeds hundreds of ranges holds all that it sends, so the senders multiply too.
+        with overridden(spark, {"spark.sql.files.minPartitionNum": str(len(ranges.starts))}):
+            write_clustered(store, POSTINGS, postings, _LAYOUT, append=append, ranges=ranges)
         append_rows(store, INDEXED, counted.select("row_id"))
         earlier = store[TOTALS] if append else spark.sql("SELECT 0L AS notes, 0L AS words")
         store.replace(TOTALS, earlier.withColumns({n: F.col(n) + v for n, v in added.get.items()}))

@@ -9,7 +9,7 @@ from wardbook.functions.nested import or_empty
 from wardbook.model import ADMISSION, DIAGNOSIS, ICU_STAY, PATIENT, Level
 from wardbook.operators.codes import with_titles
 from wardbook.operators.frames import stack
-from wardbook.operators.ranges import RANGE, KeyRanges, bounded_range_count
+from wardbook.operators.ranges import RANGE, KeyRanges
 from wardbook.operators.running import fold_preceding, total
 from wardbook.session import materialize
 from wardbook.sources.datasets import Datasets, Source, Target
@@ -85,8 +85,7 @@ def _numbered_entries(data: Datasets) -> DataFrame:
 def _part_ranges(entries: DataFrame, patients: DataFrame) -> KeyRanges:
     """Ranges of parts, cut by the rows that go into them: the fuller the parts, the fewer."""
     rows = stack([entries.select(*_PART), patients.select("subject_id")])
-    count = bounded_range_count(rows.sparkSession, rows.count(), _LAYOUT.rows_per_range)
-    return KeyRanges.of(rows, _PART, _LAYOUT.rows_per_range, count)
+    return KeyRanges.of(rows, _PART, _LAYOUT.rows_per_range, bounded=True)
 
 
 def _nested_parts(

@@ -22,6 +22,9 @@ from wardbook.sources.datasets import Datasets, Source, Target
 from wardbook.sources.layout import PATIENT_LAYOUT, write_note_collection, write_patient_collection
 from wardbook.sources.store import Store, open_target
 
+# A task that nests gets all its patients' admissions, stays and diagnoses, not just a row for each.
+_PATIENTS_PER_TASK = 20_000
+
 
 def migrate_patient_documents(
     spark: SparkSession, source: Source, target: Target = None, portable: bool = True
@@ -59,7 +62,7 @@ def migrate_note_documents(
 def fill_patient_collection(store: Store, tables: Mapping[str, DataFrame], portable: bool) -> None:
     """Replace the patient collection of a store with the nested form of `tables`."""
     tables = {table.name: tables[table.name] for table in (*PATIENT_TABLES, DICTIONARY)}
-    ranges = KeyRanges.of(tables["patients"], PATIENT_LAYOUT.keys, PATIENT_LAYOUT.rows_per_range)
+    ranges = KeyRanges.of(tables["patients"], PATIENT_LAYOUT.keys, _PATIENTS_PER_TASK, bounded=True)
     if portable:
         # Flat rows are converted by compiled code, which values inside lists would not be.
         tables = {name: portable_values(rows) for name, rows in tables.items()}
