@@ -1,16 +1,19 @@
 """Putting documents together in the ranges that write them, on records made up for the tests."""
 
+import re
 from dataclasses import replace
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import Records, files_of, measured_work, rows, rows_of, write_records
+from tests.support import Records, files_of, measured_work, plan_of, rows, rows_of, write_records
 from wardbook import Store
+from wardbook.operators import running
 from wardbook.plans.migration import document_parts, reshaping
 from wardbook.plans.migration.document_parts import PARTS, split_oversized_documents
 from wardbook.plans.migration.reshaping import migrate_patient_documents
+from wardbook.session import materialize
 
 
 @pytest.fixture(autouse=True)
@@ -87,6 +90,37 @@ def test_a_range_holds_few_entries_however_full_its_parts(spark, tmp_path, monke
     assert sum(sizes) == 6_000 and max(sizes) <= 2 * layout.rows_per_range
 
 
+def test_no_task_sorts_all_entries_of_a_large_admission(spark, tmp_path, settings, monkeypatch):
+    session = {
+        "spark.sql.shuffle.partitions": "2",
+        "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    }
+    settings(session)
+    layout = replace(document_parts._LAYOUT, rows_per_range=500)
+    monkeypatch.setattr(document_parts, "_LAYOUT", layout)
+    plans, slices = [], []
+
+    def watched(frame, label):
+        plans.append(plan_of(frame))
+        slices.append(materialize(frame, label))
+        return slices[-1]
+
+    monkeypatch.setattr(running, "materialize", watched)
+    records = write_records(
+        tmp_path,
+        patients=rows("subject_id", (7,)),
+        admissions=rows("subject_id hadm_id", (7, 70)),
+        diagnoses_icd=rows("hadm_id seq_num", *[(70, number) for number in range(4_000)]),
+    )
+    parts = split_oversized_documents(spark, records.path, tmp_path).orderBy("part_no").collect()
+    assert [entry["seq_num"] for part in parts for entry in part["diagnoses"]] == list(range(4_000))
+
+    sizes = [row["count"] for row in slices[0].groupBy("_slice").count().collect()]
+    assert sum(sizes) == 4_000 and max(sizes) <= 2 * layout.rows_per_range
+    assert not re.search(r"SortMergeJoin .*Inner", plans[0])
+    assert {key: spark.conf.get(key) for key in session} == session
+
+
 def test_parts_of_rows_with_null_and_repeated_ids(spark, broken_keys, tmp_path):
     split_oversized_documents(spark, broken_keys.path, tmp_path, max_entries=4)
     assert _outlines(Store(spark, tmp_path)[PARTS], "subject_id", "part_no", "part_count") == [

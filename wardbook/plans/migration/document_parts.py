split_oversized_documents: number entries in tasks of bounded size

Symptom: The tasks that number a patient's entries held more as the tables or one admission grew, which ends in spill.
Evidence: The join with admissions sorted all children of a large admission in one task, and the numbering sorted slices whose count the session capped; the largest task held 135 MB at 10 times sf0.1.
Fix: That step now runs with one partition for about 200,000 rows, and hashes the admissions' ids so that their children stream past unsorted. It costs one count of the input rows.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 730 -> 764 s, shuffle 4.50 -> 1.77 GB, spill 0.13 -> 0.00 GB, read 1.11 -> 1.27 GB, longest task 13 -> 6 s, peak JVM execution memory of a task 812 -> 168 MB; at 6 GB of input CPU 2572 -> 2960 s, shuffle 29.85 -> 13.53 GB, spill 5.08 -> 0.38 GB, read 5.68 -> 6.23 GB, longest task 32 -> 12 s, peak JVM execution memory of a task 1040 -> 906 MB; with hot keys, at 1 GB of input CPU 747 -> 811 s, shuffle 4.20 -> 1.72 GB, spill 0.13 -> 0.00 GB, read 1.11 -> 1.27 GB, longest task 11 -> 6 s, peak JVM execution memory of a task 810 -> 168 MB.

@@ -9,9 +9,9 @@ from wardbook.functions.nested import or_empty
 from wardbook.model import ADMISSION, DIAGNOSIS, ICU_STAY, PATIENT, Level
 from wardbook.operators.codes import with_titles
 from wardbook.operators.frames import stack
-from wardbook.operators.ranges import RANGE, KeyRanges
+from wardbook.operators.ranges import RANGE, KeyRanges, bounded_range_count
 from wardbook.operators.running import fold_preceding, total
-from wardbook.session import materialize
+from wardbook.session import fits_broadcast, materialize, overridden
 from wardbook.sources.datasets import Datasets, Source, Target
 from wardbook.sources.folders import Layout
 from wardbook.sources.layout import write_clustered
@@ -37,7 +37,8 @@ def split_oversized_documents(
     if max_entries < 1:
         raise ValueError("max_entries must be at least 1")
     data = Datasets(spark, source)
-    entries = _numbered_entries(data).withColumn("part_no", F.expr(f"place div {max_entries} + 1"))
+    entries = _numbered_entries(spark, data)
+    entries = entries.withColumn("part_no", F.expr(f"place div {max_entries} + 1"))
     entries = materialize(entries, "entries")
     part_counts = entries.groupBy("subject_id").agg(F.max("part_no").alias("part_count"))
     headings = (
@@ -62,7 +63,7 @@ def split_oversized_documents(
     )
 
 
-def _numbered_entries(data: Datasets) -> DataFrame:
+def _numbered_entries(spark: SparkSession, data: Datasets) -> DataFrame:
     """Every entry with its `place` among those of its patient, from 0."""
     coded = [data[name] for name in ("diagnoses_icd", "diagnosis_backlog") if name in data]
     children = stack(
@@ -75,11 +76,21 @@ def _numbered_entries(data: Datasets) -> DataFrame:
     admissions = admissions.select("subject_id", "hadm_id")
     # Spark can split a hot admission in an inner join, but not on the far side of an outer one.
     childless = admissions.join(children.select("hadm_id").distinct(), "hadm_id", "left_anti")
-    entries = stack([children.join(admissions, "hadm_id"), childless]).withColumns(
+    # Only the admissions' ids are held. Their children stream past, however many one of them has.
+    owners = admissions if fits_broadcast(admissions) else admissions.hint("shuffle_hash")
+    entries = stack([children.join(owners, "hadm_id"), childless]).withColumns(
         {"unranked": F.isnull("seq_num"), "uncoded": F.isnull("icd9_code")}
     )
     order = "hadm_id kind icustay_id unranked seq_num uncoded icd9_code row_id".split()
-    return fold_preceding(entries, ["subject_id"], order, place=total(F.lit(1)))
+    # Entries compress so well that partitions sized by their shuffled bytes outgrow a task's sort.
+    size = children.count() + data["admissions"].count()
+    tasks = bounded_range_count(spark, size, _LAYOUT.rows_per_range)
+    by_rows = {
+        "spark.sql.shuffle.partitions": str(tasks),
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    }
+    with overridden(spark, by_rows):
+        return fold_preceding(entries, ["subject_id"], order, place=total(F.lit(1)))
 
 
 def _part_ranges(entries: DataFrame, patients: DataFrame) -> KeyRanges:
