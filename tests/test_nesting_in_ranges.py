@@ -71,6 +71,28 @@ def test_titles_are_never_shuffled(spark, sample, job):
     assert bytes_shuffled(F.sha2("icd9_code", 512)) < 1.05 * bytes_shuffled(F.lit(""))
 
 
+def test_whole_admissions_are_shuffled_once(spark, sample):
+    def bytes_shuffled(diagnosis) -> int:
+        source = dict(Store(spark, sample.path))
+        source["admissions"] = source["admissions"].withColumn("diagnosis", diagnosis)
+        with measured_work(spark) as work:
+            migrate_patient_documents(spark, source)
+        return work["bytes_shuffled"]
+
+    digest, digest_bytes = F.sha2(F.col("row_id").cast("string"), 512), 128
+    added = bytes_shuffled(digest) - bytes_shuffled(F.lit(""))
+    assert added < 1.5 * digest_bytes * len(sample["admissions"])
+
+
+def test_the_portable_form_adds_nothing_to_the_shuffles(spark, sample):
+    def bytes_shuffled(portable: bool) -> int:
+        with measured_work(spark) as work:
+            migrate_patient_documents(spark, sample.path, portable=portable)
+        return work["bytes_shuffled"]
+
+    assert bytes_shuffled(True) < 1.01 * bytes_shuffled(False)
+
+
 def test_a_range_holds_few_entries_however_full_its_parts(spark, tmp_path, monkeypatch):
     layout = replace(document_parts._LAYOUT, rows_per_range=200)
     monkeypatch.setattr(document_parts, "_LAYOUT", layout)

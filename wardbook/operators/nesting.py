@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -47,6 +47,7 @@ def nest_patients(
     childless_null: bool = False,
     known_codes_only: bool = False,
     ranges: KeyRanges | None = None,
+    convert: Callable[[DataFrame], DataFrame] = lambda rows: rows,
 ) -> DataFrame:
     """Return one document for each patient, with the dictionary's titles copied in.
 
@@ -60,14 +61,23 @@ def nest_patients(
 
     With `ranges` of the patients' ids, the documents are put together in the partitions from which
     they are to be written, and come with their `RANGE`. Only flat rows without titles are shuffled.
+
+    `convert` gets the rows of each level as late as possible, so that they are shuffled and held in
+    their stored types. It must leave ids, and the lists that it has converted before, as they are.
     """
     patients, dictionary = tables["patients"], tables["d_icd_diagnoses"]
-    admissions = tables["admissions"].join(patients, "subject_id", "left_semi")
+    known = patients.select("subject_id")
+    if ranges is not None:
+        known = ranges.deal(known.distinct())
+    admissions = tables["admissions"].join(known, "subject_id", "left_semi")
     icustays, diagnoses = (
         _of_admissions(tables[name], admissions, ranges) for name in ("icustays", "diagnoses_icd")
     )
     if ranges is not None:
-        patients, admissions = ranges.deal(patients), ranges.deal(admissions)
+        patients, admissions = ranges.deal(patients), ranges.deal(tables["admissions"])
+        # Whole admissions meet their patients inside the ranges, and so are shuffled only once.
+        # Spark would move a semi join to before that shuffle.
+        admissions = admissions.join(known.hint("shuffle_hash"), [RANGE, "subject_id"])
         # The dictionary is a fixed list of codes. Broadcasting it leaves diagnoses in their ranges.
         dictionary = F.broadcast(dictionary)
     how = "inner" if known_codes_only else "left"
@@ -77,12 +87,12 @@ def nest_patients(
         (diagnoses, DIAGNOSIS, ["seq_num", "icd9_code"]),
     ):
         admissions = nest_children(
-            admissions, children, "hadm_id", level, order, childless_null, ranges
+            admissions, convert(children), "hadm_id", level, order, childless_null, ranges
         )
     documents = nest_children(
-        patients, admissions, "subject_id", ADMISSION, ["hadm_id"], childless_null, ranges
+        patients, convert(admissions), "subject_id", ADMISSION, ["hadm_id"], childless_null, ranges
     )
-    return documents.select(*PATIENT.schema.names, *([RANGE] if ranges else []))
+    return convert(documents).select(*PATIENT.schema.names, *([RANGE] if ranges else []))
 
 
 def _of_admissions(rows: DataFrame, admissions: DataFrame, ranges: KeyRanges | None) -> DataFrame:

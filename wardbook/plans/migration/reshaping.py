@@ -65,9 +65,10 @@ def fill_patient_collection(store: Store, tables: Mapping[str, DataFrame], porta
     ranges = KeyRanges.of(tables["patients"], PATIENT_LAYOUT.keys, _PATIENTS_PER_TASK, bounded=True)
     if portable:
         # Flat rows are converted by compiled code, which values inside lists would not be.
-        tables = {name: portable_values(rows) for name, rows in tables.items()}
-    documents = nest_patients(tables, ranges=ranges)
-    write_patient_collection(store, with_id(documents) if portable else documents, ranges=ranges)
+        documents = with_id(nest_patients(tables, ranges=ranges, convert=portable_values))
+    else:
+        documents = nest_patients(tables, ranges=ranges)
+    write_patient_collection(store, documents, ranges=ranges)
 
 
 def fill_note_collection(store: Store, tables: Mapping[str, DataFrame], portable: bool) -> None:
